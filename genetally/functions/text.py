@@ -1,0 +1,61 @@
+"""General building blocks: literals, local variables and strict number parsing."""
+
+from collections.abc import Iterable
+
+Sql = str
+
+
+def literal(text: str) -> Sql:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
+
+def identifier(name: str) -> Sql:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def string_array(texts: Iterable[str]) -> Sql:
+    return f"CAST(array({', '.join(map(literal, texts))}) AS ARRAY<STRING>)"
+
+
+def one_of(value: Sql, options: Iterable[str]) -> Sql:
+    listed = ", ".join(map(literal, options))
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
+def let(name: str, value: Sql, body: Sql) -> Sql:
+    """`body` with `name` bound to `value`, which is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def occurrences(text: Sql, character: str) -> Sql:
+    """How often one ASCII character occurs, counted on the bytes without splitting the text."""
+    return f"(octet_length({text}) - octet_length(replace({text}, {literal(character)}, '')))"
+
+
+def to_integer(text: Sql) -> Sql:
+    """An optional sign and ASCII digits within 32 bits; anything else is null."""
+    return rf"CASE WHEN {text} <> '' AND {text} RLIKE r'^[+-]?[0-9]+\z' THEN try_cast({text} AS INT) END"
+
+
+def to_decimal(text: Sql) -> Sql:
+    """A decimal number with optional sign and exponent; anything else, `NaN` included, is null."""
+    number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+    return f"CASE WHEN {text} RLIKE r'{number}' THEN try_cast({text} AS DOUBLE) END"
+
+
+def before_first(text: Sql, character: str) -> Sql:
+    """The text before the first `character`; null without one."""
+    mark = literal(character)
+    return f"CASE WHEN contains({text}, {mark}) THEN substring_index({text}, {mark}, 1) END"
+
+
+def after_first(text: Sql, character: str) -> Sql:
+    """The text after the first `character`; null without one."""
+    mark = literal(character)
+    return f"CASE WHEN contains({text}, {mark}) THEN substring({text}, instr({text}, {mark}) + 1) END"
+
+
+def percent_decoded(text: Sql) -> Sql:
+    """Undo `%20`-style encoding. A plus sign stays a plus sign."""
+    return f"url_decode(replace({text}, '+', '%2B'))"

@@ -1,0 +1,74 @@
+"""General-purpose steps that the domain operators are built from."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from genetally.functions.text import Sql, identifier
+
+# A session setting: the largest lookup table, in measured bytes, that is sent to every executor.
+BROADCAST_LIMIT_SETTING = "spark.genetally.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+_SALTS = 8
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], **measures: Sql) -> DataFrame:
+    """Group by `keys` and compute the named aggregate expressions."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{value} AS {name}") for name, value in measures.items()))
+
+
+def computed_once(rows: DataFrame, **columns: Sql) -> DataFrame:
+    """Add costly columns so that they are evaluated once per row.
+
+    The optimizer copies a plain projection into every later filter that uses it. The columns of a
+    generator are left where they are.
+    """
+    members = ", ".join(f"'{name}', {value}" for name, value in columns.items())
+    return rows.selectExpr("*", f"inline(array(named_struct({members})))")
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of a table. File sizes can understate it a hundredfold for id lists."""
+    variable = [
+        f"coalesce(octet_length(CAST({identifier(field.name)} AS STRING)), 0)"
+        for field in rows.schema
+        if isinstance(field.dataType, (StringType, ArrayType, StructType))
+    ]
+    row_bytes = " + ".join([f"{8 * (1 + len(rows.schema))}L", *variable])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sql
+) -> DataFrame:
+    """A shuffle join in which the `rows` of one key are shared out by the value of `spread_by`."""
+    salted = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {_SALTS}) AS INT) AS salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+
+
+class Lookup:
+    """The smaller side of a join whose larger side may have hot keys.
+
+    A failed sample, a common variant or a long gene can hold a large share of all calls. The table
+    is measured once. Within the limit it is broadcast, and the calls never move. Beyond it, each key
+    is salted over several partitions; since no later step can reuse that partitioning, adaptive
+    execution is also free to split whatever is still oversized.
+    """
+
+    def __init__(self, table: DataFrame):
+        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.table = table
+        self.fits_broadcast = measured_bytes(table) <= limit
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sql) -> DataFrame:
+        """`rows` joined to the table: inner, left, left_semi or left_anti.
+
+        `spread_by` is a column of `rows` that varies within a hot key.
+        """
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return salted_join(rows, self.table, on, how, spread_by=spread_by)
