@@ -35,15 +35,15 @@ def _application_folder(spark: SparkSession, shared: str | None) -> str:
     return folder.location
 
 
-def materialize(rows: DataFrame, label: str, *, compact: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to shared scratch space and continue from the written copy.
 
     This cuts the lineage in a way that survives lost executors, and it lets several jobs share one
-    expensive scan. Use `compact` where a wide scan keeps few rows, to avoid a tiny file per task.
+    expensive scan.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    (rows.hint("rebalance") if compact else rows).write.parquet(path)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -72,11 +72,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into partitions that adaptive execution will not merge.
+
+    This is for rows that are small now but cause much work or output in the next step.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> tuple:
     """Submit independent Spark jobs together, so one's stragglers do not leave the cluster idle.
 
     Returns their results in order. All jobs have ended before the first failure is raised.
     """
     with ThreadPoolExecutor(len(jobs)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
-    return [future.result() for future in futures]
+    return tuple(future.result() for future in futures)

@@ -17,6 +17,14 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
 
+    def file_sizes(self, folder: str) -> dict[str, int]:
+        """The size in bytes of everything in a folder, by name."""
+        return {status.getPath().getName(): status.getLen() for status in self._fs.listStatus(self._path(folder))}
+
+    def uri(self, path: str) -> str:
+        """The absolute, percent-encoded form of a path, for libraries other than Hadoop."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def read_text(self, file: str) -> str:
         stream = self._fs.open(self._path(file))
         try:

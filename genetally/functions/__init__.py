@@ -1,6 +1,5 @@
-"""Row-level rules as Spark SQL expressions.
+"""Row-level rules as Column expressions.
 
-Every function takes and returns SQL text, so rules nest inside array lambdas and can be used in
-`selectExpr`, `where`, `F.expr` and `spark.sql` alike. They use built-in functions only and give the
-same values with ANSI mode on or off.
+They use built-in functions only, so they work on batches and streams alike, and they give the same
+values with ANSI mode on or off.
 """

@@ -8,12 +8,18 @@ was missed.
 from dataclasses import dataclass
 from enum import Enum
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from genetally.errors import HeaderError
-from genetally.functions.text import Sql, after_first, before_first, occurrences, to_decimal
+from genetally.functions.general import after_first, before_first, let, to_decimal
 
 # The number of fields in a sound record.
 RECORD_FIELDS = 45
 
+# What precedes the field names in the annotation's INFO description.
+FORMAT_MARKER = "Format: "
+
 # The beginnings of the flags and info keys that follow a comma inside LoF_flags and LoF_info.
 PROBLEM_PREFIXES = (
     "PHYLOCSF_",
@@ -47,6 +53,9 @@ FILTER_NAMES = (
     "3UTR_SPLICE",
 )
 
+_ANY_PREFIX = "|".join(PROBLEM_PREFIXES)
+_ANY_FILTER = "|".join(FILTER_NAMES)
+
 
 class Repair(Enum):
     """Which commas belong to a field rather than separating records."""
@@ -57,12 +66,12 @@ class Repair(Enum):
     INTERNAL = "internal"
     """A comma before a problem prefix, or between two filter names."""
 
-    @property
-    def pattern(self) -> str:
-        prefix, name = "|".join(PROBLEM_PREFIXES), "|".join(FILTER_NAMES)
+    def continues_field(self, before: Column, after: Column) -> Column:
+        """Whether the comma between two pieces of text lies inside a field."""
         if self is Repair.IMPORT:
-            return f",(?={prefix}|{name})"
-        return f",(?:(?={prefix})|(?={name})(?<=(?:{name}),))"
+            return after.rlike(f"^(?:{_ANY_PREFIX}|{_ANY_FILTER})")
+        between_filters = after.rlike(f"^(?:{_ANY_FILTER})") & before.rlike(rf"(?:{_ANY_FILTER})\z")
+        return after.rlike(f"^(?:{_ANY_PREFIX})") | between_filters
 
 
 @dataclass(frozen=True)
@@ -74,63 +83,80 @@ class AnnotationFormat:
     @classmethod
     def from_description(cls, description: str | None) -> "AnnotationFormat":
         """Read the names after the last `Format: ` of the annotation's INFO description."""
-        _, marker, listed = (description or "").rpartition("Format: ")
+        _, marker, listed = (description or "").rpartition(FORMAT_MARKER)
         if not marker:
-            raise HeaderError(f"the header gives no annotation format: no 'Format: ' in {description!r}")
+            raise HeaderError(f"the header gives no annotation format: no {FORMAT_MARKER!r} in {description!r}")
         return cls(tuple(listed.lower().split("|")))
 
     @property
     def positions(self) -> dict[str, int]:
         return {name: position for position, name in enumerate(self.names)}
 
-    def field(self, fields: Sql, name: str) -> Sql:
+    def field(self, record: Column, name: str) -> Column:
         """The named field of a split record; null if the record is too short to have it."""
         if name not in self.names:
             raise HeaderError(f"the annotation format lacks the field {name!r}; it has {', '.join(self.names)}")
-        return f"get({fields}, {self.positions[name]})"
+        return F.get(record, self.positions[name])
+
 
+def declared_names(description: Column) -> Column:
+    """The names of `AnnotationFormat.from_description`, for many headers at once; null without a format."""
+    listed = F.lower(F.substring_index(description, FORMAT_MARKER, -1))
+    return F.when(description.contains(FORMAT_MARKER), F.split(listed, r"\|"))
 
-def joined(pieces: Sql) -> Sql:
+
+def joined(pieces: Column) -> Column:
     """The text that was split at every comma into `pieces`; null if there is none."""
-    return f"CASE WHEN array_max({pieces}) IS NOT NULL THEN array_join({pieces}, ',') END"
+    return F.when(F.exists(pieces, F.isnotnull), F.array_join(pieces, ","))
 
 
-def repaired(text: Sql, repair: Repair) -> Sql:
-    return f"regexp_replace({text}, '{repair.pattern}', ';')"
+def repaired(text: Column, repair: Repair = Repair.IMPORT) -> Column:
+    """The text with a semicolon for every comma that lies inside a field.
 
+    Only the edges of the comma-separated pieces are matched, which is about three times as fast as
+    running a pattern along the text.
+    """
 
-def split_records(text: Sql) -> Sql:
-    return f"split({text}, ',')"
+    def rejoin(pieces: Column) -> Column:
+        def with_separator(piece: Column, place: Column) -> Column:
+            inside_field = repair.continues_field(F.get(pieces, place - 1), piece)
+            return F.concat(F.when(place == 0, "").when(inside_field, ";").otherwise(","), piece)
 
+        return F.array_join(F.transform(pieces, with_separator), "")
+
+    return let(F.split(text, ","), rejoin)
 
-def records_of(pieces: Sql, repair: Repair = Repair.IMPORT) -> Sql:
-    """A variant's records: its pieces joined, repaired and split again."""
-    return split_records(repaired(joined(pieces), repair))
 
+def split_records(text: Column) -> Column:
+    """The text as an array of records, each an array of fields. Empty ones are kept."""
+    return F.transform(F.split(text, ","), lambda record: F.split(record, r"\|"))
 
-def split_fields(record: Sql) -> Sql:
-    return rf"split({record}, r'\|')"
+
+def records_of(pieces: Column, repair: Repair = Repair.IMPORT) -> Column:
+    """A variant's split records: its pieces joined, repaired and split again."""
+    return split_records(repaired(joined(pieces), repair))
 
 
-def field_count(record: Sql) -> Sql:
-    return f"({occurrences(record, '|')} + 1)"
+def has_wrong_length(records: Column, expected: int = RECORD_FIELDS) -> Column:
+    """Whether any split record has not exactly `expected` fields; false without an annotation."""
+    return F.coalesce(F.exists(records, lambda record: F.size(record) != expected), F.lit(False))
 
 
-def has_wrong_length(records: Sql, expected: int = RECORD_FIELDS) -> Sql:
-    """Whether any record has not exactly `expected` fields; false without an annotation."""
-    return f"coalesce(exists({records}, record -> {field_count('record')} <> {expected}), false)"
+def mentions(pieces: Column, word: str) -> Column:
+    """Whether a word without commas occurs anywhere: a cheap test before the text is parsed."""
+    return F.exists(pieces, lambda piece: piece.contains(word))
 
 
-def prediction_label(text: Sql) -> Sql:
+def prediction_label(text: Column) -> Column:
     """`tolerated` from `tolerated(0.12)`; null for a bare label."""
     return before_first(text, "(")
 
 
-def prediction_score(text: Sql) -> Sql:
+def prediction_score(text: Column) -> Column:
     """0.12 from `tolerated(0.12)`; null unless the parenthesis holds a number."""
-    return to_decimal(rf"regexp_replace({after_first(text, '(')}, r'\)\z', '')")
+    return to_decimal(F.regexp_replace(after_first(text, "("), r"\)\z", ""))
 
 
-def variant_site(hgvsc: Sql) -> Sql:
+def variant_site(hgvsc: Column) -> Column:
     """The coding change without its transcript: `c.1A>T` from `TX1.1:c.1A>T`."""
     return after_first(hgvsc, ":")

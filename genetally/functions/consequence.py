@@ -5,10 +5,14 @@ shuffle, and it works unchanged on a stream.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
-from genetally.functions.annotation import AnnotationFormat, split_fields
-from genetally.functions.text import Sql, let, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from genetally.functions.annotation import AnnotationFormat
+from genetally.functions.general import let, looked_up, named
 
 # The Sequence Ontology terms that predict a loss of function.
 LOF_TERMS = ("splice_acceptor_variant", "splice_donor_variant", "stop_gained", "frameshift_variant")
@@ -16,6 +20,12 @@ LOF_TERMS = ("splice_acceptor_variant", "splice_donor_variant", "stop_gained", "
 # The naming authority whose gene symbols are approved.
 APPROVED_SOURCE = "HGNC"
 
+# The annotator's verdict for a high-confidence loss of function.
+HIGH_CONFIDENCE = "HC"
+
+# The values of `lof_class`: high confidence without warning flags, with flags, and everything else.
+UNFLAGGED, FLAGGED, NO_CONFIDENT_LOSS = 0, 1, 2
+
 # Sequence Ontology consequence terms from most to least severe, for runs that bring no ranks.
 SEVERITY_ORDER = (
     "transcript_ablation",
@@ -60,75 +70,69 @@ DEFAULT_RANKS = {term: rank for rank, term in enumerate(SEVERITY_ORDER, start=1)
 # Sorts after every 32-bit rank.
 _UNRANKED = 2**31
 
-# The annotation fields that a pick carries, by the name it gives them.
-_PICKED_FIELDS = {
-    "transcript_feature_id": "feature",
-    "gene_symbol_source": "symbol_source",
-    "lof": "lof",
-    "lof_filter": "lof_filter",
-    "lof_flags": "lof_flags",
-    "hgvsc": "hgvsc",
-    "allele_num": "allele_num",
-}
-
 
 @dataclass(frozen=True)
 class AnnotationRules:
     """What it takes to interpret a call set's annotations: the field order and the severity ranks."""
 
     format: AnnotationFormat
-    ranks: Mapping[str, int]
+    ranks: Mapping[str, int] = field(hash=False)
 
 
-def severity_rank(term: Sql, ranks: Mapping[str, int]) -> Sql:
-    """A term's rank, 1 being the most severe; null if it has none."""
-    entries = ", ".join(f"{literal(known)}, {rank}" for known, rank in ranks.items())
-    return f"try_element_at(CAST(map({entries}) AS MAP<STRING, INT>), {term})"
+def most_severe(terms: Column, ranks: Mapping[str, int]) -> Column:
+    """The best-ranked of `terms` as a struct of `severity` and `term`.
 
+    Unranked terms come last, and the first term wins a tie.
+    """
+
+    def ranked(term: Column, place: Column) -> Column:
+        severity = F.coalesce(looked_up(term, ranks), F.lit(_UNRANKED))
+        return F.struct(*named(severity=severity, place=place, term=term))
 
-def most_severe(terms: Sql, ranks: Mapping[str, int]) -> Sql:
-    """The best-ranked of `terms` as (severity, place, term). Unranked come last; the first wins ties."""
-    severity = f"coalesce({severity_rank('term', ranks)}, {_UNRANKED})"
-    ranked = f"named_struct('severity', {severity}, 'place', place, 'term', term)"
-    return f"array_min(transform({terms}, (term, place) -> {ranked}))"
+    return F.array_min(F.transform(terms, ranked))
 
 
-def lof_class(lof: Sql, flags: Sql) -> Sql:
-    """0 for a high-confidence loss of function without flags, 1 for a flagged one, else 2."""
-    return f"CASE WHEN {lof} = 'HC' AND {flags} = '' THEN 0 WHEN {lof} = 'HC' THEN 1 ELSE 2 END"
+def lof_class(verdict: Column, flags: Column) -> Column:
+    confident = verdict == HIGH_CONFIDENCE
+    return F.when(confident & (flags == ""), UNFLAGGED).when(confident, FLAGGED).otherwise(NO_CONFIDENT_LOSS)
 
 
-def canonical_transcripts(records: Sql, rules: AnnotationRules) -> Sql:
+def canonical_transcripts(records: Column, rules: AnnotationRules) -> Column:
     """The canonical transcript records as structs, ordered by gene and then from worst to mildest.
 
     Worse means a lower `lof_class`, then a more severe term, then an earlier record. The structs
     start with these keys, so their natural order is that order.
     """
 
-    def field(name: str) -> Sql:
-        return rules.format.field("fields", name)
-
-    members = {
-        "gene_symbol": field("symbol"),
-        "lof_class": lof_class(field("lof"), field("lof_flags")),
-        "severity": f"coalesce(worst.severity, {_UNRANKED})",
-        "record_index": "record_index",
-        "most_severe_consequence": "worst.term",
-        **{name: field(source) for name, source in _PICKED_FIELDS.items()},
-    }
-    described = let(
-        "worst",
-        most_severe(f"split({field('consequence')}, '&')", rules.ranks),
-        "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in members.items()) + ")",
-    )
-    is_canonical = f"{field('feature_type')} = 'Transcript' AND {field('canonical')} = 'YES'"
-    parsed = let("fields", split_fields("record"), f"CASE WHEN {is_canonical} THEN {described} END")
-    # Most records are not canonical, and the substring test spares splitting those.
-    candidates = f"transform({records}, (record, record_index) -> CASE WHEN contains(record, 'YES') THEN {parsed} END)"
-    return f"sort_array(filter({candidates}, candidate -> candidate IS NOT NULL))"
-
-
-def worst_per_gene(records: Sql, rules: AnnotationRules) -> Sql:
+    def candidate(record: Column, record_index: Column) -> Column:
+        text = partial(rules.format.field, record)
+
+        def described(worst: Column) -> Column:
+            members = named(
+                gene_symbol=text("symbol"),
+                lof_class=lof_class(text("lof"), text("lof_flags")),
+                severity=F.coalesce(worst["severity"], F.lit(_UNRANKED)),
+                record_index=record_index,
+                most_severe_consequence=worst["term"],
+                transcript_feature_id=text("feature"),
+                gene_symbol_source=text("symbol_source"),
+                **{name: text(name) for name in ("lof", "lof_filter", "lof_flags", "hgvsc", "allele_num")},
+            )
+            return F.struct(*members)
+
+        is_canonical = (text("feature_type") == "Transcript") & (text("canonical") == "YES")
+        return F.when(is_canonical, let(most_severe(F.split(text("consequence"), "&"), rules.ranks), described))
+
+    return F.sort_array(F.filter(F.transform(records, candidate), F.isnotnull))
+
+
+def worst_per_gene(records: Column, rules: AnnotationRules) -> Column:
     """The worst canonical transcript record of each gene symbol. Records of all alleles compete."""
-    starts_gene = "i = 0 OR NOT (pick.gene_symbol <=> ranked[i - 1].gene_symbol)"
-    return let("ranked", canonical_transcripts(records, rules), f"filter(ranked, (pick, i) -> {starts_gene})")
+
+    def first_of_each_gene(ranked: Column) -> Column:
+        def starts_gene(pick: Column, place: Column) -> Column:
+            return (place == 0) | ~pick["gene_symbol"].eqNullSafe(F.get(ranked, place - 1)["gene_symbol"])
+
+        return F.filter(ranked, starts_gene)
+
+    return let(canonical_transcripts(records, rules), first_of_each_gene)

@@ -1,48 +1,47 @@
 """Genotype calls and the site-level facts that go with them."""
 
-from genetally.functions.text import Sql
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+# The values of `gt_class`, which is null for a missing call, and of the per-gene genotype `gt_lof`.
 HOM_REF, HET, HOM_ALT = 0, 1, 2
 
 
-def gt_class(gt: Sql) -> Sql:
+def gt_class(gt: Column) -> Column:
     """Class a call of one or two allele indexes: hom-ref, het or hom-alt. Anything else is null.
 
-    Two different alleles are het even if neither is the reference allele, a haploid alternative
-    allele is hom-alt, and a half call such as `./1` is missing. The first four branches only spare
-    the commonest spellings the pattern matching.
+    Two different alleles are het even if both are alternative ones, a haploid alternative allele is
+    hom-alt, and a half call such as `./1` is missing. The first four branches only spare the
+    commonest spellings the pattern matching.
     """
-    return rf"""CASE
-        WHEN {gt} = '0/0' THEN {HOM_REF}
-        WHEN {gt} = '0/1' THEN {HET}
-        WHEN {gt} = '1/1' THEN {HOM_ALT}
-        WHEN {gt} = './.' THEN NULL
-        WHEN {gt} RLIKE r'^0+([/|]0+)?\z' THEN {HOM_REF}
-        WHEN {gt} RLIKE r'^0*([1-9][0-9]*)([/|]0*\1)?\z' THEN {HOM_ALT}
-        WHEN {gt} RLIKE r'^[0-9]+[/|][0-9]+\z' THEN {HET}
-    END"""
-
-
-def gt_class_for_alleles(gt: Sql, alleles: Sql) -> Sql:
+    return (
+        F.when(gt == "0/0", HOM_REF)
+        .when(gt == "0/1", HET)
+        .when(gt == "1/1", HOM_ALT)
+        .when(gt == "./.", None)
+        .when(gt.rlike(r"^0+([/|]0+)?\z"), HOM_REF)
+        .when(gt.rlike(r"^0*([1-9][0-9]*)([/|]0*\1)?\z"), HOM_ALT)
+        .when(gt.rlike(r"^[0-9]+[/|][0-9]+\z"), HET)
+    )
+
+
+def gt_class_for_alleles(gt: Column, alleles: Column) -> Column:
     """Class a defined call as if only the allele indexes in `alleles` were alternative ones."""
-    indexes = f"split({gt}, '[/|]')"
-    counts = f"index -> coalesce(array_contains({alleles}, try_cast(index AS INT)), false)"
-    return f"""CASE
-        WHEN forall({indexes}, {counts}) THEN {HOM_ALT}
-        WHEN exists({indexes}, {counts}) THEN {HET}
-        ELSE {HOM_REF}
-    END"""
+    hits = F.transform(
+        F.split(gt, "[/|]"), lambda index: F.array_contains(alleles, index.try_cast("int")).eqNullSafe(True)
+    )
+    return F.when(F.array_min(hits), HOM_ALT).when(F.array_max(hits), HET).otherwise(HOM_REF)
 
 
-def gene_genotype(num_hom_alt: Sql = "num_hom_alt", num_het: Sql = "num_het") -> Sql:
+def gene_genotype(num_hom_alt: Column, num_het: Column) -> Column:
     """A sample's 0/1/2 genotype for a whole gene: its highest class there, and 0 without any."""
-    return f"CASE WHEN {num_hom_alt} > 0 THEN {HOM_ALT} WHEN {num_het} > 0 THEN {HET} ELSE {HOM_REF} END"
+    return F.when(num_hom_alt > 0, HOM_ALT).when(num_het > 0, HET).otherwise(HOM_REF)
 
 
-def is_pass(filters: Sql = "filters") -> Sql:
+def is_pass(filters: Column | str = "filters") -> Column:
     """An empty filter list is PASS. A null list was never filtered and does not pass."""
-    return f"({filters} IS NOT NULL AND size({filters}) = 0)"
+    return F.array_size(filters).eqNullSafe(0)
 
 
-def allele_text(alleles: Sql = "alleles") -> Sql:
-    return f"array_join({alleles}, ',')"
+def allele_text(alleles: Column | str = "alleles") -> Column:
+    return F.array_join(alleles, ",")

@@ -1,75 +1,111 @@
 """The text conventions of a VCF delivery: file names, header declarations and data fields."""
 
-from genetally.functions.text import Sql, literal
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from genetally.functions.general import after_first, let
 from genetally.genome import CHROMOSOMES
 
-# CHROM, POS, ID, REF, ALT, QUAL, FILTER, INFO and FORMAT come before the samples.
-FIXED_COLUMNS = 9
+# The columns of a data line that come before the samples.
+FIXED_COLUMNS = ("CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT")
 COLUMN_HEADER = "#CHROM"
 
 # The INFO key that holds the annotation.
 ANNOTATION_KEY = "vep"
 
 # A delivery's files are named like exome_c21_b0_v1.vcf.gz: chromosome 21, batch 0.
-_NAME_PATTERN = f"c({'|'.join(CHROMOSOMES)})_b([0-9]+)"
-_NAME_SUFFIX = ".vcf.gz"
+NAME_PATTERN = f"c({'|'.join(CHROMOSOMES)})_b([0-9]+)"
+NAME_SUFFIX = ".vcf.gz"
+
+# Unless a run names another file, this chromosome and batch describe the annotation of all files.
+HEADER_CHROM, HEADER_BATCH = "21", "0"
 
+_DECLARATION = r"(?s)^##(INFO|FORMAT|FILTER)=<(.*)>\z"
 
-def _name_part(file_name: Sql, group: int) -> Sql:
-    part = f"nullif(regexp_extract({file_name}, '{_NAME_PATTERN}', {group}), '')"
-    return f"CASE WHEN endswith({file_name}, '{_NAME_SUFFIX}') THEN {part} END"
+# A declaration's attributes, with the column names that they get.
+_ATTRIBUTES = {"ID": "field_id", "Number": "value_count", "Type": "value_type", "Description": "description"}
 
 
-def file_chrom(file_name: Sql = "file_name") -> Sql:
-    """The chromosome that a file holds; null for a file that is no part of the call set."""
+def parse_file_name(file_name: str) -> tuple[str, str] | None:
+    """The chromosome and batch number in a name; none for a file that is no part of the call set."""
+    match = re.search(NAME_PATTERN, file_name)
+    return (match[1], match[2]) if match and file_name.endswith(NAME_SUFFIX) else None
+
+
+def file_chrom(file_name: Column) -> Column:
+    """The chromosome of `parse_file_name`, or null."""
     return _name_part(file_name, 1)
 
 
-def file_batch(file_name: Sql = "file_name") -> Sql:
-    """A file's batch number as text; null for a file that is no part of the call set."""
+def file_batch(file_name: Column) -> Column:
+    """The batch number of `parse_file_name` as text, or null."""
     return _name_part(file_name, 2)
 
 
-def is_default_header_file(file_name: Sql = "file_name") -> Sql:
-    """Unless a run names another, batch 0 of chromosome 21 describes the annotation of all files."""
-    return f"({file_chrom(file_name)} = '21' AND {file_batch(file_name)} = '0')"
+def _name_part(file_name: Column, group: int) -> Column:
+    first_match = F.get(F.regexp_extract_all(file_name, F.lit(NAME_PATTERN), group), 0)
+    return F.when(file_name.endswith(NAME_SUFFIX), first_match)
+
 
+def is_data_line(line: Column) -> Column:
+    return (line != "") & ~line.startswith("#")
 
-def is_data_line(line: Sql = "line_text") -> Sql:
-    return f"({line} <> '' AND NOT startswith({line}, '#'))"
 
+def split_line(line: Column) -> Column:
+    """The fixed columns, followed by all sample columns as one text, which can be megabytes long."""
+    return F.split(line, "\t", len(FIXED_COLUMNS) + 1)
 
-def is_column_header(line: Sql = "line_text") -> Sql:
-    return f"startswith({line}, '{COLUMN_HEADER}')"
 
+def fixed_field(parts: Column, name: str) -> Column:
+    """One of the `FIXED_COLUMNS` of a split line."""
+    return F.get(parts, FIXED_COLUMNS.index(name))
 
-def fixed_fields(line: Sql) -> Sql:
-    """The fields before the samples. The rest of the line, which can be megabytes, is not split."""
-    return f"split(substring_index({line}, '\\t', {FIXED_COLUMNS}), '\\t')"
 
+def field_count(parts: Column) -> Column:
+    """The number of tab-separated fields of a split line. The samples are counted without splitting them."""
+    samples = F.get(parts, len(FIXED_COLUMNS))
+    n_tabs = F.octet_length(samples) - F.octet_length(F.replace(samples, F.lit("\t")))
+    return F.size(parts) + F.zeroifnull(n_tabs)
 
-def sample_fields(line: Sql) -> Sql:
+
+def sample_fields(line: Column) -> Column:
     """One field per sample: ids in the column header, genotypes in a data line."""
-    return f"slice(split({line}, '\\t'), {FIXED_COLUMNS + 1}, octet_length({line}))"
+    return F.coalesce(F.split(F.get(split_line(line), len(FIXED_COLUMNS)), "\t"), F.array())
 
 
-def filter_list(text: Sql) -> Sql:
+def filter_list(text: Column) -> Column:
     """FILTER as a list: empty for PASS, null if the site was never filtered."""
-    return f"CASE {text} WHEN 'PASS' THEN array() WHEN '.' THEN NULL ELSE split({text}, ';') END"
+    return F.when(text == "PASS", F.array()).when(text != ".", F.split(text, ";"))
 
 
-def info_list(info: Sql, key: str) -> Sql:
+def info_list(info: Column, key: str) -> Column:
     """The first INFO entry named `key`, split at commas; null if it is absent, empty or a dot."""
-    value = f"regexp_extract({info}, '(?:^|;){key}=([^;]*)', 1)"
-    return f"transform(array({value}), value -> CASE WHEN value NOT IN ('', '.') THEN split(value, ',') END)[0]"
+    return let(_first_value(F.split(info, ";"), key), lambda value: F.when(~value.isin("", "."), F.split(value, ",")))
+
+
+def is_declaration(line: Column) -> Column:
+    """Whether a line declares an INFO, FORMAT or FILTER field. The prefix test is what reaches a scan."""
+    return line.startswith("##") & line.rlike(_DECLARATION)
+
+
+def declaration(line: Column) -> Column:
+    """A declaration as a struct: its `section`, `field_id`, `value_count`, `value_type` and `description`.
+
+    Attributes are separated by commas outside quotes. Of a repeated one the first counts.
+    """
 
+    def parsed(attributes: Column) -> Column:
+        values = (
+            F.regexp_replace(_first_value(attributes, attribute), r'(?s)^"(.*)"\z', "$1").alias(name)
+            for attribute, name in _ATTRIBUTES.items()
+        )
+        return F.struct(F.lower(F.regexp_extract(line, _DECLARATION, 1)).alias("section"), *values)
 
-def declaration_attributes(body: Sql) -> Sql:
-    """The `name=value` items between a declaration's brackets: split at commas outside quotes."""
-    return f"""regexp_extract_all({body}, '(?:[^,"]++|"[^"]*+"?)++', 0)"""
+    body = F.regexp_extract(line, _DECLARATION, 2)
+    return let(F.regexp_extract_all(body, F.lit('(?:[^,"]++|"[^"]*+"?)++'), 0), parsed)
 
 
-def attribute(attributes: Sql, name: str) -> Sql:
-    """The first attribute of that name, without enclosing quotes; null if there is none."""
-    item = f"get(filter({attributes}, item -> startswith(item, {literal(name + '=')})), 0)"
-    return rf"""regexp_replace(substring({item}, {len(name) + 2}), r'(?s)^"(.*)"\z', '$1')"""
+def _first_value(items: Column, name: str) -> Column:
+    return after_first(F.get(F.filter(items, lambda item: item.startswith(f"{name}=")), 0), "=")

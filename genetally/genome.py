@@ -1,7 +1,17 @@
 """Chromosome names and the columns that identify a gene."""
 
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 AUTOSOMES = tuple(str(number) for number in range(1, 23))
 CHROMOSOMES = (*AUTOSOMES, "X", "Y")
 
 # A symbol can occur on both X and Y, so a gene is a chromosome and a symbol.
 GENE = ["chrom", "gene_symbol"]
+
+
+def on_chromosomes(chromosomes: Iterable[str] = CHROMOSOMES) -> Column:
+    """Whether a row's `chrom` is one of these. Scans and partitioned tables are pruned by it."""
+    return F.col("chrom").isin(*chromosomes)

@@ -4,17 +4,18 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from genetally.functions.general import named
 from genetally.functions.genotype import is_pass
-from genetally.functions.text import Sql
-from genetally.models.logistic import AGE, MALE
+from genetally.models.covariates import clipped, has_sex, plausible_age
 from genetally.models.sample_matrix import SampleMatrix
 
 log = logging.getLogger(__name__)
@@ -41,62 +42,65 @@ def case_risk(matrix: SampleMatrix, traits: DataFrame) -> Scored:
     Few genes matter, so the penalty is mostly a lasso. It is set by the size of the largest
     correlation that chance alone gives among so many genes, and so shrinks as the cohort grows.
     """
-    covariates = {
-        "age": f"least(greatest(coalesce({AGE}, 0), -6), 6)",
-        "male": MALE,
-        "female": "IF(sex <=> 'F', 1D, 0D)",
-    }
-    tokens = "flatten(zip_with(genes, dosages, (gene, dosage) -> array_repeat(CAST(gene AS STRING), dosage)))"
-    people = matrix.rows.join(traits, "s", "left").selectExpr(
-        "s",
-        "is_case",
-        _split("is_case", "right(s, 1) IN ('0', '1')"),
-        f"{tokens} AS tokens",
-        *(f"{value} AS {name}" for name, value in covariates.items()),
-    )
+    covariates = {"age": plausible_age(), "male": has_sex("M"), "female": has_sex("F")}
+    split = _data_split(F.col("is_case"), held_out=F.substring("s", -1, 1).isin("0", "1"))
     # Counting a gene's number once per dosage makes the sparse vector without leaving the JVM.
+    tokens = F.flatten(F.zip_with("genes", "dosages", lambda gene, dosage: F.array_repeat(gene.cast("string"), dosage)))
     vocabulary = [str(gene) for gene in range(max(matrix.n_genes, 1))]
-    people = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "genotypes").transform(people)
+    people = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "genotypes").transform(
+        matrix.rows.join(traits, "s", "left").select("s", "is_case", split, *named(tokens=tokens, **covariates))
+    )
     penalty = 0.2 * math.sqrt(2 * math.log(len(vocabulary) + len(covariates)) / max(matrix.n_samples, 1))
     learner = LogisticRegression(regParam=penalty, elasticNetParam=0.9, tol=1e-5)
     return _learn(people, "s", "is_case", ["genotypes", *covariates], learner, "risk")
 
 
 def pass_scores(variants: DataFrame) -> Scored:
-    """Score every variant from its site measures. Positions divisible by 5 are held out, so that the
-    records of one locus are never on both sides."""
+    """Score every variant from its site measures.
+
+    Positions divisible by 5 are held out, so that the records of one locus are never on both sides.
+    """
     features = {}
     for measure, knots in _SITE_KNOTS.items():
-        known = f"coalesce(abs({measure}) < double('inf'), false)"
-        features[f"{measure}_unknown"] = f"IF({known}, 0D, 1D)"
-        for low, high in zip(knots, knots[1:]):
-            features[f"{measure}_{high}"] = f"IF({known}, least(greatest({measure}, {low}), {high}) - {low}, 0)"
-    sites = variants.selectExpr(
-        "variant_id",
-        f"IF(filters IS NULL, NULL, {is_pass()}) AS is_pass",
-        _split("filters", "pos % 5 = 0"),
-        *(f"{value} AS {name}" for name, value in features.items()),
-    )
-    return _learn(sites, "variant_id", "is_pass", list(features), LogisticRegression(regParam=1e-3, tol=1e-4), "pass_score")
+        known = F.abs(measure) < math.inf
+        features[f"{measure}_unknown"] = F.when(known, 0.0).otherwise(1.0)
+        for low, high in pairwise(knots):
+            features[f"{measure}_{high}"] = F.when(known, clipped(F.col(measure), low, high) - low).otherwise(0.0)
+    label = F.when(F.isnotnull("filters"), is_pass())
+    split = _data_split(label, held_out=F.col("pos") % 5 == 0)
+    sites = variants.select("variant_id", split, *named(is_pass=label, **features))
+    learner = LogisticRegression(regParam=1e-3, tol=1e-4)
+    return _learn(sites, "variant_id", "is_pass", list(features), learner, "pass_score")
+
+
+def with_probability(
+    rows: DataFrame, name: str, label: Column, features: Sequence[str], learner: LogisticRegression
+) -> DataFrame:
+    """Fit on the rows whose `label` is not null, and give all rows the fitted chance of true as `name`.
+
+    Without both labels to learn from, all get the base rate.
+    """
+    n_true, n_labelled = rows.select(F.count_if(label), F.count(label)).first()
+    if n_true in (0, n_labelled):
+        return rows.withColumn(name, F.lit((n_true + 1) / (n_labelled + 2)))
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    model = learner.fit(assembled.where(label.isNotNull()).withColumn("label", label.cast("double")))
+    return model.transform(assembled).select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def _split(label: Sql, held_out: Sql) -> Sql:
-    return f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN {held_out} THEN 'test' ELSE 'train' END AS data_split"
+def _data_split(label: Column, held_out: Column) -> Column:
+    return F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train").alias("data_split")
 
 
-def _learn(rows: DataFrame, key: str, label: str, features: Sequence[str], learner: LogisticRegression, name: str) -> Scored:
-    """Fit on all train rows and score all rows. Without both labels to learn from, all get the base rate."""
-    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    rows = rows.selectExpr(key, label, "data_split", "features", f"CAST({label} AS DOUBLE) AS label")
-    tests = [f"count_if(data_split = '{split}' AND label = {value})" for split in ("train", "test") for value in (0, 1)]
-    negatives, positives, *test_sizes = rows.selectExpr(*tests).collect()[0]
-    if negatives and positives:
-        model = learner.fit(rows.where("data_split = 'train'"))
-        scored = model.transform(rows).withColumn(name, vector_to_array("probability")[1])
-    else:
-        scored = rows.withColumn(name, F.lit((positives + 1) / (positives + negatives + 2)))
+def _learn(
+    rows: DataFrame, key: str, label: str, features: Sequence[str], learner: LogisticRegression, name: str
+) -> Scored:
+    split = F.col("data_split")
+    scored = with_probability(rows, name, F.when(split == "train", F.col(label)), features, learner)
+    n_true, n_test = rows.where(split == "test").select(F.count_if(label), F.count("*")).first()
     auc = None
-    if all(test_sizes):
-        auc = BinaryClassificationEvaluator(rawPredictionCol=name).evaluate(scored.where("data_split = 'test'"))
-    log.info("%s: learned from %d rows; AUC on %d test rows: %s", name, positives + negatives, sum(test_sizes), auc)
+    if 0 < n_true < n_test:
+        test_rows = scored.where(split == "test").withColumn("label", F.col(label).cast("double"))
+        auc = BinaryClassificationEvaluator(rawPredictionCol=name).evaluate(test_rows)
+    log.info("%s: AUC on %d test rows: %s", name, n_test, auc)
     return Scored(scored.select(key, label, "data_split", name), auc)

@@ -4,9 +4,9 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genetally.models.sample_matrix import RowBatch, SampleMatrix
-from genetally.operators.relational import Lookup, aggregate
 
 TILE_GENES = 1024
 
@@ -27,10 +27,10 @@ def co_carried_genes(matrix: SampleMatrix, *, min_both: int = 2, tile_genes: int
                 a, b = np.nonzero(both)
                 yield {"a": a + first, "b": b + second, "n_both": both[a, b].astype(np.int64)}
 
-    partial = matrix.map(common_carriers, "a BIGINT, b BIGINT, n_both BIGINT")
-    pairs = aggregate(partial, ["a", "b"], n_both="sum(n_both)").where(f"n_both >= {min_both}")
-    for side, other in ("ab", "ba"):
-        genes = matrix.genes.toDF(side, f"chrom_{side}", f"gene_{side}", f"n_{side}")
-        pairs = Lookup(genes).join(pairs, [side], spread_by=other)
-    enrichment = f"n_both * {matrix.n_samples} / (n_a * n_b) AS enrichment"
-    return pairs.selectExpr("chrom_a", "gene_a", "chrom_b", "gene_b", "n_a", "n_b", "n_both", enrichment)
+    per_batch = matrix.map(common_carriers, "a BIGINT, b BIGINT, n_both BIGINT")
+    pairs = per_batch.groupBy("a", "b").agg(F.sum("n_both").alias("n_both")).where(F.col("n_both") >= min_both)
+    firsts = matrix.genes.select(a="gene", chrom_a="chrom", gene_a="gene_symbol", n_a="n_carriers")
+    seconds = matrix.genes.select(b="gene", chrom_b="chrom", gene_b="gene_symbol", n_b="n_carriers")
+    described = seconds.join(firsts.join(pairs, ["a"], spread_by="b"), ["b"], spread_by="a")
+    enrichment = (F.col("n_both") * matrix.n_samples / (F.col("n_a") * F.col("n_b"))).alias("enrichment")
+    return described.select("chrom_a", "gene_a", "chrom_b", "gene_b", "n_a", "n_b", "n_both", enrichment)

@@ -5,25 +5,22 @@ numbers. Its carriers are counted per such stratum, and its non-carriers follow
 the cohort. Each fit thus sees a few hundred rows at most, whatever the size of the cohort.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from genetally.cluster import collect_bounded
+from genetally.cluster import collect_bounded, spread
 from genetally.errors import ConvergenceError
+from genetally.functions.general import named
 from genetally.genome import GENE
+from genetally.models.covariates import age_in_decades, has_sex
 from genetally.operators.counts import GeneCounts
-from genetally.operators.matrix import gene_genotypes
-from genetally.operators.relational import Lookup, aggregate
+from genetally.operators.joins import Lookup
 
 # Whole years of age, for two sexes, make about 200.
 MAX_STRATA = 100_000
 
-AGE = "((CAST(age_years AS DOUBLE) - 55) / 10)"
-MALE = "IF(sex <=> 'M', 1D, 0D)"
-
 _MAX_STEPS = 200
 
 
@@ -53,35 +50,27 @@ def gene_effects(counts: GeneCounts, traits: DataFrame) -> DataFrame:
 
     The ridge penalty keeps it finite for a gene whose few carriers are all cases.
     """
-    people = traits.where("is_case IS NOT NULL AND age_years IS NOT NULL").selectExpr(
-        "s", "is_case", f"{AGE} AS age", f"{MALE} AS male"
-    )
-    sizes = {"n": "count(*)", "n_cases": "count_if(is_case)"}
-    strata = sorted(collect_bounded(aggregate(people, ["age", "male"], **sizes), MAX_STRATA, "strata of age and sex"))
+    known = traits.dropna(subset=["is_case", "age_years"])
+    people = Lookup.stored(known.select("s", "is_case", *named(age=age_in_decades(), male=has_sex("M"))), "covariates")
+    sizes = named(n=F.count("*"), n_cases=F.count_if("is_case"))
+    strata = sorted(collect_bounded(people.table.groupBy("age", "male").agg(*sizes), MAX_STRATA, "ages and sexes"))
     cohort = np.array(strata, float).reshape(-1, 4)
-    place_of = {(age, male): place for place, (age, male, *_) in enumerate(strata)}
+    place_of = {(stratum.age, stratum.male): place for place, stratum in enumerate(strata)}
 
-    def effect(carried: np.ndarray) -> float:
-        carriers, others = np.stack(carried), cohort.copy()
+    def effect(carrier_strata: np.ndarray) -> float:
+        """Both tables end in age, male, n and n_cases; the carriers' starts with their genotype."""
+        carriers, others = np.stack(carrier_strata), cohort.copy()
         np.subtract.at(others[:, 2:], [place_of[age, male] for age, male in carriers[:, 1:3]], carriers[:, 3:])
-        rows = np.vstack([carriers, np.insert(others, 0, 0, axis=1)])
-        return ridge_logistic(np.insert(rows[:, :3], 0, 1, axis=1), rows[:, 3], rows[:, 4])[1]
-
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for genes in batches:
-            yield genes.assign(beta=genes["carried"].map(effect)).drop(columns="carried")
-
-    carriers = Lookup(people).join(gene_genotypes(counts), ["s"], spread_by="gene_symbol")
-    per_gene = aggregate(
-        aggregate(carriers, [*GENE, "gt_lof", "age", "male"], **sizes),
-        GENE,
-        n_carriers="sum(n)",
-        carried="sort_array(collect_list(array(gt_lof, age, male, n, n_cases)))",
-    )
-    fitted = per_gene.mapInPandas(fit, "chrom STRING, gene_symbol STRING, n_carriers BIGINT, beta DOUBLE")
-    return counts.genes.join(fitted, GENE, "left").selectExpr(
-        *GENE,
-        f"{int(cohort[:, 2].sum())}L AS n_samples",
-        "coalesce(n_carriers, 0) AS n_carriers",
-        "coalesce(beta, 0) AS beta",
-    )
+        genotype, age, male, totals, cases = np.vstack([carriers, np.insert(others, 0, 0, axis=1)]).T
+        return ridge_logistic(np.column_stack([np.ones(len(age)), genotype, age, male]), totals, cases)[1]
+
+    @F.pandas_udf("double")
+    def effects(genes: pd.Series) -> pd.Series:
+        return genes.map(effect)
+
+    carriers = people.join(counts.genotypes, ["s"], spread_by="gene_symbol")
+    per_stratum = carriers.groupBy(*GENE, "gt_lof", "age", "male").agg(*sizes)
+    carrier_strata = F.sort_array(F.collect_list(F.array("gt_lof", "age", "male", "n", "n_cases")))
+    fitted = spread(per_stratum, *GENE).groupBy(*GENE).agg(*named(n_carriers=F.sum("n"), beta=effects(carrier_strata)))
+    n_samples = F.lit(people.n_rows).cast("long").alias("n_samples")
+    return counts.genes.join(fitted, GENE, "left").select(*GENE, n_samples, "n_carriers", "beta").fillna(0)

@@ -1,137 +1,86 @@
 """A burden test per gene that holds up among relatives, mixed ancestries and very few carriers.
 
-One logistic mixed model without any gene is fitted by penalised quasi-likelihood (Breslow and
-Clayton, 1993): fixed effects for the covariates, and a random intercept per family. Each gene is then
-score-tested against it (Chen et al., 2016), with a saddlepoint approximation of the tail where the
-normal one would overstate the evidence of a few carriers (Dey et al., 2017).
-
-With one intercept per family, the inverse covariance has a closed form in sums over each family.
-Every step is therefore a grouped sum, even for a family that holds much of the cohort.
+One logistic mixed model without any gene is fitted by marginal quasi-likelihood (Breslow and
+Clayton, 1993): fixed effects for the covariates, and a random intercept per family whose variance is
+estimated from how alike relatives' residuals are. Each gene is then score-tested against it (Chen et
+al., 2016), with a saddlepoint approximation of the tail where the normal one would overstate the
+evidence of a few carriers (Dey et al., 2017).
+
+With one intercept per family, the precision matrix of the working residuals is, within a family,
+diag(weight) - shrinkage * weight * weight'. Every product with it is therefore a grouped sum, even
+for a family that holds much of the cohort.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from genetally.cluster import materialize
-from genetally.errors import ConvergenceError
-from genetally.functions.text import Sql
+from genetally.functions.general import named
 from genetally.genome import GENE
+from genetally.models.classifiers import with_probability
+from genetally.models.covariates import clipped
 from genetally.models.saddlepoint import two_sided_p
-from genetally.operators.relational import Lookup, aggregate
+from genetally.operators.joins import Lookup
 
-_MAX_STEPS = 100
-_TOLERANCE = 1e-3
-_MAX_FAMILY_VARIANCE = 10.0
+# At 4, relatives of even odds would be perfectly correlated.
+_MAX_FAMILY_VARIANCE = 3.0
 
-# A faint penalty on the fixed effects, which keeps them finite if a covariate separates the cases.
-_RIDGE = 1e-2
+# A faint penalty and a floor, which keep the fit finite if a covariate separates the cases.
+_RIDGE = 1e-6
+_MIN_RISK = 1e-6
 
 # Carriers' fitted log odds are grouped this finely for the tail, which bounds a gene's groups.
 _BINS_PER_LOG_ODDS = 20
-_MAX_LOG_ODDS = 15
+
+# A gene is not tested if the covariates leave less than this share of its genotype unexplained.
+_MIN_UNEXPLAINED = 1e-6
 
 
 @dataclass(frozen=True)
 class NullModel:
-    """The fit without genes. `samples` has each one's `log_odds`, `risk`, weight `w` and covariates
-    `x0`, `x1`, ..., and its family's weighted sums `f0`, `f1`, ... of them."""
-
-    samples: DataFrame
-    effects: np.ndarray
-    effect_covariance: np.ndarray
-    family_variance: float
-    n_samples: int
-    total_weight: float
-
-
-def _number(value: float) -> Sql:
-    return f"({float(value)!r}D)"
-
-
-def _dot(coefficients: Sequence[float], prefix: str) -> Sql:
-    return "(" + " + ".join(f"{_number(value)} * {prefix}{j}" for j, value in enumerate(coefficients)) + ")"
-
-
-def _shrinkage(family_variance: float) -> Sql:
-    """c in a family's inverse covariance W - c w w', where f0 is the sum of its weights w."""
-    return f"({_number(family_variance)} / (1 + {_number(family_variance)} * f0))"
-
-
-def fit_null_model(people: DataFrame, covariates: Sequence[Sql]) -> NullModel:
-    """Fit on `people` with `s`, `is_case` and `family_id`. An intercept is added to the `covariates`."""
-    size = len(covariates) + 1
-    columns = [f"CAST({value} AS DOUBLE) AS x{j}" for j, value in enumerate(["1", *covariates])]
-    people = materialize(people.selectExpr("s", "family_id", "CAST(is_case AS DOUBLE) AS y", *columns), "model-samples")
-    effects, family_variance = np.zeros(size), 0.0
-    with_intercepts = people.selectExpr("*", "0D AS intercept")
-    for _ in range(_MAX_STEPS):
-        samples = with_intercepts.selectExpr(
-            "*",
-            f"least(greatest({_dot(effects, 'x')} + intercept, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS}) AS log_odds",
-            "1 / (1 + exp(-log_odds)) AS risk",
-            "risk * (1 - risk) AS w",
-            f"log_odds + (y - risk) / w AS x{size}",
-        )
-        families = _family_sums(samples, size)
-        step = _scoring_step(families, size, effects, family_variance)
-        if max(np.abs(step.effects - effects).max(), abs(step.family_variance - family_variance)) < _TOLERANCE:
-            sums = families.selectExpr("family_id", *(f"f{j}" for j in range(size)))
-            samples = materialize(Lookup(sums).join(samples, ["family_id"], spread_by="s"), "null-model")
-            return NullModel(samples, effects, step.covariance, family_variance, step.n_samples, step.total_weight)
-        effects, family_variance = step.effects, step.family_variance
-        intercepts = families.selectExpr(
-            "family_id", f"{_shrinkage(family_variance)} * (f{size} - {_dot(effects, 'f')}) AS intercept"
-        )
-        with_intercepts = Lookup(intercepts).join(people, ["family_id"], spread_by="s")
-    raise ConvergenceError(f"the null model did not settle in {_MAX_STEPS} steps")
-
-
-def _family_sums(samples: DataFrame, size: int) -> DataFrame:
-    """Per family, the weighted sums of the covariates and the working response, and of their products."""
-    sums = {f"f{j}": f"sum(w * x{j})" for j in range(size + 1)}
-    products = {f"p{i}_{j}": f"sum(w * x{i} * x{j})" for i, j in combinations_with_replacement(range(size + 1), 2)}
-    return materialize(aggregate(samples, ["family_id"], members="count(*)", **sums, **products), "family-sums")
+    """The fit without genes.
 
+    `samples` has each one's `risk`, `weight` and family `shrinkage`, and in the columns `weighed` the
+    precision matrix times the intercept, each covariate and, last, the working residual. `moments`
+    holds the products of these terms under the same precision.
+    """
 
-@dataclass(frozen=True)
-class _Step:
-    effects: np.ndarray
-    covariance: np.ndarray
+    samples: Lookup
+    weighed: Sequence[str]
+    moments: np.ndarray
     family_variance: float
-    n_samples: int
-    total_weight: float
+    total_variance: float
 
 
-def _scoring_step(families: DataFrame, size: int, effects: np.ndarray, family_variance: float) -> _Step:
-    """Generalised least squares for the fixed effects, and one Fisher step for the family variance.
-
-    A single binary outcome says nothing about a variance, so only families of several inform it.
-    """
-    shrunk = f"(1 + {_number(family_variance)} * f0)"
-    places = list(combinations_with_replacement(range(size + 1), 2))
-    terms = [
-        "members",
-        "f0",
-        f"IF(members > 1, pow((f{size} - {_dot(effects, 'f')}) / {shrunk}, 2) - f0 / {shrunk}, 0)",
-        f"IF(members > 1, pow(f0 / {shrunk}, 2), 0)",
-        *(f"p{i}_{j} - {_shrinkage(family_variance)} * f{i} * f{j}" for i, j in places),
-    ]
-    totals = families.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms)).collect()[0]
-    n_samples, total_weight, slope, information, *products = totals
-    moments = np.zeros((size + 1, size + 1))
-    for (i, j), value in zip(places, products):
-        moments[i, j] = moments[j, i] = value
-    covariance = np.linalg.inv(moments[:size, :size] + _RIDGE * np.eye(size))
-    moved = family_variance + (slope / information if information else 0.0)
-    return _Step(
-        covariance @ moments[:size, size], covariance, min(max(moved, 0.0), _MAX_FAMILY_VARIANCE), n_samples, total_weight
+def fit_null_model(people: DataFrame, covariates: Mapping[str, Column]) -> NullModel:
+    """Fit on `people` with `s`, `is_case` and `family_id`. An intercept is added to the `covariates`."""
+    people = materialize(people.select("s", "family_id", "is_case", *named(**covariates)), "model-samples")
+    fitted = with_probability(people, "risk", F.col("is_case"), list(covariates), LogisticRegression(regParam=_RIDGE))
+    fitted = materialize(fitted.withColumn("risk", clipped(F.col("risk"), _MIN_RISK, 1 - _MIN_RISK)), "fitted-risks")
+
+    risk = F.col("risk")
+    residual, variance = F.col("is_case").cast("double") - risk, risk * (1 - risk)
+    family_variance = _family_variance(fitted, residual, variance)
+    weight = variance / (1 - family_variance * variance)
+    terms = [F.lit(1.0), *map(F.col, covariates), residual / variance]
+
+    sums = fitted.groupBy("family_id").agg(F.array(*(F.sum(weight * term) for term in terms)).alias("family_sums"))
+    shrinkage = family_variance / (1 + family_variance * F.get("family_sums", 0))
+    weighed = {f"weighed_{j}": weight * (term - shrinkage * F.get("family_sums", j)) for j, term in enumerate(terms)}
+    in_families = Lookup.stored(sums, "family-sums").join(fitted, ["family_id"], spread_by="s")
+    samples = Lookup.stored(
+        in_families.select(*fitted.columns, *named(weight=weight, shrinkage=shrinkage, **weighed)), "null-model"
     )
+    products = (F.sum(term * F.col(name)) for term in terms for name in weighed)
+    total_variance, *moments = (total or 0.0 for total in samples.table.select(F.sum(variance), *products).first())
+    return NullModel(samples, list(weighed), np.reshape(moments, (len(terms), -1)), family_variance, total_variance)
 
 
 def score_tests(genes: DataFrame, genotypes: DataFrame, model: NullModel) -> DataFrame:
@@ -140,52 +89,77 @@ def score_tests(genes: DataFrame, genotypes: DataFrame, model: NullModel) -> Dat
     `p_normal` is the p-value without the saddlepoint correction. A gene whose genotype the null model
     explains entirely, as one without carriers, has nulls.
     """
-    places, shrinkage = range(len(model.effects)), _shrinkage(model.family_variance)
-    carriers = Lookup(model.samples).join(genotypes, ["s"], spread_by="gene_symbol")
-    in_families = aggregate(
-        carriers,
-        [*GENE, "family_id"],
-        n_carriers="count(*)",
-        case_carriers="count_if(y = 1)",
-        score="sum(gt_lof * (y - risk))",
-        information=f"sum(w * gt_lof * gt_lof) - max({shrinkage}) * pow(sum(w * gt_lof), 2)",
-        **{f"c{j}": f"sum(w * gt_lof * (x{j} - {shrinkage} * f{j}))" for j in places},
+    carriers = model.samples.join(genotypes, ["s"], spread_by="gene_symbol")
+    score, variance = F.col("score"), F.col("variance")
+    usable_variance = F.when(variance > _MIN_UNEXPLAINED * F.col("information"), variance)
+    findings = named(
+        n_samples=F.lit(model.samples.n_rows).cast("long"),
+        **{name: F.zeroifnull(name) for name in ("n_carriers", "case_carriers", "score", "variance")},
+        beta=score / usable_variance,
+        standard_error=1 / F.sqrt(usable_variance),
+        tails=_tails(score / F.sqrt(usable_variance), F.col("risk_groups"), model.total_variance),
     )
-    summed = [name for name in in_families.columns if name not in (*GENE, "family_id")]
-    explained = " + ".join(f"c{j} * {_dot(model.effect_covariance[j], 'c')}" for j in places)
-    scores = aggregate(in_families, GENE, **{name: f"sum({name})" for name in summed}).selectExpr(
-        *GENE, "n_carriers", "case_carriers", "score", "information", f"information - ({explained}) AS variance"
+    tested = genes.join(_scores(carriers, model).join(_risk_groups(carriers), GENE), GENE, "left")
+    return tested.select(*GENE, *findings).select("*", "tails.*").drop("tails")
+
+
+def _family_variance(fitted: DataFrame, residual: Column, variance: Column) -> float:
+    """The covariance of two relatives' outcomes is about this number times their own two variances."""
+
+    def over_pairs(value: Column) -> Column:
+        return F.sum(value) ** 2 - F.sum(value**2)
+
+    families = fitted.groupBy("family_id").agg(
+        *named(size=F.count("*"), observed=over_pairs(residual), possible=over_pairs(variance))
     )
-    binned = aggregate(
-        carriers.selectExpr("*", f"floor(log_odds * {_BINS_PER_LOG_ODDS}) AS bin"),
-        [*GENE, "gt_lof", "bin"],
-        n="count(*)",
-        risk="avg(risk)",
+    (ratio,) = families.where(F.col("size") > 1).select(F.try_divide(F.sum("observed"), F.sum("possible"))).first()
+    return min(max(ratio or 0.0, 0.0), _MAX_FAMILY_VARIANCE)
+
+
+def _scores(carriers: DataFrame, model: NullModel) -> DataFrame:
+    """Per gene with a carrier, the score and its variance after the covariates are projected out."""
+    genotype, weight = F.col("gt_lof"), F.col("weight")
+    in_family = {
+        "n_carriers": F.count("*"),
+        "case_carriers": F.count_if("is_case"),
+        "information": F.sum(weight * genotype**2) - F.max("shrinkage") * F.sum(weight * genotype) ** 2,
+        **{name: F.sum(genotype * F.col(name)) for name in model.weighed},
+    }
+    *with_covariates, with_residual = map(F.col, model.weighed)
+    inverse = np.linalg.pinv(model.moments[:-1, :-1], rcond=1e-10, hermitian=True)
+
+    def combined(coefficients: np.ndarray) -> Column:
+        return sum(column * coefficient for column, coefficient in zip(with_covariates, coefficients.tolist()))
+
+    explained = sum(column * combined(row) for column, row in zip(with_covariates, inverse))
+    return (
+        carriers.groupBy(*GENE, "family_id")
+        .agg(*named(**in_family))
+        .groupBy(*GENE)
+        .agg(*(F.sum(name).alias(name) for name in in_family))
+        .withColumn("score", with_residual - combined(inverse @ model.moments[:-1, -1]))
+        .withColumn("variance", F.col("information") - explained)
     )
-    tested = scores.join(aggregate(binned, GENE, groups="sort_array(collect_list(array(gt_lof, risk, n)))"), GENE)
-    total_weight = model.total_weight
 
-    def with_p_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            z = batch["score"] / np.sqrt(batch["variance"].where(batch["variance"] > _TOLERANCE * batch["information"]))
-            tails = [two_sided_p(value, np.stack(groups), total_weight) for value, groups in zip(z, batch["groups"])]
-            normal = z.map(lambda value: math.erfc(abs(value) / math.sqrt(2)))
-            yield batch.drop(columns=["groups", "information"]).assign(p_normal=normal, p_value=tails)
 
-    schema = tested.drop("groups", "information").selectExpr("*", "score AS p_normal", "score AS p_value").schema
+def _risk_groups(carriers: DataFrame) -> DataFrame:
+    """Per gene, its carriers in groups of one genotype and nearly one risk: genotype, risk and size."""
+    risk = F.col("risk")
     return (
-        genes.join(tested.mapInPandas(with_p_values, schema), GENE, "left")
-        .fillna(0, ["n_carriers", "case_carriers", "score", "variance"])
-        .selectExpr(
-            *GENE,
-            f"{model.n_samples}L AS n_samples",
-            "n_carriers",
-            "case_carriers",
-            "score",
-            "variance",
-            "IF(p_value IS NULL, NULL, score / variance) AS beta",
-            "IF(p_value IS NULL, NULL, 1 / sqrt(variance)) AS standard_error",
-            "p_normal",
-            "p_value",
-        )
+        carriers.groupBy(*GENE, "gt_lof", F.floor(F.log(risk / (1 - risk)) * _BINS_PER_LOG_ODDS))
+        .agg(F.array("gt_lof", F.avg(risk), F.count("*")).alias("risk_group"))
+        .groupBy(*GENE)
+        .agg(F.sort_array(F.collect_list("risk_group")).alias("risk_groups"))
     )
+
+
+def _tails(z: Column, risk_groups: Column, total_variance: float) -> Column:
+    @F.pandas_udf("p_normal DOUBLE, p_value DOUBLE")
+    def tails(scores: pd.Series, groups: pd.Series) -> pd.DataFrame:
+        corrected = [
+            math.nan if math.isnan(score) else two_sided_p(score, np.stack(group), total_variance)
+            for score, group in zip(scores, groups)
+        ]
+        return pd.DataFrame({"p_normal": (scores.abs() / math.sqrt(2)).map(math.erfc), "p_value": corrected})
+
+    return tails(z, risk_groups)

@@ -46,7 +46,8 @@ def principal_components(matrix: SampleMatrix, k: int = 2, *, whole_up_to: int =
         return uncentred - n_samples * np.outer(means, means @ block)
 
     if n_genes <= whole_up_to:
-        values, vectors = _descending_eigenpairs(matrix.sum(gram, (n_genes, n_genes)) - n_samples * np.outer(means, means))
+        uncentred = matrix.sum(gram, (n_genes, n_genes))
+        values, vectors = _descending_eigenpairs(uncentred - n_samples * np.outer(means, means))
     else:
         values, vectors = _leading_eigenpairs(scatter_times, n_genes, k)
     for j in np.flatnonzero(values[:k] > _NO_VARIANCE * max(n_samples, values[0])):
@@ -71,7 +72,9 @@ def _descending_eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return values[::-1], vectors[:, ::-1]
 
 
-def _leading_eigenpairs(multiply: Callable[[np.ndarray], np.ndarray], size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _leading_eigenpairs(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Block Lanczos with thick restarts: keep the best vectors so far, and extend them by their residuals."""
     width = min(size, max(_BLOCK_VECTORS, 2 * k))
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((size, width))).Q

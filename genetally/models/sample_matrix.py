@@ -6,16 +6,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genetally.cluster import collect_bounded, materialize
+from genetally.functions.general import named
 from genetally.genome import GENE
 from genetally.operators.counts import GeneCounts
-from genetally.operators.matrix import gene_genotypes
-from genetally.operators.relational import Lookup, aggregate
+from genetally.operators.joins import Lookup
 
 # Bounds a sample's row and every per-gene parameter vector. The human genome has under 80,000 genes.
 MAX_GENES = 250_000
 
+_CATALOGUE = pa.schema({"gene": pa.int32(), "chrom": pa.string(), "gene_symbol": pa.string(), "n_carriers": pa.int64()})
+
 
 @dataclass(frozen=True)
 class RowBatch:
@@ -60,25 +63,27 @@ class SampleMatrix:
     """
 
     genotypes: DataFrame
-    genes: DataFrame
+    genes: Lookup
     rows: DataFrame
     n_samples: int
     means: np.ndarray
 
     @classmethod
-    def of(cls, counts: GeneCounts, samples: DataFrame) -> "SampleMatrix":
-        genotypes = materialize(gene_genotypes(counts), "gene-genotypes")
-        totals = aggregate(genotypes, GENE, n_carriers="count(*)", total="sum(gt_lof)")
+    def of(cls, counts: GeneCounts) -> "SampleMatrix":
+        """The matrix of counts over the shared samples."""
+        genotypes = materialize(counts.genotypes, "gene-genotypes")
+        totals = genotypes.groupBy(*GENE).agg(*named(n_carriers=F.count("*"), total=F.sum("gt_lof")))
         catalogue = sorted(collect_bounded(totals, MAX_GENES, "genes"))
-        schema = pa.schema({"gene": pa.int32(), "chrom": pa.string(), "gene_symbol": pa.string(), "n_carriers": pa.int64()})
         numbered = [{"gene": number, **gene.asDict()} for number, gene in enumerate(catalogue)]
-        genes = samples.sparkSession.createDataFrame(pa.Table.from_pylist(numbered, schema))
-        entries = Lookup(genes.drop("n_carriers")).join(genotypes, GENE, spread_by="s")
-        carried = aggregate(entries, ["s"], entries="sort_array(collect_list(struct(gene, gt_lof)))")
-        rows = samples.select("s").join(carried, "s", "left").selectExpr(
-            "s", "coalesce(entries.gene, array()) AS genes", "coalesce(entries.gt_lof, array()) AS dosages"
+        genes = Lookup.of(genotypes.sparkSession.createDataFrame(pa.Table.from_pylist(numbered, _CATALOGUE)))
+        entries = genes.join(genotypes, GENE, spread_by="s").select("s", F.struct("gene", "gt_lof").alias("entry"))
+        rows = (
+            entries.unionByName(counts.samples.order().select("s"), allowMissingColumns=True)
+            .groupBy("s")
+            .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+            .select("s", *named(genes=F.col("entries.gene"), dosages=F.col("entries.gt_lof")))
         )
-        n_samples = samples.count()
+        n_samples = counts.samples.size
         means = np.array([gene.total for gene in catalogue], float) / max(n_samples, 1)
         return cls(genotypes, genes, materialize(rows, "sample-rows"), n_samples, means)
 
@@ -106,7 +111,7 @@ class SampleMatrix:
             yield pa.record_batch({"place": places, "value": total[places]})
 
         parts = self.rows.mapInArrow(task, "place BIGINT, value DOUBLE")
-        summed = aggregate(parts, ["place"], value="sum(value)").toArrow()
+        summed = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
         result = np.zeros(shape)
         result.flat[summed["place"].to_numpy()] = summed["value"].to_numpy()
         return result

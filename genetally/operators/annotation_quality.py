@@ -1,78 +1,81 @@
 """Reports on how well a call set's annotation text can be read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from genetally.functions import annotation as text
+from genetally.functions import annotation
 from genetally.functions.annotation import RECORD_FIELDS, AnnotationFormat, Repair
-from genetally.functions.text import literal, one_of, to_integer
-from genetally.operators.annotations import FEATURE_KINDS, INTEGER_FIELDS, split_records
-from genetally.operators.relational import aggregate, computed_once
+from genetally.functions.general import named, string_array, to_integer
+from genetally.operators.annotations import FEATURE_KINDS, INTEGER_FIELDS, sound_records
 
 
 def compare_repairs(variants: DataFrame) -> DataFrame:
     """Per chromosome and batch, how many variants have a wrong-length record under each repair rule."""
+    raw, wide, narrow, wide_is_wrong = map(F.col, ("raw", "wide", "narrow", "wide_is_wrong"))
 
-    def wrong(column: str) -> str:
-        return text.has_wrong_length(text.split_records(column))
+    def is_wrong(text: Column) -> Column:
+        return annotation.has_wrong_length(annotation.split_records(text))
 
-    texts = computed_once(variants, raw=text.joined("info_vep"))
-    texts = computed_once(texts, wide=text.repaired("raw", Repair.IMPORT))
-    # The narrower rule replaces a subset of the wider rule's commas, and equal texts need one check.
-    texts = computed_once(
-        texts, narrow=f"IF(wide = raw, raw, {text.repaired('raw', Repair.INTERNAL)})", wide_wrong=wrong("wide")
-    )
-    return aggregate(
-        texts,
-        ["chrom", "batch_no"],
-        n_annotated="count(raw)",
-        n_wrong_unrepaired=f"count(CASE WHEN IF(raw = wide, wide_wrong, {wrong('raw')}) THEN 1 END)",
-        n_wrong_internal=f"count(CASE WHEN IF(narrow = wide, wide_wrong, {wrong('narrow')}) THEN 1 END)",
-        n_wrong_import="count_if(wide_wrong)",
-        n_differ="count_if(narrow <> wide)",
+    def count_wrong(text: Column) -> Column:
+        # Most texts are the same under every rule, and those are split only once.
+        return F.count(F.when(F.when(text == wide, wide_is_wrong).otherwise(is_wrong(text)), 1))
+
+    return (
+        variants.withColumn("raw", annotation.joined(F.col("info_vep")))
+        .withColumn("wide", annotation.repaired(raw, Repair.IMPORT))
+        .withColumn("narrow", F.when(wide == raw, raw).otherwise(annotation.repaired(raw, Repair.INTERNAL)))
+        .withColumn("wide_is_wrong", is_wrong(wide))
+        .groupBy("chrom", "batch_no")
+        .agg(
+            F.count(raw).alias("n_annotated"),
+            count_wrong(raw).alias("n_wrong_unrepaired"),
+            count_wrong(narrow).alias("n_wrong_internal"),
+            F.count_if(wide_is_wrong).alias("n_wrong_import"),
+            F.count_if(narrow != wide).alias("n_differ"),
+        )
     )
 
 
 def unrepaired_tokens(variants: DataFrame) -> DataFrame:
     """The keys such as `BRANCH_GAP:` that start a broken-off record: candidates for the repair rule."""
-    records = variants.selectExpr("variant_id", f"posexplode({text.records_of('info_vep')}) AS (record_index, record)")
-    tokens = (
-        records.where(f"record_index > 0 AND {text.field_count('record')} <> {RECORD_FIELDS}")
-        .selectExpr("variant_id", "regexp_extract(record, '^([A-Z0-9_]+):', 1) AS token")
-        .where("token <> ''")
-    )
-    return aggregate(
-        tokens,
-        ["token"],
-        n_records="count(*)",
-        n_variants="count(DISTINCT variant_id)",
-        first_variant_id="min(variant_id)",
+
+    def token(record: Column, record_index: Column) -> Column:
+        broken_off = (record_index > 0) & (F.size(record) != RECORD_FIELDS)
+        return F.when(broken_off, F.regexp_extract(record[0], "^([A-Z0-9_]+):", 1))
+
+    tokens = F.transform(annotation.records_of(F.col("info_vep")), token)
+    return (
+        variants.select("variant_id", F.explode(tokens).alias("token"))
+        .where(F.col("token") != "")
+        .groupBy("token")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_distinct("variant_id").alias("n_variants"),
+            F.min("variant_id").alias("first_variant_id"),
+        )
     )
 
 
-def field_profile(variants: DataFrame, format: AnnotationFormat) -> DataFrame:
-    """Per feature type and field, how often it is filled and how often an integer field is none.
+def field_profile(variants: DataFrame, layout: AnnotationFormat) -> DataFrame:
+    """Per feature type and field, how often it is filled and how often an integer field is no integer.
 
-    Records are counted side by side in one aggregation, and only the totals are turned into rows.
+    All fields are counted side by side in one aggregation, and only the totals are turned into rows.
     """
-    measures, rows = {"n_records": "count(*)"}, []
-    for name, position in format.positions.items():
-        value = format.field("fields", name)
-        measures[f"filled_{position}"] = f"count_if({value} <> '')"
-        bad = "CAST(NULL AS BIGINT)"
-        if name in INTEGER_FIELDS:
-            measures[f"integers_{position}"] = f"count({to_integer(value)})"
-            bad = f"filled_{position} - integers_{position}"
-        rows.append(f"{literal(name)}, filled_{position}, {bad}")
-    records = split_records(variants).selectExpr("fields", f"{format.field('fields', 'feature_type')} AS feature_type")
+    record = F.col("record")
+    texts = {name: layout.field(record, name) for name in layout.positions}
+    filled = {name: F.count_if(text != "") for name, text in texts.items()}
+    bad_integers = [
+        filled[name] - F.count(to_integer(text)) if name in INTEGER_FIELDS else F.lit(None)
+        for name, text in texts.items()
+    ]
+    per_field = named(
+        field_name=string_array(texts), n_filled=F.array(*filled.values()), n_bad_integer=F.array(*bad_integers)
+    )
+    routed = F.col("feature_type").isin([kind.feature_type for kind in FEATURE_KINDS])
     return (
-        aggregate(records, ["feature_type"], **measures)
-        .selectExpr("*", f"stack({len(rows)}, {', '.join(rows)}) AS (field_name, n_filled, n_bad_integer)")
-        .selectExpr(
-            "feature_type",
-            "field_name",
-            f"{one_of('feature_type', (kind.feature_type for kind in FEATURE_KINDS))} AS routed",
-            "n_records",
-            "n_filled",
-            "n_bad_integer",
-        )
+        sound_records(variants)
+        .groupBy(layout.field(record, "feature_type").alias("feature_type"))
+        .agg(F.count("*").alias("n_records"), *per_field)
+        .select("feature_type", "n_records", F.inline(F.arrays_zip("field_name", "n_filled", "n_bad_integer")))
+        .select("feature_type", "field_name", routed.alias("routed"), "n_records", "n_filled", "n_bad_integer")
     )

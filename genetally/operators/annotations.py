@@ -1,15 +1,15 @@
-"""From a variant's annotation pieces (`info_vep`) to flat, named and typed records."""
+"""From a variant's annotation pieces (`info_vep`) to named and typed records."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from genetally.functions import annotation as text
+from genetally.functions import annotation
 from genetally.functions.annotation import RECORD_FIELDS, AnnotationFormat, Repair
-from genetally.functions.consequence import most_severe, severity_rank
-from genetally.functions.text import Sql, identifier, let, literal, occurrences, to_integer
-from genetally.operators.relational import computed_once
+from genetally.functions.consequence import most_severe
+from genetally.functions.general import let, looked_up, named, once, to_integer
 
 # The annotation fields that hold whole numbers.
 INTEGER_FIELDS = ("allele_num", "distance", "gene_pheno", "hgvs_offset", "minimised", "strand", "tsl", "motif_pos")
@@ -17,6 +17,9 @@ INTEGER_FIELDS = ("allele_num", "distance", "gene_pheno", "hgvs_offset", "minimi
 # The annotation fields that mean nothing outside a transcript.
 TRANSCRIPT_ONLY_FIELDS = ("polyphen", "sift", "protein_position", "cds_position", "cdna_position")
 
+# The annotation fields that hold a prediction such as tolerated(0.12).
+PREDICTION_FIELDS = ("polyphen", "sift")
+
 
 @dataclass(frozen=True)
 class FeatureKind:
@@ -46,14 +49,12 @@ FEATURE_KINDS = (TRANSCRIPT, REGULATORY, MOTIF, INTERGENIC)
 
 def repair_annotations(variants: DataFrame, repair: Repair) -> DataFrame:
     """Each variant's `repaired` text, its `records`, and the number of commas replaced."""
-    texts = variants.selectExpr("variant_id", f"{text.joined('info_vep')} AS raw").selectExpr(
-        "*", f"{text.repaired('raw', repair)} AS repaired"
-    )
-    return texts.selectExpr(
-        "variant_id",
-        "repaired",
-        f"{text.split_records('repaired')} AS records",
-        f"coalesce({occurrences('raw', ',')} - {occurrences('repaired', ',')}, 0) AS n_repairs",
+    texts = variants.select("variant_id", annotation.joined(F.col("info_vep")).alias("raw"))
+    return (
+        texts.withColumn("repaired", annotation.repaired(F.col("raw"), repair))
+        .withColumn("records", F.split("repaired", ","))
+        .withColumn("n_repairs", F.zeroifnull(F.array_size(F.split("raw", ",")) - F.array_size("records")))
+        .drop("raw")
     )
 
 
@@ -61,109 +62,103 @@ def wrong_length_variants(
     variants: DataFrame, repair: Repair = Repair.IMPORT, expected: int = RECORD_FIELDS
 ) -> DataFrame:
     """The variants with a record of the wrong length after repair, and where the first one is."""
-    counts = f"transform({text.records_of('info_vep', repair)}, record -> {text.field_count('record')})"
-    return (
-        computed_once(variants, field_counts=counts)
-        .selectExpr("*", f"array_remove(field_counts, {expected}) AS wrong_counts")
-        .where("size(wrong_counts) > 0")
-        .selectExpr(
-            "* EXCEPT (field_counts, wrong_counts)",
-            "size(field_counts) AS n_records",
-            "size(wrong_counts) AS n_wrong",
-            "CAST(array_position(field_counts, wrong_counts[0]) - 1 AS INT) AS first_wrong_index",
-            "wrong_counts[0] AS first_wrong_fields",
-        )
-    )
-
-
-def split_records(variants: DataFrame, containing: str | None = None) -> DataFrame:
-    """One row per record of every sound variant: `variant_id`, `record_index` and the text `fields`.
+    field_counts = F.transform(annotation.records_of(F.col("info_vep"), repair), F.size)
+    wrong = F.array_remove("lengths", expected)
+    findings = {
+        "n_records": F.size("lengths"),
+        "n_wrong": F.size(wrong),
+        "first_wrong_index": (F.array_position("lengths", wrong[0]) - 1).cast("int"),
+        "first_wrong_fields": wrong[0],
+    }
+    measured = variants.select("*", once(F.struct(field_counts.alias("lengths"))))
+    return measured.where(F.size(wrong) > 0).withColumns(findings).drop("lengths")
 
-    With `containing`, variants and records that nowhere hold that word are skipped unsplit.
-    """
-    sound = let("records", text.records_of("info_vep"), f"IF({text.has_wrong_length('records')}, NULL, records)")
-    if containing:
-        variants = variants.where(f"contains(array_join(info_vep, ','), {literal(containing)})")
-    records = variants.selectExpr("variant_id", f"posexplode({sound}) AS (record_index, record)")
-    if containing:
-        records = records.where(f"contains(record, {literal(containing)})")
-    return computed_once(records, fields=text.split_fields("record")).drop("record")
-
-
-def _typed_fields(format: AnnotationFormat, names: Sequence[str], kind: FeatureKind | None) -> dict[str, Sql]:
-    """The expressions over `fields` that make up a typed record, by column name."""
-    columns = {}
-    for name in names:
-        value = format.field("fields", name)
-        if name == "allele":
-            columns["variant_allele"] = value
-        elif name == "consequence":
-            columns["consequence_terms"] = f"split({value}, '&')"
-        else:
-            columns[name] = to_integer(value) if name in INTEGER_FIELDS else value
-    if kind is None:
-        return columns
-    if kind is TRANSCRIPT:
-        columns["canonical"] = f"CAST({format.field('fields', 'canonical')} = 'YES' AS INT)"
-        for tool in ("polyphen", "sift"):
-            columns[f"{tool}_prediction"] = text.prediction_label(format.field("fields", tool))
-    else:
-        columns = {name: value for name, value in columns.items() if name not in TRANSCRIPT_ONLY_FIELDS}
-    return {kind.renames.get(name, name): value for name, value in columns.items()}
 
-
-def _is_kind(format: AnnotationFormat, kind: FeatureKind) -> Sql:
-    return f"{format.field('fields', 'feature_type')} = {literal(kind.feature_type)}"
+def sound_records(variants: DataFrame) -> DataFrame:
+    """One row per record of the variants that pass the length check: `record_index` and the split `record`."""
+    return variants.select("variant_id", F.posexplode(_records_if_sound()).alias("record_index", "record"))
 
 
 def typed_records(
-    variants: DataFrame, format: AnnotationFormat, kind: FeatureKind | None = None, names: Sequence[str] = ()
+    variants: DataFrame, layout: AnnotationFormat, kind: FeatureKind | None = None, names: Sequence[str] = ()
 ) -> DataFrame:
-    """The records of every sound variant, one row each, with a typed column per field.
+    """The `sound_records` with a typed column per field. Empty text stays empty.
 
     `kind` keeps one kind of feature and gives its fields that kind's names. `names` fixes which
-    fields are returned and in what order; by default the header decides. Empty text stays empty.
+    fields are returned and in what order; by default the header decides.
     """
-    records = split_records(variants, kind and kind.feature_type)
-    if kind:
-        records = records.where(_is_kind(format, kind))
-    columns = _typed_fields(format, names or format.names, kind)
-    return records.selectExpr(
-        "variant_id", "record_index", *(f"{value} AS {identifier(name)}" for name, value in columns.items())
-    )
+    record = F.col("record")
+    if kind is None:
+        records = sound_records(variants)
+    else:
+        promising = variants.where(annotation.mentions(F.col("info_vep"), kind.feature_type))
+        records = sound_records(promising).where(_is_of_kind(record, layout, kind))
+    return records.select("variant_id", "record_index", *_typed_fields(record, layout, names, kind))
 
 
-def nested_annotation(records: Sql, format: AnnotationFormat) -> Sql:
-    """A variant's typed records as one struct with an array per feature kind.
+def with_nested_annotation(variants: DataFrame, layout: AnnotationFormat, names: Sequence[str] = ()) -> DataFrame:
+    """Replace `info_vep` by `vep`, a struct with one array of typed records per feature kind.
 
-    Records of any other feature type are in none of the arrays.
+    Records of any other feature type are in none of the arrays. The struct is null for a variant
+    without an annotation or with a record of the wrong length.
     """
-    arrays = []
-    for kind in FEATURE_KINDS:
-        columns = _typed_fields(format, format.names, kind)
-        members = ", ".join(f"{literal(name)}, {value}" for name, value in columns.items())
-        of_kind = f"filter(split_records, fields -> {_is_kind(format, kind)})"
-        arrays.append(f"'{kind.array_name}', transform({of_kind}, fields -> named_struct({members}))")
-    split = f"transform({records}, record -> {text.split_fields('record')})"
-    return let("split_records", split, f"named_struct({', '.join(arrays)})")
+
+    def array_of(records: Column, kind: FeatureKind) -> Column:
+        of_kind = F.filter(records, lambda record: _is_of_kind(record, layout, kind))
+        typed = F.transform(of_kind, lambda record: F.struct(_typed_fields(record, layout, names, kind)))
+        return typed.alias(kind.array_name)
+
+    def nested(records: Column) -> Column:
+        return F.when(records.isNotNull(), F.struct(*(array_of(records, kind) for kind in FEATURE_KINDS)))
+
+    return variants.select("*", once(F.struct(let(_records_if_sound(), nested).alias("vep")))).drop("info_vep")
 
 
 def prediction_scores(transcripts: DataFrame) -> DataFrame:
     """One row per transcript record and prediction tool that has a verdict: its label and score."""
+    text = F.col("score_text")
     return (
-        transcripts.where("sift <> '' OR polyphen <> ''")
-        .selectExpr("variant_id", "record_index", "stack(2, 'sift', sift, 'polyphen', polyphen) AS (tool, score_text)")
-        .where("score_text <> ''")
-        .selectExpr(
-            "*",
-            f"{text.prediction_label('score_text')} AS prediction",
-            f"{text.prediction_score('score_text')} AS score",
-        )
+        transcripts.unpivot(["variant_id", "record_index"], list(PREDICTION_FIELDS), "tool", "score_text")
+        .where(text != "")
+        .withColumns({"prediction": annotation.prediction_label(text), "score": annotation.prediction_score(text)})
     )
 
 
 def with_most_severe_consequence(records: DataFrame, ranks: Mapping[str, int]) -> DataFrame:
-    """Add each record's most severe term and that term's rank."""
-    return records.selectExpr(
-        "*", f"{most_severe('consequence_terms', ranks)}.term AS most_severe_consequence"
-    ).selectExpr("*", f"{severity_rank('most_severe_consequence', ranks)} AS severity_rank")
+    """Add each typed record's most severe term, and that term's rank if it has one."""
+    ranked = records.withColumn("most_severe_consequence", most_severe(F.col("consequence_terms"), ranks)["term"])
+    return ranked.withColumn("severity_rank", looked_up(F.col("most_severe_consequence"), ranks))
+
+
+def _records_if_sound() -> Column:
+    records = annotation.records_of(F.col("info_vep"))
+    return let(records, lambda split: F.when(~annotation.has_wrong_length(split), split))
+
+
+def _is_of_kind(record: Column, layout: AnnotationFormat, kind: FeatureKind) -> Column:
+    return layout.field(record, "feature_type") == kind.feature_type
+
+
+def _typed_fields(
+    record: Column, layout: AnnotationFormat, names: Sequence[str], kind: FeatureKind | None
+) -> list[Column]:
+    renames = {"allele": "variant_allele", "consequence": "consequence_terms", **(kind.renames if kind else {})}
+    names = names or layout.names
+    if kind not in (None, TRANSCRIPT):
+        names = [name for name in names if name not in TRANSCRIPT_ONLY_FIELDS]
+
+    def typed(name: str) -> Column:
+        text = layout.field(record, name)
+        if name in INTEGER_FIELDS:
+            return to_integer(text)
+        if name == "consequence":
+            return F.split(text, "&")
+        if name == "canonical" and kind is TRANSCRIPT:
+            return (text == "YES").cast("int")
+        return text
+
+    columns = {renames.get(name, name): typed(name) for name in names}
+    if kind is TRANSCRIPT:
+        tools = [tool for tool in PREDICTION_FIELDS if tool in columns]
+        columns |= {f"{tool}_prediction": annotation.prediction_label(columns[tool]) for tool in tools}
+    return named(**columns)

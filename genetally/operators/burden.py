@@ -1,28 +1,32 @@
 """What a gene's LoF burden consists of: its variants, their frequencies, and who is knocked out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from genetally.functions.general import named
 from genetally.functions.genotype import HET, HOM_ALT
 from genetally.genome import GENE
-from genetally.operators.calls import CARRIED, with_hom_ref_count
-from genetally.operators.counts import PAIR, GeneCounts, LofTable
-from genetally.operators.matrix import gene_genotypes
-from genetally.operators.relational import Lookup, aggregate
+from genetally.operators.calls import has_class, is_carried
+from genetally.operators.counts import CELL, PAIR, GeneCounts, LofTable
+from genetally.operators.joins import Lookup
 
-# Which carried variants each class takes. In a small cohort a singleton need not be rare.
-FREQUENCY_CLASSES = {"singleton": "ac = 1", "very_rare": "af <= 0.001D", "rare": "af <= 0.01D", "all": "true"}
+VERY_RARE_FREQUENCY = 0.001
+RARE_FREQUENCY = 0.01
+
+DEPTH_QUANTILES = {"dp_p05": 0.05, "dp_p50": 0.5, "dp_p95": 0.95}
 
 # 2^15 registers give a standard error of 0.6%.
 _SKETCH_BITS = 15
 
+# A quantile's rank is off by at most the group's size divided by this.
+_QUANTILE_ACCURACY = 1000
+
 
 def allele_frequencies(table: LofTable) -> DataFrame:
     """Add each pair's allele count `ac` and frequency `af`. A haploid call counts as two alleles."""
-    return with_hom_ref_count(table.pairs_with_call_counts(), table.columns).selectExpr(
-        *table.pairs.columns,
-        "n_het + 2 * n_hom_alt AS ac",
-        "try_divide(ac, 2 * (n_hom_ref + n_het + n_hom_alt)) AS af",
-    )
+    ac = F.col("n_het") + 2 * F.col("n_hom_alt")
+    af = F.try_divide(ac, 2 * (F.col("n_samples") - F.col("n_missing")))
+    return table.samples.with_size(table.pairs_with_call_counts()).select(*table.pairs.columns, *named(ac=ac, af=af))
 
 
 def top_variants(frequencies: DataFrame, k: int = 3) -> DataFrame:
@@ -30,77 +34,99 @@ def top_variants(frequencies: DataFrame, k: int = 3) -> DataFrame:
 
     Spark cuts each task's rows to the best `k` per gene before it shuffles them for the ranking.
     """
-    carried = frequencies.where("ac > 0")
-    ranked = carried.selectExpr(
-        "*", "row_number() OVER (PARTITION BY chrom, gene_symbol ORDER BY ac DESC, variant_id) AS variant_rank"
-    ).where(f"variant_rank <= {k}")
-    totals = aggregate(carried, GENE, gene_ac="sum(ac)")
-    return ranked.join(totals, GENE).selectExpr("* EXCEPT (gene_ac)", "ac / gene_ac AS gene_share")
+    carried = frequencies.where(F.col("ac") > 0)
+    totals = carried.groupBy(*GENE).agg(F.sum("ac").alias("gene_ac"))
+    by_alleles = Window.partitionBy(*GENE).orderBy(F.desc("ac"), "variant_id")
+    return (
+        carried.withColumn("variant_rank", F.row_number().over(by_alleles))
+        .where(F.col("variant_rank") <= k)
+        .join(totals, GENE)
+        .withColumn("gene_share", F.col("ac") / F.col("gene_ac"))
+        .drop("gene_ac")
+    )
 
 
-def burden_by_frequency(frequencies: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per gene and frequency class: its variants, their cumulative frequency, and their carriers.
+def burden_by_frequency(frequencies: Lookup, calls: DataFrame) -> DataFrame:
+    """Per gene and frequency class: its carried variants, their cumulative frequency, and their carriers.
 
-    A pair's classes are the bits of one number, so each call is handled once rather than per class.
+    Every class is an upper limit, so a sample belongs to it if its rarest variant in the gene does.
+    Each call is therefore handled once, not once per class.
     """
-    bits = {name: 1 << place for place, name in enumerate(FREQUENCY_CLASSES)}
-    classes = " + ".join(f"IF(ac > 0 AND {test}, {bits[name]}, 0)" for name, test in FREQUENCY_CLASSES.items())
-    pairs = frequencies.selectExpr("chrom", *PAIR, "af", f"{classes} AS classes")
-    carried = Lookup(pairs.select(*PAIR, "classes")).join(calls.where(CARRIED), PAIR, spread_by="s")
-    carriers = aggregate(
-        carried, [*GENE, "s"], carries="bit_or(classes)", is_hom=f"bit_or(IF(gt_class = {HOM_ALT}, classes, 0))"
+    is_hom = has_class(HOM_ALT)
+    rarest = (
+        frequencies.select(*PAIR, "ac", "af")
+        .join(calls.where(is_carried()), PAIR, spread_by="s")
+        .groupBy(*CELL)
+        .agg(
+            *(F.min(name).alias(name) for name in ("ac", "af")),
+            *(F.min(F.when(is_hom, F.col(name))).alias(f"hom_{name}") for name in ("ac", "af")),
+        )
     )
-    of_pairs, of_carriers, rows = {}, {}, []
-    for name, bit in bits.items():
-        of_pairs[f"n_{bit}"] = f"count_if((classes & {bit}) > 0)"
-        of_pairs[f"af_{bit}"] = f"sum(IF((classes & {bit}) > 0, af, 0))"
-        of_carriers[f"het_{bit}"] = f"count_if((carries & ~is_hom & {bit}) > 0)"
-        of_carriers[f"hom_{bit}"] = f"count_if((is_hom & {bit}) > 0)"
-        rows.append(f"'{name}', n_{bit}, af_{bit}, coalesce(het_{bit}, 0), coalesce(hom_{bit}, 0)")
-    genes = aggregate(pairs, GENE, **of_pairs).join(aggregate(carriers, GENE, **of_carriers), GENE, "left")
-    columns = "freq_class, n_variants, cumulative_af, obs_het_lof, obs_hom_lof"
-    return genes.selectExpr(*GENE, f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")
-
-
-def knockouts(calls: DataFrame) -> DataFrame:
-    """The genes and samples with a hom-alt call, or with het calls at two or more positions."""
-    positions = aggregate(
-        calls.where(CARRIED),
-        [*GENE, "s"],
-        hom_positions=f"sort_array(collect_set(IF(gt_class = {HOM_ALT}, pos, NULL)))",
-        het_positions=f"sort_array(collect_set(IF(gt_class = {HET}, pos, NULL)))",
+    taken, hom_taken = _in_class(F.col("ac"), F.col("af")), _in_class(F.col("hom_ac"), F.col("hom_af"))
+    classes = F.explode(F.lit(["singleton", "very_rare", "rare", "all"])).alias("freq_class")
+    keys = [*GENE, "freq_class"]
+    of_variants = (
+        frequencies.table.select("*", classes)
+        .groupBy(*keys)
+        .agg(F.count_if(taken).alias("n_variants"), F.sum(F.when(taken, F.col("af"))).alias("cumulative_af"))
+    )
+    of_carriers = (
+        rarest.select("*", classes)
+        .groupBy(*keys)
+        .agg(F.count_if(taken & ~hom_taken).alias("obs_het_lof"), F.count_if(hom_taken).alias("obs_hom_lof"))
+    )
+    return of_variants.join(of_carriers, keys, "left").fillna(0)
+
+
+def _in_class(ac: Column, af: Column) -> Column:
+    """Whether a variant is carried and within the row's `freq_class`. In a small cohort a singleton can be common."""
+    freq_class = F.col("freq_class")
+    within = (
+        F.when(freq_class == "singleton", ac == 1)
+        .when(freq_class == "very_rare", af <= VERY_RARE_FREQUENCY)
+        .when(freq_class == "rare", af <= RARE_FREQUENCY)
+        .otherwise(True)
     )
-    return positions.where("size(hom_positions) > 0 OR size(het_positions) > 1").selectExpr(
-        *GENE,
-        "s",
-        "IF(size(hom_positions) > 0, 'homozygous', 'possible_compound_het') AS kind",
-        "hom_positions",
-        "het_positions",
+    return F.when(ac > 0, within).otherwise(False)
+
+
+def knockouts(carried: DataFrame) -> DataFrame:
+    """The genes and samples with a hom-alt call, or with het calls at two or more positions."""
+
+    def positions(value: int) -> Column:
+        return F.sort_array(F.collect_set(F.when(has_class(value), F.col("pos"))))
+
+    kind = F.when(F.size("hom_positions") > 0, "homozygous").when(F.size("het_positions") > 1, "possible_compound_het")
+    return (
+        carried.groupBy(*CELL)
+        .agg(*named(hom_positions=positions(HOM_ALT), het_positions=positions(HET)))
+        .select(*CELL, kind.alias("kind"), "hom_positions", "het_positions")
+        .where(F.isnotnull("kind"))
     )
 
 
-def case_association(counts: GeneCounts, labels: DataFrame) -> DataFrame:
+def case_association(counts: GeneCounts, labels: Lookup) -> DataFrame:
     """Each gene's two-by-two table of carriers against `is_case`, its odds ratio and its chi-square.
 
     `labels` has the samples to use. The odds ratio adds a half to every cell, so it always exists.
     """
-    n_cases, n_controls = labels.selectExpr("count_if(is_case)", "count_if(NOT is_case)").collect()[0]
-    carriers = Lookup(labels.select("s", "is_case")).join(gene_genotypes(counts), ["s"], spread_by="gene_symbol")
-    carried = aggregate(carriers, GENE, case_carriers="count_if(is_case)", control_carriers="count_if(NOT is_case)")
-    table = counts.genes.join(carried, GENE, "left").fillna(0).selectExpr(
-        *GENE,
-        "case_carriers",
-        f"{n_cases} - case_carriers AS case_others",
-        "control_carriers",
-        f"{n_controls} - control_carriers AS control_others",
-    )
-    a, b, c, d = (f"CAST({name} AS DOUBLE)" for name in table.columns[len(GENE) :])
-    margins = f"({a} + {b}) * ({c} + {d}) * ({a} + {c}) * ({b} + {d})"
-    return table.selectExpr(
-        "*",
-        f"({a} + 0.5) * ({d} + 0.5) / (({b} + 0.5) * ({c} + 0.5)) AS odds_ratio",
-        f"try_divide({n_cases + n_controls} * pow({a} * {d} - {b} * {c}, 2), {margins}) AS chi_square",
+    is_case = F.col("is_case")
+    by_label = named(case_carriers=F.count_if(is_case), control_carriers=F.count_if(~is_case))
+    n_cases, n_controls = labels.table.select(*by_label).first()
+    carriers = labels.join(counts.genotypes, ["s"], spread_by="gene_symbol").groupBy(*GENE).agg(*by_label)
+    table = {
+        "case_carriers": F.zeroifnull("case_carriers"),
+        "case_others": n_cases - F.zeroifnull("case_carriers"),
+        "control_carriers": F.zeroifnull("control_carriers"),
+        "control_others": n_controls - F.zeroifnull("control_carriers"),
+    }
+    a, b, c, d = (count.cast("double") for count in table.values())
+    margins = (a + b) * (c + d) * (a + c) * (b + d)
+    statistics = named(
+        odds_ratio=(a + 0.5) * (d + 0.5) / ((b + 0.5) * (c + 0.5)),
+        chi_square=F.try_divide((n_cases + n_controls) * (a * d - b * c) ** 2, margins),
     )
+    return counts.genes.join(carriers, GENE, "left").select(*GENE, *named(**table), *statistics)
 
 
 def carriers_by_consequence(picks: DataFrame, carried: DataFrame) -> DataFrame:
@@ -109,17 +135,15 @@ def carriers_by_consequence(picks: DataFrame, carried: DataFrame) -> DataFrame:
     A sketch ignores repeated calls and stays small, so no call has to be shuffled.
     """
     keys = [*GENE, "most_severe_consequence"]
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(s), {_SKETCH_BITS}))"
-    return (
-        aggregate(picks, keys, n_variants="count(*)")
-        .join(aggregate(carried, keys, approx_carriers=estimate), keys, "left")
-        .fillna(0)
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("s"), _SKETCH_BITS))
+    variants = picks.groupBy(*keys).agg(F.count("*").alias("n_variants"))
+    return variants.join(carried.groupBy(*keys).agg(estimate.alias("approx_carriers")), keys, "left").fillna(0)
 
 
 def depth_quantiles(carried: DataFrame) -> DataFrame:
-    """Per gene and call class, the 5%, 50% and 95% quantiles of read depth, to within 0.1% of ranks."""
-    sketched = aggregate(
-        carried, [*GENE, "gt_class"], n_calls="count(*)", dp="approx_percentile(dp, array(0.05D, 0.5D, 0.95D), 1000)"
-    )
-    return sketched.selectExpr("* EXCEPT (dp)", "dp[0] AS dp_p05", "dp[1] AS dp_p50", "dp[2] AS dp_p95")
+    """Per gene and call class, the number of calls and estimates of the `DEPTH_QUANTILES` of their depth."""
+    keys = [*GENE, "gt_class"]
+    sketched = F.percentile_approx("dp", list(DEPTH_QUANTILES.values()), _QUANTILE_ACCURACY)
+    quantiles = (F.get("quantiles", place).alias(name) for place, name in enumerate(DEPTH_QUANTILES))
+    grouped = carried.groupBy(*keys).agg(*named(n_calls=F.count("*"), quantiles=sketched))
+    return grouped.select(*keys, "n_calls", *quantiles)

@@ -6,83 +6,88 @@ Hom-ref counts follow by subtraction.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from genetally.cluster import concurrently
 from genetally.functions.genotype import HET, HOM_ALT, HOM_REF, gt_class
-from genetally.functions.text import Sql
-from genetally.operators.relational import Lookup, aggregate
+from genetally.operators.cohort import Cohort, ListedSamples
+from genetally.operators.joins import Lookup
 
-NOT_HOM_REF: Sql = f"gt_class IS DISTINCT FROM {HOM_REF}"
-CARRIED: Sql = f"gt_class > {HOM_REF}"
+CALL_COUNTS = ["n_het", "n_hom_alt", "n_missing"]
 
-CLASS_COUNTS = {
-    "n_het": f"count_if(gt_class = {HET})",
-    "n_hom_alt": f"count_if(gt_class = {HOM_ALT})",
-    "n_missing": "count_if(gt_class IS NULL)",
-}
+
+def has_class(value: int | None) -> Column:
+    """Whether a call's `gt_class` is `value`, where none means missing."""
+    return F.col("gt_class").eqNullSafe(value)
+
+
+def is_carried() -> Column:
+    """Whether a call is het or hom-alt."""
+    return F.col("gt_class") > HOM_REF
 
 
 def classed(calls: DataFrame, *extra: str) -> DataFrame:
     """The calls' `variant_id`, `s` and `gt_class`, with any `extra` columns."""
-    return calls.selectExpr("variant_id", "s", *extra, f"{gt_class('gt')} AS gt_class")
+    return calls.select("variant_id", "s", *extra, gt_class(F.col("gt")).alias("gt_class"))
 
 
-def place_calls(calls: DataFrame, variants: DataFrame, samples: DataFrame) -> DataFrame:
-    """The calls of listed samples at `variants`, each with its variant's columns. Repeats stay.
+def informative(calls: DataFrame, *extra: str) -> DataFrame:
+    """The `classed` calls that say more than an absent row does: het, hom-alt and missing ones."""
+    return classed(calls, *extra).where(~has_class(HOM_REF))
 
-    `samples` lists ids per `chrom` or, without that column, for all chromosomes. The variants are
-    joined first, since they discard the most. `calls` may be a stream.
-    """
-    sample_key = [column for column in ("chrom", "s") if column in samples.columns]
-    wanted, listed = concurrently(
-        variants.sparkSession, lambda: Lookup(variants), lambda: Lookup(samples.select(*sample_key))
-    )
-    at_variants = wanted.join(calls, ["variant_id"], spread_by="s")
-    return listed.join(at_variants, sample_key, "left_semi", spread_by="variant_id")
 
+def carried(calls: DataFrame, *extra: str) -> DataFrame:
+    """The `classed` calls that are het or hom-alt."""
+    return classed(calls, *extra).where(is_carried())
 
-def calls_at(calls: DataFrame, variants: DataFrame, samples: DataFrame) -> DataFrame:
-    """Like `place_calls`, but a call that was delivered several times counts once."""
-    return place_calls(calls, variants, samples).distinct()
 
+def place_calls(calls: DataFrame, variants: Lookup, samples: Cohort) -> DataFrame:
+    """The cohort's calls at `variants`, each with its variant's columns. Repeats stay.
 
-def with_sample_count(rows: DataFrame, columns: DataFrame, *, spread_by: Sql) -> DataFrame:
-    """Add `n_samples`, the number of distinct samples that the row's chromosome lists."""
-    sizes = aggregate(columns, ["chrom"], n_samples="count(DISTINCT s)")
-    return Lookup(sizes).join(rows, ["chrom"], "left", spread_by=spread_by).fillna(0, ["n_samples"])
+    The variants are joined first, since they discard the most. `calls` may be a stream.
+    """
+    return samples.keep(variants.join(calls, ["variant_id"], spread_by="s"), spread_by="variant_id")
 
 
-def with_call_counts(variants: DataFrame, placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `n_het`, `n_hom_alt` and `n_missing`, counted over the `placed` calls with the same `keys`."""
-    return variants.join(aggregate(placed, keys, **CLASS_COUNTS), list(keys), "left").fillna(0, list(CLASS_COUNTS))
+def calls_at(calls: DataFrame, variants: Lookup, samples: Cohort) -> DataFrame:
+    """Like `place_calls`, but a call that was delivered several times counts once.
 
+    That shuffle is by variant and sample, so it also spreads out a hot variant, sample or gene.
+    """
+    return place_calls(calls, variants, samples).distinct()
 
-def with_hom_ref_count(counted: DataFrame, columns: DataFrame) -> DataFrame:
-    """Add `n_hom_ref` before the other three counts: the rest of the chromosome's samples."""
-    return with_sample_count(counted, columns, spread_by="variant_id").selectExpr(
-        *(name for name in counted.columns if name not in CLASS_COUNTS),
-        "n_samples - n_het - n_hom_alt - n_missing AS n_hom_ref",
-        *CLASS_COUNTS,
-    )
+
+def with_call_counts(variants: DataFrame, placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the `CALL_COUNTS`, counted over the `placed` calls with the same `keys`."""
+    counts = (F.count_if(has_class(value)).alias(name) for name, value in zip(CALL_COUNTS, (HET, HOM_ALT, None)))
+    return variants.join(placed.groupBy(*keys).agg(*counts), list(keys), "left").fillna(0, CALL_COUNTS)
 
 
-def class_counts(variants: DataFrame, calls: DataFrame, columns: DataFrame) -> DataFrame:
-    """Per variant, how many of its chromosome's samples are hom-ref, het, hom-alt and missing."""
-    variants = variants.select("variant_id", "chrom")
-    placed = calls_at(classed(calls).where(NOT_HOM_REF), variants, columns)
-    return with_hom_ref_count(with_call_counts(variants, placed, ["variant_id"]), columns)
+def class_counts(variants: DataFrame, calls: DataFrame, samples: ListedSamples) -> DataFrame:
+    """Per variant of any contig, how many of its samples are hom-ref, het, hom-alt and missing."""
+    known, samples, sizes = concurrently(
+        calls.sparkSession,
+        lambda: Lookup.of(variants.select("variant_id", "chrom")),
+        samples.indexed,
+        lambda: Lookup.stored(samples.sizes(), "list-sizes"),
+    )
+    counted = with_call_counts(known.table, calls_at(informative(calls), known, samples), ["variant_id"])
+    n_hom_ref = F.zeroifnull("n_samples") - sum(map(F.col, CALL_COUNTS))
+    sized = sizes.join(counted, ["chrom"], "left", spread_by="variant_id")
+    return sized.select("variant_id", "chrom", n_hom_ref.alias("n_hom_ref"), *CALL_COUNTS)
 
 
-def orphan_calls(calls: DataFrame, variants: DataFrame, columns: DataFrame) -> DataFrame:
+def orphan_calls(calls: DataFrame, variants: DataFrame, samples: ListedSamples) -> DataFrame:
     """The calls that belong to no cell: their variant is unknown, or their sample is not listed."""
-    known, listed = concurrently(
-        calls.sparkSession,
-        lambda: Lookup(variants.select("variant_id", "chrom")),
-        lambda: Lookup(columns.select("chrom", "s")),
+    known, samples = concurrently(
+        calls.sparkSession, lambda: Lookup.of(variants.select("variant_id", "chrom")), samples.indexed
     )
     located = known.join(calls.select("variant_id", "s"), ["variant_id"], "left", spread_by="s")
-    orphans = listed.join(located, ["chrom", "s"], "left_anti", spread_by="variant_id")
-    return aggregate(orphans, ["variant_id", "s", "chrom"], n_rows="count(*)").selectExpr(
-        "variant_id", "s", "chrom", "IF(chrom IS NULL, 'unknown_variant', 'unlisted_sample') AS reason", "n_rows"
+    reason = F.when(F.isnull("chrom"), "unknown_variant").otherwise("unlisted_sample")
+    return (
+        samples.with_listed_flag(located, spread_by="variant_id")
+        .where(~F.col("listed"))
+        .groupBy("variant_id", "s", "chrom", reason.alias("reason"))
+        .agg(F.count("*").alias("n_rows"))
     )

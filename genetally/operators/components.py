@@ -5,11 +5,11 @@ and a chain of any length closes in a number of steps that grows with its logari
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genetally.cluster import materialize
-from genetally.operators.relational import Lookup, aggregate
-
-_BOTH_WAYS = "stack(2, high, low, low, high) AS (node, neighbour)"
+from genetally.functions.general import named
+from genetally.operators.joins import Lookup
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -17,8 +17,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     Roots themselves and nodes without edges have no row.
     """
-    links = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = materialize(links, "links")
+    ends = named(high=F.greatest(*edges.columns), low=F.least(*edges.columns))
+    links = materialize(edges.select(*ends).where(F.col("high") != F.col("low")), "links")
     while not _is_star_forest(links):
         links = _small_star(_large_star(links))
     return links.toDF("node", "root")
@@ -26,18 +26,27 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other link."""
-    nodes = aggregate(links.selectExpr(_BOTH_WAYS), ["node"], degree="count(*)", is_leaf="bool_or(neighbour < node)")
-    return nodes.where("is_leaf AND degree > 1").isEmpty()
+    return (
+        links.unpivot([], ["high", "low"], "end", "node")
+        .groupBy("node")
+        .agg((F.bool_or(F.col("end") == "high") & (F.count("*") > 1)).alias("unsettled"))
+        .where("unsettled")
+        .isEmpty()
+    )
+
+
+def _smallest_neighbours(links: DataFrame) -> Lookup:
+    return Lookup.stored(links.groupBy("high").agg(F.min("low").alias("smallest")), "smallest-neighbours")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
-    smallest = aggregate(links, ["high"], smallest="min(low)").withColumnRenamed("high", "low")
-    moved = Lookup(smallest).join(links, ["low"], "left", spread_by="high")
-    return materialize(moved.selectExpr("high", "coalesce(smallest, low) AS low").distinct(), "links")
+    moved = _smallest_neighbours(links).select("smallest", low="high").join(links, ["low"], "left", spread_by="high")
+    return materialize(moved.select("high", F.coalesce("smallest", "low").alias("low")).distinct(), "links")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    moved = Lookup(aggregate(links, ["high"], smallest="min(low)")).join(links, ["high"], spread_by="low")
-    return materialize(moved.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low").distinct(), "links")
+    moved = _smallest_neighbours(links).join(links, ["high"], spread_by="low")
+    leaf = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
+    return materialize(moved.select(*named(high=leaf, low=F.col("smallest"))).distinct(), "links")

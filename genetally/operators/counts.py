@@ -9,101 +9,77 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from genetally.functions.genotype import HET, HOM_ALT
-from genetally.functions.text import Sql, one_of
-from genetally.genome import GENE
-from genetally.operators.calls import NOT_HOM_REF, calls_at, classed, with_call_counts
-from genetally.operators.lof import CREDIBLE
-from genetally.operators.relational import Lookup, aggregate
-from genetally.operators.samples import has_rosters, on_every_chromosome, sample_order
+from genetally.functions.genotype import HET, HOM_ALT, HOM_REF, gene_genotype
+from genetally.genome import GENE, on_chromosomes
+from genetally.operators.calls import calls_at, has_class, informative, with_call_counts
+from genetally.operators.cohort import Cohort, ListedSamples, SharedSamples
+from genetally.operators.joins import Lookup
+from genetally.operators.lof import is_credible
+from genetally.operators.samples import has_rosters
 
 PAIR = ["variant_id", "gene_symbol"]
+CELL = [*GENE, "s"]
 
 # What a stored call repeats of its pair, so that counting and deferred filtering need no join.
 CALL_CONTEXT = ["variant_id", *GENE, "pos", "is_pass", "lof_class"]
 
-_TALLIES = {
-    "num_hom_alt": f"count_if(gt_class = {HOM_ALT})",
-    "num_het": f"count_if(gt_class = {HET})",
-    "num_missing": "count_if(gt_class IS NULL)",
-}
-
-
-def _only_shared(rows: DataFrame, shared: DataFrame) -> DataFrame:
-    return Lookup(shared.select("s")).join(rows, ["s"], "left_semi", spread_by="gene_symbol")
-
-
-def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return aggregate(rows, keys, **{name: f"coalesce(sum({name}), 0)" for name in rows.columns if name not in keys})
-
 
 @dataclass(frozen=True)
 class LofTable:
-    """LoF pairs, their calls that are not hom-ref, and the ordered sample lists."""
+    """LoF pairs, their calls that are not hom-ref, and the samples."""
 
     pairs: DataFrame
     calls: DataFrame
-    columns: DataFrame
+    samples: Cohort
 
     @classmethod
-    def from_calls(cls, pairs: DataFrame, calls: DataFrame, columns: DataFrame) -> "LofTable":
+    def from_calls(cls, pairs: Lookup, calls: DataFrame, samples: Cohort) -> "LofTable":
         """Pick the calls of `pairs` out of a whole call set."""
-        informative = classed(calls, "gt").where(NOT_HOM_REF)
-        return cls(pairs, calls_at(informative, pairs.select(*CALL_CONTEXT), columns), columns)
+        return cls(pairs.table, calls_at(informative(calls, "gt"), pairs.select(*CALL_CONTEXT), samples), samples)
 
     @property
     def parts(self) -> dict[str, DataFrame]:
-        return {"pairs": self.pairs, "calls": self.calls, "columns": self.columns}
+        return {"pairs": self.pairs, "calls": self.calls, "samples": self.samples.columns}
 
     def credible(self) -> "LofTable":
         """Apply the PASS and confidence filters that a deferred selection left open."""
-        return LofTable(self.pairs.where(CREDIBLE), self.calls.where(CREDIBLE), self.columns)
+        return LofTable(self.pairs.where(is_credible()), self.calls.where(is_credible()), self.samples)
 
-    def restricted_to(self, shared: DataFrame) -> "LofTable":
+    def restricted_to(self, shared: SharedSamples) -> "LofTable":
         """Cut to the shared samples. Pairs that lose all their carriers stay."""
-        return LofTable(self.pairs, _only_shared(self.calls, shared), on_every_chromosome(shared))
+        return LofTable(self.pairs, shared.keep(self.calls, spread_by="variant_id"), shared)
 
     def pairs_with_call_counts(self) -> DataFrame:
         """The pairs, each with its numbers of het, hom-alt and missing calls."""
         return with_call_counts(self.pairs, self.calls, PAIR)
 
     def gene_counts(self) -> "GeneCounts":
-        return GeneCounts(count_sites(self.pairs), tally(self.calls), self.columns)
-
-
-def count_sites(pairs: DataFrame) -> DataFrame:
-    """The number of LoF pairs per gene and, for VCF input, per sample list."""
-    return aggregate(pairs, [*GENE, "roster"] if has_rosters(pairs) else GENE, n_variants="count(*)")
-
-
-def tally(calls: DataFrame, **extra: Sql) -> DataFrame:
-    """Count classed calls per gene and sample, with any `extra` aggregates."""
-    return aggregate(calls, [*GENE, "s"], **_TALLIES, **extra)
+        return GeneCounts(count_sites(self.pairs), tally(self.calls), self.samples)
 
 
 @dataclass(frozen=True)
 class GeneCounts:
     """The gene by sample counts in a form that can be added up.
 
-    `sites` has each gene's `n_variants`. `tallies` has `num_hom_alt`, `num_het` and `num_missing`
-    where any of them is above zero. `columns` has the ordered sample lists.
+    `sites` has each gene's `n_variants`, for VCF input per sample list. `tallies` has `num_hom_alt`,
+    `num_het` and `num_missing` for the genes and samples where any of them is above zero.
     """
 
     sites: DataFrame
     tallies: DataFrame
-    columns: DataFrame
+    samples: Cohort
 
     @classmethod
-    def from_calls(cls, pairs: DataFrame, calls: DataFrame, samples: DataFrame) -> "GeneCounts":
-        """Count a whole call set at `pairs`. `samples` is a `columns` table, or the shared samples."""
-        placed = calls_at(classed(calls).where(NOT_HOM_REF), pairs.select("variant_id", *GENE), samples)
-        return cls(count_sites(pairs), tally(placed), samples if "chrom" in samples.columns else on_every_chromosome(samples))
+    def from_calls(cls, pairs: Lookup, calls: DataFrame, samples: Cohort) -> "GeneCounts":
+        """Count a whole call set at `pairs`."""
+        return cls(count_sites(pairs.table), tally(calls_at(informative(calls), pairs, samples)), samples)
 
     @property
     def parts(self) -> dict[str, DataFrame]:
-        return {"sites": self.sites, "tallies": self.tallies, "columns": self.columns}
+        return {"sites": self.sites, "tallies": self.tallies, "samples": self.samples.columns}
 
     @cached_property
     def genes(self) -> DataFrame:
@@ -111,8 +87,10 @@ class GeneCounts:
         return _summed(self.sites.drop("roster"), GENE) if has_rosters(self.sites) else self.sites
 
     @cached_property
-    def samples(self) -> DataFrame:
-        return sample_order(self.columns)
+    def genotypes(self) -> DataFrame:
+        """The ones and twos of the 0/1/2 matrix: `gt_lof` for every gene and carrier."""
+        gt_lof = gene_genotype(F.col("num_hom_alt"), F.col("num_het"))
+        return self.tallies.where(gt_lof != HOM_REF).select(*CELL, gt_lof.alias("gt_lof"))
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -121,29 +99,61 @@ class GeneCounts:
         A sample's defined sites are the gene's `n_variants - num_missing - num_unlisted`.
         """
         if not has_rosters(self.sites):
-            return self.tallies.selectExpr("*", "0L AS num_unlisted")
-        # Both sets hold one number per distinct sample list of a chromosome, normally just one.
-        everywhere = aggregate(self.sites, ["chrom"], rosters="collect_set(roster)")
-        listed = aggregate(self.columns.where("s IS NOT NULL"), ["chrom", "s"], listed_in="collect_set(roster)")
-        absent = listed.join(everywhere, "chrom").selectExpr(
-            "chrom", "s", "explode(array_except(rosters, listed_in)) AS roster"
-        )
-        unlisted = absent.join(self.sites, ["chrom", "roster"]).selectExpr(*GENE, "s", "n_variants AS num_unlisted")
-        return _summed(self.tallies.unionByName(unlisted, allowMissingColumns=True), [*GENE, "s"])
+            return self.tallies.withColumn("num_unlisted", F.lit(0).cast("long"))
+        per_list = self.sites.withColumnRenamed("n_variants", "num_unlisted")
+        unlisted = self._absences().join(per_list, ["chrom", "roster"]).drop("roster")
+        return _summed(self.tallies.unionByName(unlisted, allowMissingColumns=True), CELL)
 
     def on(self, chromosomes: Iterable[str]) -> "GeneCounts":
-        wanted = one_of("chrom", chromosomes)
-        return GeneCounts(self.sites.where(wanted), self.tallies.where(wanted), self.columns.where(wanted))
+        chromosomes = list(chromosomes)
+        wanted = on_chromosomes(chromosomes)
+        return GeneCounts(self.sites.where(wanted), self.tallies.where(wanted), self.samples.on(chromosomes))
 
-    def restricted_to(self, shared: DataFrame) -> "GeneCounts":
+    def restricted_to(self, shared: SharedSamples) -> "GeneCounts":
         """Cut to the shared samples, which every file lists. Nothing is added up across chromosomes."""
-        return GeneCounts(self.genes, _only_shared(self.tallies, shared), on_every_chromosome(shared))
+        return GeneCounts(self.genes, shared.keep(self.tallies, spread_by="gene_symbol"), shared)
 
     def plus(self, other: "GeneCounts") -> "GeneCounts":
-        """The counts over both sets of variants, which must have no variant in common."""
+        """The per-chromosome counts over both sets of variants, which must have no variant in common."""
         sites = self.sites.unionByName(other.sites)
         return GeneCounts(
             _summed(sites, [name for name in sites.columns if name != "n_variants"]),
-            _summed(self.tallies.unionByName(other.tallies), [*GENE, "s"]),
-            self.columns.unionByName(other.columns).distinct(),
+            _summed(self.tallies.unionByName(other.tallies), CELL),
+            ListedSamples(self.samples.columns.unionByName(other.samples.columns).distinct()),
         )
+
+    def _absences(self) -> DataFrame:
+        """Each sample of a chromosome with the `roster`s that lack it.
+
+        Both sets hold one number per distinct sample list of a chromosome, normally just one.
+        """
+        columns = self.samples.columns.where(on_chromosomes())
+        at_most_24_rows = F.broadcast(columns.groupBy("chrom").agg(F.collect_set("roster").alias("rosters")))
+        return (
+            columns.where(F.isnotnull("s"))
+            .groupBy("chrom", "s")
+            .agg(F.collect_set("roster").alias("listed_in"))
+            .join(at_most_24_rows, "chrom")
+            .select("chrom", "s", F.explode(F.array_except("rosters", "listed_in")).alias("roster"))
+        )
+
+
+def count_sites(pairs: DataFrame) -> DataFrame:
+    """The number of LoF pairs per gene and, for VCF input, per sample list."""
+    keys = [*GENE, "roster"] if has_rosters(pairs) else GENE
+    return pairs.groupBy(*keys).agg(F.count("*").alias("n_variants"))
+
+
+def tally(calls: DataFrame, *extra: Column) -> DataFrame:
+    """Count classed calls per gene and sample, with any `extra` aggregates."""
+    return calls.groupBy(*CELL).agg(
+        F.count_if(has_class(HOM_ALT)).alias("num_hom_alt"),
+        F.count_if(has_class(HET)).alias("num_het"),
+        F.count_if(has_class(None)).alias("num_missing"),
+        *extra,
+    )
+
+
+def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*sums)

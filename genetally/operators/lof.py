@@ -4,29 +4,21 @@ Selection looks at one variant at a time, so it is a single scan without a shuff
 all-ids mode groups rows afterwards, to count each site once.
 """
 
+import operator
 from dataclasses import dataclass
+from functools import lru_cache, reduce
 
-from pyspark.sql import DataFrame
-
-from genetally.cluster import materialize
-from genetally.functions.annotation import RECORD_FIELDS, Repair, has_wrong_length, records_of, variant_site
-from genetally.functions.consequence import (
-    APPROVED_SOURCE,
-    LOF_TERMS,
-    AnnotationRules,
-    canonical_transcripts,
-    worst_per_gene,
-)
-from genetally.functions.genotype import allele_text, is_pass
-from genetally.functions.text import Sql, let, literal, one_of, to_integer
-from genetally.genome import CHROMOSOMES, GENE
-from genetally.operators.relational import aggregate, computed_once
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# True of a pair whose variant is PASS and whose loss of function is high-confidence and unflagged.
-CREDIBLE: Sql = "(is_pass AND lof_class = 0)"
-APPROVED: Sql = f"(gene_symbol_source <=> '{APPROVED_SOURCE}')"
-HAS_LOF_TERM: Sql = one_of("most_severe_consequence", LOF_TERMS)
-ON_CHROMOSOMES: Sql = one_of("chrom", CHROMOSOMES)
+from genetally.functions import annotation, consequence
+from genetally.functions.annotation import RECORD_FIELDS, Repair
+from genetally.functions.consequence import APPROVED_SOURCE, HIGH_CONFIDENCE, LOF_TERMS, UNFLAGGED, AnnotationRules
+from genetally.functions.general import let, named, once, to_integer
+from genetally.functions.genotype import allele_text, is_pass
+from genetally.genome import GENE, on_chromosomes
+from genetally.operators.joins import Lookup
+from genetally.rejection import Reason
 
 SITE = ["chrom", "pos", "allele_text", "variant_site"]
 
@@ -39,7 +31,7 @@ class Selection:
     """Accept gene symbols of any source, not only approved ones, and count each site once."""
 
     deferred: bool = False
-    """Select by consequence term alone, and leave the `CREDIBLE` filter until after storage."""
+    """Select by consequence term alone, and leave the `is_credible` filter until after storage."""
 
     repair: Repair = Repair.IMPORT
 
@@ -48,84 +40,113 @@ class Selection:
 
     record_fields: int = RECORD_FIELDS
 
-    @property
-    def records(self) -> Sql:
-        return records_of("info_vep", self.repair)
+    def may_select(self) -> Column:
+        """A cheap test that every variant with a LoF pair passes, and most others fail unparsed."""
+        words = LOF_TERMS if self.deferred else [HIGH_CONFIDENCE]
+        mentioned = reduce(operator.or_, (annotation.mentions(F.col("info_vep"), word) for word in words))
+        return on_chromosomes() & (mentioned if self.deferred else is_pass() & mentioned)
 
-    @property
-    def is_rejected(self) -> Sql:
-        """Whether the length check leaves the variant out."""
-        return has_wrong_length(self.records, self.record_fields) if self.check_length else "false"
+    def selects(self, pick: Column) -> Column:
+        is_loss = pick["most_severe_consequence"].isin(*LOF_TERMS) if self.deferred else pick["lof_class"] == UNFLAGGED
+        return is_loss if self.all_ids else is_loss & (pick["gene_symbol_source"] == APPROVED_SOURCE)
 
+    def rejects(self) -> Column:
+        """Whether a screened variant belongs in quarantine."""
+        return F.col("wrong_length") if self.check_length else F.lit(False)
 
-def worst_picks(rules: AnnotationRules, selection: Selection = Selection()) -> Sql:
-    """A variant's worst canonical record per gene; null if the length check leaves it out."""
-    picks = worst_per_gene("records", rules)
-    if selection.check_length:
-        picks = f"IF({has_wrong_length('records', selection.record_fields)}, NULL, {picks})"
-    return let("records", selection.records, picks)
 
+def is_credible() -> Column:
+    """True of a pair whose variant is PASS and whose loss of function is high-confidence and unflagged."""
+    return F.col("is_pass") & (F.col("lof_class") == UNFLAGGED)
 
-def _may_be_lof(selection: Selection) -> Sql:
-    """A cheap test that every variant with a LoF pair passes, and most others fail unparsed."""
-    words = LOF_TERMS if selection.deferred else ("HC",)
-    mentioned = " OR ".join(f"contains(piece, {literal(word)})" for word in words)
-    tests = [ON_CHROMOSOMES, "true" if selection.deferred else is_pass(), f"exists(info_vep, piece -> {mentioned})"]
-    return " AND ".join(tests)
 
+def is_approved() -> Column:
+    return F.col("gene_symbol_source").eqNullSafe(APPROVED_SOURCE)
 
-def lof_picks(rules: AnnotationRules, selection: Selection = Selection()) -> Sql:
-    """The picks of a variant that make LoF pairs; null or empty if there is none."""
-    is_loss = one_of("kept.most_severe_consequence", LOF_TERMS) if selection.deferred else "kept.lof_class = 0"
-    is_named = "true" if selection.all_ids else f"kept.gene_symbol_source = '{APPROVED_SOURCE}'"
-    picks = f"filter({worst_picks(rules, selection)}, kept -> {is_loss} AND {is_named})"
-    return f"CASE WHEN {_may_be_lof(selection)} THEN {picks} END"
 
+def has_lof_term() -> Column:
+    return F.col("most_severe_consequence").isin(*LOF_TERMS)
 
-def has_lof_pair(rules: AnnotationRules) -> Sql:
-    return f"coalesce(size({lof_picks(rules)}) > 0, false)"
 
+def has_picks() -> Column:
+    """Whether a screened variant has a LoF pair."""
+    return F.zeroifnull(F.array_size("picks")) > 0
 
-def explode_picks(variants: DataFrame, picks: Sql) -> DataFrame:
-    """One row per pick: the variant's columns, `is_pass` and the picked record's fields."""
-    return variants.selectExpr("*", f"{is_pass()} AS is_pass", f"inline({picks})").drop("severity")
+
+def with_worst_picks(variants: DataFrame, rules: AnnotationRules) -> DataFrame:
+    """Add `wrong_length` and, for sound variants, the `picks`: the worst canonical record of each gene."""
+
+    def judged(records: Column) -> Column:
+        wrong_length = annotation.has_wrong_length(records)
+        picks = F.when(~wrong_length, consequence.worst_per_gene(records, rules))
+        return F.struct(*named(wrong_length=wrong_length, picks=picks))
+
+    return variants.select("*", once(let(annotation.records_of(F.col("info_vep")), judged)))
 
 
 def worst_by_gene(variants: DataFrame, rules: AnnotationRules) -> DataFrame:
     """Every sound variant's worst canonical consequence in each gene, LoF or not."""
-    return explode_picks(variants.where(ON_CHROMOSOMES), worst_picks(rules))
+    return explode_picks(with_worst_picks(variants.where(on_chromosomes()), rules))
 
 
-def candidate_pairs(variants: DataFrame, rules: AnnotationRules, selection: Selection = Selection()) -> DataFrame:
-    """The LoF pairs before all-ids mode reduces them to one per site. Works on streams too."""
-    return explode_picks(variants.where(_may_be_lof(selection)), lof_picks(rules, selection))
+def screen(variants: DataFrame, rules: AnnotationRules, selection: Selection = Selection()) -> DataFrame:
+    """Add `wrong_length` and the `picks` that make LoF pairs, so one scan feeds quarantine and selection.
+
+    Without the length check, only the variants that the selection may want are parsed at all.
+    """
+    return variants.select("*", _screening(rules, selection))
 
 
-def stored_pairs(variants: DataFrame, rules: AnnotationRules, *columns: str) -> DataFrame:
-    """The default LoF pairs with any further `columns`, in scratch space so that text is parsed once."""
-    pairs = candidate_pairs(variants, rules).selectExpr(*dict.fromkeys(["variant_id", *GENE, *columns]))
-    return materialize(pairs, "lof-pairs", compact=True)
+@lru_cache(maxsize=16)
+def _screening(rules: AnnotationRules, selection: Selection) -> Column:
+    """Cached because it is a large expression that a stream needs again for every batch."""
+    promising = selection.may_select()
 
+    def judged(records: Column) -> Column:
+        wrong_length = annotation.has_wrong_length(records, selection.record_fields)
+        picks = F.filter(consequence.worst_per_gene(records, rules), selection.selects)
+        if selection.check_length:
+            picks = F.when(~wrong_length & promising, picks)
+        return F.struct(*named(wrong_length=wrong_length, picks=picks))
 
-def screen(variants: DataFrame, rules: AnnotationRules, selection: Selection) -> DataFrame:
-    """Add `wrong_length` and the LoF `picks`, so that one scan feeds both quarantine and selection."""
-    return computed_once(variants, wrong_length=selection.is_rejected, picks=lof_picks(rules, selection))
+    records = annotation.records_of(F.col("info_vep"), selection.repair)
+    return once(let(records if selection.check_length else F.when(promising, records), judged))
 
 
-def rejected_variants(variants: DataFrame) -> DataFrame:
-    """Variants that failed the length check, as quarantine rows with their raw annotation."""
-    return variants.selectExpr("chrom", "variant_id", "pos", "'annotation_length' AS reason", "info_vep")
+def explode_picks(screened: DataFrame) -> DataFrame:
+    """One row per pick: the variant's columns, `is_pass` and the picked record's fields."""
+    return screened.select("*", is_pass().alias("is_pass"), F.inline("picks")).drop("picks", "severity")
+
+
+def candidate_pairs(variants: DataFrame, rules: AnnotationRules, selection: Selection = Selection()) -> DataFrame:
+    """The LoF pairs before all-ids mode reduces them to one per site. Works on streams too."""
+    return explode_picks(screen(variants.where(selection.may_select()), rules, selection))
 
 
 def screened_pairs(screened: DataFrame, selection: Selection) -> DataFrame:
     """The LoF pairs of screened variants."""
-    pairs = explode_picks(screened, "picks").drop("wrong_length", "picks")
+    pairs = explode_picks(screened).drop("wrong_length")
     return distinct_sites(pairs).drop("allele_text", "n_candidates") if selection.all_ids else pairs
 
 
+def as_rejected(variants: DataFrame) -> DataFrame:
+    """Variants that failed the length check, as quarantine rows with their raw annotation."""
+    return variants.select("chrom", "variant_id", "pos", F.lit(Reason.ANNOTATION_LENGTH).alias("reason"), "info_vep")
+
+
+def pair_lookup(pairs: DataFrame, *columns: str) -> Lookup:
+    """The pairs' keys and further `columns`, ready to be joined to calls.
+
+    They are stored so that the annotation text is parsed once, and rebalanced first because a wide
+    scan keeps only a few rows per task.
+    """
+    keys = dict.fromkeys(["variant_id", *GENE, *columns])
+    return Lookup.stored(pairs.select(*keys).hint("rebalance"), "lof-pairs")
+
+
 def with_site(pairs: DataFrame) -> DataFrame:
     """Add the columns that, with `chrom` and `pos`, identify a site."""
-    return pairs.selectExpr("*", f"{allele_text()} AS allele_text", f"{variant_site('hgvsc')} AS variant_site")
+    return pairs.withColumns({"allele_text": allele_text(), "variant_site": annotation.variant_site(F.col("hgvsc"))})
 
 
 def distinct_sites(pairs: DataFrame) -> DataFrame:
@@ -135,16 +156,21 @@ def distinct_sites(pairs: DataFrame) -> DataFrame:
     credible pair wins, so deferred filters cannot lose a site; then the smallest symbol, then the
     earliest variant.
     """
-    others = ", ".join(column for column in pairs.columns if column not in SITE)
-    winner = f"min_by(struct({others}), struct(NOT {CREDIBLE}, gene_symbol, variant_id))"
-    return aggregate(with_site(pairs), SITE, n_candidates="count(*)", winner=winner).select(
-        *SITE, "n_candidates", "winner.*"
+    content = F.struct(*(name for name in pairs.columns if name not in SITE))
+    preference = F.struct(~is_credible(), "gene_symbol", "variant_id")
+    return (
+        with_site(pairs)
+        .groupBy(*SITE)
+        .agg(F.count("*").alias("n_candidates"), F.min_by(content, preference).alias("winner"))
+        .select(*SITE, "n_candidates", "winner.*")
     )
 
 
 def with_lof_alleles(pairs: DataFrame, rules: AnnotationRules) -> DataFrame:
     """Add `lof_alleles`: the indexes of the alternative alleles that are credible losses of the gene."""
-    transcripts = canonical_transcripts(records_of("info_vep"), rules)
-    losses = f"filter({transcripts}, loss -> loss.gene_symbol = gene_symbol AND loss.lof_class = 0)"
-    alleles = f"filter(transform({losses}, loss -> {to_integer('loss.allele_num')}), allele -> allele > 0)"
-    return pairs.selectExpr("*", f"array_distinct({alleles}) AS lof_alleles")
+    transcripts = consequence.canonical_transcripts(annotation.records_of(F.col("info_vep")), rules)
+    losses = F.filter(
+        transcripts, lambda record: (record["gene_symbol"] == F.col("gene_symbol")) & (record["lof_class"] == UNFLAGGED)
+    )
+    indexes = F.transform(losses, lambda record: to_integer(record["allele_num"]))
+    return pairs.withColumn("lof_alleles", F.array_distinct(F.filter(indexes, lambda index: index > 0)))

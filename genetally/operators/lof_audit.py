@@ -1,79 +1,85 @@
 """Reports that explain what the LoF selection keeps and drops."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from genetally.cluster import materialize
-from genetally.functions.annotation import has_wrong_length, records_of
-from genetally.functions.consequence import APPROVED_SOURCE, AnnotationRules, worst_per_gene
+from genetally.functions.consequence import APPROVED_SOURCE, FLAGGED, UNFLAGGED, AnnotationRules
+from genetally.functions.general import named
 from genetally.functions.genotype import allele_text, is_pass
-from genetally.genome import GENE
+from genetally.genome import GENE, on_chromosomes
 from genetally.operators import lof
-from genetally.operators.relational import aggregate, computed_once
 
 
 def filter_funnel(variants: DataFrame, rules: AnnotationRules) -> DataFrame:
     """Per chromosome, how many variants are left after each step of the default selection."""
-    steps = computed_once(variants.where(lof.ON_CHROMOSOMES), records=records_of("info_vep"))
-    steps = computed_once(steps, sound=f"NOT {has_wrong_length('records')}")
-    steps = computed_once(steps, picks=f"CASE WHEN sound AND {is_pass()} THEN {worst_per_gene('records', rules)} END")
-    approved = f"pick.lof_class = 0 AND pick.gene_symbol_source = '{APPROVED_SOURCE}'"
-    return aggregate(
-        steps,
-        ["chrom"],
-        n_imported="count(*)",
-        n_sound="count_if(sound)",
-        n_pass=f"count_if(sound AND {is_pass()})",
-        n_canonical="count_if(size(picks) > 0)",
-        n_hc="count_if(array_min(picks.lof_class) <= 1)",
-        n_unflagged="count_if(array_min(picks.lof_class) = 0)",
-        n_approved=f"count_if(exists(picks, pick -> {approved}))",
+    sound = ~F.col("wrong_length")
+    passing = sound & is_pass()
+    best_class = F.array_min("picks.lof_class")
+
+    def is_selected(pick: Column) -> Column:
+        return (pick["lof_class"] == UNFLAGGED) & (pick["gene_symbol_source"] == APPROVED_SOURCE)
+
+    steps = named(
+        n_imported=F.count("*"),
+        n_sound=F.count_if(sound),
+        n_pass=F.count_if(passing),
+        n_canonical=F.count_if(passing & lof.has_picks()),
+        n_hc=F.count_if(passing & (best_class <= FLAGGED)),
+        n_unflagged=F.count_if(passing & (best_class == UNFLAGGED)),
+        n_approved=F.count_if(passing & F.exists("picks", is_selected)),
     )
+    return lof.with_worst_picks(variants.where(on_chromosomes()), rules).groupBy("chrom").agg(*steps)
 
 
 def compare_modes(variants: DataFrame, rules: AnnotationRules) -> DataFrame:
     """Per gene, the pairs kept by the default, deferred, all-ids and deferred all-ids selections."""
-    candidates = lof.with_site(lof.candidate_pairs(variants, rules, lof.Selection(all_ids=True))).selectExpr(
-        *lof.SITE, "gene_symbol", f"{lof.APPROVED} AS approved", f"{lof.HAS_LOF_TERM} AS has_term"
+    pairs = lof.with_site(lof.candidate_pairs(variants, rules, lof.Selection(all_ids=True)))
+    marks = named(approved=lof.is_approved(), has_term=lof.has_lof_term())
+    candidates = materialize(pairs.select(*lof.SITE, "gene_symbol", *marks).hint("rebalance"), "lof-candidates")
+    approved, has_term = F.col("approved"), F.col("has_term")
+    by_approval = candidates.groupBy(*GENE).agg(
+        F.count_if(approved).alias("n_default"), F.count_if(approved & has_term).alias("n_deferred")
     )
-    candidates = materialize(candidates, "lof-candidates", compact=True)
-    sites = aggregate(candidates, lof.SITE, winner="min(gene_symbol)", term_winner="min(IF(has_term, gene_symbol, NULL))")
-    won = aggregate(
-        sites.selectExpr("chrom", "stack(2, winner, false, term_winner, true) AS (gene_symbol, deferred)"),
-        GENE,
-        n_all_ids="count_if(NOT deferred)",
-        n_all_ids_deferred="count_if(deferred)",
+    winners = {"n_all_ids": F.min("gene_symbol"), "n_all_ids_deferred": F.min(F.when(has_term, F.col("gene_symbol")))}
+    by_site = (
+        candidates.groupBy(*lof.SITE)
+        .agg(*named(**winners))
+        .unpivot("chrom", list(winners), "mode", "gene_symbol")
+        .groupBy(*GENE)
+        .agg(*(F.count_if(F.col("mode") == mode).alias(mode) for mode in winners))
     )
-    approved = aggregate(candidates, GENE, n_default="count_if(approved)", n_deferred="count_if(approved AND has_term)")
-    return approved.join(won, GENE, "left").fillna(0)
+    return by_approval.join(by_site, GENE, "left").fillna(0)
 
 
 def reason_counts(variants: DataFrame, rules: AnnotationRules) -> DataFrame:
     """How often each low-confidence reason and warning flag occurs in the picks of PASS variants."""
-    reasons = (
+    return (
         lof.worst_by_gene(variants.where(is_pass()), rules)
-        .selectExpr(*GENE, "stack(2, 'lof_filter', lof_filter, 'lof_flags', lof_flags) AS (field_name, listed)")
-        .where("listed <> ''")
-        .selectExpr(*GENE, "field_name", "array_distinct(array_remove(split(listed, ';'), '')) AS reasons")
-        .selectExpr(*GENE, "field_name", "size(reasons) = 1 AS alone", "explode(reasons) AS reason")
-    )
-    return aggregate(
-        reasons,
-        ["field_name", "reason"],
-        n_pairs="count(*)",
-        n_alone="count_if(alone)",
-        n_genes="count(DISTINCT chrom, gene_symbol)",
+        .unpivot(GENE, ["lof_filter", "lof_flags"], "field_name", "listed")
+        .where(F.col("listed") != "")
+        .withColumn("reasons", F.array_distinct(F.array_remove(F.split("listed", ";"), "")))
+        .withColumn("reason", F.explode("reasons"))
+        .groupBy("field_name", "reason")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.count_if(F.size("reasons") == 1).alias("n_alone"),
+            F.count_distinct(*GENE).alias("n_genes"),
+        )
     )
 
 
 def duplicate_loci(variants: DataFrame, rules: AnnotationRules) -> DataFrame:
     """The loci and alleles that were imported more than once, and so count more than once."""
-    records = computed_once(variants, allele_text=allele_text(), is_lof=lof.has_lof_pair(rules))
-    return aggregate(
-        records,
-        ["chrom", "pos", "allele_text"],
-        n_records="count(*)",
-        first_variant_id="min(variant_id)",
-        n_batches="count(DISTINCT batch_no)",
-        n_pass=f"count_if({is_pass()})",
-        n_lof="count_if(is_lof)",
-    ).where("n_records > 1")
+    screened = lof.screen(variants, rules, lof.Selection(check_length=False))
+    return (
+        screened.groupBy("chrom", "pos", allele_text().alias("allele_text"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.min("variant_id").alias("first_variant_id"),
+            F.count_distinct("batch_no").alias("n_batches"),
+            F.count_if(is_pass()).alias("n_pass"),
+            F.count_if(lof.has_picks() & ~F.col("wrong_length")).alias("n_lof"),
+        )
+        .where(F.col("n_records") > 1)
+    )

@@ -1,68 +1,80 @@
-"""The dense forms of the gene by sample counts: one row per cell, or one text line per gene.
+"""The dense forms of the gene by sample counts: one row per cell, or runs of digits per gene.
 
 The matrix is cut into tiles of one gene and one block of neighbouring columns. Only the sparse
-cells are shuffled to their tiles; the zeros are generated there. Tiles are bounded in size and
-spread evenly, whatever a single gene, sample or chromosome holds.
+cells are shuffled to their tiles; the zeros are generated there. A tile is bounded in size,
+whatever a single gene, sample or chromosome holds.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from genetally.cluster import concurrently, materialize, shuffle_partitions
-from genetally.functions.genotype import gene_genotype
-from genetally.functions.text import Sql
+from genetally.cluster import materialize, spread
 from genetally.genome import GENE
-from genetally.operators.counts import GeneCounts
-from genetally.operators.relational import Lookup, aggregate
+from genetally.operators.cohort import Cohort
+from genetally.operators.counts import CELL, GeneCounts
 
 BLOCK_COLUMNS = 1024
 
-
-def column_blocks(samples: DataFrame, block_columns: int = BLOCK_COLUMNS) -> DataFrame:
-    """Each chromosome's samples in blocks: `chrom`, `block` and the ordered ids `members`."""
-    blocks = aggregate(
-        samples.selectExpr("*", f"col_pos DIV {block_columns} AS block"),
-        ["chrom", "block"],
-        members="sort_array(collect_list(struct(col_pos, s))).s",
-    )
-    return materialize(blocks, "column-blocks")
-
-
-def _tiles(genes: DataFrame, blocks: DataFrame, cells: DataFrame, values: Sequence[str]) -> DataFrame:
-    """One row per gene and block: its `width` and its sparse `cells`, ordered by `slot` in the block.
-
-    A gene whose chromosome has no samples keeps one row with a null block.
-    """
-    spark = genes.sparkSession
-    slots, widths = concurrently(
-        spark,
-        lambda: Lookup(blocks.selectExpr("chrom", "block", "posexplode(members) AS (slot, s)")),
-        lambda: Lookup(blocks.selectExpr("chrom", "block", "size(members) AS width")),
-    )
-    tile = [*GENE, "block"]
-    placed = slots.join(cells, ["chrom", "s"], spread_by="gene_symbol")
-    filled = aggregate(placed, tile, cells=f"sort_array(collect_list(struct(slot, {', '.join(values)})))")
-    grid = widths.join(genes, ["chrom"], "left", spread_by="gene_symbol")
-    # A tile is small here and large once expanded, so its partitions must not be merged by size.
-    return grid.repartition(shuffle_partitions(spark), *tile).join(filled, tile, "left")
-
-
-def _expanded(genes: DataFrame, blocks: DataFrame, cells: DataFrame, values: Sequence[str]) -> DataFrame:
-    """One row per gene and sample, with `values` from `cells` and zeros elsewhere."""
-    tiles = _tiles(genes, blocks, cells, ["s", *values])
-    # The union lists the samples with a cell first, and zipping pads their values with nulls.
-    zipped = Lookup(blocks).join(tiles, ["chrom", "block"], spread_by="gene_symbol").selectExpr(
-        *genes.columns,
-        "coalesce(array_union(cells.s, members), members) AS s",
-        *(f"coalesce(cells.{value}, array()) AS {value}" for value in values),
-    )
-    return zipped.selectExpr(*genes.columns, f"inline(arrays_zip(s, {', '.join(values)}))").fillna(0, list(values))
-
-
-def gene_genotypes(counts: GeneCounts) -> DataFrame:
-    """The ones and twos of the 0/1/2 matrix: `gt_lof` for every gene and carrier."""
-    return counts.tallies.selectExpr(*GENE, "s", f"{gene_genotype()} AS gt_lof").where("gt_lof > 0")
+# The tiles of one block of a chromosome stay together, so the block's ids are sent to them only once.
+_STRIP = ["chrom", "block"]
+
+
+class Tiling:
+    """A cohort's columns in blocks: `blocks` has the ordered ids, `members`, per list and `block` number."""
+
+    def __init__(self, samples: Cohort, block_columns: int = BLOCK_COLUMNS):
+        self.samples = samples
+        block = F.floor(F.col("col_pos") / block_columns).alias("block")
+        members = F.sort_array(F.collect_list(F.struct("col_pos", "s")))["s"].alias("members")
+        self.blocks = materialize(samples.order().groupBy(*samples.list_key, block).agg(members), "column-blocks")
+
+    def rows(self, genes: DataFrame, cells: DataFrame, values: Sequence[str]) -> DataFrame:
+        """One row per gene and sample, with `values` from the sparse `cells` and zeros elsewhere."""
+        members = spread(self.samples.per_chromosome(self.blocks), *_STRIP)
+        tiles = self._tiles(genes, cells, ["s", *values]).join(members.hint("merge"), _STRIP)
+        # The union lists the samples that have a cell first, and zipping pads the cells with nulls.
+        everyone = F.arrays_zip(F.array_union("cells.s", "members").alias("s"), F.col("cells").alias("cell"))
+        padded = (F.zeroifnull(f"cell.{name}").alias(name) for name in values)
+        return tiles.select(*genes.columns, F.inline(everyone)).select(*genes.columns, "s", *padded)
+
+    def digit_runs(self, counts: GeneCounts) -> DataFrame:
+        """The 0/1/2 matrix as `text` per gene and `block`: a tab and a digit for each member.
+
+        A column per sample would be no usable schema for a biobank, so the text is assembled from
+        runs of zeros between the carriers.
+        """
+        slots = F.concat(F.array(F.lit(-1)), "cells.slot")
+
+        def zeros_between(earlier_slot: Column, later_slot: Column) -> Column:
+            return F.repeat(F.lit("\t0"), later_slot - earlier_slot - 1)
+
+        def up_to_carrier(cell: Column, place: Column) -> Column:
+            return F.concat(zeros_between(F.get("slots", place), cell["slot"]), F.lit("\t"), cell["gt_lof"])
+
+        text = F.concat(
+            F.array_join(F.transform("cells", up_to_carrier), ""), zeros_between(F.array_max("slots"), F.col("width"))
+        )
+        tiles = self._tiles(counts.genes.select(*GENE), counts.genotypes, ["gt_lof"])
+        return tiles.withColumn("slots", slots).select(*GENE, "block", text.alias("text"))
+
+    def _tiles(self, genes: DataFrame, cells: DataFrame, values: Sequence[str]) -> DataFrame:
+        """One row per gene and block: its `width` and its sparse `cells`, ordered by `slot` in the block.
+
+        A gene whose chromosome has no samples keeps one row with a null block.
+        """
+        list_key, tile = self.samples.list_key, [*GENE, "block"]
+        slots = self.blocks.select(*list_key, "block", F.posexplode("members").alias("slot", "s")).hint("merge")
+        filled = cells.join(slots, [*list_key, "s"]).select(*tile, F.struct("slot", *values).alias("cell"))
+        widths = self.samples.per_chromosome(self.blocks.withColumn("width", F.size("members")).drop("members"))
+        frames = genes.join(widths, "chrom", "left")
+        of_frame = (F.max(name).alias(name) for name in frames.columns if name not in tile)
+        return (
+            spread(frames.unionByName(filled, allowMissingColumns=True), *_STRIP)
+            .groupBy(*tile)
+            .agg(F.sort_array(F.collect_list("cell")).alias("cells"), *of_frame)
+        )
 
 
 def dense_counts(
@@ -77,42 +89,16 @@ def dense_counts(
     With `listed_only`, a sample has no row for a gene if none of the gene's files lists it.
     `gene_notes` has further columns per gene, which are joined before the rows are multiplied.
     """
-    values = ["num_hom_alt", "num_het", "num_missing", "num_unlisted"]
     genes = counts.genes if gene_notes is None else counts.genes.join(gene_notes, GENE, "left")
-    rows = _expanded(genes, column_blocks(counts.samples, block_columns), counts.cells, values)
-    if listed_only:
-        rows = rows.where("num_unlisted < n_variants")
-    return rows.selectExpr(
-        *GENE,
-        "s",
-        "num_hom_alt",
-        "num_het",
-        "n_variants - num_missing - num_unlisted AS defined_sites",
-        *(name for name in genes.columns if name not in (*GENE, "n_variants")),
-    )
+    values = ["num_hom_alt", "num_het", "num_missing", "num_unlisted"]
+    rows = Tiling(counts.samples, block_columns).rows(genes, counts.cells, values)
+    listed_sites = F.col("n_variants") - F.col("num_unlisted")
+    defined_sites = (listed_sites - F.col("num_missing")).alias("defined_sites")
+    notes = [name for name in genes.columns if name not in counts.genes.columns]
+    wanted = rows.where(listed_sites > 0) if listed_only else rows
+    return wanted.select(*CELL, "num_hom_alt", "num_het", defined_sites, *notes)
 
 
 def dense_genotypes(counts: GeneCounts, *, block_columns: int = BLOCK_COLUMNS) -> DataFrame:
     """The 0/1/2 genotype `gt_lof` for every gene and sample. A sample without a defined call has 0."""
-    blocks = column_blocks(counts.samples, block_columns)
-    return _expanded(counts.genes.select(*GENE), blocks, gene_genotypes(counts), ["gt_lof"])
-
-
-def joined_in_order(text: Sql) -> Sql:
-    """The aggregate that joins one text per block into a tab-separated line."""
-    return f"array_join(sort_array(collect_list(struct(block, {text} AS text))).text, '\\t')"
-
-
-def genotype_lines(counts: GeneCounts, blocks: DataFrame) -> DataFrame:
-    """The 0/1/2 matrix with one row per gene: `gt_line` has a tab-separated digit per sample.
-
-    A column per sample would be no usable schema for a biobank, so the line is assembled as text:
-    first per tile, from runs of zeros between the carriers, and then per gene, from one piece per
-    block. The only thing that a task holds of a gene is the line that it returns.
-    """
-    zeros_before = "repeat('\\t0', cell.slot - coalesce(get(cells, i - 1).slot, -1) - 1)"
-    carriers = f"array_join(transform(cells, (cell, i) -> concat({zeros_before}, '\\t', cell.gt_lof)), '')"
-    zeros_after = "repeat('\\t0', width - coalesce(try_element_at(cells, -1).slot, -1) - 1)"
-    tiles = _tiles(counts.genes.select(*GENE), blocks, gene_genotypes(counts), ["gt_lof"])
-    digits = f"substring(concat(coalesce({carriers}, ''), {zeros_after}), 2)"
-    return aggregate(tiles, GENE, gt_line=joined_in_order(digits))
+    return Tiling(counts.samples, block_columns).rows(counts.genes.select(*GENE), counts.genotypes, ["gt_lof"])

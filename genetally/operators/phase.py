@@ -5,47 +5,45 @@ and variants on different copies apart. The haplotype frequencies are estimated
 maximisation (Excoffier and Slatkin, 1995) from each pair's three-by-three table of call classes.
 """
 
-from pyspark.sql import DataFrame
+from itertools import product
 
-from genetally.cluster import concurrently, materialize, shuffle_partitions
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from genetally.cluster import concurrently, materialize, spread
+from genetally.functions.general import named
 from genetally.functions.genotype import HET, HOM_ALT
-from genetally.functions.text import Sql
 from genetally.genome import GENE
-from genetally.operators.calls import with_sample_count
-from genetally.operators.relational import Lookup, aggregate
-from genetally.operators.samples import sample_order
+from genetally.operators.calls import has_class
+from genetally.operators.counts import CELL, LofTable
+from genetally.operators.joins import Lookup
 
 EM_STEPS = 20
 TILE_VARIANTS = 256
 
-# The classes that have rows, by their suffix in column names. Hom-ref, 0, follows by subtraction.
-_CLASSES = {"1": f"gt_class = {HET}", "2": f"gt_class = {HOM_ALT}", "m": "gt_class IS NULL"}
+# The call classes that have rows, by their mark in column names. Hom-ref, 0, follows by subtraction.
+_CLASSES = {"1": HET, "2": HOM_ALT, "m": None}
+
+_WORD_BITS = 64
 
 
-def phase_estimates(calls: DataFrame, columns: DataFrame, *, tile_variants: int = TILE_VARIANTS) -> DataFrame:
+def phase_estimates(table: LofTable, *, tile_variants: int = TILE_VARIANTS) -> DataFrame:
     """For each two variants of a gene at which someone is het, the chance `p_trans` of different copies.
 
-    `calls` are those of a LoF table, and should be stored since they are read several times.
+    The table's calls should be stored, since they are read several times.
     """
-    pairs, bitmaps = concurrently(
-        calls.sparkSession,
-        lambda: materialize(_double_het_pairs(calls, tile_variants), "double-hets"),
-        lambda: materialize(_class_bitmaps(calls, columns), "class-bitmaps"),
-    )
-    tables = with_sample_count(_joint_counts(pairs, bitmaps), columns, spread_by="variant_a").selectExpr(
-        "*",
-        *(f"a{i} - n{i}1 - n{i}2 - n{i}m AS n{i}0" for i in _CLASSES),
-        *(f"b{j} - n1{j} - n2{j} - nm{j} AS n0{j}" for j in _CLASSES),
-        "n_samples - a1 - a2 - am - n01 - n02 - n0m AS n00",
-    )
-    return tables.selectExpr(
-        "gene_symbol",
-        "least(variant_a, variant_b) AS variant_a",
-        "greatest(variant_a, variant_b) AS variant_b",
-        "chrom",
-        "n11 AS n_double_het",
-        f"round({_trans_probability()}, 6) AS p_trans",
+    pairs, (bitmaps, totals) = concurrently(
+        table.calls.sparkSession,
+        lambda: materialize(_double_het_pairs(table.calls, tile_variants), "double-hets"),
+        lambda: _class_bitmaps(table),
     )
+    joint = _with_hom_ref_counts(table.samples.with_size(_joint_counts(pairs, bitmaps, totals)))
+    estimate = named(n_double_het=F.col("n11"), p_trans=F.round(_trans_probability(), 6))
+    return joint.select("gene_symbol", *_in_order("variant_a", "variant_b"), "chrom", *estimate)
+
+
+def _in_order(*variant_ids: str) -> list[Column]:
+    return named(variant_a=F.least(*variant_ids), variant_b=F.greatest(*variant_ids))
 
 
 def _double_het_pairs(calls: DataFrame, tile_variants: int) -> DataFrame:
@@ -53,69 +51,92 @@ def _double_het_pairs(calls: DataFrame, tile_variants: int) -> DataFrame:
 
     Every pair made here is a row of the result. A sample's het calls in a gene are cut into tiles of
     about `tile_variants`, and each two tiles meet in a task of their own, so that a sample with very
-    many is shared out.
+    many is shared out. Meetings that many samples have in common are expanded once.
     """
-    person = [*GENE, "s"]
-    hets = calls.where(_CLASSES["1"]).select(*person, "variant_id", "pos")
-    several = aggregate(hets, person, n_hets="count(*)").where("n_hets > 1")
-    tiled = Lookup(several).join(hets, person, spread_by="variant_id").selectExpr(
-        "*", f"ceil(n_hets / {tile_variants}) AS n_tiles", "pmod(xxhash64(variant_id), n_tiles) AS tile"
+    hets = calls.where(has_class(HET)).select(*CELL, "variant_id", "pos")
+    several = hets.groupBy(*CELL).count().where(F.col("count") > 1)
+    n_tiles = Lookup.stored(several.select(*CELL, F.ceil(F.col("count") / tile_variants).alias("n_tiles")), "het-tiles")
+    tiles = (
+        n_tiles.join(hets, CELL, spread_by="variant_id")
+        .groupBy(*CELL, "n_tiles", F.pmod(F.xxhash64("variant_id"), "n_tiles").alias("tile"))
+        .agg(F.sort_array(F.collect_list(F.struct("variant_id", "pos"))).alias("sites"))
     )
-    tiles = aggregate(tiled, [*person, "n_tiles", "tile"], sites="collect_list(struct(variant_id, pos))")
-    meeting = [*person, "first", "second"]
-    firsts = tiles.selectExpr(*person, "tile AS first", "explode(sequence(tile, n_tiles - 1)) AS second", "sites AS ones")
-    seconds = tiles.selectExpr(*person, "explode(sequence(0L, tile)) AS first", "tile AS second", "sites AS others")
+    meeting = [*CELL, "first", "second"]
+    firsts = tiles.select(*CELL, "tile", F.explode(F.sequence("tile", F.col("n_tiles") - 1)), "sites")
+    seconds = tiles.select(*CELL, F.explode(F.sequence(F.lit(0), "tile")), "tile", "sites")
+    meetings = firsts.toDF(*meeting, "ones").join(seconds.toDF(*meeting, "others"), meeting)
     return (
-        firsts.repartition(shuffle_partitions(calls.sparkSession), *meeting)
-        .join(seconds, meeting)
-        .selectExpr(*GENE, "first < second AS apart", "others", "explode(ones) AS a")
-        .selectExpr(*GENE, "apart", "a", "explode(others) AS b")
-        .where("a.pos <> b.pos AND (apart OR a.variant_id < b.variant_id)")
-        .selectExpr(
-            *GENE, "least(a.variant_id, b.variant_id) AS variant_a", "greatest(a.variant_id, b.variant_id) AS variant_b"
-        )
+        spread(meetings.select(*GENE, "ones", "others").distinct(), "ones", "others")
+        .withColumn("a", F.explode("ones"))
+        .withColumn("b", F.explode("others"))
+        .where(F.col("a.pos") != F.col("b.pos"))
+        .select(*GENE, *_in_order("a.variant_id", "b.variant_id"))
         .distinct()
     )
 
 
-def _class_bitmaps(calls: DataFrame, columns: DataFrame) -> DataFrame:
-    """Per variant and `word` of 64 sample columns, a bit set of the samples in each class."""
-    placed = Lookup(sample_order(columns)).join(calls, ["chrom", "s"], spread_by="variant_id")
-    bits = placed.selectExpr("*", "shiftright(col_pos, 6) AS word", "shiftleft(1L, CAST(col_pos & 63 AS INT)) AS bit")
-    return aggregate(
-        bits, ["variant_id", "word"], **{f"in{name}": f"bit_or(IF({test}, bit, 0))" for name, test in _CLASSES.items()}
+def _class_bitmaps(table: LofTable) -> tuple[Lookup, Lookup]:
+    """Per variant and `word` of 64 sample columns, a bit set of each class; and the `totals` per variant."""
+    column = F.col("col_pos")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(column, _WORD_BITS).cast("int"))
+    order = Lookup.stored(table.samples.order(), "sample-order")
+    words = (
+        order.join(table.calls, [*table.samples.list_key, "s"], spread_by="variant_id")
+        .groupBy("variant_id", F.floor(column / _WORD_BITS).alias("word"))
+        .agg(*(F.bit_or(F.when(has_class(of), bit).otherwise(0)).alias(f"in{i}") for i, of in _CLASSES.items()))
     )
+    bitmaps = Lookup.stored(words, "class-bitmaps")
+    sizes = (F.sum(F.bit_count(f"in{i}")).alias(f"n{i}") for i in _CLASSES)
+    totals = F.struct(F.count("*").alias("n_words"), "variant_id", *sizes).alias("totals")
+    return bitmaps, Lookup.stored(bitmaps.table.groupBy("variant_id").agg(totals), "class-totals")
 
 
-def _joint_counts(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+def _joint_counts(pairs: DataFrame, bitmaps: Lookup, totals: Lookup) -> DataFrame:
     """Each pair's class totals `a1`, `b1`, ... and its joint counts `n11`, `n12`, ..., `nmm`.
 
     The variant with fewer words becomes `variant_a`, and only those words are looked up for the
     other, so pairing a rare variant with a common one costs what the rare one holds.
     """
-    totals = aggregate(
-        bitmaps, ["variant_id"], n_words="count(*)", **{f"n{name}": f"sum(bit_count(in{name}))" for name in _CLASSES}
-    )
-    totals = materialize(totals.selectExpr("variant_id", "struct(n_words, variant_id, n1, n2, nm) AS totals"), "totals")
-    pairs = Lookup(totals.toDF("variant_a", "a")).join(pairs, ["variant_a"], spread_by="variant_b")
-    pairs = Lookup(totals.toDF("variant_b", "b")).join(pairs, ["variant_b"], spread_by="variant_a")
-    oriented = pairs.selectExpr(*GENE, "least(a, b) AS a", "greatest(a, b) AS b").selectExpr(
+    pairs = totals.select(variant_a="variant_id", a="totals").join(pairs, ["variant_a"], spread_by="variant_b")
+    pairs = totals.select(variant_b="variant_id", b="totals").join(pairs, ["variant_b"], spread_by="variant_a")
+    sides = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
+    oriented = pairs.select(
         *GENE,
-        *(f"{side}.variant_id AS variant_{side}" for side in "ab"),
-        *(f"{side}.n{name} AS {side}{name}" for side in "ab" for name in _CLASSES),
+        *(variant["variant_id"].alias(f"variant_{side}") for side, variant in sides.items()),
+        *(variant[f"n{i}"].alias(f"{side}{i}") for side, variant in sides.items() for i in _CLASSES),
     )
 
     def words_of(side: str) -> Lookup:
-        return Lookup(bitmaps.toDF(f"variant_{side}", "word", *(f"{side}_in{name}" for name in _CLASSES)))
+        renamed = {f"variant_{side}": "variant_id"} | {f"{side}_in{i}": f"in{i}" for i in _CLASSES}
+        return bitmaps.select("word", **renamed)
 
-    words = words_of("a").join(oriented, ["variant_a"], spread_by="variant_b")
+    words = words_of("a").join(spread(oriented, "variant_a", "variant_b"), ["variant_a"], spread_by="variant_b")
     words = words_of("b").join(words, ["variant_b", "word"], spread_by="variant_a")
-    joint = {f"n{i}{j}": f"sum(bit_count(a_in{i} & b_in{j}))" for i in _CLASSES for j in _CLASSES}
-    return aggregate(words, oriented.columns, **joint)
+    both = {f"n{i}{j}": F.col(f"a_in{i}").bitwiseAND(F.col(f"b_in{j}")) for i, j in product(_CLASSES, repeat=2)}
+    return words.groupBy(*oriented.columns).agg(*(F.sum(F.bit_count(bits)).alias(name) for name, bits in both.items()))
 
 
-def _trans_probability() -> Sql:
+def _with_hom_ref_counts(joint: DataFrame) -> DataFrame:
+    """Complete the table from its margins: the samples that are hom-ref at one variant, then at both."""
+
+    def rest(total: str, *parts: str) -> Column:
+        return F.col(total) - sum(map(F.col, parts))
+
+    at_b = {f"n{i}0": rest(f"a{i}", *(f"n{i}{j}" for j in _CLASSES)) for i in _CLASSES}
+    at_a = {f"n0{j}": rest(f"b{j}", *(f"n{i}{j}" for i in _CLASSES)) for j in _CLASSES}
+    return joint.withColumns(at_b | at_a).withColumn("n00", rest("n_samples", *(f"a{i}" for i in _CLASSES), *at_a))
+
+
+def _trans_probability() -> Column:
     """Starting from even odds, share the double hets out by the haplotype counts that they imply."""
-    together = "(2 * n22 + n21 + n12 + (1 - t) * n11) * (2 * n00 + n01 + n10 + (1 - t) * n11)"
-    apart = "(2 * n20 + n21 + n10 + t * n11) * (2 * n02 + n12 + n01 + t * n11)"
-    return f"aggregate(sequence(1, {EM_STEPS}), 0.5D, (t, step) -> {apart} / ({apart} + {together}))"
+
+    def certain(i: int, j: int) -> Column:
+        return 2 * F.col(f"n{i}{j}") + F.col(f"n{i}1") + F.col(f"n1{j}")
+
+    def step(trans: Column, _: Column) -> Column:
+        in_trans, in_cis = trans * F.col("n11"), (1 - trans) * F.col("n11")
+        apart = (certain(2, 0) + in_trans) * (certain(0, 2) + in_trans)
+        together = (certain(2, 2) + in_cis) * (certain(0, 0) + in_cis)
+        return apart / (apart + together)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(EM_STEPS)), F.lit(0.5), step)

@@ -1,36 +1,32 @@
 """Gene counts under stricter readings of the calls, to see how much a result depends on the default."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from genetally.functions.genotype import gt_class_for_alleles
-from genetally.genome import GENE
-from genetally.operators.calls import NOT_HOM_REF, calls_at, classed
+from genetally.functions.general import named
+from genetally.functions.genotype import HOM_REF, gt_class_for_alleles
+from genetally.operators.calls import calls_at, classed, has_class, informative
+from genetally.operators.cohort import Cohort
 from genetally.operators.counts import GeneCounts, count_sites, tally
+from genetally.operators.joins import Lookup
 
 
 def counts_of_confident_calls(
-    pairs: DataFrame, calls: DataFrame, columns: DataFrame, *, min_depth: int = 10, min_quality: int = 20
+    pairs: Lookup, calls: DataFrame, samples: Cohort, *, min_depth: int = 10, min_quality: int = 20
 ) -> GeneCounts:
     """Count with every call of too low or unknown depth or quality as missing, hom-ref ones too.
 
     The tallies also have `n_masked`, the calls that were defined and are now missing.
     """
-    confident = f"coalesce(dp >= {min_depth} AND gq >= {min_quality}, false)"
-    masked = classed(calls, "dp", "gq").selectExpr(
-        "variant_id",
-        "s",
-        f"IF({confident}, gt_class, NULL) AS gt_class",
-        f"gt_class IS NOT NULL AND NOT {confident} AS masked",
-    )
-    placed = calls_at(masked.where(NOT_HOM_REF), pairs.select("variant_id", *GENE), columns)
-    return GeneCounts(count_sites(pairs), tally(placed, n_masked="count_if(masked)"), columns)
+    confident = ((F.col("dp") >= min_depth) & (F.col("gq") >= min_quality)).eqNullSafe(True)
+    verdict = named(gt_class=F.when(confident, F.col("gt_class")), masked=~confident & ~has_class(None))
+    judged = classed(calls, "dp", "gq").select("variant_id", "s", *verdict)
+    placed = calls_at(judged.where(~has_class(HOM_REF)), pairs, samples)
+    return GeneCounts(count_sites(pairs.table), tally(placed, F.count_if("masked").alias("n_masked")), samples)
 
 
-def counts_of_lof_alleles(pairs: DataFrame, calls: DataFrame, columns: DataFrame) -> GeneCounts:
+def counts_of_lof_alleles(pairs: Lookup, calls: DataFrame, samples: Cohort) -> GeneCounts:
     """Count only each pair's `lof_alleles`, so a harmless allele at the same site makes no carrier."""
-    informative = classed(calls, "gt").where(NOT_HOM_REF)
-    placed = calls_at(informative, pairs.select("variant_id", *GENE, "lof_alleles"), columns)
-    recalled = placed.selectExpr(
-        *GENE, "s", f"IF(gt_class IS NULL, NULL, {gt_class_for_alleles('gt', 'lof_alleles')}) AS gt_class"
-    )
-    return GeneCounts(count_sites(pairs), tally(recalled), columns)
+    recalled = F.when(~has_class(None), gt_class_for_alleles(F.col("gt"), F.col("lof_alleles")))
+    placed = calls_at(informative(calls, "gt"), pairs, samples).withColumn("gt_class", recalled)
+    return GeneCounts(count_sites(pairs.table), tally(placed), samples)

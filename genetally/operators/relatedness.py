@@ -1,47 +1,55 @@
 """Relatives, found by the rare variants that they share."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genetally.cluster import materialize
-from genetally.operators.calls import CARRIED, calls_at, classed
+from genetally.functions.general import named
+from genetally.operators.calls import calls_at, carried
+from genetally.operators.cohort import SharedSamples
 from genetally.operators.components import component_roots
-from genetally.operators.relational import Lookup, aggregate
+from genetally.operators.joins import Lookup
 
 
 def related_pairs(
-    calls: DataFrame, variants: DataFrame, samples: DataFrame, *, max_carriers: int = 10, min_overlap: float = 0.125
+    calls: DataFrame, variants: Lookup, samples: SharedSamples, *, max_carriers: int = 10, min_overlap: float = 0.125
 ) -> DataFrame:
     """The pairs of samples whose sets of rare variants have a Jaccard `overlap` of `min_overlap` or more.
 
     A variant is rare if at most `max_carriers` of the samples carry it. Carriers are counted before
     any are listed, so a list has at most that many, and the work stays linear in the calls.
     """
-    carried = calls_at(classed(calls).where(CARRIED).drop("gt_class"), variants, samples)
-    carried = materialize(carried, "carried-variants")
-    common = aggregate(carried, ["variant_id"], n_carriers="count(*)").where(f"n_carriers > {max_carriers}")
-    rare = Lookup(materialize(common.select("variant_id"), "common-variants")).join(
-        carried, ["variant_id"], "left_anti", spread_by="s"
+    carriers = materialize(calls_at(carried(calls).drop("gt_class"), variants, samples), "carried-variants")
+    common = carriers.groupBy("variant_id").count().where(F.col("count") > max_carriers).drop("count")
+    rare = Lookup.stored(common, "common-variants").join(carriers, ["variant_id"], "left_anti", spread_by="s")
+    loads = Lookup.stored(rare.groupBy("s").count(), "rare-loads")
+    sharing = (
+        rare.groupBy("variant_id")
+        .agg(F.collect_list("s").alias("sharers"))
+        .withColumn("s_a", F.explode("sharers"))
+        .withColumn("s_b", F.explode("sharers"))
+        .where(F.col("s_a") < F.col("s_b"))
+        .groupBy("s_a", "s_b")
+        .agg(F.count("*").alias("n_both"))
     )
-    sharers = (
-        aggregate(rare, ["variant_id"], carriers="collect_list(s)")
-        .selectExpr("carriers", "explode(carriers) AS s_a")
-        .selectExpr("s_a", "explode(carriers) AS s_b")
-        .where("s_a < s_b")
-    )
-    pairs = aggregate(sharers, ["s_a", "s_b"], n_both="count(*)")
-    loads = materialize(aggregate(rare, ["s"], n_rare="count(*)"), "rare-loads")
-    pairs = Lookup(loads.toDF("s_a", "n_a")).join(pairs, ["s_a"], spread_by="s_b")
-    pairs = Lookup(loads.toDF("s_b", "n_b")).join(pairs.where(f"n_both / n_a >= {min_overlap}D"), ["s_b"], spread_by="s_a")
-    return pairs.selectExpr(
-        "s_a", "s_b", "n_both", "n_a + n_b - n_both AS n_either", "n_both / n_either AS overlap"
-    ).where(f"overlap >= {min_overlap}D")
+    sharing = loads.select(s_a="s", n_a="count").join(sharing, ["s_a"], spread_by="s_b")
+    sharing = loads.select(s_b="s", n_b="count").join(sharing, ["s_b"], spread_by="s_a")
+    n_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
+    overlap = F.col("n_both") / n_either
+    close = sharing.where(overlap >= min_overlap)
+    return close.select("s_a", "s_b", "n_both", *named(n_either=n_either, overlap=overlap))
 
 
-def families(pairs: DataFrame, samples: DataFrame) -> DataFrame:
+def families(pairs: DataFrame, samples: SharedSamples) -> DataFrame:
     """Each sample's family: everyone reached through chains of related pairs, named by its smallest id."""
     roots = component_roots(pairs.select("s_a", "s_b")).toDF("s", "family_id")
-    members = samples.select("s").join(roots, "s", "left").selectExpr("s", "coalesce(family_id, s) AS family_id")
-    relatives = Lookup(aggregate(roots, ["family_id"], n_relatives="count(*)"))
-    return relatives.join(members, ["family_id"], "left", spread_by="s").selectExpr(
-        "s", "family_id", "coalesce(n_relatives, 0) + 1 AS family_size"
-    )
+    members = samples.order().join(roots, "s", "left").select("s", F.coalesce("family_id", "s").alias("family_id"))
+    n_relatives = Lookup.stored(roots.groupBy("family_id").count(), "family-sizes")
+    sized = n_relatives.join(members, ["family_id"], "left", spread_by="s")
+    return sized.select("s", "family_id", (F.zeroifnull("count") + 1).alias("family_size"))
+
+
+def one_per_family(pairs: DataFrame, samples: SharedSamples) -> SharedSamples:
+    """The cohort without relatives: of each family, only the sample with the smallest id."""
+    relatives = component_roots(pairs.select("s_a", "s_b")).select(F.col("node").alias("s"))
+    return SharedSamples(Lookup.stored(samples.order().join(relatives, "s", "left_anti"), "unrelated-samples"))

@@ -1,62 +1,65 @@
 """Results per sample: LoF load, call quality, and what is lost with the samples that a merge drops."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genetally.cluster import materialize
-from genetally.functions.genotype import HET, HOM_ALT, is_pass
-from genetally.functions.text import one_of
-from genetally.genome import AUTOSOMES, GENE
-from genetally.operators.calls import CARRIED, NOT_HOM_REF, calls_at, classed
+from genetally.functions.genotype import HET, HOM_ALT, gene_genotype, is_pass
+from genetally.genome import AUTOSOMES, GENE, on_chromosomes
+from genetally.operators.calls import calls_at, has_class, informative, is_carried
+from genetally.operators.cohort import SharedSamples
 from genetally.operators.counts import GeneCounts
-from genetally.operators.matrix import gene_genotypes
-from genetally.operators.relational import Lookup, aggregate
+from genetally.operators.joins import Lookup
 
 
-def passing_autosomal(variants: DataFrame) -> DataFrame:
+def passing_autosomal(variants: DataFrame) -> Lookup:
     """The ids of the PASS variants that everyone has two copies of, whatever their sex."""
-    return variants.where(f"{one_of('chrom', AUTOSOMES)} AND {is_pass()}").select("variant_id")
+    return Lookup.of(variants.where(on_chromosomes(AUTOSOMES) & is_pass()).select("variant_id"))
 
 
-def lof_load(counts: GeneCounts, samples: DataFrame) -> DataFrame:
+def lof_load(counts: GeneCounts) -> DataFrame:
     """Each sample's LoF calls over all genes, and its numbers of hom-alt, het and uncalled genes."""
-    cells = Lookup(counts.genes).join(counts.cells, GENE, spread_by="s")
-    load = aggregate(
-        cells,
-        ["s"],
-        num_hom_alt="sum(num_hom_alt)",
-        num_het="sum(num_het)",
-        n_hom_genes="count_if(num_hom_alt > 0)",
-        n_het_genes="count_if(num_het > 0 AND num_hom_alt = 0)",
-        n_undefined_genes="count_if(num_missing + num_unlisted = n_variants)",
+    gt_lof = gene_genotype(F.col("num_hom_alt"), F.col("num_het"))
+    undefined = F.col("num_missing") + F.col("num_unlisted") == F.col("n_variants")
+    load = (
+        Lookup.stored(counts.genes, "genes")
+        .join(counts.cells, GENE, spread_by="s")
+        .groupBy("s")
+        .agg(
+            F.sum("num_hom_alt").alias("num_hom_alt"),
+            F.sum("num_het").alias("num_het"),
+            F.count_if(gt_lof == HOM_ALT).alias("n_hom_genes"),
+            F.count_if(gt_lof == HET).alias("n_het_genes"),
+            F.count_if(undefined).alias("n_undefined_genes"),
+        )
     )
-    return samples.select("s").join(load, "s", "left").fillna(0)
+    return counts.samples.order().select("s").distinct().join(load, "s", "left").fillna(0)
 
 
 def with_lof_genes(samples: DataFrame, counts: GeneCounts) -> DataFrame:
     """Add the numbers of genes in which each sample is het and hom-alt."""
-    findings = aggregate(
-        gene_genotypes(counts),
-        ["s"],
-        n_het_genes=f"count_if(gt_lof = {HET})",
-        n_hom_genes=f"count_if(gt_lof = {HOM_ALT})",
+    findings = counts.genotypes.groupBy("s").agg(
+        F.count_if(F.col("gt_lof") == HET).alias("n_het_genes"),
+        F.count_if(F.col("gt_lof") == HOM_ALT).alias("n_hom_genes"),
     )
     return samples.join(findings, "s", "left").fillna(0, ["n_het_genes", "n_hom_genes"])
 
 
 def call_quality(
-    calls: DataFrame, variants: DataFrame, samples: DataFrame, *, min_call_rate: float = 0.9, max_z: float = 4.0
+    calls: DataFrame, variants: Lookup, samples: SharedSamples, *, min_call_rate: float = 0.9, max_z: float = 4.0
 ) -> DataFrame:
     """Each sample's call rate and standardised number of carried variants, over `variants`.
 
     A failed sample shows in a low call rate, a contaminated one in a surplus of carried variants.
     """
-    placed = calls_at(classed(calls).where(NOT_HOM_REF), variants, samples)
-    counted = aggregate(placed, ["s"], n_missing="count_if(gt_class IS NULL)", n_carried=f"count_if({CARRIED})")
-    counted = materialize(samples.select("s").join(counted, "s", "left").fillna(0), "sample-calls")
-    mean, deviation = counted.selectExpr("coalesce(avg(n_carried), 0)", "coalesce(stddev_pop(n_carried), 0)").collect()[0]
-    return counted.selectExpr(
-        "*",
-        f"1 - try_divide(n_missing, {variants.count()}) AS call_rate",
-        f"try_divide(n_carried - {mean!r}D, {deviation!r}D) AS carried_z",
-        f"coalesce(call_rate < {min_call_rate}D OR abs(carried_z) > {max_z}D, false) AS outlier",
+    with_calls = (
+        calls_at(informative(calls), variants, samples)
+        .groupBy("s")
+        .agg(F.count_if(has_class(None)).alias("n_missing"), F.count_if(is_carried()).alias("n_carried"))
     )
+    counted = materialize(samples.order().select("s").join(with_calls, "s", "left").fillna(0), "sample-calls")
+    mean, deviation = map(F.lit, counted.select(F.avg("n_carried"), F.stddev_pop("n_carried")).fillna(0).first())
+    call_rate = 1 - F.try_divide("n_missing", F.lit(variants.n_rows))
+    carried_z = F.try_divide(F.col("n_carried") - mean, deviation)
+    outlier = ((call_rate < min_call_rate) | (F.abs(carried_z) > max_z)).eqNullSafe(True)
+    return counted.withColumns({"call_rate": call_rate, "carried_z": carried_z, "outlier": outlier})

@@ -1,4 +1,4 @@
-"""Sample lists, and which samples they agree on.
+"""Comparing sample lists, to find the samples that they agree on.
 
 A `columns` table has a row per list and position: `chrom`, `col_pos` and the id `s`. An imported
 call set has one list per chromosome. The VCF files of a chromosome can differ in their lists, so
@@ -6,72 +6,97 @@ there a further column, `roster`, tells the distinct lists apart; a list without
 with a null id.
 """
 
-from pyspark.sql import DataFrame
+from enum import Enum
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genetally.functions.text import one_of, string_array
-from genetally.genome import CHROMOSOMES
-from genetally.operators.relational import aggregate
+from genetally.functions.general import looked_up, string_array
+from genetally.genome import CHROMOSOMES, on_chromosomes
+
+_CHROMOSOME_BITS = {chrom: 1 << place for place, chrom in enumerate(CHROMOSOMES)}
+
+
+class Matching(Enum):
+    """When a sample counts as shared by all lists."""
+
+    POSITION = "position"
+    """It holds one and the same column in every list."""
+
+    ID = "id"
+    """Every list has it, in whatever column."""
 
 
 def has_rosters(table: DataFrame) -> bool:
     return "roster" in table.columns
 
 
-def sample_order(columns: DataFrame) -> DataFrame:
-    """Each chromosome's distinct samples, with the first position at which each is listed."""
-    return aggregate(columns.where("s IS NOT NULL"), ["chrom", "s"], col_pos="min(col_pos)")
+def chromosome_bit() -> Column:
+    """A row's `chrom` as one bit, so that a set of chromosomes is one number; null for other contigs."""
+    return looked_up(F.col("chrom"), _CHROMOSOME_BITS)
 
 
-def sample_sizes(columns: DataFrame) -> DataFrame:
-    """The list length and the distinct ids of all 24 chromosomes, which should be equal everywhere."""
-    chromosomes = columns.sparkSession.sql(f"SELECT explode({string_array(CHROMOSOMES)}) AS chrom")
-    sizes = aggregate(columns, ["chrom"], n_columns="count(*)", n_ids="count(DISTINCT s)")
-    first_size = columns.where(f"chrom = '{CHROMOSOMES[0]}'").selectExpr("count(*)").scalar()
+def shared_samples(columns: DataFrame, matching: Matching = Matching.POSITION) -> DataFrame:
+    """The samples of a genome-wide merge, each with a `col_pos` that orders them.
+
+    VCF files are compared as far as they exist. An imported call set must list all 24 chromosomes,
+    or nothing is shared.
+    """
+    columns = columns.where(on_chromosomes())
+    if has_rosters(columns):
+        list_key, n_lists = ["chrom", "roster"], columns.select(F.count_distinct("chrom", "roster")).scalar()
+    else:
+        list_key, n_lists = ["chrom"], F.lit(len(CHROMOSOMES))
+    listed = columns.where(F.isnotnull("s"))
+    first_column = F.min("col_pos").alias("col_pos")
+    if matching is Matching.POSITION:
+        return listed.groupBy("s", "col_pos").count().where(F.col("count") == n_lists).groupBy("s").agg(first_column)
     return (
-        chromosomes.join(sizes, "chrom", "left")
-        .fillna(0)
-        .withColumn("same_as_first", F.col("n_columns") == first_size)
+        listed.groupBy("s", *list_key)
+        .agg(first_column)
+        .groupBy("s")
+        .agg(F.min_by("col_pos", F.struct(*list_key)).alias("col_pos"), F.count("*").alias("count"))
+        .where(F.col("count") == n_lists)
+        .drop("count")
     )
 
 
-def shared_by_position(columns: DataFrame) -> DataFrame:
-    """The samples that hold one and the same column in every list, each with its first such column.
-
-    These are the samples of a genome-wide merge. VCF files are compared as far as they exist. An
-    imported call set must list all 24 chromosomes, or nothing is shared.
-    """
-    listed = columns.where(one_of("chrom", CHROMOSOMES))
-    n_lists = listed.selectExpr("count(DISTINCT chrom, roster)").scalar() if has_rosters(columns) else len(CHROMOSOMES)
-    places = aggregate(listed.where("s IS NOT NULL"), ["s", "col_pos"], n_lists="count(*)")
-    return aggregate(places.where(F.col("n_lists") == n_lists), ["s"], col_pos="min(col_pos)")
+def sample_sizes(columns: DataFrame) -> DataFrame:
+    """The list length and the distinct ids of all 24 chromosomes, which should be equal everywhere."""
+    chromosomes = columns.sparkSession.range(1).select(F.explode(string_array(CHROMOSOMES)).alias("chrom"))
+    sizes = columns.groupBy("chrom").agg(F.count("*").alias("n_columns"), F.count_distinct("s").alias("n_ids"))
+    first_size = columns.where(on_chromosomes(CHROMOSOMES[:1])).select(F.count("*")).scalar()
+    listed = chromosomes.join(sizes, "chrom", "left").fillna(0)
+    return listed.withColumn("same_as_first", F.col("n_columns") == first_size)
 
 
 def presence(columns: DataFrame) -> DataFrame:
-    """Per id of an imported call set: `n_chroms` that list it, its `col_pos` on the first chromosome,
-    and whether it holds the `same_position` on all."""
-    chrom_bit = f"shiftleft(1, CAST(array_position({string_array(CHROMOSOMES)}, chrom) AS INT) - 1)"
-    places = aggregate(columns.where(one_of("chrom", CHROMOSOMES)), ["s", "col_pos"], chroms=f"bit_or({chrom_bit})")
-    return aggregate(
-        places,
-        ["s"],
-        n_chroms="bit_count(bit_or(chroms))",
-        col_pos="min(col_pos) FILTER (WHERE (chroms & 1) = 1)",
-        same_position=f"bool_or(bit_count(chroms) = {len(CHROMOSOMES)})",
+    """Where an imported call set lists each id.
+
+    `n_chroms` counts its chromosomes, `col_pos` is its place on the first one, and `same_position`
+    tells whether some column holds it on all of them.
+    """
+    bits = F.col("chrom_bits")
+    on_first = bits.bitwiseAND(_CHROMOSOME_BITS[CHROMOSOMES[0]]) != 0
+    return (
+        columns.where(on_chromosomes())
+        .groupBy("s", "col_pos")
+        .agg(F.bit_or(chromosome_bit()).alias("chrom_bits"))
+        .groupBy("s")
+        .agg(
+            F.bit_count(F.bit_or(bits)).alias("n_chroms"),
+            F.min(F.when(on_first, F.col("col_pos"))).alias("col_pos"),
+            F.bool_or(F.bit_count(bits) == len(CHROMOSOMES)).alias("same_position"),
+        )
     )
 
 
-def shared_by_id(columns: DataFrame) -> DataFrame:
-    """The samples that every chromosome lists, in whatever column."""
-    return presence(columns).where(f"n_chroms = {len(CHROMOSOMES)}").drop("n_chroms")
+def listed_everywhere(columns: DataFrame) -> DataFrame:
+    """The `presence` of the samples that every chromosome lists, in whatever column."""
+    return presence(columns).where(F.col("n_chroms") == len(CHROMOSOMES)).drop("n_chroms")
 
 
 def not_shared(columns: DataFrame) -> DataFrame:
-    """The samples that a merge drops: `absent` from some chromosome, or `moved` to another column."""
-    reason = f"IF(n_chroms < {len(CHROMOSOMES)}, 'absent', 'moved')"
-    return presence(columns).where("NOT same_position").selectExpr("s", "n_chroms", f"{reason} AS reason")
-
-
-def on_every_chromosome(shared: DataFrame) -> DataFrame:
-    """The `columns` table in which all chromosomes list just the shared samples."""
-    return shared.selectExpr(f"explode({string_array(CHROMOSOMES)}) AS chrom", "col_pos", "s")
+    """The samples that a merge by position drops: `absent` from some chromosome, or `moved` to another column."""
+    reason = F.when(F.col("n_chroms") < len(CHROMOSOMES), "absent").otherwise("moved")
+    return presence(columns).where(~F.col("same_position")).select("s", "n_chroms", reason.alias("reason"))

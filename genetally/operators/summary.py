@@ -3,16 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from genetally.functions.general import named
+from genetally.functions.genotype import HET, HOM_ALT, gene_genotype
 from genetally.genome import GENE
 from genetally.operators.counts import GeneCounts
-from genetally.operators.relational import Lookup, aggregate
+from genetally.operators.joins import Lookup
 
 STATISTICS = ["no_lofs", "obs_het_lof", "obs_hom_lof", "defined", "p", "exp_hom_lof", "oe"]
 
 
 def gene_summary(counts: GeneCounts, sums: Sequence[str] = ()) -> DataFrame:
-    """Each gene's `STATISTICS` over its chromosome's samples, with its `n_variants`.
+    """Each gene's `STATISTICS` over its cohort, with its `n_variants`.
 
     `defined` samples have a defined call in the gene. Of them, `obs_hom_lof` have a hom-alt call,
     `obs_het_lof` only het ones, and `no_lofs` neither. Under Hardy-Weinberg equilibrium the share
@@ -21,45 +24,55 @@ def gene_summary(counts: GeneCounts, sums: Sequence[str] = ()) -> DataFrame:
 
     `sums` names further columns of the tallies to add up per gene.
     """
-    sizes = aggregate(counts.columns, ["chrom"], n_samples="count(DISTINCT s)")
-    return _statistics(counts.genes.join(sizes, "chrom", "left"), counts.cells, GENE, sums)
+    return _with_statistics(_count_samples(counts.samples.with_size(counts.genes), counts.cells, GENE, sums))
 
 
-def gene_summary_by(counts: GeneCounts, strata: DataFrame, stratum: str) -> DataFrame:
+def gene_summary_by(counts: GeneCounts, strata: Lookup, stratum: str) -> DataFrame:
     """The same per gene and group of samples. `strata` gives every sample `s` its `stratum` column."""
-    lookup = Lookup(strata.select("s", stratum))
-    members = lookup.join(counts.samples, ["s"], spread_by="chrom")
-    sizes = aggregate(members, ["chrom", stratum], n_samples="count(*)")
-    cells = lookup.join(counts.cells, ["s"], spread_by="gene_symbol")
-    return _statistics(counts.genes.join(sizes, "chrom"), cells, [*GENE, stratum], ())
+    samples = counts.samples
+    members = strata.join(samples.order(), ["s"], spread_by="col_pos")
+    sizes = samples.per_chromosome(members.groupBy(*samples.list_key, stratum).agg(F.count("*").alias("n_samples")))
+    cells = strata.join(counts.cells, ["s"], spread_by="gene_symbol")
+    return _with_statistics(_count_samples(counts.genes.join(sizes, "chrom"), cells, [*GENE, stratum], ()))
 
 
 def with_earlier_carriers(summary: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add `carriers_before`, each gene's carriers in an `earlier` summary; null if it was not there."""
-    return summary.join(earlier.selectExpr(*GENE, "obs_het_lof + obs_hom_lof AS carriers_before"), GENE, "left")
-
-
-def _statistics(populations: DataFrame, cells: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    # The cells are reduced to a histogram before they meet their gene, so a gene that is carried or
-    # missing in most of the cohort weighs no more in the join than any other.
-    histogram = aggregate(
-        cells.selectExpr("*", "num_missing + num_unlisted AS num_undefined"),
-        [*keys, "num_undefined"],
-        n_cells="count(*)",
-        obs_het_lof="count_if(num_het > 0 AND num_hom_alt = 0)",
-        obs_hom_lof="count_if(num_hom_alt > 0)",
-        **{name: f"sum({name})" for name in sums},
+    carriers = F.col("obs_het_lof") + F.col("obs_hom_lof")
+    return summary.join(earlier.select(*GENE, carriers.alias("carriers_before")), GENE, "left")
+
+
+def _count_samples(populations: DataFrame, cells: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Count each population's carriers and defined samples from its sparse cells.
+
+    The cells are reduced to a histogram of undefined sites before they meet their gene, so a gene
+    that is carried or missing in most of the cohort weighs no more than any other. A sample is
+    undefined if it lies in the top bar, and that bar stands at the gene's number of variants.
+    """
+    gt_lof = gene_genotype(F.col("num_hom_alt"), F.col("num_het"))
+    histogram = cells.groupBy(*keys, (F.col("num_missing") + F.col("num_unlisted")).alias("num_undefined")).agg(
+        F.count("*").alias("n_cells"),
+        F.count_if(gt_lof == HET).alias("obs_het_lof"),
+        F.count_if(gt_lof == HOM_ALT).alias("obs_hom_lof"),
+        *(F.sum(name).alias(name) for name in sums),
     )
-    totals = aggregate(
-        populations.join(histogram, list(keys), "left"),
-        [*keys, "n_variants"],
-        defined="coalesce(max(n_samples), 0) - coalesce(sum(n_cells) FILTER (WHERE num_undefined = n_variants), 0)",
-        **{name: f"coalesce(sum({name}), 0)" for name in ("obs_het_lof", "obs_hom_lof", *sums)},
+    undefined = F.when(F.max("num_undefined") == F.max("n_variants"), F.max_by("n_cells", "num_undefined"))
+    return (
+        populations.unionByName(histogram, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in (*sums, "obs_het_lof", "obs_hom_lof")),
+            (F.max("n_samples") - undefined.otherwise(0)).alias("defined"),
+            F.max("n_variants").alias("n_variants"),
+        )
     )
-    return totals.selectExpr(
-        "*",
-        "defined - obs_het_lof - obs_hom_lof AS no_lofs",
-        "1 - sqrt(try_divide(no_lofs, defined)) AS p",
-        "defined * p * p AS exp_hom_lof",
-        "try_divide(obs_hom_lof, exp_hom_lof) AS oe",
-    ).select(*keys, *sums, *STATISTICS, "n_variants")
+
+
+def _with_statistics(counted: DataFrame) -> DataFrame:
+    hets, homs, defined = F.col("obs_het_lof"), F.col("obs_hom_lof"), F.col("defined")
+    non_carriers = defined - hets - homs
+    frequency = 1 - F.sqrt(F.try_divide(non_carriers, defined))
+    expected = defined * frequency * frequency
+    derived = named(no_lofs=non_carriers, p=frequency, exp_hom_lof=expected, oe=F.try_divide(homs, expected))
+    leading = [name for name in counted.columns if name not in (*STATISTICS, "n_variants")]
+    return counted.select("*", *derived).select(*leading, *STATISTICS, "n_variants")

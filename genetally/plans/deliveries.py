@@ -1,6 +1,7 @@
 """Adding newly delivered variants to stored gene counts, without counting the old ones again."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genetally.cluster import collect_bounded
 from genetally.genome import CHROMOSOMES, GENE
@@ -36,6 +37,7 @@ def add_delivery(delivered: GeneCounts, delivery_id: str, outputs: Outputs) -> l
 
 def merge_actions(merged: GeneCounts, before: GeneCounts) -> DataFrame:
     """Each gene's `merge_action`: whether it was `inserted`, `updated` or left `unchanged`."""
-    action = "CASE WHEN n_before IS NULL THEN 'inserted' WHEN n_before < n_variants THEN 'updated' ELSE 'unchanged' END"
-    genes = merged.genes.join(before.genes.selectExpr(*GENE, "n_variants AS n_before"), GENE, "left")
-    return genes.selectExpr(*GENE, f"{action} AS merge_action")
+    n_added = F.col("n_variants") - F.col("n_before")
+    action = F.when(n_added.isNull(), "inserted").when(n_added > 0, "updated").otherwise("unchanged")
+    genes = merged.genes.join(before.genes.withColumnRenamed("n_variants", "n_before"), GENE, "left")
+    return genes.select(*GENE, action.alias("merge_action"))

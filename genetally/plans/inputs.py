@@ -6,13 +6,15 @@ from functools import cached_property
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genetally.cluster import concurrently, materialize
 from genetally.functions.consequence import AnnotationRules
-from genetally.functions.text import one_of
-from genetally.genome import CHROMOSOMES
+from genetally.genome import CHROMOSOMES, on_chromosomes
 from genetally.operators import lof
+from genetally.operators.cohort import ListedSamples
 from genetally.operators.counts import GeneCounts, LofTable
+from genetally.operators.joins import Lookup
 from genetally.sources import vcf_header, vcf_records
 from genetally.sources.tables import Study
 from genetally.sources.vcf_folder import VcfFolder
@@ -35,34 +37,40 @@ class RunInput(Protocol):
 
 @dataclass(frozen=True)
 class VcfInput:
-    """A folder of VCF files. One header file gives the annotation format of all of them."""
+    """The VCF files of a folder whose batch number starts with `batch_prefix`.
+
+    One header file, of any batch, gives the annotation format of all of them.
+    """
 
     folder: VcfFolder
     ranks: Mapping[str, int]
     header_file: str | None = None
+    batch_prefix: str = ""
 
     @cached_property
     def rules(self) -> AnnotationRules:
         return AnnotationRules(self.folder.annotation_format(self.header_file), self.ranks)
 
     def chromosomes(self) -> Sequence[str]:
-        return self.folder.present()
+        return self.folder.only(batch_prefix=self.batch_prefix).chromosomes
 
     def select(self, chromosomes: Sequence[str], selection: lof.Selection) -> Selected:
-        folder = self.folder.only(chromosomes)
-        rules, headers = concurrently(folder.spark, lambda: self.rules, folder.column_headers)
+        table, rejected = self.read(self.folder.only(chromosomes, self.batch_prefix), selection)
+        return Selected(table.parts, rejected)
+
+    def read(self, files: VcfFolder, selection: lof.Selection) -> tuple[LofTable, DataFrame]:
+        """The LoF table and the rejected lines of some files."""
+        rules, headers = concurrently(files.spark, lambda: self.rules, files.column_headers)
 
-        def screen() -> DataFrame:
-            kept = folder.scan(
-                lambda lines: vcf_records.screen_lines(vcf_records.parse_lines(lines, headers), rules, selection),
-                keep=vcf_records.REJECTED_OR_LOF,
-            )
-            return materialize(kept, "screened-lines", compact=True)
+        def screen(lines: DataFrame) -> DataFrame:
+            return vcf_records.screen_lines(vcf_records.parse_lines(lines, headers), rules, selection)
 
         screened, columns = concurrently(
-            folder.spark, screen, lambda: materialize(vcf_header.sample_columns(headers), "sample-columns")
+            files.spark,
+            lambda: files.scan(screen, keep=vcf_records.is_rejected_or_lof()),
+            lambda: vcf_header.sample_columns(headers),
         )
-        return Selected(vcf_records.lof_table(screened, columns, selection).parts, vcf_records.rejected_lines(screened))
+        return vcf_records.lof_table(screened, columns, selection), vcf_records.rejected_lines(screened)
 
 
 @dataclass(frozen=True)
@@ -83,18 +91,31 @@ class CallSetInput:
 
     def gene_counts(self) -> GeneCounts:
         """The counts of the default selection, without storing a LoF table on the way."""
-        return GeneCounts.from_calls(lof.stored_pairs(self.variants, self.rules), self.calls, self.columns)
+        pairs, samples = concurrently(
+            self.variants.sparkSession,
+            lambda: lof.pair_lookup(lof.candidate_pairs(self.variants, self.rules)),
+            ListedSamples(self.columns).indexed,
+        )
+        return GeneCounts.from_calls(pairs, self.calls, samples)
 
     def select(self, chromosomes: Sequence[str], selection: lof.Selection) -> Selected:
-        wanted = one_of("chrom", chromosomes)
-        kept = lof.screen(self.variants.where(wanted), self.rules, selection).where("wrong_length OR size(picks) > 0")
-        screened = materialize(
-            kept.selectExpr("* EXCEPT (info_vep)", "IF(wrong_length, info_vep, NULL) AS info_vep"),
-            "screened-variants",
-            compact=True,
-        )
-        rejected = lof.rejected_variants(screened.where("wrong_length"))
-        pairs = lof.screened_pairs(screened.drop("info_vep"), selection)
         if self.calls is None or self.columns is None:
+            pairs, rejected = self._screen(chromosomes, selection)
             return Selected({"pairs": pairs}, rejected)
-        return Selected(LofTable.from_calls(pairs, self.calls, self.columns.where(wanted)).parts, rejected)
+        (pairs, rejected), samples = concurrently(
+            self.variants.sparkSession,
+            lambda: self._screen(chromosomes, selection),
+            ListedSamples(self.columns).on(chromosomes).indexed,
+        )
+        return Selected(LofTable.from_calls(Lookup.of(pairs), self.calls, samples).parts, rejected)
+
+    def _screen(self, chromosomes: Sequence[str], selection: lof.Selection) -> tuple[DataFrame, DataFrame]:
+        """The LoF pairs and the rejected variants, from one pass over the annotation text."""
+        rejected = selection.rejects()
+        kept = (
+            lof.screen(self.variants.where(on_chromosomes(chromosomes)), self.rules, selection)
+            .where(rejected | lof.has_picks())
+            .withColumn("info_vep", F.when(rejected, F.col("info_vep")))
+        )
+        screened = materialize(kept.hint("rebalance"), "screened-variants")
+        return lof.screened_pairs(screened.drop("info_vep"), selection), lof.as_rejected(screened.where(rejected))

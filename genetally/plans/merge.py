@@ -7,15 +7,13 @@ replace earlier ones.
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
-
-from genetally.cluster import collect_bounded, concurrently, materialize
+from genetally.cluster import collect_bounded, concurrently
 from genetally.genome import CHROMOSOMES
+from genetally.operators.cohort import ListedSamples, SharedSamples
 from genetally.operators.counts import GeneCounts, LofTable
-from genetally.operators.relational import aggregate
-from genetally.operators.samples import shared_by_position
-from genetally.operators.summary import gene_summary
+from genetally.operators.samples import Matching
 from genetally.plans.outputs import Outputs
 from genetally.sources import tsv
 
@@ -30,70 +28,55 @@ class SampleReport:
     shared: int
 
 
-def shared_samples(columns: DataFrame) -> DataFrame:
-    """The samples of a merge, stored so that every step that needs them finds them ready."""
-    return materialize(shared_by_position(columns), "shared-samples")
+def merge(
+    outputs: Outputs,
+    chromosomes: Sequence[str] = CHROMOSOMES,
+    *,
+    matching: Matching = Matching.POSITION,
+    lof_table: bool = True,
+    exports: bool = True,
+    deferred: bool = False,
+) -> SampleReport:
+    """Write the genome-wide gene counts and, unless switched off, the `lof_table` and the `exports`.
+
+    `deferred` applies the PASS and confidence filters to the stored LoF tables, as the run that
+    counted them did. Stops before writing anything if a needed table is absent or incomplete.
+    """
+    stored = outputs.read_counts(chromosomes)
+    variants = outputs.read_lof(chromosomes) if lof_table else None
+    shared = SharedSamples.of(stored.samples.columns, matching)
+    counts = stored.restricted_to(shared)
+
+    jobs = [partial(report_samples, stored.samples, shared), partial(store_genome_counts, counts, outputs)]
+    if variants:
+        wanted = variants.credible() if deferred else variants
+        jobs.append(partial(store_genome_lof, wanted.restricted_to(shared), outputs))
+    if exports:
+        jobs += [partial(export_genome_summary, counts, outputs), partial(export_genome_matrix, counts, outputs)]
+    report, *_ = concurrently(outputs.spark, *jobs)
+    return report
 
 
-def report_samples(columns: DataFrame, shared: DataFrame) -> SampleReport:
-    sizes = aggregate(columns.where(columns.chrom.isin(*CHROMOSOMES)), ["chrom"], n_samples="count(DISTINCT s)")
-    listed, n_shared = concurrently(
-        columns.sparkSession, lambda: dict(collect_bounded(sizes, len(CHROMOSOMES), "chromosomes")), shared.count
-    )
-    report = SampleReport({chrom: listed[chrom] for chrom in CHROMOSOMES if chrom in listed}, n_shared)
+def report_samples(listed: ListedSamples, shared: SharedSamples) -> SampleReport:
+    sizes = dict(collect_bounded(listed.on(CHROMOSOMES).sizes(), len(CHROMOSOMES), "chromosomes"))
+    report = SampleReport({chrom: sizes[chrom] for chrom in CHROMOSOMES if chrom in sizes}, shared.size)
     log.info("Samples per chromosome: %s; shared by all: %d", report.per_chromosome, report.shared)
     return report
 
 
-def store_genome_lof(table: LofTable, shared: DataFrame, outputs: Outputs) -> None:
-    merged = table.restricted_to(shared)
-    outputs.genome_lof.write({"pairs": merged.pairs, "calls": merged.calls, "samples": shared}, by_chrom=False)
+def store_genome_lof(table: LofTable, outputs: Outputs) -> None:
+    outputs.genome_lof.write(table.parts, by_chrom=False)
 
 
-def store_genome_counts(counts: GeneCounts, shared: DataFrame, outputs: Outputs) -> None:
-    merged = counts.restricted_to(shared)
-    outputs.genome_counts.write({"sites": merged.sites, "tallies": merged.tallies, "samples": shared}, by_chrom=False)
+def store_genome_counts(counts: GeneCounts, outputs: Outputs) -> None:
+    outputs.genome_counts.write(counts.parts, by_chrom=False)
 
 
 def export_genome_summary(counts: GeneCounts, outputs: Outputs) -> None:
     with outputs.genome_summary.new_version() as folder:
-        tsv.write_summary(gene_summary(counts), folder, by_chrom=False)
+        tsv.write_summary(counts, folder)
 
 
 def export_genome_matrix(counts: GeneCounts, outputs: Outputs) -> None:
     with outputs.genome_matrix.new_version() as folder:
-        tsv.write_matrix(counts, folder, by_chrom=False)
-
-
-def merge(
-    outputs: Outputs,
-    chromosomes: Sequence[str] = CHROMOSOMES,
-    *,
-    lof_table: bool = True,
-    exports: bool = True,
-    deferred: bool = False,
-) -> SampleReport:
-    """Write the genome-wide gene counts and, unless switched off, the `lof_table` and the `exports`.
-
-    `deferred` applies the PASS and confidence filters to the stored LoF tables, as the run that
-    counted them did. Stops before writing anything if a needed table is absent or incomplete.
-    """
-    counts = outputs.read_counts(chromosomes)
-    variants = outputs.read_lof(chromosomes) if lof_table else None
-    shared = shared_samples(counts.columns)
-
-    def merge_variants() -> None:
-        if variants is not None:
-            store_genome_lof(variants.credible() if deferred else variants, shared, outputs)
-
-    def merge_counts() -> None:
-        store_genome_counts(counts, shared, outputs)
-        if exports:
-            stored = outputs.read_genome_counts()
-            concurrently(
-                outputs.spark,
-                lambda: export_genome_summary(stored, outputs),
-                lambda: export_genome_matrix(stored, outputs),
-            )
-
-    return concurrently(outputs.spark, lambda: report_samples(counts.columns, shared), merge_counts, merge_variants)[0]
+        tsv.write_matrix(counts, folder)

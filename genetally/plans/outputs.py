@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genetally.cluster import scratch_path
 from genetally.genome import CHROMOSOMES
+from genetally.operators.cohort import ListedSamples, SharedSamples
 from genetally.operators.counts import GeneCounts, LofTable
-from genetally.operators.samples import on_every_chromosome
+from genetally.operators.joins import Lookup
 from genetally.sources import tsv
 from genetally.sources.store import OutputFolder, StoredTable
 
@@ -46,10 +47,12 @@ class Outputs:
         return self.lof.read("pairs", chromosomes)
 
     def read_lof(self, chromosomes: Sequence[str] = CHROMOSOMES) -> LofTable:
-        return LofTable(*(self.lof.read(part, chromosomes) for part in ("pairs", "calls", "columns")))
+        pairs, calls, samples = (self.lof.read(part, chromosomes) for part in ("pairs", "calls", "samples"))
+        return LofTable(pairs, calls, ListedSamples(samples))
 
     def read_counts(self, chromosomes: Sequence[str] = CHROMOSOMES) -> GeneCounts:
-        return GeneCounts(*(self.counts.read(part, chromosomes) for part in ("sites", "tallies", "columns")))
+        sites, tallies, samples = (self.counts.read(part, chromosomes) for part in ("sites", "tallies", "samples"))
+        return GeneCounts(sites, tallies, ListedSamples(samples))
 
     def read_summaries(self, chromosomes: Sequence[str] = CHROMOSOMES) -> DataFrame:
         return self.summaries.load(lambda folder, _: tsv.read_summary(self.spark, folder), chromosomes)
@@ -59,11 +62,11 @@ class Outputs:
 
     def read_genome_lof(self) -> LofTable:
         pairs, calls, shared = (self.genome_lof.read(part) for part in ("pairs", "calls", "samples"))
-        return LofTable(pairs, calls, on_every_chromosome(shared))
+        return LofTable(pairs, calls, SharedSamples(Lookup.of(shared)))
 
     def read_genome_counts(self) -> GeneCounts:
         sites, tallies, shared = (self.genome_counts.read(part) for part in ("sites", "tallies", "samples"))
-        return GeneCounts(sites, tallies, on_every_chromosome(shared))
+        return GeneCounts(sites, tallies, SharedSamples(Lookup.of(shared)))
 
     def read_genome_summary(self) -> DataFrame:
         return tsv.read_summary(self.spark, self.genome_summary.location())

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 
 from genetally.cluster import collect_bounded
 from genetally.errors import RejectedInputError
+from genetally.rejection import Reason
 from genetally.sources.store import WHOLE, StoredTable
 
 log = logging.getLogger(__name__)
 
-REASONS = ("no_header", "field_count", "bad_pos", "annotation_length")
-
 
 def quarantine(
     rejected: DataFrame, table: StoredTable, chromosomes: Sequence[str] = WHOLE, *, strict: bool = False
@@ -23,7 +22,7 @@ def quarantine(
     """
     table.write({"rejected": rejected}, chromosomes, by_chrom=False)
     per_reason = table.read("rejected", chromosomes).groupBy("reason").count()
-    counts = dict(sorted(collect_bounded(per_reason, len(REASONS), "reasons for rejection")))
+    counts = dict(sorted(collect_bounded(per_reason, len(Reason), "reasons for rejection")))
     if counts:
         location = table.location(chromosomes[0])
         if strict:

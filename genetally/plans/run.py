@@ -15,6 +15,7 @@ from genetally.errors import NoInputError
 from genetally.functions.consequence import DEFAULT_RANKS
 from genetally.genome import CHROMOSOMES
 from genetally.operators.lof import Selection
+from genetally.operators.samples import Matching
 from genetally.plans import stages
 from genetally.plans.inputs import RunInput, VcfInput
 from genetally.plans.merge import SampleReport, merge
@@ -47,6 +48,9 @@ class RunOptions:
     apply_deferred_filters: bool = True
     """Switch off to count everything that a deferred selection stores, whatever its quality."""
 
+    matching: Matching = Matching.POSITION
+    """How the merge decides that all chromosomes share a sample."""
+
     genome_lof_table: bool = True
     """Whether the merge also writes all LoF variants with their calls, its largest output."""
 
@@ -100,7 +104,9 @@ def run(source: RunInput, outputs: Outputs, options: RunOptions = RunOptions())
     def merge_genome() -> SampleReport | None:
         if options.chromosomes:
             return None
-        return merge(outputs, chromosomes, lof_table=options.genome_lof_table, deferred=filter_stored)
+        return merge(
+            outputs, chromosomes, matching=options.matching, lof_table=options.genome_lof_table, deferred=filter_stored
+        )
 
     summaries, matrices, samples = concurrently(
         outputs.spark,
@@ -127,5 +133,5 @@ def run_vcf_folder(
     batch 0 of chromosome 21. `batch_prefix` makes a trial run on the files whose batch number starts
     with it, with outputs of its own.
     """
-    folder = VcfFolder(spark, source_folder, tuple(options.chromosomes) or CHROMOSOMES, batch_prefix)
-    return run(VcfInput(folder, ranks, header_file), Outputs(spark, output_prefix, batch_prefix), options)
+    source = VcfInput(VcfFolder.open(spark, source_folder), ranks, header_file, batch_prefix)
+    return run(source, Outputs(spark, output_prefix, batch_prefix), options)

@@ -6,11 +6,11 @@ them. Complete outputs are reused unless `overwrite` is set or what they were ma
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from genetally.genome import CHROMOSOMES
 from genetally.operators.counts import GeneCounts
 from genetally.operators.lof import Selection
-from genetally.operators.summary import gene_summary
 from genetally.plans.inputs import RunInput
 from genetally.plans.outputs import Outputs
 from genetally.plans.quarantine import quarantine
@@ -39,8 +39,8 @@ def store_lof_tables(
         log.warning("Reusing LoF tables in %s that were stored with %s", outputs.lof.path, other)
     if pending:
         selected = source.select(pending, selection)
-        quarantine(selected.rejected, outputs.quarantine, pending, strict=strict)
-        outputs.lof.write(selected.parts, pending, selection=repr(selection))
+        set_aside = partial(quarantine, selected.rejected, outputs.quarantine, pending, strict=strict)
+        outputs.lof.write(selected.parts, pending, alongside=[set_aside], selection=repr(selection))
     return pending
 
 
@@ -61,7 +61,7 @@ def export_summaries(
     pending = outputs.summaries.pending(chromosomes, overwrite=overwrite)
     if pending:
         with outputs.summaries.new_version(pending) as folder:
-            tsv.write_summary(gene_summary(counts().on(pending)), folder, by_chrom=True)
+            tsv.write_summary(counts().on(pending), folder)
     return pending
 
 
@@ -72,5 +72,5 @@ def export_matrices(
     pending = outputs.matrices.pending(chromosomes, overwrite=overwrite)
     if pending:
         with outputs.matrices.new_version(pending) as folder:
-            tsv.write_matrix(counts().on(pending), folder, by_chrom=True)
+            tsv.write_matrix(counts().on(pending), folder)
     return pending

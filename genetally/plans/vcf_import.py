@@ -1,12 +1,14 @@
-"""Importing all of a delivery's variants, LoF or not, for work beyond the LoF run."""
+"""Importing all of a delivery's variants or calls, LoF or not, for work beyond the LoF run."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from genetally.genome import CHROMOSOMES
 from genetally.plans.outputs import Outputs
 from genetally.plans.quarantine import quarantine
-from genetally.sources import vcf_records
+from genetally.sources import vcf_header, vcf_records
 from genetally.sources.vcf_folder import VcfFolder
-from genetally.sources.vcf_records import REJECTED, SOUND, VARIANT_COLUMNS
+from genetally.sources.vcf_records import VARIANT_COLUMNS, is_rejected, is_sound
 
 
 def import_variants(folder: VcfFolder, outputs: Outputs, *, strict: bool = False) -> DataFrame:
@@ -14,14 +16,36 @@ def import_variants(folder: VcfFolder, outputs: Outputs, *, strict: bool = False
 
     Broken lines are quarantined; with `strict`, any of them stops the job.
     """
-    headers = folder.column_headers()
+    headers, chromosomes = folder.column_headers(), folder.chromosomes or CHROMOSOMES
 
     def parse(lines: DataFrame) -> DataFrame:
         parsed = vcf_records.parse_lines(lines, headers)
-        return parsed.selectExpr("* EXCEPT (line_text)", f"IF({REJECTED}, line_text, NULL) AS line_text")
+        return parsed.withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
+
+    records = folder.scan(parse, keep=is_sound() | is_rejected())
+
+    def set_aside() -> None:
+        quarantine(vcf_records.rejected_lines(records), outputs.table("broken_lines"), chromosomes, strict=strict)
 
-    records = folder.scan(parse, keep=f"{SOUND} OR {REJECTED}")
-    quarantine(vcf_records.rejected_lines(records), outputs.table("broken_lines"), folder.chromosomes, strict=strict)
     table = outputs.table("variants")
-    table.write({"variants": records.where(SOUND).select(*VARIANT_COLUMNS, "line_no")}, folder.chromosomes)
-    return table.read("variants", folder.chromosomes)
+    variants = records.where(is_sound()).select(*VARIANT_COLUMNS, "line_no")
+    table.write({"variants": variants}, chromosomes, alongside=[set_aside])
+    return table.read("variants", chromosomes)
+
+
+def import_calls(lines: DataFrame, outputs: Outputs) -> DataFrame:
+    """Store the het, hom-alt and missing calls of a table of lines by chromosome, and return them.
+
+    The ordered sample lists are stored with them, and `files` tells which list each file has.
+    """
+    headers = vcf_header.column_headers(lines)
+    columns = vcf_header.sample_columns(headers)
+    sound = vcf_records.parse_lines(vcf_header.selected(lines), headers).where(is_sound())
+    parts = {
+        "calls": vcf_records.line_calls(sound, columns, "file_name", "chrom", "pos", "alleles"),
+        "samples": columns.table,
+        "files": headers.table.select("file_name", "roster"),
+    }
+    table = outputs.table("vcf_calls")
+    table.write(parts)
+    return table.read("calls")

@@ -1,12 +1,16 @@
 """Repairing, checking and parsing the annotation text of an imported call set."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from genetally.functions.annotation import Repair
 from genetally.operators import annotation_quality, annotations
-from genetally.operators.annotations import INTERGENIC, MOTIF, REGULATORY, TRANSCRIPT, FeatureKind
+from genetally.operators.annotations import INTERGENIC, MOTIF, PREDICTION_FIELDS, REGULATORY, TRANSCRIPT, FeatureKind
 from genetally.plans.outputs import Outputs
 from genetally.plans.quarantine import quarantine
+from genetally.rejection import Reason
 from genetally.sources.tables import Study
 
 # The fields that the record queries return, in this order whatever the order in the header.
@@ -18,8 +22,8 @@ STANDARD_FIELDS = """
 """.split()
 
 
-def _records(study: Study, kind: FeatureKind | None = None) -> DataFrame:
-    return annotations.typed_records(study.variants, study.format, kind, STANDARD_FIELDS)
+def _records(study: Study, kind: FeatureKind | None = None, names: Sequence[str] = STANDARD_FIELDS) -> DataFrame:
+    return annotations.typed_records(study.variants, study.format, kind, names)
 
 
 def csq_repair_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +43,10 @@ def csq_length_check(
 
     They are stored with their raw annotation and counted. With `strict`, any of them stops the job.
     """
-    failing = annotations.wrong_length_variants(Study(spark, data_dir).variants.select("variant_id", "chrom", "pos", "info_vep"))
+    variants = Study(spark, data_dir).variants.select("variant_id", "chrom", "pos", "info_vep")
+    failing = annotations.wrong_length_variants(variants).withColumn("reason", F.lit(Reason.ANNOTATION_LENGTH))
     table = Outputs(spark, output_prefix).table("wrong_length_variants")
-    quarantine(failing.selectExpr("*", "'annotation_length' AS reason"), table, strict=strict)
+    quarantine(failing, table, strict=strict)
     return table.read("rejected").drop("info_vep", "reason")
 
 
@@ -50,6 +55,13 @@ def csq_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     return _records(Study(spark, data_dir))
 
 
+def csq_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per variant with its typed records in `vep`, a struct of one array per feature kind."""
+    study = Study(spark, data_dir)
+    variants = study.variants.select("variant_id", "chrom", "pos", "alleles", "filters", "info_vep")
+    return annotations.with_nested_annotation(variants, study.format, STANDARD_FIELDS)
+
+
 def csq_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transcript records, with a canonical flag, gene and protein ids, and prediction labels."""
     return _records(Study(spark, data_dir), TRANSCRIPT)
@@ -72,16 +84,14 @@ def csq_intergenic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SIFT and PolyPhen verdicts of the transcript records, as label and number."""
-    return annotations.prediction_scores(csq_transcript(spark, data_dir))
+    return annotations.prediction_scores(_records(Study(spark, data_dir), TRANSCRIPT, PREDICTION_FIELDS))
 
 
 def most_severe_consequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transcript record's most severe consequence term and its rank."""
     study = Study(spark, data_dir)
-    ranks = study.rules.ranks
-    return annotations.with_most_severe_consequence(_records(study, TRANSCRIPT), ranks).selectExpr(
-        "variant_id", "record_index", "gene_symbol", "most_severe_consequence", "severity_rank"
-    )
+    transcripts = _records(study, TRANSCRIPT, ["symbol", "consequence"])
+    return annotations.with_most_severe_consequence(transcripts, study.ranks).drop("consequence_terms")
 
 
 def csq_repair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ SELECT * REPLACE (IF(canonical = 'YES', 1, 0) AS canonical)
 FROM typed WHERE feature_type = 'Transcript'"""
 
 REGULATORY_RECORDS = f"""{_TYPED}
-SELECT {_NOT_TRANSCRIPT} RENAME (feature AS regulatory_feature_id) FROM typed WHERE feature_type = 'RegulatoryFeature'"""
+SELECT {_NOT_TRANSCRIPT} RENAME (feature AS regulatory_feature_id)
+FROM typed WHERE feature_type = 'RegulatoryFeature'"""
 
 MOTIF_RECORDS = f"""{_TYPED}
 SELECT {_NOT_TRANSCRIPT} RENAME (feature AS motif_feature_id) FROM typed WHERE feature_type = 'MotifFeature'"""

@@ -8,27 +8,28 @@ from genetally.genome import GENE
 from genetally.models.co_carriers import co_carried_genes
 from genetally.models.sample_matrix import SampleMatrix
 from genetally.operators import burden, lof, phase
-from genetally.operators.calls import CARRIED, calls_at, classed, place_calls
-from genetally.queries.common import genome_counts, lof_pairs, lof_table
+from genetally.operators.calls import calls_at, carried, place_calls
+from genetally.operators.joins import Lookup
+from genetally.queries.common import genome_counts, lof_pairs, lof_table, with_listed_samples
 from genetally.sources.tables import Study
 
 
 def gene_knockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who may have lost both copies of a gene: homozygotes and possible compound hets."""
     study = Study(spark, data_dir)
-    return burden.knockouts(place_calls(classed(study.calls), lof_pairs(study, "pos"), study.columns))
+    pairs, samples = with_listed_samples(study, lambda: lof_pairs(study, "pos"))
+    return burden.knockouts(place_calls(carried(study.calls), pairs, samples))
 
 
 def compound_het_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """For LoF variants seen together in a gene, the chance that they lie on different copies."""
-    table = lof_table(Study(spark, data_dir), store_calls=True)
-    return phase.phase_estimates(table.calls, table.columns)
+    return phase.phase_estimates(lof_table(Study(spark, data_dir), store_calls=True))
 
 
 def gene_top_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three LoF variants that contribute the most alleles to each gene."""
     frequencies = burden.allele_frequencies(lof_table(Study(spark, data_dir), "most_severe_consequence"))
-    return burden.top_variants(materialize(frequencies, "lof-frequencies")).selectExpr(
+    return burden.top_variants(materialize(frequencies, "lof-frequencies")).select(
         *GENE, "variant_rank", "variant_id", "pos", "most_severe_consequence", "ac", "af", "gene_share"
     )
 
@@ -36,31 +37,36 @@ def gene_top_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def rare_lof_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gene's LoF variants, cumulative frequency and carriers under four frequency limits."""
     table = lof_table(Study(spark, data_dir), store_calls=True)
-    return burden.burden_by_frequency(materialize(burden.allele_frequencies(table), "lof-frequencies"), table.calls)
+    return burden.burden_by_frequency(Lookup.stored(burden.allele_frequencies(table), "lof-frequencies"), table.calls)
 
 
 def gene_burden_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gene, how strongly carrying a LoF variant goes with being a case."""
     study = Study(spark, data_dir)
-    counts, shared = genome_counts(study)
-    return burden.case_association(counts, study.traits.where("is_case IS NOT NULL").join(shared, "s", "left_semi"))
+    counts = genome_counts(study)
+    labels = counts.samples.keep(study.traits.select("s", "is_case").dropna())
+    return burden.case_association(counts, Lookup.stored(labels, "labels"))
 
 
 def gene_pair_co_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gene pairs with LoF carriers in common, as overlapping genes and linked variants have."""
-    return co_carried_genes(SampleMatrix.of(*genome_counts(Study(spark, data_dir))))
+    return co_carried_genes(SampleMatrix.of(genome_counts(Study(spark, data_dir))))
 
 
 def approx_gene_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated carriers per gene and consequence term, over all PASS variants in approved genes."""
     study = Study(spark, data_dir)
-    picks = lof.worst_by_gene(study.variants.where(is_pass()), study.rules).where(lof.APPROVED)
-    picks = materialize(picks.select("variant_id", *GENE, "most_severe_consequence"), "worst-picks", compact=True)
-    return burden.carriers_by_consequence(picks, place_calls(classed(study.calls).where(CARRIED), picks, study.columns))
+
+    def approved_picks() -> Lookup:
+        worst = lof.worst_by_gene(study.variants.where(is_pass()), study.rules)
+        return lof.pair_lookup(worst.where(lof.is_approved()), "most_severe_consequence")
+
+    picks, samples = with_listed_samples(study, approved_picks)
+    return burden.carriers_by_consequence(picks.table, place_calls(carried(study.calls), picks, samples))
 
 
 def approx_lof_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated read depth quantiles of each gene's het and hom-alt LoF calls."""
     study = Study(spark, data_dir)
-    measured = classed(study.calls.where("dp IS NOT NULL"), "dp").where(CARRIED)
-    return burden.depth_quantiles(calls_at(measured, lof_pairs(study), study.columns))
+    pairs, samples = with_listed_samples(study, lambda: lof_pairs(study))
+    return burden.depth_quantiles(calls_at(carried(study.calls.dropna(subset="dp"), "dp"), pairs, samples))

@@ -36,12 +36,14 @@ steps AS (
     SELECT *, 0 AS step, CAST(0.5 AS DOUBLE) AS t FROM joint
     UNION ALL
     SELECT * REPLACE (step + 1 AS step, {_APART} / ({_APART} + {_TOGETHER}) AS t) FROM steps WHERE step < 20)
-SELECT gene_symbol, variant_a, variant_b, chrom, n11 AS n_double_het, round(t, 6) AS p_trans FROM steps WHERE step = 20"""
+SELECT gene_symbol, variant_a, variant_b, chrom, n11 AS n_double_het, round(t, 6) AS p_trans
+FROM steps WHERE step = 20"""
 
 TOP_VARIANTS = f"""{_FREQUENCIES}
 SELECT chrom, gene_symbol,
        CAST(row_number() OVER (PARTITION BY chrom, gene_symbol ORDER BY ac DESC, variant_id) AS INT) AS variant_rank,
-       variant_id, pos, most_severe_consequence, ac, af, ac / sum(ac) OVER (PARTITION BY chrom, gene_symbol) AS gene_share
+       variant_id, pos, most_severe_consequence, ac, af,
+       ac / sum(ac) OVER (PARTITION BY chrom, gene_symbol) AS gene_share
 FROM pairs JOIN frequencies USING (variant_id, gene_symbol) WHERE ac > 0 QUALIFY variant_rank <= 3"""
 
 BURDEN_BY_FREQUENCY = f"""{_FREQUENCIES},

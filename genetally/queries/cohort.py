@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from genetally.operators import calls, relatedness, sample_load, samples
-from genetally.plans import merge
-from genetally.queries.common import chromosome_counts, genome_counts
+from genetally.operators.cohort import ListedSamples, SharedSamples
+from genetally.plans.merge import report_samples
+from genetally.queries.common import chromosome_counts, genome_counts, related_pairs
 from genetally.sources.tables import Study
 
 
@@ -16,14 +17,14 @@ def chrom_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_samples_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that a genome-wide merge keeps. Their numbers before and after are logged."""
     columns = Study(spark, data_dir).columns
-    shared = merge.shared_samples(columns)
-    merge.report_samples(columns, shared)
-    return shared
+    shared = SharedSamples.of(columns)
+    report_samples(ListedSamples(columns), shared)
+    return shared.order()
 
 
 def shared_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that every chromosome lists, in whatever column."""
-    return samples.shared_by_id(Study(spark, data_dir).columns)
+    return samples.listed_everywhere(Study(spark, data_dir).columns)
 
 
 def dropped_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,40 +36,35 @@ def dropped_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def genotype_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per variant, the samples that are hom-ref, het, hom-alt and missing."""
     study = Study(spark, data_dir)
-    return calls.class_counts(study.variants, study.calls, study.columns)
+    return calls.class_counts(study.variants, study.calls, ListedSamples(study.columns))
 
 
 def orphan_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls of unknown variants or unlisted samples, which drop out of every count."""
     study = Study(spark, data_dir)
-    return calls.orphan_calls(study.calls, study.variants, study.columns)
+    return calls.orphan_calls(study.calls, study.variants, ListedSamples(study.columns))
 
 
 def sample_lof_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shared sample's LoF load over the whole genome."""
-    return sample_load.lof_load(*genome_counts(Study(spark, data_dir)))
+    return sample_load.lof_load(genome_counts(Study(spark, data_dir)))
 
 
 def sample_qc_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shared sample's call rate and surplus of variants, with failed and noisy ones flagged."""
     study = Study(spark, data_dir)
     variants = sample_load.passing_autosomal(study.variants)
-    return sample_load.call_quality(study.calls, variants, merge.shared_samples(study.columns))
+    return sample_load.call_quality(study.calls, variants, SharedSamples.of(study.columns))
 
 
 def related_sample_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twins, duplicates and close relatives: pairs that share an eighth of their rare variants."""
     study = Study(spark, data_dir)
-    variants = sample_load.passing_autosomal(study.variants)
-    return relatedness.related_pairs(study.calls, variants, merge.shared_samples(study.columns))
+    return related_pairs(study, SharedSamples.of(study.columns))
 
 
 def related_sample_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shared sample's family, through chains of close relatives."""
     study = Study(spark, data_dir)
-    return families_of(study, merge.shared_samples(study.columns))
-
-
-def families_of(study: Study, shared: DataFrame) -> DataFrame:
-    pairs = relatedness.related_pairs(study.calls, sample_load.passing_autosomal(study.variants), shared)
-    return relatedness.families(pairs, shared)
+    shared = SharedSamples.of(study.columns)
+    return relatedness.families(related_pairs(study, shared), shared)

@@ -1,31 +1,53 @@
 """The intermediate results that many queries on a study start from."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from genetally.cluster import concurrently, materialize
-from genetally.operators import lof
+from genetally.operators import lof, relatedness
+from genetally.operators.cohort import ListedSamples, SharedSamples
 from genetally.operators.counts import CALL_CONTEXT, GeneCounts, LofTable
-from genetally.plans.merge import shared_samples
+from genetally.operators.joins import Lookup
+from genetally.operators.sample_load import passing_autosomal
+from genetally.operators.samples import Matching
 from genetally.sources.tables import Study
 
+Result = TypeVar("Result")
 
-def lof_pairs(study: Study, *columns: str) -> DataFrame:
-    return lof.stored_pairs(study.variants, study.rules, *columns)
+
+def lof_pairs(study: Study, *columns: str) -> Lookup:
+    """The keys of the default LoF pairs, with any further `columns`."""
+    return lof.pair_lookup(lof.candidate_pairs(study.variants, study.rules), *columns)
+
+
+def with_listed_samples(study: Study, job: Callable[[], Result]) -> tuple[Result, ListedSamples]:
+    """The result of `job`, and each chromosome's samples, which are indexed in the meantime."""
+    return concurrently(study.spark, job, ListedSamples(study.columns).indexed)
 
 
 def lof_table(study: Study, *columns: str, store_calls: bool = False) -> LofTable:
-    table = LofTable.from_calls(lof_pairs(study, *CALL_CONTEXT, *columns), study.calls, study.columns)
+    """The default LoF pairs and their calls. Use `store_calls` if the calls are read more than once."""
+    pairs, samples = with_listed_samples(study, lambda: lof_pairs(study, *CALL_CONTEXT, *columns))
+    table = LofTable.from_calls(pairs, study.calls, samples)
     return replace(table, calls=materialize(table.calls, "lof-calls")) if store_calls else table
 
 
 def chromosome_counts(study: Study) -> GeneCounts:
     """The gene counts over each chromosome's own samples."""
-    return GeneCounts.from_calls(lof_pairs(study), study.calls, study.columns)
+    pairs, samples = with_listed_samples(study, lambda: lof_pairs(study))
+    return GeneCounts.from_calls(pairs, study.calls, samples)
+
+
+def genome_counts(study: Study, matching: Matching = Matching.POSITION) -> GeneCounts:
+    """The gene counts over the samples that all chromosomes share."""
+    pairs, shared = concurrently(
+        study.spark, lambda: lof_pairs(study), lambda: SharedSamples.of(study.columns, matching)
+    )
+    return GeneCounts.from_calls(pairs, study.calls, shared)
 
 
-def genome_counts(study: Study) -> tuple[GeneCounts, DataFrame]:
-    """The gene counts over the shared samples, and those samples."""
-    pairs, shared = concurrently(study.spark, lambda: lof_pairs(study), lambda: shared_samples(study.columns))
-    return GeneCounts.from_calls(pairs, study.calls, shared), shared
+def related_pairs(study: Study, shared: SharedSamples) -> DataFrame:
+    return relatedness.related_pairs(study.calls, passing_autosomal(study.variants), shared)

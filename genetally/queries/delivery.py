@@ -1,22 +1,17 @@
 """Inspecting and importing a VCF delivery whose lines are held in the study's `vcf_lines` table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from genetally.cluster import materialize
-from genetally.functions.text import string_array
-from genetally.operators.lof import Selection
+from genetally.functions.annotation import declared_names
 from genetally.plans.outputs import Outputs
 from genetally.plans.quarantine import quarantine
+from genetally.plans.vcf_import import import_calls
 from genetally.sources import vcf_header, vcf_records
 from genetally.sources.tables import Study
 
 
-def _parsed_lines(study: Study) -> tuple[DataFrame, DataFrame]:
-    """The parsed lines of the selected files, and those files' column headers."""
-    headers = materialize(vcf_header.column_headers(study.vcf_lines), "vcf-headers")
-    return vcf_records.parse_lines(vcf_header.selected(study.vcf_lines), headers), headers
-
-
 def vcf_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery's files: which the name pattern selects, for what, and how much they hold."""
     return vcf_header.manifest(Study(spark, data_dir).vcf_lines)
@@ -24,38 +19,35 @@ def vcf_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vcf_header_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The INFO, FORMAT and FILTER declarations of all selected files."""
-    return vcf_header.declarations(vcf_header.selected(Study(spark, data_dir).vcf_lines))
+    return vcf_header.selected(vcf_header.declarations(Study(spark, data_dir).vcf_lines)).drop("chrom")
 
 
 def vcf_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annotation's field names by position, from the header file that applies to all files."""
-    names = vcf_header.annotation_format(Study(spark, data_dir).vcf_lines).names
-    return spark.sql(f"SELECT posexplode({string_array(names)}) AS (field_index, field_name)")
+    """The annotation's field names by position, from the header file that applies to all files.
+
+    Raises `HeaderError` if that file gives no annotation format.
+    """
+    described = materialize(vcf_header.header_description(Study(spark, data_dir).vcf_lines), "header-description")
+    vcf_header.annotation_format(described)
+    return described.select(F.posexplode(declared_names(F.col("description"))).alias("field_index", "field_name"))
 
 
 def vcf_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, whether it has the annotation format and the sample list that a run assumes."""
-    lines = Study(spark, data_dir).vcf_lines
-    header_lines = materialize(lines.where("startswith(line_text, '#')"), "vcf-header-lines", compact=True)
-    files = materialize(lines.select("file_name").distinct(), "vcf-files")
-    return vcf_header.header_drift(files, header_lines, vcf_header.annotation_format(header_lines, vcf_header.default_header_file(files)))
+    return vcf_header.header_drift(Study(spark, data_dir).vcf_lines)
 
 
 def vcf_calls(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
     """The het, hom-alt and missing calls of all sound lines, stored by chromosome with the sample lists."""
-    parsed, headers = _parsed_lines(Study(spark, data_dir))
-    columns = vcf_header.sample_columns(headers)
-    calls = vcf_records.line_calls(parsed.where(vcf_records.SOUND), columns, "file_name", "chrom", "pos", "alleles")
-    table = Outputs(spark, output_prefix).table("vcf_calls")
-    table.write({"calls": calls, "columns": columns, "files": headers.select("file_name", "roster")})
-    return table.read("calls")
+    return import_calls(Study(spark, data_dir).vcf_lines, Outputs(spark, output_prefix))
 
 
 def vcf_rejected_lines(
     spark: SparkSession, data_dir: str, *, output_prefix: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The data lines that cannot be imported, with the reason. They are stored and counted per reason."""
-    parsed, _ = _parsed_lines(Study(spark, data_dir))
+    lines = Study(spark, data_dir).vcf_lines
+    parsed = vcf_records.parse_lines(vcf_header.selected(lines), vcf_header.column_headers(lines))
     table = Outputs(spark, output_prefix).table("rejected_lines")
-    quarantine(vcf_records.rejected_lines(vcf_records.with_length_check(parsed, Selection().is_rejected)), table, strict=strict)
+    quarantine(vcf_records.rejected_lines(vcf_records.with_length_check(parsed)), table, strict=strict)
     return table.read("rejected").drop("chrom")

@@ -3,17 +3,22 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-
-from genetally.cluster import materialize
-from genetally.genome import CHROMOSOMES, GENE
-from genetally.operators import lof, recalling
+from pyspark.sql import functions as F
+
+from genetally.cluster import concurrently
+from genetally.genome import CHROMOSOMES
+from genetally.operators import lof, recalling, relatedness
+from genetally.operators.cohort import SharedSamples
+from genetally.operators.counts import GeneCounts
+from genetally.operators.joins import Lookup
 from genetally.operators.matrix import dense_counts, dense_genotypes
+from genetally.operators.samples import Matching
 from genetally.operators.summary import gene_summary, gene_summary_by, with_earlier_carriers
 from genetally.plans import merge, stages
 from genetally.plans.inputs import CallSetInput
 from genetally.plans.outputs import Outputs
 from genetally.plans.run import Overwrite, RunOptions, run
-from genetally.queries.common import chromosome_counts, genome_counts, lof_pairs
+from genetally.queries.common import chromosome_counts, genome_counts, lof_pairs, related_pairs, with_listed_samples
 from genetally.sources.tables import Study
 
 
@@ -54,8 +59,8 @@ def union_lof_variants(spark: SparkSession, data_dir: str, *, output_prefix: str
     outputs = Outputs(spark, output_prefix)
     stages.store_lof_tables(CallSetInput.of(Study(spark, data_dir)), outputs)
     stored = outputs.read_lof()
-    merge.store_genome_lof(stored, merge.shared_samples(stored.columns), outputs)
-    return outputs.read_genome_lof().calls.selectExpr("variant_id", "gene_symbol", "s", "chrom", "pos", "gt", "gt_class")
+    merge.store_genome_lof(stored.restricted_to(SharedSamples.of(stored.samples.columns)), outputs)
+    return outputs.read_genome_lof().calls.select("variant_id", "gene_symbol", "s", "chrom", "pos", "gt", "gt_class")
 
 
 def union_gene_counts(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
@@ -69,7 +74,7 @@ def union_gene_counts(spark: SparkSession, data_dir: str, *, output_prefix: str
 def gene_lof_summary_allchr(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
     """The exported genome-wide gene statistics over the shared samples."""
     outputs = Outputs(spark, output_prefix)
-    counts, _ = genome_counts(Study(spark, data_dir))
+    counts = genome_counts(Study(spark, data_dir))
     merge.export_genome_summary(counts, outputs)
     return outputs.read_genome_summary().drop("n_variants")
 
@@ -77,7 +82,7 @@ def gene_lof_summary_allchr(spark: SparkSession, data_dir: str, *, output_prefix
 def gene_gt_lof_wide_allchr(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
     """The exported genome-wide 0/1/2 matrix, with one column per shared sample."""
     outputs = Outputs(spark, output_prefix)
-    counts, _ = genome_counts(Study(spark, data_dir))
+    counts = genome_counts(Study(spark, data_dir))
     merge.export_genome_matrix(counts, outputs)
     return outputs.read_genome_matrix(counts.genes)
 
@@ -99,23 +104,45 @@ def overwrite_after_filtering(spark: SparkSession, data_dir: str, *, output_pref
 def gene_lof_summary_by_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genome-wide gene statistics per enrolment centre, to show population and batch effects."""
     study = Study(spark, data_dir)
-    counts, shared = genome_counts(study)
-    centres = shared.join(study.traits, "s", "left").selectExpr(
-        "s", "coalesce(nullif(lower(trim(centre)), ''), 'unknown') AS centre"
-    )
+    counts = genome_counts(study)
+    tidied = F.lower(F.trim("centre"))
+    centre = F.when(tidied != "", tidied).otherwise("unknown").alias("centre")
+    centres = Lookup.stored(counts.samples.order().join(study.traits, "s", "left").select("s", centre), "centres")
     return gene_summary_by(counts, centres, "centre").drop("n_variants")
 
 
+def gene_lof_summary_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genome-wide gene statistics with samples matched by id, which keeps those in swapped columns."""
+    return gene_summary(genome_counts(Study(spark, data_dir), Matching.ID)).drop("n_variants")
+
+
+def gene_lof_summary_unrelated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genome-wide gene statistics over one sample per family, since relatives repeat each other's variants."""
+    study = Study(spark, data_dir)
+
+    def unrelated() -> SharedSamples:
+        shared = SharedSamples.of(study.columns)
+        return relatedness.one_per_family(related_pairs(study, shared), shared)
+
+    pairs, samples = concurrently(spark, lambda: lof_pairs(study), unrelated)
+    return gene_summary(GeneCounts.from_calls(pairs, study.calls, samples)).drop("n_variants")
+
+
 def gene_lof_summary_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gene statistics with calls below depth 10 or quality 20 treated as missing."""
     study = Study(spark, data_dir)
-    counts = recalling.counts_of_confident_calls(lof_pairs(study), study.calls, study.columns)
+    pairs, samples = with_listed_samples(study, lambda: lof_pairs(study))
+    counts = recalling.counts_of_confident_calls(pairs, study.calls, samples)
     return gene_summary(counts, sums=["n_masked"]).drop("n_variants")
 
 
 def gene_lof_summary_allele_aware(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gene statistics with only the LoF alleles of multi-allelic variants counted."""
     study = Study(spark, data_dir)
-    pairs = lof.with_lof_alleles(lof.candidate_pairs(study.variants, study.rules), study.rules)
-    pairs = materialize(pairs.select("variant_id", *GENE, "lof_alleles"), "lof-alleles", compact=True)
-    return gene_summary(recalling.counts_of_lof_alleles(pairs, study.calls, study.columns)).drop("n_variants")
+
+    def pairs_with_alleles() -> Lookup:
+        candidates = lof.candidate_pairs(study.variants, study.rules)
+        return lof.pair_lookup(lof.with_lof_alleles(candidates, study.rules), "lof_alleles")
+
+    pairs, samples = with_listed_samples(study, pairs_with_alleles)
+    return gene_summary(recalling.counts_of_lof_alleles(pairs, study.calls, samples)).drop("n_variants")

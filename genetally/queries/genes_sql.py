@@ -1,5 +1,6 @@
 """The results of `genetally.queries.genes` in DuckDB's SQL."""
 
+from genetally.queries.cohort_sql import FAMILIES, SHARED_BY_ID
 from genetally.queries.common_sql import CALL_SET, HAS_LOF_TERM, STATISTICS, counts_of, summary_of
 
 
@@ -45,6 +46,14 @@ centre_counts AS (
     FROM shared_counts LEFT JOIN sample_traits USING (s))
 {summary_of("centre_counts", "centre_counts", "chrom, gene_symbol, centre")}"""
 
+SUMMARY_OF_SAMPLES_MATCHED_BY_ID = f"""{CALL_SET},
+matched_counts AS (FROM counts SEMI JOIN ({SHARED_BY_ID}) USING (s))
+{summary_of("pairs", "matched_counts")}"""
+
+SUMMARY_OF_UNRELATED_SAMPLES = f"""{CALL_SET},
+unrelated_counts AS (FROM counts WHERE s IN (SELECT family_id FROM ({FAMILIES})))
+{summary_of("pairs", "unrelated_counts")}"""
+
 SUMMARY_OF_CONFIDENT_CALLS = f"""{CALL_SET},
 masked AS (
     SELECT * REPLACE (IF(called_at IS NULL OR (dp >= 10 AND gq >= 20), gt_class, NULL) AS gt_class),

@@ -1,31 +1,33 @@
 """Models fitted to a study: population structure, gene effects and learned scores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from genetally.cluster import concurrently
 from genetally.models import classifiers, clusters, logistic, mixed, pca
+from genetally.models.covariates import has_sex, plausible_age
 from genetally.models.sample_matrix import SampleMatrix
-from genetally.queries.cohort import families_of
-from genetally.queries.common import genome_counts
+from genetally.operators.relatedness import families
+from genetally.queries.common import genome_counts, related_pairs
 from genetally.sources.tables import Study
 
 
 def gene_matrix_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shared sample's place on the two leading principal components of the 0/1/2 matrix."""
-    matrix = SampleMatrix.of(*genome_counts(Study(spark, data_dir)))
+    matrix = SampleMatrix.of(genome_counts(Study(spark, data_dir)))
     return pca.component_scores(matrix, pca.principal_components(matrix))
 
 
 def sample_ancestry_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared samples in three groups of similar LoF profiles."""
-    return clusters.cluster_samples(SampleMatrix.of(*genome_counts(Study(spark, data_dir))))
+    return clusters.cluster_samples(SampleMatrix.of(genome_counts(Study(spark, data_dir))))
 
 
 def gene_burden_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gene's effect on the log odds of being a case, adjusted for age and sex."""
     study = Study(spark, data_dir)
-    counts, shared = genome_counts(study)
-    return logistic.gene_effects(counts, study.traits.join(shared, "s", "left_semi"))
+    counts = genome_counts(study)
+    return logistic.gene_effects(counts, counts.samples.keep(study.traits))
 
 
 def gene_burden_mixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,22 +37,24 @@ def gene_burden_mixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     relatives are their families by shared rare variants.
     """
     study = Study(spark, data_dir)
-    counts, shared = genome_counts(study)
+    counts = genome_counts(study)
 
     def ancestry() -> tuple[SampleMatrix, DataFrame]:
-        matrix = SampleMatrix.of(counts, shared)
+        matrix = SampleMatrix.of(counts)
         return matrix, pca.component_scores(matrix, pca.principal_components(matrix))
 
-    (matrix, components), families = concurrently(spark, ancestry, lambda: families_of(study, shared))
-    people = study.traits.where("is_case IS NOT NULL").join(families, "s").join(components, "s")
-    model = mixed.fit_null_model(people, [f"coalesce({logistic.AGE}, 0)", logistic.MALE, "pc1", "pc2"])
-    return mixed.score_tests(counts.genes, matrix.genotypes, model)
+    (matrix, components), relatives = concurrently(
+        spark, ancestry, lambda: families(related_pairs(study, counts.samples), counts.samples)
+    )
+    people = study.traits.dropna(subset="is_case").join(relatives, "s").join(components, "s")
+    covariates = {"age": plausible_age(), "male": has_sex("M"), "pc1": F.col("pc1"), "pc2": F.col("pc2")}
+    return mixed.score_tests(counts.genes, matrix.genotypes, mixed.fit_null_model(people, covariates))
 
 
 def case_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shared sample's learned risk of being a case. The quality on held-out samples is logged."""
     study = Study(spark, data_dir)
-    return classifiers.case_risk(SampleMatrix.of(*genome_counts(study)), study.traits).rows
+    return classifiers.case_risk(SampleMatrix.of(genome_counts(study)), study.traits).rows
 
 
 def variant_pass_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def _stored_pairs(study: Study, selection: Selection, prefix: str | None, overwr
 def worst_csq_by_gene_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's worst consequence per gene among its canonical transcripts."""
     study = Study(spark, data_dir)
-    return lof.worst_by_gene(study.variants, study.rules).selectExpr(
+    return lof.worst_by_gene(study.variants, study.rules).select(
         "variant_id",
         "gene_symbol",
         "chrom",
@@ -48,20 +48,20 @@ def lof_variants(
     strict: bool = False,
 ) -> DataFrame:
     """The stored LoF pairs: PASS variants with a high-confidence, unflagged loss of an approved gene."""
-    return _stored_pairs(Study(spark, data_dir), Selection(), output_prefix, overwrite, strict).selectExpr(
+    return _stored_pairs(Study(spark, data_dir), Selection(), output_prefix, overwrite, strict).select(
         "variant_id", "gene_symbol", "chrom", "pos", "alleles", "transcript_feature_id", "most_severe_consequence"
     )
 
 
 def lof_hc_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credible losses of any gene, marked by whether its symbol is approved."""
-    return _candidates(Study(spark, data_dir), Selection(all_ids=True)).selectExpr(
+    return _candidates(Study(spark, data_dir), Selection(all_ids=True)).select(
         "variant_id",
         "gene_symbol",
         "chrom",
         "gene_symbol_source",
         "most_severe_consequence",
-        f"{lof.APPROVED} AS approved",
+        lof.is_approved().alias("approved"),
     )
 
 
@@ -74,7 +74,7 @@ def lof_csq_set_filter(
     strict: bool = False,
 ) -> DataFrame:
     """The stored candidates of deferred mode: a LoF term in an approved gene, of any quality."""
-    return _stored_pairs(Study(spark, data_dir), Selection(deferred=True), output_prefix, overwrite, strict).selectExpr(
+    return _stored_pairs(Study(spark, data_dir), Selection(deferred=True), output_prefix, overwrite, strict).select(
         "variant_id", "gene_symbol", "chrom", "most_severe_consequence", "lof", "lof_flags", "is_pass"
     )
 
@@ -89,26 +89,21 @@ def lof_deferred_filter(
 ) -> DataFrame:
     """The stored candidates of deferred mode that pass the PASS and confidence filters."""
     stored = _stored_pairs(Study(spark, data_dir), Selection(deferred=True), output_prefix, overwrite, strict)
-    return stored.where(lof.CREDIBLE).selectExpr("variant_id", "gene_symbol", "chrom", "most_severe_consequence")
+    return stored.where(lof.is_credible()).select("variant_id", "gene_symbol", "chrom", "most_severe_consequence")
 
 
 def variant_site_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credible losses under any naming source, reduced to one per locus, alleles and coding site."""
-    candidates = _candidates(Study(spark, data_dir), Selection(all_ids=True)).selectExpr(
+    candidates = _candidates(Study(spark, data_dir), Selection(all_ids=True)).select(
         "variant_id", "gene_symbol", "chrom", "pos", "alleles", "hgvsc", "is_pass", "lof_class"
     )
-    return lof.distinct_sites(candidates).selectExpr(*lof.SITE, "n_candidates", "variant_id", "gene_symbol")
+    return lof.distinct_sites(candidates).select(*lof.SITE, "n_candidates", "variant_id", "gene_symbol")
 
 
 def lof_variants_unchecked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The LoF pairs without the length check, marked where the check would have left the variant out."""
-    return _candidates(Study(spark, data_dir), Selection(check_length=False)).selectExpr(
-        "variant_id",
-        "gene_symbol",
-        "chrom",
-        "transcript_feature_id",
-        "most_severe_consequence",
-        f"{Selection().is_rejected} AS wrong_length",
+    return _candidates(Study(spark, data_dir), Selection(check_length=False)).select(
+        "variant_id", "gene_symbol", "chrom", "transcript_feature_id", "most_severe_consequence", "wrong_length"
     )
 
 

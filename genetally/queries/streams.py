@@ -6,10 +6,10 @@ same `output_prefix`, it resumes and reads only newer files.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genetally.cluster import concurrently, materialize, scratch_path
+from genetally.cluster import concurrently, scratch_path
 from genetally.functions.consequence import AnnotationRules
 from genetally.plans.outputs import Outputs
-from genetally.queries.common import lof_pairs
+from genetally.queries.common import lof_pairs, with_listed_samples
 from genetally.sources import vcf_header
 from genetally.sources.tables import Study
 from genetally.streaming import carriers, variants, vcf
@@ -40,24 +40,26 @@ def stream_annotation_monitor(spark: SparkSession, data_dir: str, *, output_pref
 def stream_gene_carrier_counts(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
     """Running numbers of het and hom-alt LoF carriers per gene, as calls arrive."""
     study, folder = Study(spark, data_dir), _folder(spark, output_prefix, "carrier_counts")
-    return _caught_up(carriers.carrier_count_sink(study.stream("genotype_calls"), lof_pairs(study), study.columns, folder))
+    pairs, samples = with_listed_samples(study, lambda: lof_pairs(study))
+    return _caught_up(carriers.carrier_count_sink(study.stream("genotype_calls"), pairs, samples, folder))
 
 
 def stream_knockout_alerts(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
     """One alert per hom-alt LoF call, as soon as both the call and its variant have arrived."""
     study, folder = Study(spark, data_dir), _folder(spark, output_prefix, "knockout_alerts")
     feeds = study.stream("variant_records"), study.stream("genotype_calls")
-    return _caught_up(carriers.knockout_alert_sink(*feeds, study.rules, study.columns, folder))
+    rules, samples = with_listed_samples(study, lambda: study.rules)
+    return _caught_up(carriers.knockout_alert_sink(*feeds, rules, samples, folder))
 
 
 def stream_vcf_gene_counts(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
     """The gene by sample counts, updated as VCF lines arrive. A file's header must not come after its data."""
     study, outputs = Study(spark, data_dir), Outputs(spark, _folder(spark, output_prefix, "vcf_gene_counts"))
-    format, ranks, headers = concurrently(
+    layout, ranks, headers = concurrently(
         spark,
-        lambda: vcf_header.annotation_format(study.vcf_lines),
+        lambda: vcf_header.annotation_format(vcf_header.header_description(study.vcf_lines)),
         lambda: study.ranks,
-        lambda: materialize(vcf_header.column_headers(study.vcf_lines), "vcf-headers"),
+        lambda: vcf_header.column_headers(study.vcf_lines),
     )
-    await_all(vcf.count_arriving_lines(study.stream("vcf_lines"), headers, AnnotationRules(format, ranks), outputs))
+    await_all(vcf.count_arriving_lines(study.stream("vcf_lines"), headers, AnnotationRules(layout, ranks), outputs))
     return vcf.running_counts(outputs)

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from genetally.cluster import concurrently
 from genetally.errors import IncompleteOutputError
 from genetally.filesystem import FileSystem, OwnFolder
-from genetally.functions.text import one_of
+from genetally.genome import on_chromosomes
 
 # The scope of an output that is written and replaced as a whole rather than by chromosome.
 WHOLE = ("all",)
@@ -94,7 +94,7 @@ class OutputFolder:
         for name, version in {current[chrom].name: current[chrom] for chrom in chromosomes}.items():
             rows = read(f"{self.path}/{name}", version)
             wanted = [chrom for chrom in chromosomes if current[chrom].name == name]
-            frames.append(rows if set(wanted) == set(version.chromosomes) else rows.where(one_of("chrom", wanted)))
+            frames.append(rows if set(wanted) == set(version.chromosomes) else rows.where(on_chromosomes(wanted)))
         return reduce(DataFrame.unionByName, frames)
 
     def discard_own_superseded(self, keep: int = 2) -> None:
@@ -137,9 +137,13 @@ class StoredTable(OutputFolder):
         chromosomes: Sequence[str] = WHOLE,
         *,
         by_chrom: bool = True,
+        alongside: Sequence[Callable[[], Any]] = (),
         **notes: Any,
     ) -> None:
-        """Replace the content of `chromosomes`. With `by_chrom`, each gets a folder of its own."""
+        """Replace the content of `chromosomes`. With `by_chrom`, each gets a folder of its own.
+
+        The jobs `alongside` run with the writes, and the table becomes complete only if they succeed.
+        """
 
         def write_part(rows: DataFrame, path: str) -> None:
             # Rebalancing gives a small chromosome one file, and splits a large one over many tasks.
@@ -150,13 +154,14 @@ class StoredTable(OutputFolder):
 
         schemas = {name: rows.schema.jsonValue() for name, rows in parts.items()}
         with self.new_version(chromosomes, schemas=schemas, **notes) as folder:
-            concurrently(self.spark, *(partial(write_part, rows, f"{folder}/{name}") for name, rows in parts.items()))
+            writes = (partial(write_part, rows, f"{folder}/{name}") for name, rows in parts.items())
+            concurrently(self.spark, *writes, *alongside)
 
     def read(self, part: str, chromosomes: Sequence[str] = WHOLE) -> DataFrame:
         def open_part(folder: str, version: Version) -> DataFrame:
             if part not in version.notes["schemas"]:
                 raise IncompleteOutputError(f"{folder} was written without {part}")
             schema = StructType.fromJson(version.notes["schemas"][part])
-            return self.spark.read.schema(schema).parquet(f"{folder}/{part}").selectExpr(*schema.names)
+            return self.spark.read.schema(schema).parquet(f"{folder}/{part}").select(*schema.names)
 
         return self.load(open_part, chromosomes)

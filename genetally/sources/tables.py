@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from genetally.cluster import collect_bounded, concurrently
 from genetally.errors import HeaderError
@@ -76,7 +77,7 @@ class Study:
 
     @cached_property
     def format(self) -> AnnotationFormat:
-        declaration = self.table("info_header").where(f"field_id = '{ANNOTATION_KEY}'").first()
+        declaration = self.table("info_header").where(F.col("field_id") == ANNOTATION_KEY).first()
         if declaration is None:
             raise HeaderError(f"info_header does not declare {ANNOTATION_KEY!r}")
         return AnnotationFormat.from_description(declaration.description)

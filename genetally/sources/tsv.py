@@ -1,19 +1,21 @@
 """The exports: gzip-compressed TSV files with a header line, and the way back from them.
 
-An export is one file per chromosome, or one for the genome, as long as a task can write that
-comfortably. A larger one is split by gene into several files, each with the header line.
+Counts over each chromosome's own samples give one file per chromosome. Counts over the shared
+samples give one for the genome. A matrix that a task could not write comfortably is split by gene
+into several files, each with the header line.
 """
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from genetally.cluster import shuffle_partitions
-from genetally.functions.text import Sql, percent_decoded
+from genetally.cluster import concurrently, spread
+from genetally.functions.general import after_first, named, percent_decoded
 from genetally.genome import GENE
 from genetally.operators.counts import GeneCounts
-from genetally.operators.matrix import column_blocks, genotype_lines, joined_in_order
-from genetally.operators.relational import aggregate
+from genetally.operators.matrix import Tiling
+from genetally.operators.summary import gene_summary
 
 MATRIX_FILE_BYTES = 256 * 2**20
 
@@ -22,6 +24,7 @@ _SUMMARY_SCHEMA = (
     "p DOUBLE, exp_hom_lof DOUBLE, oe DOUBLE, n_variants BIGINT"
 )
 _MISSING = "NA"
+_MATRIX_CORNER = "gene_symbol"
 _SUMMARY_DIALECT = {"sep": "\t", "header": True, "nullValue": _MISSING, "quote": ""}
 _FILE_OPTIONS = {
     "compression": "gzip",
@@ -35,27 +38,14 @@ _FILE_OPTIONS = {
 _RESERVED = "%#\t\r\n\0"
 
 
-def _encoded(text: Sql) -> Sql:
-    for character in _RESERVED:
-        text = f"replace({text}, chr({ord(character)}), '%{ord(character):02X}')"
-    return text
-
-
-def _symbol(reserved_word: str) -> Sql:
-    """The encoded gene symbol. One that equals a word of the file format has its first letter encoded."""
-    disarmed = f"%{ord(reserved_word[0]):02X}{reserved_word[1:]}"
-    return f"IF(gene_symbol = '{reserved_word}', '{disarmed}', {_encoded('gene_symbol')})"
-
-
-def write_summary(summary: DataFrame, folder: str, *, by_chrom: bool) -> None:
-    """Write gene statistics. Missing values are `NA`."""
-    symbol = _symbol(_MISSING)
-    rows = summary.selectExpr("chrom", f"{symbol} AS gene_symbol", "* EXCEPT (chrom, gene_symbol)", "0 AS genome")
+def write_summary(counts: GeneCounts, folder: str) -> None:
+    """Write the gene statistics, ordered by symbol. Missing values are `NA`."""
+    list_key = counts.samples.list_key
+    rows = gene_summary(counts).withColumn("gene_symbol", _encoded_symbol(_MISSING))
     (
-        rows.hint("rebalance", "chrom" if by_chrom else "genome")
-        .drop("genome")
-        .sortWithinPartitions(*(GENE if by_chrom else reversed(GENE)))
-        .write.partitionBy(*["chrom"] * by_chrom)
+        (spread(rows, *list_key) if list_key else rows.hint("rebalance"))
+        .sortWithinPartitions(*list_key, "gene_symbol", "chrom")
+        .write.partitionBy(*list_key)
         .options(**_SUMMARY_DIALECT, **_FILE_OPTIONS)
         .csv(folder, mode="append")
     )
@@ -63,39 +53,28 @@ def write_summary(summary: DataFrame, folder: str, *, by_chrom: bool) -> None:
 
 def read_summary(spark: SparkSession, folder: str) -> DataFrame:
     rows = spark.read.schema(_SUMMARY_SCHEMA).options(**_SUMMARY_DIALECT, mode="FAILFAST").csv(folder)
-    symbol = percent_decoded("coalesce(gene_symbol, '')")
-    return rows.selectExpr("chrom", f"{symbol} AS gene_symbol", "* EXCEPT (chrom, gene_symbol)")
+    symbol = percent_decoded(F.coalesce("gene_symbol", F.lit("")))
+    return rows.select("chrom", symbol.alias("gene_symbol"), *rows.drop(*GENE).columns)
 
 
-def write_matrix(counts: GeneCounts, folder: str, *, by_chrom: bool, file_bytes: int = MATRIX_FILE_BYTES) -> None:
+def write_matrix(counts: GeneCounts, folder: str, *, file_bytes: int = MATRIX_FILE_BYTES) -> None:
     """Write the 0/1/2 matrix: a header line of sample ids, then each gene's symbol and digits.
 
-    Without `by_chrom`, all chromosomes must list the same samples. Lines are ordered by symbol and
-    then chromosome.
+    Lines are ordered by symbol and then chromosome. They are put together from the matrix's tiles
+    only in the task that writes their file.
     """
-    blocks = column_blocks(counts.samples)
-    n_files = max(1, math.ceil(_largest_matrix_bytes(counts.genes, blocks, by_chrom) / file_bytes))
-    ids = joined_in_order(f"array_join(transform(members, id -> {_encoded('id')}), '\\t')")
-    labelled = counts.genes.select("chrom").union(blocks.select("chrom")).distinct()
-    headers = labelled.join(aggregate(blocks, ["chrom"], ids=ids), "chrom", "left")
-    if not by_chrom:
-        headers = headers.selectExpr("min(chrom) AS chrom", "min(ids) AS ids")
-    header_lines = headers.selectExpr(
-        "chrom",
-        f"explode(sequence(0, {n_files - 1})) AS file",
-        "NULL AS gene_symbol",
-        "concat_ws('\\t', 'gene_symbol', ids) AS line",
+    tiling, n_files = concurrently(
+        counts.sites.sparkSession, lambda: Tiling(counts.samples), lambda: _files_per_matrix(counts, file_bytes)
     )
-    gene_lines = genotype_lines(counts, blocks).selectExpr(
-        "chrom",
-        f"CAST(pmod(xxhash64(gene_symbol), {n_files}) AS INT) AS file",
-        "gene_symbol",
-        f"concat({_symbol('gene_symbol')}, '\\t', gt_line) AS line",
-    )
-    file_key = ["chrom", "file"] if by_chrom else ["file"]
+    file_key = [*counts.samples.list_key, "file"]
+    digits = tiling.digit_runs(counts).withColumn("file", F.pmod(F.hash("gene_symbol"), n_files))
+    ids = _id_runs(tiling, counts).withColumn("file", F.explode(F.sequence(F.lit(0), F.lit(n_files - 1))))
+    label = F.coalesce(_encoded_symbol(_MATRIX_CORNER), F.lit(_MATRIX_CORNER))
+    runs = F.array_join(F.sort_array(F.collect_list(F.struct("block", "text")))["text"], "")
     (
-        header_lines.unionByName(gene_lines)
-        .repartition(shuffle_partitions(blocks.sparkSession), *file_key)
+        spread(digits.unionByName(ids, allowMissingColumns=True), *file_key)
+        .groupBy("file", *GENE)
+        .agg(F.concat(label, runs).alias("line"))
         .sortWithinPartitions(*file_key, "gene_symbol", "chrom")
         .select(*file_key, "line")
         .write.partitionBy(*file_key)
@@ -105,31 +84,48 @@ def write_matrix(counts: GeneCounts, folder: str, *, by_chrom: bool, file_bytes:
     )
 
 
-def _largest_matrix_bytes(genes: DataFrame, blocks: DataFrame, by_chrom: bool) -> int:
-    extents = genes.selectExpr("chrom", "1 AS height", "0 AS width").union(
-        blocks.selectExpr("chrom", "0", "size(members)")
-    )
-    sizes = aggregate(extents, ["chrom"], size="2 * sum(height) * sum(width)")
-    return sizes.selectExpr(f"coalesce({'max' if by_chrom else 'sum'}(size), 0)").collect()[0][0]
-
-
 def read_matrix(spark: SparkSession, folder: str, genes: DataFrame | None = None) -> DataFrame:
     """An exported matrix without its header lines: `chrom`, `gene_symbol`, `n_samples` and `gt_line`.
 
     A genome-wide file does not name chromosomes, so it needs the `genes` that it was written from:
     the lines of a symbol are in the order of its chromosomes.
     """
-    schema = "value STRING, file INT" + ("" if genes is not None else ", chrom STRING")
-    lines = (
-        spark.read.schema(schema)
-        .text(folder)
-        .selectExpr("*", "monotonically_increasing_id() AS place", "split(value, '\\t', 2) AS halves")
-        .where("halves[0] <> 'gene_symbol'")
-        .selectExpr("*", f"{percent_decoded('halves[0]')} AS gene_symbol", "halves[1] AS gt_line")
-    )
+    schema = "value STRING, file INT" + (", chrom STRING" if genes is None else "")
+    label, digits = F.substring_index("value", "\t", 1), F.coalesce(after_first(F.col("value"), "\t"), F.lit(""))
+    content = named(gene_symbol=percent_decoded(label), gt_line=digits, place=F.monotonically_increasing_id())
+    lines = spark.read.schema(schema).text(folder).where(label != _MATRIX_CORNER).select("*", *content)
     if genes is not None:
-        turn = "row_number() OVER (PARTITION BY gene_symbol ORDER BY {}) AS turn"
-        lines = lines.selectExpr("gene_symbol", "gt_line", turn.format("place")).join(
-            genes.selectExpr(*GENE, turn.format("chrom")), ["gene_symbol", "turn"]
-        )
-    return lines.selectExpr(*GENE, "(octet_length(gt_line) + 1) DIV 2 AS n_samples", "gt_line")
+
+        def with_turn(rows: DataFrame, order: str) -> DataFrame:
+            return rows.withColumn("turn", F.row_number().over(Window.partitionBy("gene_symbol").orderBy(order)))
+
+        lines = with_turn(lines, "place").join(with_turn(genes, "chrom").hint("merge"), ["gene_symbol", "turn"])
+    return lines.select(*GENE, F.ceil(F.octet_length("gt_line") / 2).alias("n_samples"), "gt_line")
+
+
+def _id_runs(tiling: Tiling, counts: GeneCounts) -> DataFrame:
+    """The header line's `text` per block. Each list also gets an empty run, in case it has no samples."""
+    list_key = counts.samples.list_key
+    text = F.array_join(F.transform("members", lambda sample: F.concat(F.lit("\t"), _encoded(sample))), "")
+    runs = tiling.blocks.select(*list_key, "block", text.alias("text"))
+    return runs.unionByName(counts.sites.select(*list_key, F.lit("").alias("text")), allowMissingColumns=True)
+
+
+def _files_per_matrix(counts: GeneCounts, file_bytes: int) -> int:
+    sized = counts.samples.with_size(counts.genes)
+    matrices = sized.groupBy(*counts.samples.list_key).agg((2 * F.sum("n_samples")).alias("n_bytes"))
+    (largest,) = matrices.select(F.zeroifnull(F.max("n_bytes"))).first()
+    return max(1, math.ceil(largest / file_bytes))
+
+
+def _encoded(text: Column) -> Column:
+    for character in _RESERVED:
+        text = F.replace(text, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return text
+
+
+def _encoded_symbol(reserved_word: str) -> Column:
+    """A symbol that equals a word of the file format also has its first letter encoded."""
+    symbol = F.col("gene_symbol")
+    disarmed = f"%{ord(reserved_word[0]):02X}{reserved_word[1:]}"
+    return F.when(symbol == reserved_word, disarmed).otherwise(_encoded(symbol))

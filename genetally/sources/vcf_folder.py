@@ -7,23 +7,28 @@ serial, and its lines are spread before they are parsed.
 
 import io
 import logging
-from collections.abc import Callable, Iterable, Iterator
+import math
+import re
+import sys
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from itertools import islice
-from typing import BinaryIO
-from urllib.parse import quote
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from genetally.cluster import materialize, shuffle_partitions
+from genetally.cluster import materialize, spread
+from genetally.errors import HeaderError
+from genetally.filesystem import FileSystem
 from genetally.functions import vcf
 from genetally.functions.annotation import AnnotationFormat
-from genetally.functions.text import Sql, literal, one_of, percent_decoded
+from genetally.functions.general import named, percent_decoded
 from genetally.genome import CHROMOSOMES
-from genetally.operators.relational import Lookup, aggregate
+from genetally.operators.joins import Lookup
 from genetally.sources import bgzf, vcf_header
 
 log = logging.getLogger(__name__)
@@ -32,179 +37,175 @@ log = logging.getLogger(__name__)
 MIN_PIECE_BYTES = 2**20
 MAX_PIECE_BYTES = 32 * 2**20
 
-_NAME: Sql = percent_decoded("_metadata.file_name")
-_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_FILES = "file_name STRING, uri STRING, size BIGINT"
-_PIECE_LINES = "file_name STRING, piece BIGINT, line_no BIGINT, line_text BINARY"
 _BATCH_BYTES = 8 * 2**20
 
+# Yields some lines of an open file, given the offset at which a task's piece of it starts.
+_PieceReader = Callable[[BinaryIO, int], Iterable[bytes]]
+
+
+class VcfFile(NamedTuple):
+    name: str
+    size: int
+    chrom: str
+    batch: str
+
 
 @dataclass(frozen=True)
 class VcfFolder:
-    """The files in `path` that hold `chromosomes` and whose batch number starts with `batch_prefix`.
+    """Some `files` of the folder at `path`.
 
-    `file_names` narrows the choice further. `piece_bytes` is the compressed size that one task should
-    read; by default it follows from the size of the delivery and of the cluster.
+    `piece_bytes` is the compressed size that one task should read. By default it follows from the
+    size of the delivery and of the cluster.
     """
 
     spark: SparkSession
     path: str
-    chromosomes: tuple[str, ...] = CHROMOSOMES
-    batch_prefix: str = ""
-    file_names: tuple[str, ...] | None = None
+    files: Sequence[VcfFile]
     piece_bytes: int | None = None
 
-    def only(self, chromosomes: Iterable[str]) -> "VcfFolder":
-        chromosomes = tuple(chromosomes)
-        return self if chromosomes == self.present() else replace(self, chromosomes=chromosomes)
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, *, piece_bytes: int | None = None) -> "VcfFolder":
+        """All files that the name pattern selects. Hidden ones are passed over, as everywhere in Spark."""
+        files = [
+            VcfFile(name, size, *parts)
+            for name, size in sorted(FileSystem(spark, path).file_sizes(path).items())
+            if (parts := vcf.parse_file_name(name)) and not name.startswith((".", "_"))
+        ]
+        return cls(spark, path, files, piece_bytes)
+
+    @property
+    def chromosomes(self) -> list[str]:
+        present = {file.chrom for file in self.files}
+        return [chrom for chrom in CHROMOSOMES if chrom in present]
 
-    def present(self) -> tuple[str, ...]:
-        """The chromosomes that have at least one matching file."""
-        return tuple(chrom for chrom in self.chromosomes if chrom in self._extent.chromosomes)
+    def only(self, chromosomes: Collection[str] = CHROMOSOMES, batch_prefix: str = "") -> "VcfFolder":
+        """The files of `chromosomes` whose batch number starts with `batch_prefix`."""
+        return self.where(lambda file: file.chrom in chromosomes and file.batch.startswith(batch_prefix))
 
-    def arrivals(self, files_per_batch: int) -> DataFrame:
-        """A stream of the `file_name` of every matching file, as it appears in the folder."""
-        reader = self.spark.readStream.format("binaryFile").schema(_LISTING).option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(self.path).where(self._matching).selectExpr(f"{_NAME} AS file_name")
+    def where(self, wanted: Callable[[VcfFile], bool]) -> "VcfFolder":
+        return replace(self, files=[file for file in self.files if wanted(file)])
 
     def annotation_format(self, header_file: str | None = None) -> AnnotationFormat:
-        """The annotation format declared by one file of the folder. Its data lines are not read."""
-        header_file = header_file or vcf_header.default_header_file(self._files("true"))
-        lines = self._text(f"{_NAME} = {literal(header_file)}")
-        return vcf_header.declared_format(vcf_header.annotation_declarations(_decoded(lines)), header_file)
-
-    def column_headers(self) -> DataFrame:
-        """Each matching file's `vcf_header.column_headers`. Large files are read no further."""
-        lines = [self._text(f"{self._matching} AND NOT {self._large}")]
-        if self._has_large_files:
-            files = self._files(f"{self._matching} AND {self._large}")
-            lines.append(self._spread(files, "file_name").mapInArrow(_read_column_headers, _PIECE_LINES))
-        return materialize(vcf_header.column_headers(_decoded(*lines)), "vcf-headers")
-
-    def scan(self, parse: Callable[[DataFrame], DataFrame], keep: Sql) -> DataFrame:
-        """Read the matching files once, and return the parsed lines that satisfy `keep`.
+        """The annotation format that one file of the folder declares. It is read no further than that."""
+        if header_file is None:
+            defaults = self.where(lambda file: (file.chrom, file.batch) == (vcf.HEADER_CHROM, vcf.HEADER_BATCH)).files
+            if not defaults:
+                raise HeaderError(f"{self.path} has no batch {vcf.HEADER_BATCH} of chromosome {vcf.HEADER_CHROM}")
+            header_file = defaults[0].name
+        return vcf_header.annotation_format(vcf_header.annotation_declarations(self._read_text([header_file])))
+
+    def column_headers(self) -> Lookup:
+        """The files' `vcf_header.column_headers`. Where possible, each is read no further than that line."""
+        if not self._is_seekable:
+            return vcf_header.column_headers(self._read_text([file.name for file in self.files]))
+        return vcf_header.column_headers(self._read_pieces(self._whole_files(self.files), _column_header))
+
+    def scan(self, parse: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
+        """Read the files once, and return the parsed lines that satisfy `keep`.
 
         `parse` gets `file_name`, `chrom`, `line_no` and `line_text`, and returns a row for each. A
         task cannot know how many lines precede its piece, so the other lines leave an empty row in
         the scratch table, from which the true line numbers are counted afterwards.
         """
-        place = ["file_name", "piece", "line_no"]
-        parsed = parse(self._lines().selectExpr("*", f"{vcf.file_chrom()} AS chrom"))
-        content = ", ".join(column for column in parsed.columns if column not in place)
-        stored = materialize(parsed.selectExpr(*place, f"IF({keep}, struct({content}), NULL) AS kept"), "vcf-scan")
-        pieces = aggregate(stored, ["file_name", "piece"], n_lines="count(*)", last_no="max(line_no)")
-        shifts = pieces.selectExpr(
-            "file_name", "piece", "sum(n_lines) OVER (PARTITION BY file_name ORDER BY piece) - last_no AS shift"
-        )
-        kept = Lookup(shifts).join(stored.where("kept IS NOT NULL"), ["file_name", "piece"], spread_by="line_no")
-        return kept.selectExpr("file_name", "line_no + shift AS line_no", "kept.*")
+        piece = ["file_name", "piece"]
+        parsed = parse(self._lines().withColumn("chrom", vcf.file_chrom(F.col("file_name"))))
+        content = F.struct(*parsed.drop(*piece, "line_no").columns)
+        stored = materialize(parsed.select(*piece, "line_no", F.when(keep, content).alias("kept")), "vcf-scan")
+        lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("piece"))
+        shifts = stored.groupBy(*piece).agg((lines_so_far - F.max("line_no")).alias("shift"))
+        kept = Lookup.stored(shifts, "line-shifts").join(stored.where(F.isnotnull("kept")), piece, spread_by="line_no")
+        return kept.select("file_name", (F.col("line_no") + F.col("shift")).alias("line_no"), "kept.*")
 
     def _lines(self) -> DataFrame:
-        """All matching lines. `line_no` rises by one within a file's `piece`, from any start."""
-        lines = [self._text(f"{self._matching} AND NOT {self._large}")]
-        if self._has_large_files:
-            files = self._spread(self._files(f"{self._matching} AND {self._large}"), "file_name")
-            files = materialize(files.mapInArrow(_sniff, f"{_FILES}, blocked BOOLEAN"), "vcf-large-files")
-            step = self._piece_bytes
-            ranges = files.where("blocked").selectExpr("*", f"explode(sequence(0L, size - 1, {step}L)) AS piece")
-            ranges = ranges.selectExpr("*", f"piece + {step} AS end").repartition(
-                self._extent.total_bytes // step + 1, "file_name", "piece"
-            )
-            wholes = self._spread(files.where("NOT blocked").selectExpr("*", "0L AS piece", "size AS end"), "file_name")
-            lines.append(ranges.mapInArrow(_read_pieces, _PIECE_LINES))
-            lines.append(self._spread(wholes.mapInArrow(_read_pieces, _PIECE_LINES), "file_name", "line_no"))
-        return _decoded(*lines)
-
-    def _text(self, wanted: Sql) -> DataFrame:
-        """Spark tests `wanted` against the listing, so other files are never opened."""
-        return (
-            self.spark.read.text(self.path, lineSep="\n")
-            .where(wanted)
-            .selectExpr(
-                f"{_NAME} AS file_name", "0L AS piece", "monotonically_increasing_id() AS line_no", "value AS line_text"
-            )
+        """All lines. `line_no` rises by one within a file's `piece`, from any start."""
+        step = self.piece_bytes or self._fair_share()
+        large = [file for file in self.files if file.size > 2 * step and self._is_seekable]
+        ordinary = sorted({file.name for file in self.files} - {file.name for file in large})
+        parts = [self._read_text(ordinary)]
+        if large:
+            files = self._whole_files(large)
+            ranges = files.withColumn("piece", F.explode(F.sequence("piece", F.col("size") - 1, F.lit(step))))
+            n_ranges = sum(math.ceil(file.size / step) for file in large)
+
+            def block_range(file: BinaryIO, start: int) -> Iterable[bytes]:
+                return bgzf.lines_in_range(file, start, start + step) if bgzf.is_block_compressed(file) else ()
+
+            parts.append(self._read_pieces(ranges.repartition(n_ranges, "file_name", "piece"), block_range))
+            parts.append(spread(self._read_pieces(files, _unless_block_compressed), "file_name", "line_no"))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _fair_share(self) -> int:
+        four_waves = sum(file.size for file in self.files) // (4 * self.spark.sparkContext.defaultParallelism)
+        return min(max(four_waves, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
+
+    def _read_text(self, names: Sequence[str]) -> DataFrame:
+        """The named files through Spark's text source. Other files of the folder are never opened."""
+        any_of_names = "{" + ",".join(re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name) for name in names) + "}"
+        columns = named(
+            file_name=percent_decoded(F.col("_metadata.file_name")),
+            piece=F.lit(0).cast("long"),
+            line_no=F.monotonically_increasing_id(),
+            line_text=_without_carriage_return(F.col("value")),
         )
+        return self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=any_of_names).select(*columns)
 
-    def _files(self, wanted: Sql) -> DataFrame:
-        listing = self.spark.read.format("binaryFile").load(self.path).where(wanted)
-        return listing.selectExpr(f"{_NAME} AS file_name", "_metadata.file_path AS uri", "length AS size")
+    def _whole_files(self, files: Sequence[VcfFile]) -> DataFrame:
+        schema = pa.schema({"file_name": pa.string(), "size": pa.int64(), "piece": pa.int64()})
+        rows = [{"file_name": file.name, "size": file.size, "piece": 0} for file in files]
+        return self.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
-    def _spread(self, rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.repartition(shuffle_partitions(self.spark), *keys)
+    def _read_pieces(self, pieces: DataFrame, read: _PieceReader) -> DataFrame:
+        """The lines that `read` yields for each `file_name` and `piece`, numbered within the piece."""
+        uri = self._uri
 
-    @property
-    def _matching(self) -> Sql:
-        tests = [one_of(vcf.file_chrom(_NAME), self.chromosomes)]
-        if self.batch_prefix:
-            tests.append(f"startswith({vcf.file_batch(_NAME)}, {literal(self.batch_prefix)})")
-        if self.file_names is not None:
-            tests.append(one_of(_NAME, self.file_names))
-        return " AND ".join(tests)
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, folder = pyarrow.fs.FileSystem.from_uri(uri)
+            for batch in batches:
+                for name, piece in zip(batch["file_name"].to_pylist(), batch["piece"].to_pylist()):
+                    with io.BufferedReader(files.open_input_file(f"{folder}/{name}"), MIN_PIECE_BYTES) as file:
+                        yield from _line_batches(name, piece, iter(read(file, piece)))
 
-    @cached_property
-    def _extent(self) -> Row:
-        return (
-            self._files(self._matching)
-            .selectExpr(
-                f"collect_set({vcf.file_chrom()}) AS chromosomes",
-                "coalesce(sum(size), 0) AS total_bytes",
-                "coalesce(max(size), 0) AS largest_bytes",
-                "max_by(uri, size) AS largest_uri",
-            )
-            .collect()[0]
-        )
+        lines = pieces.mapInArrow(task, "file_name STRING, piece BIGINT, line_no BIGINT, line_text BINARY")
+        return lines.withColumn("line_text", _without_carriage_return(F.col("line_text").cast("string")))
 
-    @property
-    def _piece_bytes(self) -> int:
-        share = self._extent.total_bytes // (4 * self.spark.sparkContext.defaultParallelism)
-        return self.piece_bytes or min(max(share, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
+    @cached_property
+    def _uri(self) -> str:
+        return FileSystem(self.spark, self.path).uri(self.path).replace("s3a://", "s3://", 1)
 
     @cached_property
-    def _has_large_files(self) -> bool:
-        if self._extent.largest_bytes <= 2 * self._piece_bytes:
-            return False
+    def _is_seekable(self) -> bool:
+        """Whether tasks can open the files themselves, which takes a file system that pyarrow knows."""
         try:
-            _open(self._extent.largest_uri).close()
+            files, folder = pyarrow.fs.FileSystem.from_uri(self._uri)
+            return files.get_file_info(folder).type == pyarrow.fs.FileType.Directory
         except (OSError, pa.ArrowException) as error:
             log.warning("Reading each file of %s in one task, since pyarrow cannot open them: %s", self.path, error)
             return False
-        return True
 
-    @property
-    def _large(self) -> Sql:
-        return f"(_metadata.file_size > {2 * self._piece_bytes})" if self._has_large_files else "false"
+
+def arriving_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """A stream of the `file_name` of every file that appears in a folder. No file is opened."""
+    listing = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    files = spark.readStream.load(path, "binaryFile", listing, maxFilesPerTrigger=files_per_batch)
+    return files.select(percent_decoded(F.col("_metadata.file_name")).alias("file_name"))
 
 
-def _decoded(*lines: DataFrame) -> DataFrame:
-    """One table of text lines, without the carriage return of a CRLF line end."""
-    texts = (part.selectExpr("file_name", "piece", "line_no", "CAST(line_text AS STRING) AS text") for part in lines)
-    return reduce(DataFrame.union, texts).selectExpr(
-        "* EXCEPT (text)", "IF(endswith(text, '\\r'), left(text, length(text) - 1), text) AS line_text"
-    )
+def _without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _open(uri: str) -> BinaryIO:
-    files, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="%/:@").replace("s3a://", "s3://", 1))
-    return io.BufferedReader(files.open_input_file(path), 2**20)
+def _column_header(file: BinaryIO, _: int) -> Iterable[bytes]:
+    return islice((line for line in bgzf.all_lines(file) if line.startswith(vcf.COLUMN_HEADER.encode())), 1)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
+def _unless_block_compressed(file: BinaryIO, _: int) -> Iterable[bytes]:
+    return () if bgzf.is_block_compressed(file) else bgzf.all_lines(file)
 
 
 def _line_batches(file_name: str, piece: int, lines: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
     """Numbered lines in batches that are bounded in bytes, since one line can be megabytes long."""
     n_before = 0
-    while True:
-        texts, size = [], 0
-        for line in lines:
-            texts.append(line)
-            size += len(line) + 64
-            if size >= _BATCH_BYTES:
-                break
-        if not texts:
-            return
+    while texts := _next_texts(lines):
         yield pa.record_batch(
             {
                 "file_name": pa.repeat(file_name, len(texts)),
@@ -216,21 +217,11 @@ def _line_batches(file_name: str, piece: int, lines: Iterator[bytes]) -> Iterato
         n_before += len(texts)
 
 
-def _sniff(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
-        with _open(row["uri"]) as file:
-            yield pa.RecordBatch.from_pylist([{**row, "blocked": bgzf.is_block_compressed(file)}])
-
-
-def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
-        with _open(row["uri"]) as file:
-            lines = bgzf.lines_in_range(file, row["piece"], row["end"]) if row["blocked"] else bgzf.all_lines(file)
-            yield from _line_batches(row["file_name"], row["piece"], lines)
-
-
-def _read_column_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
-        with _open(row["uri"]) as file:
-            headers = (line for line in bgzf.all_lines(file) if line.startswith(vcf.COLUMN_HEADER.encode()))
-            yield from _line_batches(row["file_name"], 0, islice(headers, 1))
+def _next_texts(lines: Iterator[bytes]) -> list[bytes]:
+    texts, size = [], 0
+    for line in lines:
+        texts.append(line)
+        size += sys.getsizeof(line)
+        if size >= _BATCH_BYTES:
+            break
+    return texts

@@ -1,136 +1,133 @@
 """What the header lines of a VCF delivery say.
 
-All functions take a table of lines: `file_name`, `line_no` and `line_text`.
+The functions take a table of lines: `file_name`, `line_no` and `line_text`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from genetally.cluster import concurrently, materialize
 from genetally.errors import HeaderError
 from genetally.functions import vcf
-from genetally.functions.annotation import AnnotationFormat
-from genetally.functions.text import literal, occurrences, string_array
-from genetally.operators.relational import Lookup, aggregate
+from genetally.functions.annotation import AnnotationFormat, declared_names
+from genetally.functions.general import named, once, string_array
+from genetally.operators.joins import Lookup
 
 
 def selected(lines: DataFrame) -> DataFrame:
     """The lines of the files that the name pattern selects, with each file's `chrom`."""
-    return lines.selectExpr("*", f"{vcf.file_chrom()} AS chrom").where("chrom IS NOT NULL")
+    return lines.withColumn("chrom", vcf.file_chrom(F.col("file_name"))).where(F.isnotnull("chrom"))
 
 
 def manifest(lines: DataFrame) -> DataFrame:
     """One row per file, selected or not: its chromosome and batch, and its lines and samples."""
-    n_samples = f"greatest({occurrences('line_text', chr(9))} + 1L - {vcf.FIXED_COLUMNS}, 0)"
-    header = vcf.is_column_header()
-    return aggregate(
-        lines,
-        ["file_name"],
-        n_header_lines="count_if(startswith(line_text, '#'))",
-        n_data_lines=f"count_if({vcf.is_data_line()})",
-        n_samples=f"min_by(IF({header}, {n_samples}, NULL), line_no) FILTER (WHERE {header})",
-    ).selectExpr(
-        "file_name",
-        f"{vcf.file_chrom()} IS NOT NULL AS selected",
-        f"{vcf.file_chrom()} AS chrom",
-        f"{vcf.file_batch()} AS batch_label",
-        "* EXCEPT (file_name)",
-    )
+    name, line = F.col("file_name"), F.col("line_text")
+    contents = {
+        "n_header_lines": F.count_if(line.startswith("#")),
+        "n_data_lines": F.count_if(vcf.is_data_line(line)),
+        "n_samples": _of_first(line.startswith(vcf.COLUMN_HEADER), F.size(vcf.sample_fields(line))).cast("long"),
+    }
+    chrom = vcf.file_chrom(name)
+    by_name = named(selected=chrom.isNotNull(), chrom=chrom, batch_label=vcf.file_batch(name))
+    return lines.groupBy(name).agg(*named(**contents)).select(name, *by_name, *contents)
 
 
 def declarations(lines: DataFrame) -> DataFrame:
     """The INFO, FORMAT and FILTER declarations, one row each."""
-    declared = lines.where(r"startswith(line_text, '##') AND line_text RLIKE r'(?s)^##(INFO|FORMAT|FILTER)=<.*>\z'")
-    body = r"regexp_extract(line_text, r'(?s)=<(.*)>\z', 1)"
-    names = {"field_id": "ID", "value_count": "Number", "value_type": "Type", "description": "Description"}
-    return declared.selectExpr("*", f"{vcf.declaration_attributes(body)} AS attributes").selectExpr(
-        "file_name",
-        "line_no",
-        "lower(regexp_extract(line_text, '^##([A-Z]+)', 1)) AS section",
-        *(f"{vcf.attribute('attributes', name)} AS {column}" for column, name in names.items()),
-    )
+    line = F.col("line_text")
+    return lines.where(vcf.is_declaration(line)).select("file_name", "line_no", once(vcf.declaration(line)))
 
 
 def annotation_declarations(lines: DataFrame) -> DataFrame:
-    return declarations(lines).where(f"section = 'info' AND field_id = '{vcf.ANNOTATION_KEY}'")
+    return declarations(lines).where((F.col("section") == "info") & (F.col("field_id") == vcf.ANNOTATION_KEY))
+
 
+def annotation_descriptions(lines: DataFrame) -> DataFrame:
+    """One row per file, with the `description` in its first declaration of the annotation, if any."""
+    first = F.min_by("description", "line_no").alias("description")
+    described = annotation_declarations(lines).groupBy("file_name").agg(first)
+    return lines.select("file_name").distinct().join(described, "file_name", "left")
 
-def default_header_file(files: DataFrame) -> str:
-    """Which `file_name` describes the annotation of the whole delivery."""
-    name = files.where(vcf.is_default_header_file()).selectExpr("min(file_name)").collect()[0][0]
-    if name is None:
-        raise HeaderError("the delivery has no file for chromosome 21, batch 0, to take the annotation format from")
-    return name
 
+def of_header_files(rows: DataFrame) -> DataFrame:
+    """The rows of the files that can be the header file. The substring test is what reaches a scan."""
+    name = F.col("file_name")
+    is_named_so = (vcf.file_chrom(name) == vcf.HEADER_CHROM) & (vcf.file_batch(name) == vcf.HEADER_BATCH)
+    return rows.where(name.contains(f"c{vcf.HEADER_CHROM}_b{vcf.HEADER_BATCH}") & is_named_so)
 
-def annotation_format(lines: DataFrame, header_file: str | None = None) -> AnnotationFormat:
-    """The annotation format in the header file's first declaration of it."""
-    header_file = header_file or default_header_file(lines)
-    declared = annotation_declarations(lines.where(f"file_name = {literal(header_file)}"))
-    return declared_format(declared.orderBy("line_no"), header_file)
 
+def header_description(lines: DataFrame) -> DataFrame:
+    """The one of the `annotation_descriptions` that applies to all files: the first header file's."""
+    return annotation_descriptions(of_header_files(lines)).orderBy("file_name").limit(1)
 
-def declared_format(declared: DataFrame, header_file: str) -> AnnotationFormat:
-    """The format in the first of a file's `annotation_declarations`."""
-    first = declared.first()
+
+def annotation_format(described: DataFrame) -> AnnotationFormat:
+    """The format in the first row of a table of `description`s."""
+    first = described.first()
     if first is None:
-        raise HeaderError(f"{header_file} does not declare the INFO field {vcf.ANNOTATION_KEY!r}")
+        raise HeaderError(f"there is no header file that declares the INFO field {vcf.ANNOTATION_KEY!r}")
     return AnnotationFormat.from_description(first.description)
 
 
-def column_headers(lines: DataFrame) -> DataFrame:
+def column_headers(lines: DataFrame) -> Lookup:
     """Each selected file's first `#CHROM` line: `n_columns`, the `samples`, and their `roster`.
 
     The roster is a 64-bit fingerprint of the sample list. The many files of a chromosome normally
     share one, so the list is expanded and stored once rather than per file.
     """
-    first = aggregate(
-        selected(lines.where(vcf.is_column_header())), ["file_name", "chrom"], header="min_by(line_text, line_no)"
-    )
-    return first.selectExpr(
-        "file_name",
-        "chrom",
-        f"{occurrences('header', chr(9))} + 1 AS n_columns",
-        f"{vcf.sample_fields('header')} AS samples",
-        "xxhash64(samples) AS roster",
+    header = F.col("header")
+    headers = (
+        selected(lines.where(F.col("line_text").startswith(vcf.COLUMN_HEADER)))
+        .groupBy("file_name", "chrom")
+        .agg(F.min_by("line_text", "line_no").alias("header"))
+        .withColumns({"n_columns": vcf.field_count(vcf.split_line(header)), "samples": vcf.sample_fields(header)})
+        .withColumn("roster", F.xxhash64("samples"))
     )
+    return Lookup.stored(headers.drop("header"), "vcf-headers")
+
 
+def sample_columns(headers: Lookup) -> Lookup:
+    """The distinct sample lists of `column_headers` as a `columns` table.
 
-def sample_columns(headers: DataFrame) -> DataFrame:
-    """The distinct sample lists of `column_headers` as a `columns` table."""
-    rosters = aggregate(headers, ["chrom", "roster"], samples="any_value(samples)")
-    return rosters.selectExpr("chrom", "roster", "posexplode_outer(samples) AS (place, s)").selectExpr(
-        "chrom", "roster", "CAST(place AS BIGINT) AS col_pos", "s"
+    `is_first` is false where a list repeats an id, since only an id's first column counts.
+    """
+    column = F.col("col_pos")
+    columns = (
+        headers.table.dropDuplicates(["chrom", "roster"])
+        .select("chrom", "roster", F.posexplode_outer("samples").alias("col_pos", "s"))
+        .withColumn("col_pos", column.cast("long"))
+        .withColumn("is_first", column == F.min(column).over(Window.partitionBy("chrom", "roster", "s")))
     )
+    return Lookup.stored(columns, "sample-columns")
 
 
-def header_drift(files: DataFrame, header_lines: DataFrame, expected: AnnotationFormat) -> DataFrame:
-    """Per selected file, whether it has the `expected` annotation format and in how many columns its
-    samples differ from those of its chromosome's first batch."""
-    described = aggregate(
-        annotation_declarations(header_lines), ["file_name"], description="min(struct(line_no, description)).description"
-    )
-    names = r"split(lower(substring_index(description, 'Format: ', -1)), r'\|')"
-    profiles = (
-        selected(files)
-        .join(described, "file_name", "left")
-        .join(column_headers(header_lines).select("file_name", "samples"), "file_name", "left")
-        .selectExpr(
-            "file_name",
-            "chrom",
-            f"trim(LEADING '0' FROM {vcf.file_batch()}) AS batch",
-            f"CASE WHEN contains(description, 'Format: ') THEN {names} END AS names",
-            "coalesce(samples, array()) AS samples",
-        )
+def header_drift(lines: DataFrame) -> DataFrame:
+    """Per selected file, how its header departs from what a run assumes.
+
+    `format_matches` compares its annotation format with the header file's. `n_columns_differ`
+    compares its samples with those of its chromosome's lowest batch.
+    """
+    described, headers = concurrently(
+        lines.sparkSession,
+        lambda: materialize(selected(annotation_descriptions(lines)), "vcf-formats"),
+        lambda: column_headers(lines),
     )
-    bases = aggregate(profiles, ["chrom"], base="min_by(samples, struct(length(batch), batch, file_name))")
-    differing = "filter(zip_with(samples, base, (own, first) -> own <=> first), same -> NOT same)"
-    return (
-        Lookup(bases)
-        .join(profiles, ["chrom"], spread_by="file_name")
-        .selectExpr(
-            "file_name",
-            "chrom",
-            "array_size(names) AS n_fields",
-            f"names <=> {string_array(expected.names)} AS format_matches",
-            f"CAST(size({differing}) AS BIGINT) AS n_columns_differ",
-        )
+    expected = annotation_format(of_header_files(described).orderBy("file_name"))
+    files = described.join(headers.table.select("file_name", "samples"), "file_name", "left")
+    samples = F.coalesce("samples", F.array())
+    batch = F.regexp_replace(vcf.file_batch(F.col("file_name")), "^0+", "")
+    bases = files.groupBy("chrom").agg(F.min_by(samples, F.struct(F.length(batch), batch, "file_name")).alias("base"))
+    differing = F.array_remove(F.zip_with(samples, "base", lambda own, base: own.eqNullSafe(base)), True)
+    names = declared_names(F.col("description"))
+    findings = named(
+        n_fields=F.array_size(names),
+        format_matches=names.eqNullSafe(string_array(expected.names)),
+        n_columns_differ=F.size(differing).cast("long"),
     )
+    compared = Lookup.stored(bases, "base-lists").join(files, ["chrom"], spread_by="file_name")
+    return compared.select("file_name", "chrom", *findings)
+
+
+def _of_first(wanted: Column, value: Column) -> Column:
+    """The aggregate that takes `value` from a file's first line that is `wanted`."""
+    return F.min_by(F.when(wanted, value), F.when(wanted, F.col("line_no")))

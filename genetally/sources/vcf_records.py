@@ -5,94 +5,111 @@ are parsed for every line; the genotypes are only counted, and split just for th
 keeps.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from genetally.functions import vcf
+from genetally.functions.annotation import has_wrong_length, records_of
 from genetally.functions.consequence import AnnotationRules
-from genetally.functions.genotype import gt_class
-from genetally.functions.text import Sql, occurrences, to_decimal
+from genetally.functions.general import let, named, once, to_decimal
+from genetally.functions.genotype import HOM_REF, gt_class
 from genetally.operators import lof
-from genetally.operators.calls import NOT_HOM_REF
+from genetally.operators.calls import has_class
+from genetally.operators.cohort import ListedSamples
 from genetally.operators.counts import CALL_CONTEXT, LofTable
-from genetally.operators.relational import Lookup, aggregate, computed_once
+from genetally.operators.joins import Lookup
+from genetally.rejection import Reason
 
 VARIANT_COLUMNS = ["file_name", "chrom", "pos", "alleles", "qual", "filters", "info_vep"]
 
-SOUND: Sql = "pos IS NOT NULL"
-REJECTED: Sql = "reason IS NOT NULL"
-REJECTED_OR_LOF: Sql = f"{REJECTED} OR size(picks) > 0"
 
+def is_sound() -> Column:
+    """Whether a parsed line is a data line that gave a variant."""
+    return F.isnotnull("pos")
+
+
+def is_rejected() -> Column:
+    return F.isnotnull("reason")
+
+
+def is_rejected_or_lof() -> Column:
+    """Whether a screened line is of any further use to a run."""
+    return is_rejected() | lof.has_picks()
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+
+def parse_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     """Add a variant's columns to each sound data line, and a `reason` to each broken one.
 
-    `lines` are those of selected files, and `headers` their `column_headers`. A line is broken if its
-    file has `no_header`, if its `field_count` is not the header's, or if it has a `bad_pos`. Header
-    lines and empty lines stay, with neither.
+    `lines` are those of selected files, and `headers` their `column_headers`. Header lines and empty
+    lines stay, with neither.
     """
-    widths = Lookup(headers.select("file_name", "n_columns", "roster"))
-    split = computed_once(
-        widths.join(lines, ["file_name"], "left", spread_by="line_no"),
-        fixed=vcf.fixed_fields("line_text"),
-        n_fields=f"{occurrences('line_text', chr(9))} + 1",
+    line, n_columns = F.col("line_text"), F.col("n_columns")
+
+    def judged(parts: Column) -> Column:
+        reason = (
+            F.when(n_columns.isNull(), Reason.NO_HEADER)
+            .when((n_columns < len(vcf.FIXED_COLUMNS)) | (vcf.field_count(parts) != n_columns), Reason.FIELD_COUNT)
+            .when(~vcf.fixed_field(parts, "POS").rlike(r"^[0-9]{1,9}\z"), Reason.BAD_POS)
+        )
+        return F.struct(*named(reason=reason, site=F.slice(parts, 1, len(vcf.FIXED_COLUMNS))))
+
+    field = partial(vcf.fixed_field, F.when(~is_rejected(), F.col("site")))
+    variant = named(
+        pos=field("POS").cast("int"),
+        alleles=F.concat(F.array(field("REF")), F.split(field("ALT"), ",")),
+        qual=to_decimal(field("QUAL")),
+        filters=vcf.filter_list(field("FILTER")),
+        info_vep=vcf.info_list(field("INFO"), vcf.ANNOTATION_KEY),
     )
-    reason = rf"""CASE
-        WHEN NOT {vcf.is_data_line()} THEN NULL
-        WHEN n_columns IS NULL THEN 'no_header'
-        WHEN n_fields < {vcf.FIXED_COLUMNS} OR n_fields <> n_columns THEN 'field_count'
-        WHEN NOT fixed[1] RLIKE r'^[0-9]{{1,9}}\z' THEN 'bad_pos'
-    END"""
-    judged = computed_once(computed_once(split, reason=reason), site=f"IF({vcf.is_data_line()} AND reason IS NULL, fixed, NULL)")
-    return judged.selectExpr(
-        *lines.columns,
-        "roster",
-        "reason",
-        "CAST(site[1] AS INT) AS pos",
-        "concat(array(site[3]), split(site[4], ',')) AS alleles",
-        f"{to_decimal('site[5]')} AS qual",
-        f"{vcf.filter_list('site[6]')} AS filters",
-        f"{vcf.info_list('site[7]', vcf.ANNOTATION_KEY)} AS info_vep",
+    return (
+        headers.select("file_name", "n_columns", "roster")
+        .join(lines, ["file_name"], "left", spread_by="line_no")
+        .select("*", once(F.when(vcf.is_data_line(line), let(vcf.split_line(line), judged))))
+        .select(*lines.columns, "roster", "reason", *variant)
     )
 
 
-def with_length_check(parsed: DataFrame, wrong_length: Sql) -> DataFrame:
+def with_length_check(parsed: DataFrame) -> DataFrame:
     """Also reject the sound lines whose annotation has a record of the wrong length."""
-    reason = f"coalesce(reason, IF({wrong_length}, 'annotation_length', NULL))"
-    return parsed.selectExpr("* EXCEPT (reason)", f"{reason} AS reason")
+    return _rejecting(parsed, has_wrong_length(records_of(F.col("info_vep"))))
 
 
 def screen_lines(parsed: DataFrame, rules: AnnotationRules, selection: lof.Selection) -> DataFrame:
-    """Replace each line's annotation by its LoF `picks`. Only `REJECTED_OR_LOF` lines matter after."""
-    return with_length_check(lof.screen(parsed, rules, selection), "wrong_length").drop("info_vep", "wrong_length")
+    """Check each line's annotation as `selection` asks, and replace it by its LoF `picks`."""
+    return _rejecting(lof.screen(parsed, rules, selection), selection.rejects()).drop("info_vep", "wrong_length")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(REJECTED).select("chrom", "file_name", "line_no", "reason", "line_text")
+    return parsed.where(is_rejected()).select("chrom", "file_name", "line_no", "reason", "line_text")
 
 
-def line_calls(records: DataFrame, columns: DataFrame, *context: str) -> DataFrame:
-    """The calls of sound lines that are not hom-ref: `s`, `col_pos`, `gt`, `gt_class` and the `context`.
+def line_calls(lines: DataFrame, columns: Lookup, *context: str) -> DataFrame:
+    """The calls of sound lines that are not hom-ref: the `context`, `s`, `col_pos`, `gt` and `gt_class`.
 
-    The usual spelling of hom-ref is dropped before anything else is done to a field. An id that a
-    file lists twice counts at its first column.
+    `columns` are the files' `sample_columns`. The usual spelling of hom-ref is dropped before
+    anything else is done to a field.
     """
     keys = dict.fromkeys(["chrom", "roster", "pos", *context])
-    fields = records.selectExpr(*keys, f"posexplode({vcf.sample_fields('line_text')}) AS (place, field)")
     calls = (
-        fields.where("NOT startswith(field, '0/0:')")
-        .selectExpr(*keys, "CAST(place AS BIGINT) AS col_pos", "substring_index(field, ':', 1) AS gt")
-        .selectExpr("*", f"{gt_class('gt')} AS gt_class")
-        .where(NOT_HOM_REF)
+        lines.select(*keys, F.posexplode(vcf.sample_fields(F.col("line_text"))).alias("place", "field"))
+        .where(~F.col("field").startswith("0/0:"))
+        .select(*keys, *named(col_pos=F.col("place").cast("long"), gt=F.substring_index("field", ":", 1)))
+        .withColumn("gt_class", gt_class(F.col("gt")))
+        .where(~has_class(HOM_REF))
     )
-    ids = aggregate(columns.where("s IS NOT NULL"), ["chrom", "roster", "s"], col_pos="min(col_pos)")
-    named = Lookup(ids).join(calls, ["chrom", "roster", "col_pos"], spread_by="pos")
-    return named.select(*context, "s", "col_pos", "gt", "gt_class")
+    identified = columns.join(calls, ["chrom", "roster", "col_pos"], spread_by="pos").where("is_first")
+    return identified.select(*context, "s", "col_pos", "gt", "gt_class")
 
 
-def lof_table(screened: DataFrame, columns: DataFrame, selection: lof.Selection) -> LofTable:
+def lof_table(screened: DataFrame, columns: Lookup, selection: lof.Selection) -> LofTable:
     """The LoF table of screened lines. A variant's id is its file name and line number."""
-    variants = screened.where("size(picks) > 0").selectExpr(
-        "struct(file_name, line_no) AS variant_id", "* EXCEPT (file_name, line_no, reason)"
-    )
-    pairs = lof.screened_pairs(variants, selection)
-    return LofTable(pairs.drop("line_text"), line_calls(pairs, columns, *CALL_CONTEXT), columns)
+    variants = screened.where(lof.has_picks()).withColumn("variant_id", F.struct("file_name", "line_no"))
+    pairs = lof.screened_pairs(variants.drop("file_name", "line_no", "reason"), selection)
+    samples = ListedSamples(columns.table.drop("is_first"))
+    return LofTable(pairs.drop("line_text"), line_calls(pairs, columns, *CALL_CONTEXT), samples)
+
+
+def _rejecting(parsed: DataFrame, wrong_length: Column) -> DataFrame:
+    return parsed.withColumn("reason", F.coalesce("reason", F.when(wrong_length, Reason.ANNOTATION_LENGTH)))

@@ -1,17 +1,22 @@
 """Jobs on a stream of genotype calls, which can repeat any row at any later time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genetally.functions.consequence import AnnotationRules
 from genetally.functions.genotype import HOM_ALT
 from genetally.genome import GENE
 from genetally.operators import lof
-from genetally.operators.calls import CARRIED, classed, place_calls
-from genetally.operators.relational import Lookup, aggregate, salted_join
+from genetally.operators.calls import carried, classed, has_class, place_calls
+from genetally.operators.cohort import Cohort
+from genetally.operators.counts import CELL
+from genetally.operators.joins import Lookup, salted_join
 from genetally.streaming.sinks import AppendSink, UpsertSink
 
+_FACTS = ["call", "carrier", "homozygote"]
 
-def carrier_count_sink(calls: DataFrame, pairs: DataFrame, columns: DataFrame, folder: str) -> UpsertSink:
+
+def carrier_count_sink(calls: DataFrame, pairs: Lookup, samples: Cohort, folder: str) -> UpsertSink:
     """Running numbers of LoF calls and of het and hom-alt carriers per gene.
 
     A call states up to three facts: that it exists, that its sample is a carrier, and that the sample
@@ -19,26 +24,26 @@ def carrier_count_sink(calls: DataFrame, pairs: DataFrame, columns: DataFrame, f
     that are not homozygotes. So a sample moves over by addition alone, and a batch costs what it
     holds. The state is keyed by sample, which spreads a gene with many carriers.
     """
-    carried = place_calls(classed(calls, "called_at").where(CARRIED), pairs.select("variant_id", *GENE), columns)
-    stated = f"IF(gt_class = {HOM_ALT}, array('call', 'carrier', 'homozygote'), array('call', 'carrier'))"
-    facts = (
-        carried.selectExpr("*", f"explode({stated}) AS fact")
-        .selectExpr(*GENE, "s", "fact", "IF(fact = 'call', variant_id, NULL) AS variant_id", "called_at")
-        .dropDuplicates([*GENE, "s", "fact", "variant_id"])
-    )
-    totals = aggregate(
-        facts,
-        GENE,
-        n_calls="count_if(fact = 'call')",
-        obs_het_lof="count_if(fact = 'carrier') - count_if(fact = 'homozygote')",
-        obs_hom_lof="count_if(fact = 'homozygote')",
-        last_called_at="max(called_at)",
+    is_call, is_carrier, is_homozygote = (F.col("fact") == fact for fact in _FACTS)
+    totals = (
+        place_calls(carried(calls, "called_at"), pairs, samples)
+        .withColumn("fact", F.explode(F.lit(_FACTS)))
+        .where(~is_homozygote | has_class(HOM_ALT))
+        .withColumn("variant_id", F.when(is_call, F.col("variant_id")))
+        .dropDuplicates([*CELL, "fact", "variant_id"])
+        .groupBy(*GENE)
+        .agg(
+            F.count_if(is_call).alias("n_calls"),
+            (F.count_if(is_carrier) - F.count_if(is_homozygote)).alias("obs_het_lof"),
+            F.count_if(is_homozygote).alias("obs_hom_lof"),
+            F.max("called_at").alias("last_called_at"),
+        )
     )
     return UpsertSink(totals, folder, GENE)
 
 
 def knockout_alert_sink(
-    variants: DataFrame, calls: DataFrame, rules: AnnotationRules, columns: DataFrame, folder: str
+    variants: DataFrame, calls: DataFrame, rules: AnnotationRules, samples: Cohort, folder: str
 ) -> AppendSink:
     """One alert per hom-alt call at a LoF pair, once both have arrived on their streams.
 
@@ -46,10 +51,7 @@ def knockout_alert_sink(
     get that far, and a common variant's calls are salted over several partitions of it.
     """
     pairs = lof.candidate_pairs(variants, rules).select("variant_id", *GENE, "pos", "annotated_at")
-    homozygous = classed(calls, "called_at").where(f"gt_class = {HOM_ALT}").dropDuplicates(["variant_id", "s"])
-    met = salted_join(homozygous, pairs, ["variant_id"], spread_by="s")
-    alerts = Lookup(columns.select("chrom", "s")).join(met, ["chrom", "s"], "left_semi", spread_by="variant_id")
-    known = alerts.selectExpr(
-        "variant_id", "gene_symbol", "s", "chrom", "pos", "greatest(annotated_at, called_at) AS known_at"
-    )
-    return AppendSink(known, folder)
+    homozygous = classed(calls, "called_at").where(has_class(HOM_ALT)).dropDuplicates(["variant_id", "s"])
+    alerts = samples.keep(salted_join(homozygous, pairs, ["variant_id"], spread_by="s"), spread_by="variant_id")
+    known_at = F.greatest("annotated_at", "called_at").alias("known_at")
+    return AppendSink(alerts.select("variant_id", "gene_symbol", "s", "chrom", "pos", known_at), folder)

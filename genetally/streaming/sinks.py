@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from genetally.operators.relational import aggregate
 from genetally.sources.store import StoredTable
 
 Trigger = Mapping[str, Any]
@@ -46,7 +46,7 @@ class AppendSink:
 
     def read(self) -> DataFrame:
         stored = self.rows.sparkSession.read.schema(self.rows.schema).parquet(f"{self.folder}/table")
-        return stored.selectExpr(*self.rows.columns)
+        return stored.select(*self.rows.columns)
 
 
 class UpsertSink:
@@ -68,9 +68,9 @@ class UpsertSink:
 
     def upsert(self, changed: DataFrame) -> None:
         if self.table.current():
-            both = changed.selectExpr("*", "true AS is_new").unionByName(self.read().selectExpr("*", "false AS is_new"))
-            latest = f"max_by(struct({', '.join(changed.columns)}), is_new)"
-            changed = aggregate(both, self.keys, latest=latest).select("latest.*")
+            both = changed.withColumn("is_new", F.lit(True)).unionByName(self.read().withColumn("is_new", F.lit(False)))
+            latest = F.max_by(F.struct(*changed.columns), "is_new").alias("latest")
+            changed = both.groupBy(*self.keys).agg(latest).select("latest.*")
         self.table.write({"rows": changed}, by_chrom=False)
         self.table.discard_own_superseded()
 

@@ -1,15 +1,14 @@
 """Jobs on a stream of annotated variants."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genetally.functions.consequence import AnnotationRules
 from genetally.functions.genotype import is_pass
 from genetally.operators import lof
-from genetally.operators.relational import aggregate, computed_once
+from genetally.operators.annotations import wrong_length_variants
 from genetally.streaming.sinks import AppendSink, UpsertSink
 
-_HOUR_MICROS = 3600 * 10**6
-
 
 def lof_pair_sinks(variants: DataFrame, rules: AnnotationRules, folder: str) -> tuple[AppendSink, AppendSink]:
     """The table of LoF pairs, kept by chromosome, and the quarantine of wrong-length variants.
@@ -19,27 +18,23 @@ def lof_pair_sinks(variants: DataFrame, rules: AnnotationRules, folder: str) ->
     pairs = lof.candidate_pairs(variants, rules).select(
         "variant_id", "gene_symbol", "chrom", "pos", "transcript_feature_id", "most_severe_consequence", "annotated_at"
     )
-    rejected = lof.rejected_variants(variants.where(lof.Selection().is_rejected))
+    rejected = lof.as_rejected(wrong_length_variants(variants))
     return AppendSink(pairs, f"{folder}/lof", ["chrom"]), AppendSink(rejected, f"{folder}/quarantine")
 
 
 def annotation_monitor_sink(variants: DataFrame, rules: AnnotationRules, folder: str) -> UpsertSink:
     """Per UTC hour and chromosome: all, PASS, never-filtered, wrong-length and LoF variants."""
-    micros = "unix_micros(annotated_at)"
-    judged = computed_once(
-        variants,
-        window_start=f"timestamp_micros({micros} - pmod({micros}, {_HOUR_MICROS}))",
-        wrong_length=lof.Selection().is_rejected,
-        is_lof=lof.has_lof_pair(rules),
-    )
     keys = ["window_start", "chrom"]
-    hourly = aggregate(
-        judged,
-        keys,
-        n_variants="count(*)",
-        n_pass=f"count_if({is_pass()})",
-        n_unfiltered="count_if(filters IS NULL)",
-        n_wrong_length="count_if(wrong_length)",
-        n_lof="count_if(is_lof)",
+    hourly = (
+        lof.screen(variants, rules)
+        .withColumn("window_start", F.window("annotated_at", "1 hour")["start"])
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_variants"),
+            F.count_if(is_pass()).alias("n_pass"),
+            F.count_if(F.isnull("filters")).alias("n_unfiltered"),
+            F.count_if("wrong_length").alias("n_wrong_length"),
+            F.count_if(lof.has_picks()).alias("n_lof"),
+        )
     )
     return UpsertSink(hourly, folder, keys)

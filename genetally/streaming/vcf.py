@@ -5,7 +5,6 @@ that is replayed after a stop is recognised by its number and changes nothing.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,43 +12,49 @@ from pyspark.sql.streaming import StreamingQuery
 from genetally.cluster import collect_bounded, concurrently, materialize, temporary_scratch
 from genetally.functions.consequence import AnnotationRules
 from genetally.operators.counts import LofTable
+from genetally.operators.joins import Lookup
 from genetally.operators.lof import Selection
 from genetally.operators.matrix import dense_counts
 from genetally.plans.deliveries import add_delivery
-from genetally.plans.inputs import Selected, VcfInput
+from genetally.plans.inputs import VcfInput
 from genetally.plans.outputs import Outputs
 from genetally.plans.quarantine import quarantine
 from genetally.sources import vcf_header, vcf_records
+from genetally.sources.vcf_folder import VcfFolder, arriving_files
 from genetally.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, start
 
 _COUNTS_SCHEMA = "chrom STRING, gene_symbol STRING, s STRING, num_hom_alt BIGINT, num_het BIGINT, defined_sites BIGINT"
 
+# Turns one batch of a stream into its LoF table and its rejected lines.
+_BatchReader = Callable[[DataFrame], tuple[LofTable, DataFrame]]
+
 
 def count_arriving_lines(
-    lines: DataFrame, headers: DataFrame, rules: AnnotationRules, outputs: Outputs, trigger: Trigger = UNTIL_CAUGHT_UP
+    lines: DataFrame, headers: Lookup, rules: AnnotationRules, outputs: Outputs, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Count a stream of VCF lines, in any order and batches. `headers` are their files' column headers."""
     columns = vcf_header.sample_columns(headers)
 
-    def select(batch: DataFrame) -> Selected:
+    def read(batch: DataFrame) -> tuple[LofTable, DataFrame]:
         screened = vcf_records.screen_lines(vcf_records.parse_lines(batch, headers), rules, Selection())
-        kept = materialize(screened.where(vcf_records.REJECTED_OR_LOF), "screened-lines", compact=True)
-        return Selected(vcf_records.lof_table(kept, columns, Selection()).parts, vcf_records.rejected_lines(kept))
+        kept = materialize(screened.where(vcf_records.is_rejected_or_lof()), "screened-lines")
+        return vcf_records.lof_table(kept, columns, Selection()), vcf_records.rejected_lines(kept)
 
-    return _count_batches(vcf_header.selected(lines), select, outputs, trigger)
+    return _count_batches(vcf_header.selected(lines), read, outputs, trigger)
 
 
 def count_landing_files(
     source: VcfInput, outputs: Outputs, trigger: Trigger = UNTIL_CAUGHT_UP, *, files_per_batch: int = 1000
 ) -> StreamingQuery:
     """Count the files of a delivery folder as they land. A file must appear under its name whole."""
+    spark, path, piece_bytes = source.folder.spark, source.folder.path, source.folder.piece_bytes
 
-    def select(batch: DataFrame) -> Selected:
-        names = tuple(row.file_name for row in collect_bounded(batch, files_per_batch, "files in a batch"))
-        landed = replace(source, folder=replace(source.folder, file_names=names))
-        return landed.select(landed.chromosomes(), Selection())
+    def read(batch: DataFrame) -> tuple[LofTable, DataFrame]:
+        names = {row.file_name for row in collect_bounded(batch, files_per_batch, "files in a batch")}
+        landed = VcfFolder.open(spark, path, piece_bytes=piece_bytes).where(lambda file: file.name in names)
+        return source.read(landed.only(batch_prefix=source.batch_prefix), Selection())
 
-    return _count_batches(source.folder.arrivals(files_per_batch), select, outputs, trigger)
+    return _count_batches(arriving_files(spark, path, files_per_batch), read, outputs, trigger)
 
 
 def running_counts(outputs: Outputs) -> DataFrame:
@@ -65,17 +70,15 @@ def quarantined_lines(outputs: Outputs) -> DataFrame:
     return outputs.read_quarantine(list(outputs.quarantine.current()))
 
 
-def _count_batches(
-    arrivals: DataFrame, select: Callable[[DataFrame], Selected], outputs: Outputs, trigger: Trigger
-) -> StreamingQuery:
+def _count_batches(arrivals: DataFrame, read: _BatchReader, outputs: Outputs, trigger: Trigger) -> StreamingQuery:
     def count(batch: DataFrame, number: int) -> None:
         delivery = f"batch-{number}"
         with temporary_scratch(outputs.spark):
-            selected = select(batch)
+            table, rejected = read(batch)
             concurrently(
                 outputs.spark,
-                lambda: quarantine(selected.rejected, outputs.quarantine, [delivery]),
-                lambda: add_delivery(LofTable(**selected.parts).gene_counts(), delivery, outputs),
+                lambda: quarantine(rejected, outputs.quarantine, [delivery]),
+                lambda: add_delivery(table.gene_counts(), delivery, outputs),
             )
         outputs.counts.discard_own_superseded()
 
