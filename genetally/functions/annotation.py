@@ -6,7 +6,7 @@ was missed.
 """
 
 from dataclasses import dataclass
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ _ANY_PREFIX = "|".join(PROBLEM_PREFIXES)
 _ANY_FILTER = "|".join(FILTER_NAMES)
 
 
-class Repair(Enum):
+class Repair(StrEnum):
     """Which commas belong to a field rather than separating records."""
 
     IMPORT = "import"

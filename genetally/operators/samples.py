@@ -6,7 +6,7 @@ there a further column, `roster`, tells the distinct lists apart; a list without
 with a null id.
 """
 
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from genetally.genome import CHROMOSOMES, on_chromosomes
 _CHROMOSOME_BITS = {chrom: 1 << place for place, chrom in enumerate(CHROMOSOMES)}
 
 
-class Matching(Enum):
+class Matching(StrEnum):
     """When a sample counts as shared by all lists."""
 
     POSITION = "position"

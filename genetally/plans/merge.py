@@ -35,12 +35,12 @@ def merge(
     matching: Matching = Matching.POSITION,
     lof_table: bool = True,
     exports: bool = True,
-    deferred: bool = False,
+    credible_only: bool = True,
 ) -> SampleReport:
     """Write the genome-wide gene counts and, unless switched off, the `lof_table` and the `exports`.
 
-    `deferred` applies the PASS and confidence filters to the stored LoF tables, as the run that
-    counted them did. Stops before writing anything if a needed table is absent or incomplete.
+    `credible_only` applies the PASS and confidence filters to LoF tables that were stored without
+    them. Stops before writing anything if a needed table is absent or incomplete.
     """
     stored = outputs.read_counts(chromosomes)
     variants = outputs.read_lof(chromosomes) if lof_table else None
@@ -49,7 +49,7 @@ def merge(
 
     jobs = [partial(report_samples, stored.samples, shared), partial(store_genome_counts, counts, outputs)]
     if variants:
-        wanted = variants.credible() if deferred else variants
+        wanted = variants.credible() if credible_only else variants
         jobs.append(partial(store_genome_lof, wanted.restricted_to(shared), outputs))
     if exports:
         jobs += [partial(export_genome_summary, counts, outputs), partial(export_genome_matrix, counts, outputs)]

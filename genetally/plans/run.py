@@ -6,7 +6,7 @@ complete and does the rest.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +23,7 @@ from genetally.plans.outputs import Outputs
 from genetally.sources.vcf_folder import VcfFolder
 
 
-class Overwrite(Enum):
+class Overwrite(StrEnum):
     """Which complete per-chromosome outputs a run makes again."""
 
     NOTHING = "nothing"
@@ -83,7 +83,6 @@ def run(source: RunInput, outputs: Outputs, options: RunOptions = RunOptions())
     if not chromosomes:
         raise NoInputError(f"the input has none of the chromosomes {', '.join(options.chromosomes or CHROMOSOMES)}")
     redo_later = options.overwrite is not Overwrite.NOTHING
-    filter_stored = options.selection.deferred and options.apply_deferred_filters
 
     imported = []
     for start in range(0, len(chromosomes), options.chromosomes_per_import):
@@ -97,7 +96,7 @@ def run(source: RunInput, outputs: Outputs, options: RunOptions = RunOptions())
         )
 
     table = outputs.read_lof(chromosomes)
-    table = table.credible() if filter_stored else table
+    table = table.credible() if options.apply_deferred_filters else table
     counted = stages.store_gene_counts(table.gene_counts, outputs, chromosomes, overwrite=redo_later)
     counts = outputs.read_counts(chromosomes)
 
@@ -105,7 +104,11 @@ def run(source: RunInput, outputs: Outputs, options: RunOptions = RunOptions())
         if options.chromosomes:
             return None
         return merge(
-            outputs, chromosomes, matching=options.matching, lof_table=options.genome_lof_table, deferred=filter_stored
+            outputs,
+            chromosomes,
+            matching=options.matching,
+            lof_table=options.genome_lof_table,
+            credible_only=options.apply_deferred_filters,
         )
 
     summaries, matrices, samples = concurrently(

@@ -72,5 +72,5 @@ def export_matrices(
     pending = outputs.matrices.pending(chromosomes, overwrite=overwrite)
     if pending:
         with outputs.matrices.new_version(pending) as folder:
-            tsv.write_matrix(counts().on(pending), folder)
+            tsv.write_matrix(counts(), folder, pending)
     return pending

@@ -13,6 +13,7 @@ Nothing that an earlier run wrote is ever deleted; `superseded` lists what may g
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ from genetally.errors import IncompleteOutputError
 from genetally.filesystem import FileSystem, OwnFolder
 from genetally.genome import on_chromosomes
 
+log = logging.getLogger(__name__)
+
 # The scope of an output that is written and replaced as a whole rather than by chromosome.
 WHOLE = ("all",)
 
@@ -86,6 +89,7 @@ class OutputFolder:
         self._own_folders[version.name] = self._files.make_folder(f"{self.path}/{version.name}")
         yield f"{self.path}/{version.name}"
         self._files.publish_text(f"{self.path}/{_MARKERS}/{version.name}.json", json.dumps(vars(version)))
+        log.info("Completed %s/%s", self.path, version.name)
 
     def load(self, read: Callable[[str, Version], DataFrame], chromosomes: Sequence[str] = WHOLE) -> DataFrame:
         """The current rows of `chromosomes`; `read` opens one version folder."""

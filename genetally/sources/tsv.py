@@ -6,13 +6,14 @@ into several files, each with the header line.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genetally.cluster import concurrently, spread
-from genetally.functions.general import after_first, named, percent_decoded
-from genetally.genome import GENE
+from genetally.functions.general import after_first, named, percent_decoded, string_array
+from genetally.genome import CHROMOSOMES, GENE
 from genetally.operators.counts import GeneCounts
 from genetally.operators.matrix import Tiling
 from genetally.operators.summary import gene_summary
@@ -57,24 +58,27 @@ def read_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("chrom", symbol.alias("gene_symbol"), *rows.drop(*GENE).columns)
 
 
-def write_matrix(counts: GeneCounts, folder: str, *, file_bytes: int = MATRIX_FILE_BYTES) -> None:
+def write_matrix(
+    counts: GeneCounts, folder: str, chromosomes: Sequence[str] = CHROMOSOMES, *, file_bytes: int = MATRIX_FILE_BYTES
+) -> None:
     """Write the 0/1/2 matrix: a header line of sample ids, then each gene's symbol and digits.
 
     Lines are ordered by symbol and then chromosome. They are put together from the matrix's tiles
     only in the task that writes their file.
     """
+    counts = counts.on(chromosomes)
     tiling, n_files = concurrently(
         counts.sites.sparkSession, lambda: Tiling(counts.samples), lambda: _files_per_matrix(counts, file_bytes)
     )
     file_key = [*counts.samples.list_key, "file"]
     digits = tiling.digit_runs(counts).withColumn("file", F.pmod(F.hash("gene_symbol"), n_files))
-    ids = _id_runs(tiling, counts).withColumn("file", F.explode(F.sequence(F.lit(0), F.lit(n_files - 1))))
+    ids = _id_runs(tiling, chromosomes).withColumn("file", F.explode(F.sequence(F.lit(0), F.lit(n_files - 1))))
     label = F.coalesce(_encoded_symbol(_MATRIX_CORNER), F.lit(_MATRIX_CORNER))
     runs = F.array_join(F.sort_array(F.collect_list(F.struct("block", "text")))["text"], "")
     (
         spread(digits.unionByName(ids, allowMissingColumns=True), *file_key)
         .groupBy("file", *GENE)
-        .agg(F.concat(label, runs).alias("line"))
+        .agg(F.concat_ws("\t", label, F.substr(runs, F.lit(2))).alias("line"))
         .sortWithinPartitions(*file_key, "gene_symbol", "chrom")
         .select(*file_key, "line")
         .write.partitionBy(*file_key)
@@ -103,12 +107,13 @@ def read_matrix(spark: SparkSession, folder: str, genes: DataFrame | None = None
     return lines.select(*GENE, F.ceil(F.octet_length("gt_line") / 2).alias("n_samples"), "gt_line")
 
 
-def _id_runs(tiling: Tiling, counts: GeneCounts) -> DataFrame:
-    """The header line's `text` per block. Each list also gets an empty run, in case it has no samples."""
-    list_key = counts.samples.list_key
+def _id_runs(tiling: Tiling, chromosomes: Sequence[str]) -> DataFrame:
+    """The header line's `text` per block. Empty runs see to it that a list without samples has one too."""
+    list_key = tiling.samples.list_key
     text = F.array_join(F.transform("members", lambda sample: F.concat(F.lit("\t"), _encoded(sample))), "")
     runs = tiling.blocks.select(*list_key, "block", text.alias("text"))
-    return runs.unionByName(counts.sites.select(*list_key, F.lit("").alias("text")), allowMissingColumns=True)
+    exported = runs.sparkSession.range(1).select(F.explode(string_array(chromosomes)).alias("chrom"))
+    return runs.unionByName(exported.select(*list_key, F.lit("").alias("text")), allowMissingColumns=True)
 
 
 def _files_per_matrix(counts: GeneCounts, file_bytes: int) -> int:

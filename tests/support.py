@@ -1,23 +1,31 @@
 """What the test modules share: the session, the study folders, and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from genetally.operators.joins import BROADCAST_LIMIT_SETTING
 from genetally.session import build_session
 from genetally.sources.tables import SCHEMAS
 
+# Settings under which small tables take the paths of tables that are too large to broadcast.
+AS_IF_HUGE = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def local_session() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # The tables are tiny, so the JVM's quick compiler serves better than its optimising one.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -26,10 +34,39 @@ def local_session() -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling session with other settings, which leaves the shared one as it is."""
+    sibling = spark.newSession()
+    for name, value in settings.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def study_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], names: str) -> DataFrame:
+    return spark.createDataFrame(pa.table([list(column) for column in zip(*rows)], names.split()))
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def evaluated(spark: SparkSession, rule: Callable[[Column], Column], values: Sequence) -> list:
+    """What a row-level rule gives for each of the values."""
+    table = table_of(spark, zip(values), "value")
+    return [row[0] for row in table.select(rule(table["value"])).collect()]
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every file below a folder with its modification time, to show that nothing was rewritten."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a study's tables."""
     with duckdb.connect() as database:
@@ -68,9 +105,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns, of the same types, with the same rows."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The same columns, of the same types, with the same rows. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     expected_types = {field.name: field.dataType.simpleString() for field in from_arrow_schema(expected.schema)}
     assert dict(result.dtypes) == expected_types, f"{result.dtypes} instead of {expected_types}"
     assert_same_rows(rows_of(actual), rows_of(expected, *actual.column_names))
+    return actual.num_rows
