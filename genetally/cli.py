@@ -12,11 +12,14 @@ from genetally.functions.consequence import DEFAULT_RANKS
 from genetally.genome import CHROMOSOMES
 from genetally.operators.lof import Selection
 from genetally.operators.samples import Matching
+from genetally.plans.inputs import VcfInput
 from genetally.plans.merge import merge
 from genetally.plans.outputs import Outputs
-from genetally.plans.run import Overwrite, RunOptions, run_vcf_folder
+from genetally.plans.run import Overwrite, RunOptions, run
+from genetally.plans.study_import import import_study
 from genetally.session import build_session
 from genetally.sources.tables import severity_ranks
+from genetally.sources.vcf_folder import VcfFolder
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +45,7 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> None:
         genome_lof_table=given.genome_lof_table,
         chromosomes_per_import=given.chromosomes_per_import,
     )
-    ranks = severity_ranks(spark.read.parquet(given.ranks)) if given.ranks else DEFAULT_RANKS
-    files = {"header_file": given.header_file, "batch_prefix": given.batch_prefix}
-    result = run_vcf_folder(spark, given.source, given.output, options, ranks=ranks, **files)
+    result = run(_source(spark, given), Outputs(spark, given.output, given.batch_prefix), options)
     log.info("Imported %d of %d chromosomes and reused the rest", len(result.lof_written), len(result.chromosomes))
 
 
@@ -53,32 +54,48 @@ def _merge(spark: SparkSession, given: argparse.Namespace) -> None:
     merge(outputs, given.chromosomes or CHROMOSOMES, matching=given.match_samples, lof_table=given.genome_lof_table)
 
 
+def _import(spark: SparkSession, given: argparse.Namespace) -> None:
+    outputs = Outputs(spark, given.output, given.batch_prefix)
+    traits = spark.read.parquet(given.traits) if given.traits else None
+    study = import_study(_source(spark, given), outputs, traits, strict=given.strict)
+    log.info("The study is in %s", study.data_dir)
+
+
+def _source(spark: SparkSession, given: argparse.Namespace) -> VcfInput:
+    ranks = severity_ranks(spark.read.parquet(given.ranks)) if given.ranks else DEFAULT_RANKS
+    return VcfInput(VcfFolder.open(spark, given.source), ranks, given.header_file, given.batch_prefix)
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="genetally", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
     switch = {"action": argparse.BooleanOptionalAction, "default": True}
+    reading, writing, selecting, merging = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+
+    reading.add_argument("source", help="folder of files named like exome_c21_b0_v1.vcf.gz")
+    reading.add_argument("--header-file", help="the file in it that gives the annotation format (default: c21_b0)")
+    reading.add_argument("--ranks", help="Parquet table of term and severity_rank (default: built in)")
+    reading.add_argument("--strict", action="store_true", help="stop if any line is quarantined")
+
+    writing.add_argument("output", help="folder for all tables and exports")
+    writing.add_argument("--batch-prefix", default="", help="trial on the batches whose number starts so")
 
-    run = commands.add_parser("run", help="import, count, export and merge; reuses whatever is complete")
-    run.set_defaults(job=_run)
-    run.add_argument("source", help="folder of files named like exome_c21_b0_v1.vcf.gz")
-    run.add_argument("--header-file", help="the file in it that gives the annotation format (default: c21_b0)")
-    run.add_argument("--ranks", help="Parquet table of term and severity_rank (default: built in)")
-    run.add_argument("--all-ids", action="store_true", help="accept symbols of any source; count each site once")
-    run.add_argument("--deferred", action="store_true", help="store by consequence term; filter afterwards")
-    run.add_argument("--repair", type=Repair, choices=list(Repair), default=Repair.IMPORT, help="comma repair rule")
-    run.add_argument("--length-check", **switch, help="quarantine annotations with a wrong-length record")
-    run.add_argument("--record-fields", type=int, default=RECORD_FIELDS, help="fields in a sound record")
-    run.add_argument("--strict", action="store_true", help="stop if any line is quarantined")
-    run.add_argument("--overwrite", type=Overwrite, choices=list(Overwrite), default=Overwrite.NOTHING)
-    run.add_argument("--chromosomes-per-import", type=int, default=len(CHROMOSOMES), help="what a stop can lose")
-
-    merge_only = commands.add_parser("merge", help="make the genome-wide outputs from stored tables alone")
-    merge_only.set_defaults(job=_merge)
-
-    for command in (run, merge_only):
-        command.add_argument("output", help="folder for all tables and exports")
-        command.add_argument("--chromosomes", nargs="+", choices=CHROMOSOMES, default=(), metavar="CHROM")
-        command.add_argument("--batch-prefix", default="", help="trial on the batches whose number starts so")
-        command.add_argument("--match-samples", type=Matching, choices=list(Matching), default=Matching.POSITION)
-        command.add_argument("--genome-lof-table", **switch, help="also merge the LoF variants and their calls")
+    selecting.add_argument("--all-ids", action="store_true", help="accept symbols of any source; count each site once")
+    selecting.add_argument("--deferred", action="store_true", help="store by consequence term; filter afterwards")
+    selecting.add_argument("--repair", type=Repair, choices=list(Repair), default=Repair.IMPORT, help="comma rule")
+    selecting.add_argument("--length-check", **switch, help="quarantine annotations with a wrong-length record")
+    selecting.add_argument("--record-fields", type=int, default=RECORD_FIELDS, help="fields in a sound record")
+    selecting.add_argument("--overwrite", type=Overwrite, choices=list(Overwrite), default=Overwrite.NOTHING)
+    selecting.add_argument("--chromosomes-per-import", type=int, default=len(CHROMOSOMES), help="what a stop can lose")
+
+    merging.add_argument("--chromosomes", nargs="+", choices=CHROMOSOMES, default=(), metavar="CHROM")
+    merging.add_argument("--match-samples", type=Matching, choices=list(Matching), default=Matching.POSITION)
+    merging.add_argument("--genome-lof-table", **switch, help="also merge the LoF variants and their calls")
+
+    parser = argparse.ArgumentParser(prog="genetally", description=__doc__)
+    add_command = parser.add_subparsers(required=True, metavar="command").add_parser
+    everything = [reading, writing, selecting, merging]
+    add_command("run", parents=everything, help="select, count, export and merge").set_defaults(job=_run)
+    add_command("merge", parents=[writing, merging], help="merge stored tables only").set_defaults(job=_merge)
+    importing = add_command("import", parents=[reading, writing], help="make a study of all variants and calls")
+    importing.add_argument("--traits", help="Parquet table of s, sex, age_years, centre and is_case")
+    importing.set_defaults(job=_import)
     return parser

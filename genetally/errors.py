@@ -1,6 +1,6 @@
 """The ways in which a job stops on purpose."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 
 class GeneTallyError(Exception):
@@ -16,11 +16,12 @@ class NoInputError(GeneTallyError):
 
 
 class RejectedInputError(GeneTallyError):
-    """A strict job met input that it had to quarantine."""
+    """A strict job met input that it had to quarantine. `counts` has the number of rows per reason."""
 
-    def __init__(self, counts: Mapping[str, int], quarantine: str):
+    def __init__(self, counts: Mapping[str, int], quarantine: str, examples: Sequence[object]):
         self.counts = dict(counts)
-        super().__init__(f"{sum(counts.values())} input rows were rejected {self.counts}; see {quarantine}")
+        heading = f"{sum(counts.values())} input rows were rejected {self.counts} and are in {quarantine}, such as:"
+        super().__init__("\n  ".join([heading, *map(str, examples)]))
 
 
 class IncompleteOutputError(GeneTallyError):

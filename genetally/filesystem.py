@@ -10,12 +10,12 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        path = self._path(folder)
-        if not self._fs.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+        return sorted(self.file_sizes(folder)) if self.exists(folder) else []
 
     def file_sizes(self, folder: str) -> dict[str, int]:
         """The size in bytes of everything in a folder, by name."""

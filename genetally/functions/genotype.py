@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # The values of `gt_class`, which is null for a missing call, and of the per-gene genotype `gt_lof`.
 HOM_REF, HET, HOM_ALT = 0, 1, 2
 
+# The read depth and genotype quality from which a call is confident.
+MIN_DEPTH, MIN_QUALITY = 10, 20
+
 
 def gt_class(gt: Column) -> Column:
     """Class a call of one or two allele indexes: hom-ref, het or hom-alt. Anything else is null.
@@ -15,10 +18,10 @@ def gt_class(gt: Column) -> Column:
     commonest spellings the pattern matching.
     """
     return (
-        F.when(gt == "0/0", HOM_REF)
-        .when(gt == "0/1", HET)
-        .when(gt == "1/1", HOM_ALT)
-        .when(gt == "./.", None)
+        F.when(gt.isin("0/1", "0|1", "1|0"), HET)
+        .when(gt.contains("."), None)
+        .when(gt.isin("0/0", "0|0"), HOM_REF)
+        .when(gt.isin("1/1", "1|1"), HOM_ALT)
         .when(gt.rlike(r"^0+([/|]0+)?\z"), HOM_REF)
         .when(gt.rlike(r"^0*([1-9][0-9]*)([/|]0*\1)?\z"), HOM_ALT)
         .when(gt.rlike(r"^[0-9]+[/|][0-9]+\z"), HET)
@@ -33,6 +36,11 @@ def gt_class_for_alleles(gt: Column, alleles: Column) -> Column:
     return F.when(F.array_min(hits), HOM_ALT).when(F.array_max(hits), HET).otherwise(HOM_REF)
 
 
+def is_confident(depth: Column, quality: Column) -> Column:
+    """Whether a call is well supported. One of unknown depth or quality is not."""
+    return ((depth >= MIN_DEPTH) & (quality >= MIN_QUALITY)).eqNullSafe(True)
+
+
 def gene_genotype(num_hom_alt: Column, num_het: Column) -> Column:
     """A sample's 0/1/2 genotype for a whole gene: its highest class there, and 0 without any."""
     return F.when(num_hom_alt > 0, HOM_ALT).when(num_het > 0, HET).otherwise(HOM_REF)

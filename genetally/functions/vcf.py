@@ -44,9 +44,12 @@ def file_batch(file_name: Column) -> Column:
     return _name_part(file_name, 2)
 
 
+def is_selected(file_name: Column) -> Column:
+    return file_name.endswith(NAME_SUFFIX) & file_name.rlike(NAME_PATTERN)
+
+
 def _name_part(file_name: Column, group: int) -> Column:
-    first_match = F.get(F.regexp_extract_all(file_name, F.lit(NAME_PATTERN), group), 0)
-    return F.when(file_name.endswith(NAME_SUFFIX), first_match)
+    return F.when(is_selected(file_name), F.regexp_extract(file_name, NAME_PATTERN, group))
 
 
 def is_data_line(line: Column) -> Column:
@@ -80,9 +83,14 @@ def filter_list(text: Column) -> Column:
     return F.when(text == "PASS", F.array()).when(text != ".", F.split(text, ";"))
 
 
+def info_value(info: Column, key: str) -> Column:
+    """The value of the first INFO entry named `key`; null if there is none."""
+    return _first_value(F.split(info, ";"), key)
+
+
 def info_list(info: Column, key: str) -> Column:
-    """The first INFO entry named `key`, split at commas; null if it is absent, empty or a dot."""
-    return let(_first_value(F.split(info, ";"), key), lambda value: F.when(~value.isin("", "."), F.split(value, ",")))
+    """The `info_value` split at commas; null if it is absent, empty or a dot."""
+    return let(info_value(info, key), lambda value: F.when(~value.isin("", "."), F.split(value, ",")))
 
 
 def is_declaration(line: Column) -> Column:

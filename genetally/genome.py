@@ -1,6 +1,7 @@
 """Chromosome names and the columns that identify a gene."""
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,4 +15,10 @@ GENE = ["chrom", "gene_symbol"]
 
 def on_chromosomes(chromosomes: Iterable[str] = CHROMOSOMES) -> Column:
     """Whether a row's `chrom` is one of these. Scans and partitioned tables are pruned by it."""
+    return _is_one_of(tuple(chromosomes))
+
+
+@lru_cache
+def _is_one_of(chromosomes: tuple[str, ...]) -> Column:
+    """Cached because nearly every step asks for it, and each name costs a call to the JVM."""
     return F.col("chrom").isin(*chromosomes)

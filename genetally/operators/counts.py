@@ -18,7 +18,7 @@ from genetally.operators.calls import calls_at, has_class, informative, with_cal
 from genetally.operators.cohort import Cohort, ListedSamples, SharedSamples
 from genetally.operators.joins import Lookup
 from genetally.operators.lof import is_credible
-from genetally.operators.samples import has_rosters
+from genetally.operators.samples import absences, has_rosters
 
 PAIR = ["variant_id", "gene_symbol"]
 CELL = [*GENE, "s"]
@@ -101,7 +101,7 @@ class GeneCounts:
         if not has_rosters(self.sites):
             return self.tallies.withColumn("num_unlisted", F.lit(0).cast("long"))
         per_list = self.sites.withColumnRenamed("n_variants", "num_unlisted")
-        unlisted = self._absences().join(per_list, ["chrom", "roster"]).drop("roster")
+        unlisted = absences(self.samples.columns).join(per_list, ["chrom", "roster"]).drop("roster")
         return _summed(self.tallies.unionByName(unlisted, allowMissingColumns=True), CELL)
 
     def on(self, chromosomes: Iterable[str]) -> "GeneCounts":
@@ -122,21 +122,6 @@ class GeneCounts:
             ListedSamples(self.samples.columns.unionByName(other.samples.columns).distinct()),
         )
 
-    def _absences(self) -> DataFrame:
-        """Each sample of a chromosome with the `roster`s that lack it.
-
-        Both sets hold one number per distinct sample list of a chromosome, normally just one.
-        """
-        columns = self.samples.columns.where(on_chromosomes())
-        at_most_24_rows = F.broadcast(columns.groupBy("chrom").agg(F.collect_set("roster").alias("rosters")))
-        return (
-            columns.where(F.isnotnull("s"))
-            .groupBy("chrom", "s")
-            .agg(F.collect_set("roster").alias("listed_in"))
-            .join(at_most_24_rows, "chrom")
-            .select("chrom", "s", F.explode(F.array_except("rosters", "listed_in")).alias("roster"))
-        )
-
 
 def count_sites(pairs: DataFrame) -> DataFrame:
     """The number of LoF pairs per gene and, for VCF input, per sample list."""

@@ -4,21 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genetally.functions.general import named
-from genetally.functions.genotype import HOM_REF, gt_class_for_alleles
+from genetally.functions.genotype import HOM_REF, gt_class_for_alleles, is_confident
 from genetally.operators.calls import calls_at, classed, has_class, informative
 from genetally.operators.cohort import Cohort
 from genetally.operators.counts import GeneCounts, count_sites, tally
 from genetally.operators.joins import Lookup
 
 
-def counts_of_confident_calls(
-    pairs: Lookup, calls: DataFrame, samples: Cohort, *, min_depth: int = 10, min_quality: int = 20
-) -> GeneCounts:
+def counts_of_confident_calls(pairs: Lookup, calls: DataFrame, samples: Cohort) -> GeneCounts:
     """Count with every call of too low or unknown depth or quality as missing, hom-ref ones too.
 
     The tallies also have `n_masked`, the calls that were defined and are now missing.
     """
-    confident = ((F.col("dp") >= min_depth) & (F.col("gq") >= min_quality)).eqNullSafe(True)
+    confident = is_confident(F.col("dp"), F.col("gq"))
     verdict = named(gt_class=F.when(confident, F.col("gt_class")), masked=~confident & ~has_class(None))
     judged = classed(calls, "dp", "gq").select("variant_id", "s", *verdict)
     placed = calls_at(judged.where(~has_class(HOM_REF)), pairs, samples)

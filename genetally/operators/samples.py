@@ -61,6 +61,22 @@ def shared_samples(columns: DataFrame, matching: Matching = Matching.POSITION) -
     )
 
 
+def absences(columns: DataFrame) -> DataFrame:
+    """Each sample of a chromosome's VCF files with every `roster` of that chromosome that lacks it.
+
+    Both sets hold one number per distinct sample list of a chromosome, normally just one.
+    """
+    columns = columns.where(on_chromosomes())
+    at_most_24_rows = F.broadcast(columns.groupBy("chrom").agg(F.collect_set("roster").alias("rosters")))
+    return (
+        columns.where(F.isnotnull("s"))
+        .groupBy("chrom", "s")
+        .agg(F.collect_set("roster").alias("listed_in"))
+        .join(at_most_24_rows, "chrom")
+        .select("chrom", "s", F.explode(F.array_except("rosters", "listed_in")).alias("roster"))
+    )
+
+
 def sample_sizes(columns: DataFrame) -> DataFrame:
     """The list length and the distinct ids of all 24 chromosomes, which should be equal everywhere."""
     chromosomes = columns.sparkSession.range(1).select(F.explode(string_array(CHROMOSOMES)).alias("chrom"))

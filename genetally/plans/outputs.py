@@ -34,11 +34,14 @@ class Outputs:
         self.genome_summary = self.export("genome_gene_summary")
         self.genome_matrix = self.export("genome_gene_matrix")
 
+    def path(self, name: str) -> str:
+        return f"{self.prefix}/{name}{self._suffix}"
+
     def table(self, name: str, upstream: OutputFolder | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.prefix}/{name}{self._suffix}", upstream)
+        return StoredTable(self.spark, self.path(name), upstream)
 
     def export(self, name: str, upstream: OutputFolder | None = None) -> OutputFolder:
-        return OutputFolder(self.spark, f"{self.prefix}/{name}{self._suffix}", upstream)
+        return OutputFolder(self.spark, self.path(name), upstream)
 
     def read_quarantine(self, chromosomes: Sequence[str] = CHROMOSOMES) -> DataFrame:
         return self.quarantine.read("rejected", chromosomes)

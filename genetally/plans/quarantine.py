@@ -12,6 +12,8 @@ from genetally.sources.store import WHOLE, StoredTable
 
 log = logging.getLogger(__name__)
 
+_EXAMPLES = 5
+
 
 def quarantine(
     rejected: DataFrame, table: StoredTable, chromosomes: Sequence[str] = WHOLE, *, strict: bool = False
@@ -21,11 +23,11 @@ def quarantine(
     With `strict`, any row at all stops the job, after the rows were stored for inspection.
     """
     table.write({"rejected": rejected}, chromosomes, by_chrom=False)
-    per_reason = table.read("rejected", chromosomes).groupBy("reason").count()
-    counts = dict(sorted(collect_bounded(per_reason, len(Reason), "reasons for rejection")))
+    stored = table.read("rejected", chromosomes)
+    counts = dict(sorted(collect_bounded(stored.groupBy("reason").count(), len(Reason), "reasons for rejection")))
     if counts:
         location = table.location(chromosomes[0])
         if strict:
-            raise RejectedInputError(counts, location)
+            raise RejectedInputError(counts, location, stored.drop("line_text", "info_vep").take(_EXAMPLES))
         log.warning("Quarantined %d input rows %s in %s", sum(counts.values()), counts, location)
     return counts

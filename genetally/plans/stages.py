@@ -61,7 +61,7 @@ def export_summaries(
     pending = outputs.summaries.pending(chromosomes, overwrite=overwrite)
     if pending:
         with outputs.summaries.new_version(pending) as folder:
-            tsv.write_summary(counts().on(pending), folder)
+            tsv.write_summary(counts(), folder, pending)
     return pending
 
 

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genetally.cluster import materialize
 from genetally.functions.genotype import is_pass
-from genetally.genome import GENE
+from genetally.genome import AUTOSOMES, GENE
+from genetally.models import hardy_weinberg
 from genetally.models.co_carriers import co_carried_genes
 from genetally.models.sample_matrix import SampleMatrix
 from genetally.operators import burden, lof, phase
 from genetally.operators.calls import calls_at, carried, place_calls
 from genetally.operators.joins import Lookup
+from genetally.operators.summary import gene_summary
 from genetally.queries.common import genome_counts, lof_pairs, lof_table, with_listed_samples
 from genetally.sources.tables import Study
 
@@ -21,6 +23,15 @@ def gene_knockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return burden.knockouts(place_calls(carried(study.calls), pairs, samples))
 
 
+def gene_homozygote_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genome-wide statistics of the autosomal genes, with the chance of so few homozygotes.
+
+    A low `oe` alone can be luck. A low `p_hom_deficit` suggests that losing both copies is not tolerated.
+    """
+    summary = gene_summary(genome_counts(Study(spark, data_dir)).on(AUTOSOMES)).drop("n_variants")
+    return hardy_weinberg.with_exact_tests(summary, "no_lofs", "obs_het_lof", "obs_hom_lof", spread_by="gene_symbol")
+
+
 def compound_het_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """For LoF variants seen together in a gene, the chance that they lie on different copies."""
     return phase.phase_estimates(lof_table(Study(spark, data_dir), store_calls=True))

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from genetally.functions.genotype import is_pass
+from genetally.genome import AUTOSOMES, on_chromosomes
+from genetally.models import hardy_weinberg
 from genetally.operators import calls, relatedness, sample_load, samples
 from genetally.operators.cohort import ListedSamples, SharedSamples
 from genetally.plans.merge import report_samples
@@ -39,6 +42,14 @@ def genotype_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.class_counts(study.variants, study.calls, ListedSamples(study.columns))
 
 
+def variant_hardy_weinberg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each PASS autosomal variant's exact test of Hardy-Weinberg equilibrium, which exposes miscalled sites."""
+    study = Study(spark, data_dir)
+    variants = study.variants.where(on_chromosomes(AUTOSOMES) & is_pass())
+    counted = calls.class_counts(variants, study.calls, ListedSamples(study.columns))
+    return hardy_weinberg.with_exact_tests(counted, "n_hom_ref", "n_het", "n_hom_alt", spread_by="variant_id")
+
+
 def orphan_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls of unknown variants or unlisted samples, which drop out of every count."""
     study = Study(spark, data_dir)

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Annotation text compresses tenfold and is costly to parse, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # A run builds and compiles many plans. These three make that cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

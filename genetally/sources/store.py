@@ -1,10 +1,10 @@
 """Output folders whose content counts only once it is marked complete.
 
-Every write goes to a new version folder and ends by publishing a marker that names the chromosomes
-it covers::
+Every write goes to a new version folder and ends by publishing a marker there that names the
+chromosomes it covers::
 
     <output>/00000001-3f2a9c1e/<part>/chrom=7/part-....parquet
-    <output>/_complete/00000001-3f2a9c1e.json
+    <output>/00000001-3f2a9c1e/_COMPLETE.json
 
 A chromosome's content is that of the newest marker that names it. So a stopped job leaves nothing
 that could be mistaken for a result, a failed overwrite leaves the earlier result readable, one
@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 # The scope of an output that is written and replaced as a whole rather than by chromosome.
 WHOLE = ("all",)
 
-_MARKERS = "_complete"
+_MARKER = "_COMPLETE.json"
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class OutputFolder:
         self.path = path
         self.upstream = upstream
         self._files = FileSystem(spark, path)
-        self._markers: dict[str, Version] = {}
+        self._known: dict[str, Version] = {}
         self._own_folders: dict[str, OwnFolder] = {}
 
     def current(self) -> dict[str, Version]:
@@ -86,10 +86,11 @@ class OutputFolder:
         number = int(earlier[-1].name.partition("-")[0]) + 1 if earlier else 1
         made_from = {chrom: name for chrom, name in self._upstream_names().items() if chrom in chromosomes}
         version = Version(f"{number:08d}-{uuid.uuid4().hex[:8]}", list(chromosomes), made_from, notes)
-        self._own_folders[version.name] = self._files.make_folder(f"{self.path}/{version.name}")
-        yield f"{self.path}/{version.name}"
-        self._files.publish_text(f"{self.path}/{_MARKERS}/{version.name}.json", json.dumps(vars(version)))
-        log.info("Completed %s/%s", self.path, version.name)
+        folder = f"{self.path}/{version.name}"
+        self._own_folders[version.name] = self._files.make_folder(folder)
+        yield folder
+        self._files.publish_text(f"{folder}/{_MARKER}", json.dumps(vars(version)))
+        log.info("Completed %s", folder)
 
     def load(self, read: Callable[[str, Version], DataFrame], chromosomes: Sequence[str] = WHOLE) -> DataFrame:
         """The current rows of `chromosomes`; `read` opens one version folder."""
@@ -111,15 +112,17 @@ class OutputFolder:
             self._own_folders.pop(name).remove()
 
     def _complete_versions(self) -> list[Version]:
-        files = [name for name in self._files.names_in(f"{self.path}/{_MARKERS}") if name.endswith(".json")]
-        for file in files:
-            if file not in self._markers:
-                self._markers[file] = Version(**json.loads(self._files.read_text(f"{self.path}/{_MARKERS}/{file}")))
-        return [self._markers[file] for file in files]
+        """Oldest first. A marker never changes, so each is read only once."""
+        names = self._files.names_in(self.path)
+        for name in names:
+            marker = f"{self.path}/{name}/{_MARKER}"
+            if name not in self._known and self._files.exists(marker):
+                self._known[name] = Version(**json.loads(self._files.read_text(marker)))
+        return [self._known[name] for name in names if name in self._known]
 
     def _superseded_names(self) -> list[str]:
-        unused = set(self._files.names_in(self.path)) - {version.name for version in self.current().values()}
-        return [version.name for version in self._complete_versions() if version.name in unused]
+        in_use = {version.name for version in self.current().values()}
+        return [version.name for version in self._complete_versions() if version.name not in in_use]
 
     def _upstream_names(self) -> dict[str, str]:
         return {chrom: version.name for chrom, version in self.upstream.current().items()} if self.upstream else {}

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from genetally.cluster import concurrently, spread
 from genetally.functions.general import after_first, named, percent_decoded, string_array
 from genetally.genome import CHROMOSOMES, GENE
+from genetally.operators.cohort import Cohort
 from genetally.operators.counts import GeneCounts
 from genetally.operators.matrix import Tiling
 from genetally.operators.summary import gene_summary
 
-MATRIX_FILE_BYTES = 256 * 2**20
+MATRIX_FILE_BYTES = 64 * 2**20
 
 _SUMMARY_SCHEMA = (
     "chrom STRING, gene_symbol STRING, no_lofs BIGINT, obs_het_lof BIGINT, obs_hom_lof BIGINT, defined BIGINT, "
@@ -26,36 +27,25 @@ _SUMMARY_SCHEMA = (
 )
 _MISSING = "NA"
 _MATRIX_CORNER = "gene_symbol"
-_SUMMARY_DIALECT = {"sep": "\t", "header": True, "nullValue": _MISSING, "quote": ""}
-_FILE_OPTIONS = {
-    "compression": "gzip",
-    "extension": "tsv",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 
 # The characters that are percent-encoded in symbols and ids, so that no field ever needs quotes.
 _RESERVED = "%#\t\r\n\0"
 
 
-def write_summary(counts: GeneCounts, folder: str) -> None:
-    """Write the gene statistics, ordered by symbol. Missing values are `NA`."""
-    list_key = counts.samples.list_key
-    rows = gene_summary(counts).withColumn("gene_symbol", _encoded_symbol(_MISSING))
-    (
-        (spread(rows, *list_key) if list_key else rows.hint("rebalance"))
-        .sortWithinPartitions(*list_key, "gene_symbol", "chrom")
-        .write.partitionBy(*list_key)
-        .options(**_SUMMARY_DIALECT, **_FILE_OPTIONS)
-        .csv(folder, mode="append")
-    )
+def write_summary(counts: GeneCounts, folder: str, chromosomes: Sequence[str] = CHROMOSOMES) -> None:
+    """Write the gene statistics, ordered by symbol and then chromosome. Missing values are `NA`."""
+    file_key = [*counts.samples.list_key, "file"]
+    summary = gene_summary(counts.on(chromosomes)).withColumn("gene_symbol", _encoded_symbol(_MISSING))
+    line = F.array_join(F.array(*(F.col(name).cast("string") for name in summary.columns)), "\t", _MISSING)
+    headers = _lists(counts.samples, chromosomes).withColumn("line", F.lit("\t".join(summary.columns)))
+    lines = summary.select(*GENE, line.alias("line")).unionByName(headers, allowMissingColumns=True)
+    _write_lines(spread(lines.withColumn("file", F.lit(0)), *file_key), file_key, folder)
 
 
 def read_summary(spark: SparkSession, folder: str) -> DataFrame:
-    rows = spark.read.schema(_SUMMARY_SCHEMA).options(**_SUMMARY_DIALECT, mode="FAILFAST").csv(folder)
-    symbol = percent_decoded(F.coalesce("gene_symbol", F.lit("")))
-    return rows.select("chrom", symbol.alias("gene_symbol"), *rows.drop(*GENE).columns)
+    dialect = {"sep": "\t", "header": True, "nullValue": _MISSING, "quote": "", "mode": "FAILFAST"}
+    rows = spark.read.csv(folder, _SUMMARY_SCHEMA, recursiveFileLookup=True, **dialect)
+    return rows.withColumn("gene_symbol", percent_decoded(F.coalesce("gene_symbol", F.lit(""))))
 
 
 def write_matrix(
@@ -75,17 +65,12 @@ def write_matrix(
     ids = _id_runs(tiling, chromosomes).withColumn("file", F.explode(F.sequence(F.lit(0), F.lit(n_files - 1))))
     label = F.coalesce(_encoded_symbol(_MATRIX_CORNER), F.lit(_MATRIX_CORNER))
     runs = F.array_join(F.sort_array(F.collect_list(F.struct("block", "text")))["text"], "")
-    (
+    lines = (
         spread(digits.unionByName(ids, allowMissingColumns=True), *file_key)
         .groupBy("file", *GENE)
         .agg(F.concat_ws("\t", label, F.substr(runs, F.lit(2))).alias("line"))
-        .sortWithinPartitions(*file_key, "gene_symbol", "chrom")
-        .select(*file_key, "line")
-        .write.partitionBy(*file_key)
-        # A line is a single CSV field, and the separator is one that no line contains.
-        .options(sep="#", quote="", maxRecordsPerFile=0, **_FILE_OPTIONS)
-        .csv(folder, mode="append")
     )
+    _write_lines(lines, file_key, folder)
 
 
 def read_matrix(spark: SparkSession, folder: str, genes: DataFrame | None = None) -> DataFrame:
@@ -107,13 +92,29 @@ def read_matrix(spark: SparkSession, folder: str, genes: DataFrame | None = None
     return lines.select(*GENE, F.ceil(F.octet_length("gt_line") / 2).alias("n_samples"), "gt_line")
 
 
+def _write_lines(lines: DataFrame, file_key: Sequence[str], folder: str) -> None:
+    """Write lines that are partitioned by `file_key`. A header line has no symbol, and so sorts first."""
+    (
+        lines.sortWithinPartitions(*file_key, "gene_symbol", "chrom")
+        .select(*file_key, "line")
+        .write.partitionBy(*file_key)
+        .options(compression="gzip", extension="tsv", maxRecordsPerFile=0)
+        # Unlike the text writer, this one can name files .tsv.gz. No line contains its separator.
+        .csv(folder, "append", sep="#", quote="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    )
+
+
+def _lists(samples: Cohort, chromosomes: Sequence[str]) -> DataFrame:
+    """One row for each sample list that is exported, even if it has neither genes nor samples."""
+    one_row = samples.columns.sparkSession.range(1, numPartitions=1).drop("id")
+    return one_row.withColumn("chrom", F.explode(string_array(chromosomes))) if samples.list_key else one_row
+
+
 def _id_runs(tiling: Tiling, chromosomes: Sequence[str]) -> DataFrame:
-    """The header line's `text` per block. Empty runs see to it that a list without samples has one too."""
-    list_key = tiling.samples.list_key
+    """The header line's `text` per block: a tab and an id for each member."""
     text = F.array_join(F.transform("members", lambda sample: F.concat(F.lit("\t"), _encoded(sample))), "")
-    runs = tiling.blocks.select(*list_key, "block", text.alias("text"))
-    exported = runs.sparkSession.range(1).select(F.explode(string_array(chromosomes)).alias("chrom"))
-    return runs.unionByName(exported.select(*list_key, F.lit("").alias("text")), allowMissingColumns=True)
+    runs = tiling.blocks.withColumn("text", text).drop("members")
+    return runs.unionByName(_lists(tiling.samples, chromosomes), allowMissingColumns=True)
 
 
 def _files_per_matrix(counts: GeneCounts, file_bytes: int) -> int:

@@ -10,10 +10,11 @@ import logging
 import math
 import re
 import sys
+from bisect import bisect_right
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
-from itertools import islice
+from functools import cached_property
+from itertools import accumulate, islice
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -37,7 +38,9 @@ log = logging.getLogger(__name__)
 MIN_PIECE_BYTES = 2**20
 MAX_PIECE_BYTES = 32 * 2**20
 
+_BUFFER_BYTES = 2**20
 _BATCH_BYTES = 8 * 2**20
+_COLUMN_HEADER = vcf.COLUMN_HEADER.encode()
 
 # Yields some lines of an open file, given the offset at which a task's piece of it starts.
 _PieceReader = Callable[[BinaryIO, int], Iterable[bytes]]
@@ -98,7 +101,7 @@ class VcfFolder:
         """The files' `vcf_header.column_headers`. Where possible, each is read no further than that line."""
         if not self._is_seekable:
             return vcf_header.column_headers(self._read_text([file.name for file in self.files]))
-        return vcf_header.column_headers(self._read_pieces(self._whole_files(self.files), _column_header))
+        return vcf_header.column_headers(self._read_pieces(self.files, _column_header))
 
     def scan(self, parse: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
         """Read the files once, and return the parsed lines that satisfy `keep`.
@@ -121,18 +124,16 @@ class VcfFolder:
         step = self.piece_bytes or self._fair_share()
         large = [file for file in self.files if file.size > 2 * step and self._is_seekable]
         ordinary = sorted({file.name for file in self.files} - {file.name for file in large})
-        parts = [self._read_text(ordinary)]
-        if large:
-            files = self._whole_files(large)
-            ranges = files.withColumn("piece", F.explode(F.sequence("piece", F.col("size") - 1, F.lit(step))))
-            n_ranges = sum(math.ceil(file.size / step) for file in large)
+        lines = self._read_text(ordinary)
+        if not large:
+            return lines
 
-            def block_range(file: BinaryIO, start: int) -> Iterable[bytes]:
-                return bgzf.lines_in_range(file, start, start + step) if bgzf.is_block_compressed(file) else ()
+        def block_range(file: BinaryIO, start: int) -> Iterable[bytes]:
+            return bgzf.lines_in_range(file, start, start + step) if bgzf.is_block_compressed(file) else ()
 
-            parts.append(self._read_pieces(ranges.repartition(n_ranges, "file_name", "piece"), block_range))
-            parts.append(spread(self._read_pieces(files, _unless_block_compressed), "file_name", "line_no"))
-        return reduce(DataFrame.unionByName, parts)
+        in_ranges = self._read_pieces(large, block_range, step)
+        unsplittable = spread(self._read_pieces(large, _unless_block_compressed), "file_name", "line_no")
+        return in_ranges.unionByName(unsplittable).unionByName(lines)
 
     def _fair_share(self) -> int:
         four_waves = sum(file.size for file in self.files) // (4 * self.spark.sparkContext.defaultParallelism)
@@ -149,22 +150,23 @@ class VcfFolder:
         )
         return self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=any_of_names).select(*columns)
 
-    def _whole_files(self, files: Sequence[VcfFile]) -> DataFrame:
-        schema = pa.schema({"file_name": pa.string(), "size": pa.int64(), "piece": pa.int64()})
-        rows = [{"file_name": file.name, "size": file.size, "piece": 0} for file in files]
-        return self.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+    def _read_pieces(self, files: Sequence[VcfFile], read: _PieceReader, step: int | None = None) -> DataFrame:
+        """The lines that `read` yields for each piece of the files, numbered within the piece.
 
-    def _read_pieces(self, pieces: DataFrame, read: _PieceReader) -> DataFrame:
-        """The lines that `read` yields for each `file_name` and `piece`, numbered within the piece."""
-        uri = self._uri
+        With `step`, a piece starts every so many bytes and has a task of its own. Otherwise it is a file.
+        """
+        uri, names = self._uri, [file.name for file in files]
+        *first_pieces, n_pieces = accumulate((math.ceil(file.size / step) if step else 1 for file in files), initial=0)
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = pyarrow.fs.FileSystem.from_uri(uri)
-            for batch in batches:
-                for name, piece in zip(batch["file_name"].to_pylist(), batch["piece"].to_pylist()):
-                    with io.BufferedReader(files.open_input_file(f"{folder}/{name}"), MIN_PIECE_BYTES) as file:
-                        yield from _line_batches(name, piece, iter(read(file, piece)))
-
+            file_system, folder = pyarrow.fs.FileSystem.from_uri(uri)
+            for piece in (number for batch in batches for number in batch["id"].to_pylist()):
+                index = bisect_right(first_pieces, piece) - 1
+                start = (piece - first_pieces[index]) * step if step else 0
+                with io.BufferedReader(file_system.open_input_file(f"{folder}/{names[index]}"), _BUFFER_BYTES) as file:
+                    yield from _line_batches(names[index], piece, iter(read(file, start)))
+
+        pieces = self.spark.range(n_pieces, numPartitions=n_pieces if step else None)
         lines = pieces.mapInArrow(task, "file_name STRING, piece BIGINT, line_no BIGINT, line_text BINARY")
         return lines.withColumn("line_text", _without_carriage_return(F.col("line_text").cast("string")))
 
@@ -195,7 +197,7 @@ def _without_carriage_return(line: Column) -> Column:
 
 
 def _column_header(file: BinaryIO, _: int) -> Iterable[bytes]:
-    return islice((line for line in bgzf.all_lines(file) if line.startswith(vcf.COLUMN_HEADER.encode())), 1)
+    return islice((line for line in bgzf.all_lines(file) if line.startswith(_COLUMN_HEADER)), 1)
 
 
 def _unless_block_compressed(file: BinaryIO, _: int) -> Iterable[bytes]:

@@ -16,7 +16,8 @@ from genetally.operators.joins import Lookup
 
 def selected(lines: DataFrame) -> DataFrame:
     """The lines of the files that the name pattern selects, with each file's `chrom`."""
-    return lines.withColumn("chrom", vcf.file_chrom(F.col("file_name"))).where(F.isnotnull("chrom"))
+    name = F.col("file_name")
+    return lines.where(vcf.is_selected(name)).withColumn("chrom", F.regexp_extract(name, vcf.NAME_PATTERN, 1))
 
 
 def manifest(lines: DataFrame) -> DataFrame:
@@ -27,8 +28,7 @@ def manifest(lines: DataFrame) -> DataFrame:
         "n_data_lines": F.count_if(vcf.is_data_line(line)),
         "n_samples": _of_first(line.startswith(vcf.COLUMN_HEADER), F.size(vcf.sample_fields(line))).cast("long"),
     }
-    chrom = vcf.file_chrom(name)
-    by_name = named(selected=chrom.isNotNull(), chrom=chrom, batch_label=vcf.file_batch(name))
+    by_name = named(selected=vcf.is_selected(name), chrom=vcf.file_chrom(name), batch_label=vcf.file_batch(name))
     return lines.groupBy(name).agg(*named(**contents)).select(name, *by_name, *contents)
 
 

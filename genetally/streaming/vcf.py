@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from genetally.cluster import collect_bounded, concurrently, materialize, temporary_scratch
+from genetally.filesystem import FileSystem
 from genetally.functions.consequence import AnnotationRules
 from genetally.operators.counts import LofTable
 from genetally.operators.joins import Lookup
@@ -20,10 +21,15 @@ from genetally.plans.inputs import VcfInput
 from genetally.plans.outputs import Outputs
 from genetally.plans.quarantine import quarantine
 from genetally.sources import vcf_header, vcf_records
+from genetally.sources.store import StoredTable
 from genetally.sources.vcf_folder import VcfFolder, arriving_files
 from genetally.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, start
 
 _COUNTS_SCHEMA = "chrom STRING, gene_symbol STRING, s STRING, num_hom_alt BIGINT, num_het BIGINT, defined_sites BIGINT"
+_REJECTED_SCHEMA = "chrom STRING, file_name STRING, line_no BIGINT, reason STRING, line_text STRING"
+
+# The output that has a quarantine table per batch.
+_QUARANTINE = "quarantine_by_batch"
 
 # Turns one batch of a stream into its LoF table and its rejected lines.
 _BatchReader = Callable[[DataFrame], tuple[LofTable, DataFrame]]
@@ -67,7 +73,10 @@ def running_counts(outputs: Outputs) -> DataFrame:
 
 def quarantined_lines(outputs: Outputs) -> DataFrame:
     """The lines that all batches so far have set aside."""
-    return outputs.read_quarantine(list(outputs.quarantine.current()))
+    spark, folder = outputs.spark, outputs.path(_QUARANTINE)
+    tables = (StoredTable(spark, f"{folder}/{name}") for name in FileSystem(spark, folder).names_in(folder))
+    paths = [f"{table.location()}/rejected" for table in tables if table.current()]
+    return spark.read.schema(_REJECTED_SCHEMA).parquet(*paths)
 
 
 def _count_batches(arrivals: DataFrame, read: _BatchReader, outputs: Outputs, trigger: Trigger) -> StreamingQuery:
@@ -77,9 +86,9 @@ def _count_batches(arrivals: DataFrame, read: _BatchReader, outputs: Outputs, tr
             table, rejected = read(batch)
             concurrently(
                 outputs.spark,
-                lambda: quarantine(rejected, outputs.quarantine, [delivery]),
+                lambda: quarantine(rejected, StoredTable(outputs.spark, f"{outputs.path(_QUARANTINE)}/{delivery}")),
                 lambda: add_delivery(table.gene_counts(), delivery, outputs),
             )
         outputs.counts.discard_own_superseded()
 
-    return start(arrivals.writeStream.foreachBatch(count), outputs.counts.path, trigger)
+    return start(arrivals.writeStream.foreachBatch(count), outputs.path("count_stream"), trigger)

@@ -101,7 +101,7 @@ def test_broken_lines_are_quarantined_with_their_place(finished):
 
 
 def test_a_strict_run_stops_with_their_count_and_completes_nothing(spark, source, tmp_path):
-    with pytest.raises(RejectedInputError) as stop:
+    with pytest.raises(RejectedInputError, match="line_no=9, reason='bad_pos'") as stop:
         run_vcf_folder(spark, source, str(tmp_path), RunOptions(strict=True))
     assert stop.value.counts == {"annotation_length": 1, "bad_pos": 1}
     assert Outputs(spark, str(tmp_path)).lof.pending(PRESENT) == PRESENT
@@ -123,7 +123,7 @@ def test_selection_modes(spark, source, selection, expected):
 
 
 def test_a_stopped_run_resumes_without_reading_what_it_has_stored(spark, tmp_path, monkeypatch):
-    def stop_halfway(counts, folder: str) -> None:
+    def stop_halfway(counts, folder: str, chromosomes) -> None:
         Path(folder, "part-0.tsv").write_text("half a li")
         raise InterruptedError
 
