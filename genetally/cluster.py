@@ -35,7 +35,7 @@ def _application_folder(spark: SparkSession, shared: str | None) -> str:
     return folder.location
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **parquet_options: int) -> DataFrame:
     """Write `rows` to shared scratch space and continue from the written copy.
 
     This cuts the lineage in a way that survives lost executors, and it lets several jobs share one
@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from genetally.functions.general import after_first, let
+from genetally.functions.general import after_first, let, named
 from genetally.genome import CHROMOSOMES
 
 # The columns of a data line that come before the samples.
@@ -78,6 +78,16 @@ def sample_fields(line: Column) -> Column:
     return F.coalesce(F.split(F.get(split_line(line), len(FIXED_COLUMNS)), "\t"), F.array())
 
 
+def sparse_cells(line: Column) -> Column:
+    """The `col_pos` and `gt` of a data line's samples, without those that are hom-ref in a usual spelling."""
+
+    def cell(field: Column, place: Column) -> Column:
+        call = F.struct(*named(col_pos=place.cast("long"), gt=F.substring_index(field, ":", 1)))
+        return F.when(~F.substring(field, 1, 4).isin("0/0:", "0|0:", "0/0", "0|0"), call)
+
+    return F.array_compact(F.transform(sample_fields(line), cell))
+
+
 def filter_list(text: Column) -> Column:
     """FILTER as a list: empty for PASS, null if the site was never filtered."""
     return F.when(text == "PASS", F.array()).when(text != ".", F.split(text, ";"))

@@ -73,18 +73,17 @@ def _parse(lines: DataFrame, headers: Lookup) -> DataFrame:
     """The parsed lines with their site measures and sparse `cells`. Only broken lines keep their text."""
     line = F.col("line_text")
     info, keys = (vcf.fixed_field(F.col("parts"), name) for name in ("INFO", "FORMAT"))
-    return (
+    return vcf_records.with_rejected_text_only(
         vcf_records.parse_lines(lines, headers)
         .withColumn("parts", vcf.split_line(line))
         .withColumn("info_qd", to_decimal(vcf.info_value(info, "QD")))
         .withColumn("info_mq", to_decimal(vcf.info_value(info, "MQ")))
-        .withColumn("cells", F.when(is_sound(), _sparse_cells(line, F.split(keys, ":"))))
-        .withColumn("line_text", F.when(is_rejected(), line))
+        .withColumn("cells", F.when(is_sound(), _cells_with_support(line, F.split(keys, ":"))))
         .drop("parts")
     )
 
 
-def _sparse_cells(line: Column, format_keys: Column) -> Column:
+def _cells_with_support(line: Column, format_keys: Column) -> Column:
     """A line's `col_pos`, `gt`, `dp` and `gq` for every sample that is not a confident hom-ref."""
 
     def cells(positions: Column) -> Column:
@@ -102,9 +101,8 @@ def _sparse_cells(line: Column, format_keys: Column) -> Column:
 
 
 def _calls(variants: DataFrame, columns: Lookup) -> DataFrame:
-    sites = ["variant_id", "chrom", "roster", "called_at"]
-    cells = variants.select(*sites, F.inline("cells"))
-    listed = columns.join(cells, ["chrom", "roster", "col_pos"], spread_by="variant_id").where("is_first")
+    sites = ["variant_id", "chrom", "roster", "pos", "called_at"]
+    listed = vcf_records.with_sample_ids(variants.select(*sites, F.inline("cells")), columns)
     absent = Lookup.stored(absences(columns.table), "absences")
     unlisted = absent.join(variants.select(*sites), ["chrom", "roster"], spread_by="variant_id")
     return listed.unionByName(unlisted, allowMissingColumns=True)

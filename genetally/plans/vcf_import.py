@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genetally.functions import vcf
 from genetally.genome import CHROMOSOMES
 from genetally.plans.outputs import Outputs
 from genetally.plans.quarantine import quarantine
@@ -19,8 +20,7 @@ def import_variants(folder: VcfFolder, outputs: Outputs, *, strict: bool = False
     headers, chromosomes = folder.column_headers(), folder.chromosomes or CHROMOSOMES
 
     def parse(lines: DataFrame) -> DataFrame:
-        parsed = vcf_records.parse_lines(lines, headers)
-        return parsed.withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
+        return vcf_records.with_rejected_text_only(vcf_records.parse_lines(lines, headers))
 
     records = folder.scan(parse, keep=is_sound() | is_rejected())
 
@@ -41,8 +41,9 @@ def import_calls(lines: DataFrame, outputs: Outputs) -> DataFrame:
     headers = vcf_header.column_headers(lines)
     columns = vcf_header.sample_columns(headers)
     sound = vcf_records.parse_lines(vcf_header.selected(lines), headers).where(is_sound())
+    cells = vcf.sparse_cells(F.col("line_text"))
     parts = {
-        "calls": vcf_records.line_calls(sound, columns, "file_name", "chrom", "pos", "alleles"),
+        "calls": vcf_records.line_calls(sound, cells, columns, "file_name", "chrom", "pos", "alleles"),
         "samples": columns.table,
         "files": headers.table.select("file_name", "roster"),
     }

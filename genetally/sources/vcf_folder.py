@@ -41,6 +41,14 @@ MAX_PIECE_BYTES = 32 * 2**20
 _BUFFER_BYTES = 2**20
 _BATCH_BYTES = 8 * 2**20
 _COLUMN_HEADER = vcf.COLUMN_HEADER.encode()
+_PIECE_LINES = "file_name STRING, piece BIGINT, line_no BIGINT, line_text BINARY, n_fields INT"
+
+# Parquet's defaults assume short rows. These keep a run of rejected megabyte lines out of one row group.
+_FOR_WIDE_ROWS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 32,
+}
 
 # Yields some lines of an open file, given the offset at which a task's piece of it starts.
 _PieceReader = Callable[[BinaryIO, int], Iterable[bytes]]
@@ -112,8 +120,8 @@ class VcfFolder:
         """
         piece = ["file_name", "piece"]
         parsed = parse(self._lines().withColumn("chrom", vcf.file_chrom(F.col("file_name"))))
-        content = F.struct(*parsed.drop(*piece, "line_no").columns)
-        stored = materialize(parsed.select(*piece, "line_no", F.when(keep, content).alias("kept")), "vcf-scan")
+        content = F.when(keep, F.struct(*parsed.drop(*piece, "line_no").columns)).alias("kept")
+        stored = materialize(parsed.select(*piece, "line_no", content), "vcf-scan", **_FOR_WIDE_ROWS)
         lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("piece"))
         shifts = stored.groupBy(*piece).agg((lines_so_far - F.max("line_no")).alias("shift"))
         kept = Lookup.stored(shifts, "line-shifts").join(stored.where(F.isnotnull("kept")), piece, spread_by="line_no")
@@ -133,7 +141,7 @@ class VcfFolder:
 
         in_ranges = self._read_pieces(large, block_range, step)
         unsplittable = spread(self._read_pieces(large, _unless_block_compressed), "file_name", "line_no")
-        return in_ranges.unionByName(unsplittable).unionByName(lines)
+        return in_ranges.unionByName(unsplittable).unionByName(lines, allowMissingColumns=True)
 
     def _fair_share(self) -> int:
         four_waves = sum(file.size for file in self.files) // (4 * self.spark.sparkContext.defaultParallelism)
@@ -167,7 +175,7 @@ class VcfFolder:
                     yield from _line_batches(names[index], piece, iter(read(file, start)))
 
         pieces = self.spark.range(n_pieces, numPartitions=n_pieces if step else None)
-        lines = pieces.mapInArrow(task, "file_name STRING, piece BIGINT, line_no BIGINT, line_text BINARY")
+        lines = pieces.mapInArrow(task, _PIECE_LINES)
         return lines.withColumn("line_text", _without_carriage_return(F.col("line_text").cast("string")))
 
     @cached_property
@@ -205,7 +213,10 @@ def _unless_block_compressed(file: BinaryIO, _: int) -> Iterable[bytes]:
 
 
 def _line_batches(file_name: str, piece: int, lines: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    """Numbered lines in batches that are bounded in bytes, since one line can be megabytes long."""
+    """Numbered lines in batches that are bounded in bytes, since one line can be megabytes long.
+
+    Their fields are counted here, which on such lines is ten times as fast as with Spark's functions.
+    """
     n_before = 0
     while texts := _next_texts(lines):
         yield pa.record_batch(
@@ -214,6 +225,7 @@ def _line_batches(file_name: str, piece: int, lines: Iterator[bytes]) -> Iterato
                 "piece": pa.repeat(piece, len(texts)),
                 "line_no": pa.array(range(n_before + 1, n_before + len(texts) + 1), pa.int64()),
                 "line_text": pa.array(texts, pa.binary()),
+                "n_fields": pa.array([text.count(b"\t") + 1 for text in texts], pa.int32()),
             }
         )
         n_before += len(texts)

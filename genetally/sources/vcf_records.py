@@ -43,14 +43,16 @@ def parse_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     """Add a variant's columns to each sound data line, and a `reason` to each broken one.
 
     `lines` are those of selected files, and `headers` their `column_headers`. Header lines and empty
-    lines stay, with neither.
+    lines stay, with neither. Fields are not counted again where a reader gives their number as `n_fields`.
     """
     line, n_columns = F.col("line_text"), F.col("n_columns")
+    already_counted = F.col("n_fields") if "n_fields" in lines.columns else F.lit(None)
 
     def judged(parts: Column) -> Column:
+        n_fields = F.coalesce(already_counted, vcf.field_count(parts))
         reason = (
             F.when(n_columns.isNull(), Reason.NO_HEADER)
-            .when((n_columns < len(vcf.FIXED_COLUMNS)) | (vcf.field_count(parts) != n_columns), Reason.FIELD_COUNT)
+            .when((n_columns < len(vcf.FIXED_COLUMNS)) | (n_fields != n_columns), Reason.FIELD_COUNT)
             .when(~vcf.fixed_field(parts, "POS").rlike(r"^[0-9]{1,9}\z"), Reason.BAD_POS)
         )
         return F.struct(*named(reason=reason, site=F.slice(parts, 1, len(vcf.FIXED_COLUMNS))))
@@ -67,7 +69,7 @@ def parse_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
         headers.select("file_name", "n_columns", "roster")
         .join(lines, ["file_name"], "left", spread_by="line_no")
         .select("*", once(F.when(vcf.is_data_line(line), let(vcf.split_line(line), judged))))
-        .select(*lines.columns, "roster", "reason", *variant)
+        .select(*lines.drop("n_fields").columns, "roster", "reason", *variant)
     )
 
 
@@ -77,30 +79,34 @@ def with_length_check(parsed: DataFrame) -> DataFrame:
 
 
 def screen_lines(parsed: DataFrame, rules: AnnotationRules, selection: lof.Selection) -> DataFrame:
-    """Check each line's annotation as `selection` asks, and replace it by its LoF `picks`."""
-    return _rejecting(lof.screen(parsed, rules, selection), selection.rejects()).drop("info_vep", "wrong_length")
+    """Reduce each line to what a run needs: its LoF `picks` and their sparse `cells`, or its rejected text."""
+    checked = _rejecting(lof.screen(parsed, rules, selection), selection.rejects()).drop("info_vep", "wrong_length")
+    return with_rejected_text_only(
+        checked.withColumn("cells", F.when(lof.has_picks(), vcf.sparse_cells(F.col("line_text"))))
+    )
+
+
+def with_rejected_text_only(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_rejected()).select("chrom", "file_name", "line_no", "reason", "line_text")
 
 
-def line_calls(lines: DataFrame, columns: Lookup, *context: str) -> DataFrame:
-    """The calls of sound lines that are not hom-ref: the `context`, `s`, `col_pos`, `gt` and `gt_class`.
+def with_sample_ids(cells: DataFrame, columns: Lookup) -> DataFrame:
+    """Add `s` from the files' `sample_columns`. An id that a file lists twice counts at its first column."""
+    return columns.join(cells, ["chrom", "roster", "col_pos"], spread_by="pos").where("is_first").drop("is_first")
 
-    `columns` are the files' `sample_columns`. The usual spelling of hom-ref is dropped before
-    anything else is done to a field.
-    """
-    keys = dict.fromkeys(["chrom", "roster", "pos", *context])
+
+def line_calls(lines: DataFrame, cells: Column, columns: Lookup, *context: str) -> DataFrame:
+    """The calls among the lines' `cells` that are not hom-ref: the `context`, `s`, `col_pos`, `gt` and `gt_class`."""
     calls = (
-        lines.select(*keys, F.posexplode(vcf.sample_fields(F.col("line_text"))).alias("place", "field"))
-        .where(~F.col("field").startswith("0/0:"))
-        .select(*keys, *named(col_pos=F.col("place").cast("long"), gt=F.substring_index("field", ":", 1)))
+        lines.select(*dict.fromkeys(["chrom", "roster", "pos", *context]), F.inline(cells))
         .withColumn("gt_class", gt_class(F.col("gt")))
         .where(~has_class(HOM_REF))
     )
-    identified = columns.join(calls, ["chrom", "roster", "col_pos"], spread_by="pos").where("is_first")
-    return identified.select(*context, "s", "col_pos", "gt", "gt_class")
+    return with_sample_ids(calls, columns).select(*context, "s", "col_pos", "gt", "gt_class")
 
 
 def lof_table(screened: DataFrame, columns: Lookup, selection: lof.Selection) -> LofTable:
@@ -108,7 +114,7 @@ def lof_table(screened: DataFrame, columns: Lookup, selection: lof.Selection) ->
     variants = screened.where(lof.has_picks()).withColumn("variant_id", F.struct("file_name", "line_no"))
     pairs = lof.screened_pairs(variants.drop("file_name", "line_no", "reason"), selection)
     samples = ListedSamples(columns.table.drop("is_first"))
-    return LofTable(pairs.drop("line_text"), line_calls(pairs, columns, *CALL_CONTEXT), samples)
+    return LofTable(pairs.drop("cells"), line_calls(pairs, F.col("cells"), columns, *CALL_CONTEXT), samples)
 
 
 def _rejecting(parsed: DataFrame, wrong_length: Column) -> DataFrame:

@@ -56,6 +56,17 @@ def test_a_file_system_that_only_hadoop_knows_is_read_file_by_file(spark, tmp_pa
     assert import_variants(folder, Outputs(spark)).count() == 200
 
 
+def test_lines_are_judged_alike_however_their_file_is_read(spark, tmp_path):
+    header, lines = FILES["exome_c1_b0.vcf.gz"][:3], FILES["exome_c1_b0.vcf.gz"][3:]
+    broken = [lines[0] + "\t", lines[0].rpartition("\t")[0]]
+    files = {"exome_c1_b0.vcf.gz": [*header, *broken, *lines], "exome_c1_b1.vcf.gz": [*header, *broken, lines[0]]}
+    outputs = Outputs(spark)
+    folder = VcfFolder.open(spark, write_delivery(tmp_path, files), piece_bytes=1500)
+    assert import_variants(folder, outputs).count() == len(lines) + 1
+    rejected = rows_of(outputs.table("broken_lines").read("rejected", ["1"]), "file_name", "line_no", "reason")
+    assert rejected == [(name, line_no, "field_count") for name in files for line_no in (4, 5)]
+
+
 def test_a_strict_import_stops_at_a_broken_line_and_leaves_no_table(spark, tmp_path):
     outputs = Outputs(spark)
     with pytest.raises(RejectedInputError) as stop:
