@@ -6,6 +6,7 @@ many they are, and in what order they stand.
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,25 +50,27 @@ class ListedSamples(Cohort):
 
     list_key = ("chrom",)
 
-    def __init__(self, columns: DataFrame, membership: Lookup | None = None):
+    def __init__(self, columns: DataFrame):
         self.columns = columns
-        self._membership = membership
 
-    def indexed(self) -> "ListedSamples":
-        """The same cohort, with the table that `keep` needs made now rather than at its first use.
+    @cached_property
+    def membership(self) -> Lookup:
+        """One row per sample, with a bit for each chromosome that lists it. Other contigs get rows of their own.
 
-        It has one row per sample, with a bit per chromosome. That is 24 times smaller than the lists
-        and so stays broadcastable for a biobank. Other contigs get rows of their own.
+        That is 24 times smaller than the lists, and so stays broadcastable for a biobank.
         """
-        if self._membership:
-            return self
         members = self.columns.groupBy("s", _other_contig()).agg(F.bit_or(_contig_bit()).alias("contig_bits"))
-        return ListedSamples(self.columns, Lookup.stored(members, "membership"))
+        return Lookup.stored(members, "membership")
+
+    def indexed(self) -> "ListedSamples":
+        """Make the `membership` now rather than at its first use, so that other jobs can run meanwhile."""
+        _ = self.membership
+        return self
 
     def with_listed_flag(self, rows: DataFrame, *, spread_by: str) -> DataFrame:
         """Add `listed`: whether the row's `chrom` lists its sample."""
         keyed = rows.select("*", _other_contig())
-        joined = self.indexed()._membership.join(keyed, ["s", "other_contig"], "left", spread_by=spread_by)
+        joined = self.membership.join(keyed, ["s", "other_contig"], "left", spread_by=spread_by)
         listed = F.zeroifnull("contig_bits").bitwiseAND(_contig_bit()) != 0
         return joined.withColumn("listed", listed).drop("other_contig", "contig_bits")
 

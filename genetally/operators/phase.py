@@ -34,7 +34,7 @@ def phase_estimates(table: LofTable, *, tile_variants: int = TILE_VARIANTS) -> D
     """
     pairs, (bitmaps, totals) = concurrently(
         table.calls.sparkSession,
-        lambda: materialize(_double_het_pairs(table.calls, tile_variants), "double-hets"),
+        lambda: materialize(_double_het_pairs(_het_tiles(table.calls, tile_variants)), "double-hets"),
         lambda: _class_bitmaps(table),
     )
     joint = _with_hom_ref_counts(table.samples.with_size(_joint_counts(pairs, bitmaps, totals)))
@@ -46,31 +46,42 @@ def _in_order(*variant_ids: str) -> list[Column]:
     return named(variant_a=F.least(*variant_ids), variant_b=F.greatest(*variant_ids))
 
 
-def _double_het_pairs(calls: DataFrame, tile_variants: int) -> DataFrame:
-    """The distinct pairs of variants at different positions of a gene at which one sample is het.
+def _het_tiles(calls: DataFrame, tile_variants: int) -> DataFrame:
+    """Each sample's het calls in a gene, if it has several, in `n_tiles` tiles of about `tile_variants`.
 
-    Every pair made here is a row of the result. A sample's het calls in a gene are cut into tiles of
-    about `tile_variants`, and each two tiles meet in a task of their own, so that a sample with very
-    many is shared out. Meetings that many samples have in common are expanded once.
+    A tile's `sites` are its positions, each with the `ids` of the variants there.
     """
     hets = calls.where(has_class(HET)).select(*CELL, "variant_id", "pos")
     several = hets.groupBy(*CELL).count().where(F.col("count") > 1)
     n_tiles = Lookup.stored(several.select(*CELL, F.ceil(F.col("count") / tile_variants).alias("n_tiles")), "het-tiles")
-    tiles = (
+    return (
         n_tiles.join(hets, CELL, spread_by="variant_id")
-        .groupBy(*CELL, "n_tiles", F.pmod(F.xxhash64("variant_id"), "n_tiles").alias("tile"))
-        .agg(F.sort_array(F.collect_list(F.struct("variant_id", "pos"))).alias("sites"))
+        .groupBy(*CELL, "n_tiles", F.pmod(F.xxhash64("variant_id"), "n_tiles").alias("tile"), "pos")
+        .agg(F.sort_array(F.collect_list("variant_id")).alias("ids"))
+        .groupBy(*CELL, "n_tiles", "tile")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "ids"))).alias("sites"))
     )
+
+
+def _double_het_pairs(tiles: DataFrame) -> DataFrame:
+    """The distinct pairs of variants at different positions of a gene at which one sample is het.
+
+    Every pair made here is a row of the result, since positions are compared before their variants
+    are listed. Each two tiles of a sample meet in a row of their own, so a sample with very many is
+    shared out, and meetings that many samples have in common are expanded once.
+    """
     meeting = [*CELL, "first", "second"]
     firsts = tiles.select(*CELL, "tile", F.explode(F.sequence("tile", F.col("n_tiles") - 1)), "sites")
     seconds = tiles.select(*CELL, F.explode(F.sequence(F.lit(0), "tile")), "tile", "sites")
-    meetings = firsts.toDF(*meeting, "ones").join(seconds.toDF(*meeting, "others"), meeting)
+    meetings = firsts.toDF(*meeting, "ones").join(seconds.toDF(*meeting, "others").hint("merge"), meeting)
     return (
         spread(meetings.select(*GENE, "ones", "others").distinct(), "ones", "others")
-        .withColumn("a", F.explode("ones"))
-        .withColumn("b", F.explode("others"))
-        .where(F.col("a.pos") != F.col("b.pos"))
-        .select(*GENE, *_in_order("a.variant_id", "b.variant_id"))
+        .withColumn("one", F.explode("ones"))
+        .withColumn("other", F.explode("others"))
+        .where(F.col("one.pos") != F.col("other.pos"))
+        .withColumn("one_id", F.explode("one.ids"))
+        .withColumn("other_id", F.explode("other.ids"))
+        .select(*GENE, *_in_order("one_id", "other_id"))
         .distinct()
     )
 

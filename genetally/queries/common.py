@@ -13,6 +13,7 @@ from genetally.operators.counts import CALL_CONTEXT, GeneCounts, LofTable
 from genetally.operators.joins import Lookup
 from genetally.operators.sample_load import passing_autosomal
 from genetally.operators.samples import Matching
+from genetally.plans.inputs import CallSetInput
 from genetally.sources.tables import Study
 
 Result = TypeVar("Result")
@@ -37,8 +38,7 @@ def lof_table(study: Study, *columns: str, store_calls: bool = False) -> LofTabl
 
 def chromosome_counts(study: Study) -> GeneCounts:
     """The gene counts over each chromosome's own samples."""
-    pairs, samples = with_listed_samples(study, lambda: lof_pairs(study))
-    return GeneCounts.from_calls(pairs, study.calls, samples)
+    return CallSetInput.of(study).gene_counts()
 
 
 def genome_counts(study: Study, matching: Matching = Matching.POSITION) -> GeneCounts:

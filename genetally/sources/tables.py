@@ -27,6 +27,9 @@ SCHEMAS = {
 # Ranks become a literal in the plan. The whole Sequence Ontology has fewer than 3,000 terms.
 MAX_RANKED_TERMS = 10_000
 
+# A stream works off a backlog in batches of this size, so that a stop loses no more than one of them.
+STREAM_BATCH_BYTES = 128 * 2**30
+
 
 def severity_ranks(ranks: DataFrame) -> dict[str, int]:
     """A table of `term` and `severity_rank` as a mapping, most severe first."""
@@ -49,7 +52,8 @@ class Study:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files. The braces let it be one file or a growing folder."""
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
+        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
     @cached_property
     def variants(self) -> DataFrame:

@@ -1,5 +1,8 @@
 """Jobs on a stream of genotype calls, which can repeat any row at any later time."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +28,14 @@ def carrier_count_sink(calls: DataFrame, pairs: Lookup, samples: Cohort, folder:
     holds. The state is keyed by sample, which spreads a gene with many carriers.
     """
     is_call, is_carrier, is_homozygote = (F.col("fact") == fact for fact in _FACTS)
-    totals = (
+    facts = (
         place_calls(carried(calls, "called_at"), pairs, samples)
         .withColumn("fact", F.explode(F.lit(_FACTS)))
         .where(~is_homozygote | has_class(HOM_ALT))
-        .withColumn("variant_id", F.when(is_call, F.col("variant_id")))
-        .dropDuplicates([*CELL, "fact", "variant_id"])
+        .select(*CELL, "fact", *(F.when(is_call, F.col(name)).alias(name) for name in ("variant_id", "called_at")))
+    )
+    totals = (
+        _first_seen(facts)
         .groupBy(*GENE)
         .agg(
             F.count_if(is_call).alias("n_calls"),
@@ -51,7 +56,21 @@ def knockout_alert_sink(
     get that far, and a common variant's calls are salted over several partitions of it.
     """
     pairs = lof.candidate_pairs(variants, rules).select("variant_id", *GENE, "pos", "annotated_at")
-    homozygous = classed(calls, "called_at").where(has_class(HOM_ALT)).dropDuplicates(["variant_id", "s"])
+    homozygous = _first_seen(classed(calls, "called_at").where(has_class(HOM_ALT)).drop("gt_class"))
     alerts = samples.keep(salted_join(homozygous, pairs, ["variant_id"], spread_by="s"), spread_by="variant_id")
     known_at = F.greatest("annotated_at", "called_at").alias("known_at")
     return AppendSink(alerts.select("variant_id", "gene_symbol", "s", "chrom", "pos", known_at), folder)
+
+
+def _first_seen(rows: DataFrame) -> DataFrame:
+    """A stream's distinct rows.
+
+    Unlike its batch form, Spark's streaming deduplication shuffles every copy of a row to one task.
+    So each Arrow batch is made distinct before the shuffle.
+    """
+
+    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_in_batch, rows.schema).distinct()

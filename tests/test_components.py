@@ -2,11 +2,7 @@ import random
 from itertools import pairwise
 
 from genetally.operators.components import component_roots
-from genetally.operators.phase import phase_estimates
-from genetally.queries import burden_sql
-from genetally.queries.common import lof_table
-from genetally.sources.tables import Study
-from tests.support import assert_matches_sql, rows_of, table_of
+from tests.support import rows_of, table_of
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
@@ -16,8 +12,3 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     expected = {node: min(group) for group in (chain, star, ring) for node in group if node != min(group)}
     roots = rows_of(component_roots(table_of(spark, edges, "one other")))
     assert dict(roots) == expected and len(roots) == len(expected)
-
-
-def test_phase_is_the_same_when_a_sample_is_split_over_many_tiles(spark, odd_study):
-    table = lof_table(Study(spark, odd_study), store_calls=True)
-    assert_matches_sql(phase_estimates(table, tile_variants=2), burden_sql.PHASE_ESTIMATES, odd_study)

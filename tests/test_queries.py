@@ -160,4 +160,5 @@ def comparisons(request, spark, odd_study, tmp_path_factory):
 )
 def test_query_matches_its_sql(comparisons, query, setting):
     n_rows = comparisons[query, setting].result()
-    assert (n_rows == 0) == (setting == "empty study")
+    nobody_is_shared = (query, setting) == (genes.union_gene_counts, "genes without samples")
+    assert (n_rows == 0) == (setting == "empty study" or nobody_is_shared)
