@@ -36,6 +36,11 @@ def looked_up(key: Column, numbers: Mapping[str, int]) -> Column:
     return F.try_element_at(table, key)
 
 
+def single_bit(number: Column) -> Column:
+    """The 64-bit word in which only the bit at `number` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, 64).cast("int"))
+
+
 def to_integer(text: Column) -> Column:
     """An optional sign and ASCII digits within 32 bits; anything else is null."""
     return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))

@@ -47,7 +47,9 @@ def place_calls(calls: DataFrame, variants: Lookup, samples: Cohort) -> DataFram
 
     The variants are joined first, since they discard the most. `calls` may be a stream.
     """
-    return samples.keep(variants.join(calls, ["variant_id"], spread_by="s"), spread_by="variant_id")
+    key = ["variant_id"]
+    at_variants = variants.join(variants.possible_matches(calls, key), key, spread_by="s")
+    return samples.keep(at_variants, spread_by="variant_id")
 
 
 def calls_at(calls: DataFrame, variants: Lookup, samples: Cohort) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 from genetally.cluster import materialize, shuffle_partitions
+from genetally.functions.general import single_bit
 
 # A session setting: the largest lookup table, in measured bytes, that is sent to every executor.
 BROADCAST_LIMIT_SETTING = "spark.genetally.broadcastBytes"
@@ -22,6 +23,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # A key beyond the heaviest so many holds less than half a percent of the rows.
 MAX_HOT_KEYS = 200
 
+# A Bloom filter lets about 1% of the other keys through at the first load, and half at the second.
+_KEYS_PER_WORD, _KEYS_PER_FULL_WORD = 4, 32
+
 _PROBED_SHARE = 0.02
 _SALTS_PER_PARTITION = 4
 _WORD_BYTES = 8
@@ -68,23 +72,41 @@ class Lookup:
 
         `spread_by` is a column of `rows` that varies within a hot key.
         """
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        if self.n_bytes <= limit:
+        if self.n_bytes <= _broadcast_limit(rows):
             return rows.join(F.broadcast(self.table), list(on), how)
         return salted_join(rows, self.table, on, how, spread_by=spread_by)
 
+    def possible_matches(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """All `rows` that have a match, and few others: for use before an inner join that drops most.
+
+        A table that is too large to broadcast can still be summed up in a Bloom filter within the
+        limit, and what that rules out is never shuffled. A key sets three bits of one 64-bit word.
+        """
+        limit = _broadcast_limit(rows)
+        n_words = min(math.ceil(self.n_rows / _KEYS_PER_WORD), limit // (3 * _WORD_BYTES))
+        if self.n_bytes <= limit or self.n_rows >= _KEYS_PER_FULL_WORD * n_words:
+            return rows
+        key = _key_hash(rows, on)
+        word = F.pmod(key, n_words)
+        first, second, third = (single_bit(F.shiftright(key, shift)) for shift in (46, 52, 58))
+        bits = first.bitwiseOR(second).bitwiseOR(third)
+        words = self.table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+        return rows.join(F.broadcast(words), (words.word == word) & (words.bits.bitwiseAND(bits) == bits), "left_semi")
+
 
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str, stream_salts: int = 8
 ) -> DataFrame:
     """A shuffle join in which the `rows` of a hot key are shared out by the value of `spread_by`.
 
+    The salt also takes in the partition that a row comes from. That separates exact copies of one
+    row, and unlike a random number it is the same when a lost task is run again.
+
     The table's rows are copied once per salt of their key. A stream's hot keys cannot be known in
-    advance, so there every key gets `stream_salts`. No later step can reuse the salted partitioning,
-    which leaves adaptive execution free to split what salts cannot: many copies of one row.
+    advance, so there every key gets `stream_salts`.
     """
     n_salts = F.lit(stream_salts) if rows.isStreaming else salts_per_key(rows, on)
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), n_salts))
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), n_salts))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
@@ -94,7 +116,7 @@ def salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
 
     The weights are estimated from a sample. They decide only where rows meet, never which.
     """
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    key = _key_hash(rows, on)
     weights = rows.select(key.alias("key")).sample(_PROBED_SHARE, seed=0).rollup("key").count()
     heaviest = dict(weights.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     share = max(heaviest.pop(None, 0) / (_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)), 1)
@@ -103,3 +125,12 @@ def salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
         return F.lit(1)
     by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
     return F.when(key.isin(*salts), by_key[key]).otherwise(1)
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """The same number for equal keys on both sides, also where one side's type is the wider one."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genetally.cluster import concurrently, materialize, spread
-from genetally.functions.general import named
+from genetally.functions.general import named, single_bit
 from genetally.functions.genotype import HET, HOM_ALT
 from genetally.genome import GENE
 from genetally.operators.calls import has_class
@@ -89,7 +89,7 @@ def _double_het_pairs(tiles: DataFrame) -> DataFrame:
 def _class_bitmaps(table: LofTable) -> tuple[Lookup, Lookup]:
     """Per variant and `word` of 64 sample columns, a bit set of each class; and the `totals` per variant."""
     column = F.col("col_pos")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(column, _WORD_BITS).cast("int"))
+    bit = single_bit(column)
     order = Lookup.stored(table.samples.order(), "sample-order")
     words = (
         order.join(table.calls, [*table.samples.list_key, "s"], spread_by="variant_id")

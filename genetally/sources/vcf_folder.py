@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genetally.cluster import materialize, spread
-from genetally.errors import HeaderError
+from genetally.errors import HeaderError, NoInputError
 from genetally.filesystem import FileSystem
 from genetally.functions import vcf
 from genetally.functions.annotation import AnnotationFormat
@@ -77,9 +77,12 @@ class VcfFolder:
     @classmethod
     def open(cls, spark: SparkSession, path: str, *, piece_bytes: int | None = None) -> "VcfFolder":
         """All files that the name pattern selects. Hidden ones are passed over, as everywhere in Spark."""
+        file_system = FileSystem(spark, path)
+        if not file_system.exists(path):
+            raise NoInputError(f"{path} does not exist")
         files = [
             VcfFile(name, size, *parts)
-            for name, size in sorted(FileSystem(spark, path).file_sizes(path).items())
+            for name, size in sorted(file_system.file_sizes(path).items())
             if (parts := vcf.parse_file_name(name)) and not name.startswith((".", "_"))
         ]
         return cls(spark, path, files, piece_bytes)

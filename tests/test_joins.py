@@ -11,7 +11,8 @@ HOT_KEY = 0
 def skewed_rows(spark):
     """A third of the rows have one key, and some have none."""
     number = F.col("id")
-    return spark.range(N_ROWS).withColumn("key", F.when(number % 3 == 0, HOT_KEY).when(number % 101 > 0, number % 997))
+    key = F.when(number % 3 == 0, HOT_KEY).when(number % 101 > 0, number % 997)
+    return spark.range(N_ROWS, numPartitions=32).withColumn("key", key)
 
 
 def two_rows_per_key(spark):
@@ -26,11 +27,12 @@ def test_salting_changes_no_result(spark, how):
     assert rows_of(Lookup.of(table).join(rows, ["key"], how, spread_by="id")) == rows_of(rows.join(table, "key", how))
 
 
-def test_a_hot_key_is_spread_and_no_other_key_is_copied(spark):
+@pytest.mark.parametrize("spread_by", ["id", "key"], ids=["different rows", "rows that look alike"])
+def test_a_hot_key_is_spread_and_no_other_key_is_copied(spark, spread_by):
     many_partitions = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
     huge = session_with(spark, AS_IF_HUGE | many_partitions)
     rows, table = skewed_rows(huge), two_rows_per_key(huge)
-    joined = Lookup.of(table).join(rows, ["key"], "left_semi", spread_by="id")
+    joined = Lookup.of(table).join(rows, ["key"], "left_semi", spread_by=spread_by)
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < N_ROWS / 6
     assert rows_of(table.where(salts_per_key(rows, ["key"]) > 1).select("key").distinct()) == [(HOT_KEY,)]
 
@@ -43,3 +45,11 @@ def test_a_table_is_broadcast_only_within_the_limit(spark):
     assert "Broadcast" not in physical_plan(wide.join(rows, ["key"], spread_by="id"))
     assert "Broadcast" not in physical_plan(wide.select("key", renamed="text").join(rows, ["key"], spread_by="id"))
     assert "BroadcastHashJoin" in physical_plan(wide.select("key").join(rows, ["key"], spread_by="id"))
+
+
+@pytest.mark.parametrize("limit, most_kept", [(10_000, 0.06), (2_000, 0.25), (100, 1.0)])
+def test_the_bloom_filter_loses_no_match_and_few_others_pass_while_it_has_room(spark, limit, most_kept):
+    limited = session_with(spark, {BROADCAST_LIMIT_SETTING: str(limit)})
+    rows, table = limited.range(-N_ROWS // 2, N_ROWS // 2), limited.range(-N_ROWS // 2, N_ROWS // 2, 30)
+    kept = set(rows_of(Lookup.of(table).possible_matches(rows, ["id"])))
+    assert set(rows_of(table)) <= kept and len(kept) <= most_kept * N_ROWS

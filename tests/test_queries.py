@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from genetally.operators.joins import BROADCAST_LIMIT_SETTING
 from genetally.queries import (
     annotation,
     annotation_sql,
@@ -115,6 +116,8 @@ STORING = [
     genes.gene_gt_lof_wide_allchr,
 ]
 
+PLACING_CALLS = [genes.gene_lof_summary, genes.union_lof_variants, streams.stream_gene_carrier_counts]
+
 PARSING = [annotation.csq_struct, annotation.csq_length_check, selection.lof_filter_funnel, delivery.vcf_calls]
 
 # Each setting with its study, its session settings and the queries that are tried in it.
@@ -122,6 +125,7 @@ SETTINGS = {
     "sample study": ("sample", {}, SQL),
     "odd rows": ("odd", {}, SQL),
     "no broadcasts": ("odd", AS_IF_HUGE, JOINING),
+    "filters but no tables broadcast": ("odd", {BROADCAST_LIMIT_SETTING: "1000"}, PLACING_CALLS),
     "no ansi mode": ("odd", {"spark.sql.ansi.enabled": "false"}, PARSING),
     "half-hour time zone": ("odd", {"spark.sql.session.timeZone": "Asia/Kolkata"}, [streams.stream_annotation_monitor]),
     "empty study": ("empty", {}, STORING),

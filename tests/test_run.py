@@ -184,5 +184,7 @@ def test_a_merge_names_the_chromosomes_that_it_lacks(spark, finished_copy):
 def test_impossible_requests_are_refused(spark, source):
     with pytest.raises(NoInputError):
         run_vcf_folder(spark, source, None, RunOptions(["2"]))
+    with pytest.raises(NoInputError, match="does not exist"):
+        run_vcf_folder(spark, f"{source}/nowhere", None)
     with pytest.raises(ValueError, match="must be a list"):
         RunOptions("12")
