@@ -51,7 +51,7 @@ def case_risk(matrix: SampleMatrix, traits: DataFrame) -> Scored:
         matrix.rows.join(traits, "s", "left").select("s", "is_case", split, *named(tokens=tokens, **covariates))
     )
     penalty = 0.2 * math.sqrt(2 * math.log(len(vocabulary) + len(covariates)) / max(matrix.n_samples, 1))
-    learner = LogisticRegression(regParam=penalty, elasticNetParam=0.9, tol=1e-5)
+    learner = LogisticRegression(regParam=penalty, elasticNetParam=0.9, tol=1e-4)
     return _learn(people, "s", "is_case", ["genotypes", *covariates], learner, "risk")
 
 

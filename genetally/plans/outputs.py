@@ -34,6 +34,10 @@ class Outputs:
         self.genome_summary = self.export("genome_gene_summary")
         self.genome_matrix = self.export("genome_gene_matrix")
 
+    def within(self, name: str) -> "Outputs":
+        """Outputs of their own in a subfolder, for a job whose tables must not be taken for those of a run."""
+        return Outputs(self.spark, self.path(name))
+
     def path(self, name: str) -> str:
         return f"{self.prefix}/{name}{self._suffix}"
 

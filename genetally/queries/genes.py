@@ -93,7 +93,7 @@ def overwrite_after_filtering(spark: SparkSession, data_dir: str, *, output_pref
     The first run counts every variant with a LoF term. The second keeps the stored variant tables,
     applies the PASS and confidence filters to them, and replaces the counts and exports.
     """
-    source, outputs = CallSetInput.of(Study(spark, data_dir)), Outputs(spark, output_prefix)
+    source, outputs = CallSetInput.of(Study(spark, data_dir)), Outputs(spark, output_prefix).within("tightened")
     tight = RunOptions(CHROMOSOMES, lof.Selection(deferred=True), Overwrite.AFTER_FILTERING)
     run(source, outputs, replace(tight, apply_deferred_filters=False))
     before = outputs.read_summaries()

@@ -15,7 +15,7 @@ def _candidates(study: Study, selection: Selection) -> DataFrame:
 
 
 def _stored_pairs(study: Study, selection: Selection, prefix: str | None, overwrite: bool, strict: bool) -> DataFrame:
-    outputs = Outputs(study.spark, prefix)
+    outputs = Outputs(study.spark, prefix).within("lof_candidates" if selection.deferred else "lof_pairs")
     source = CallSetInput(study.variants, study.rules)
     store_lof_tables(source, outputs, selection=selection, overwrite=overwrite, strict=strict)
     return outputs.read_pairs()

@@ -6,7 +6,7 @@ same `output_prefix`, it resumes and reads only newer files.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genetally.cluster import concurrently, scratch_path
+from genetally.cluster import concurrently
 from genetally.functions.consequence import AnnotationRules
 from genetally.plans.outputs import Outputs
 from genetally.queries.common import lof_pairs, with_listed_samples
@@ -17,7 +17,7 @@ from genetally.streaming.sinks import AppendSink, UpsertSink, await_all
 
 
 def _folder(spark: SparkSession, output_prefix: str | None, job: str) -> str:
-    return f"{output_prefix}/{job}" if output_prefix else scratch_path(spark, job)
+    return Outputs(spark, output_prefix).path(job)
 
 
 def _caught_up(result: AppendSink | UpsertSink, *others: AppendSink) -> DataFrame:
