@@ -61,6 +61,11 @@ def _import(spark: SparkSession, given: argparse.Namespace) -> None:
     log.info("The study is in %s", study.data_dir)
 
 
+def _status(spark: SparkSession, given: argparse.Namespace) -> None:
+    for folder, state, chromosomes in Outputs(spark, given.output, given.batch_prefix).status():
+        print(folder, state, ",".join(chromosomes), sep="\t")
+
+
 def _source(spark: SparkSession, given: argparse.Namespace) -> VcfInput:
     ranks = severity_ranks(spark.read.parquet(given.ranks)) if given.ranks else DEFAULT_RANKS
     return VcfInput(VcfFolder.open(spark, given.source), ranks, given.header_file, given.batch_prefix)
@@ -95,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     everything = [reading, writing, selecting, merging]
     add_command("run", parents=everything, help="select, count, export and merge").set_defaults(job=_run)
     add_command("merge", parents=[writing, merging], help="merge stored tables only").set_defaults(job=_merge)
+    add_command("status", parents=[writing], help="list what is stored, and where").set_defaults(job=_status)
     importing = add_command("import", parents=[reading, writing], help="make a study of all variants and calls")
     importing.add_argument("--traits", help="Parquet table of s, sex, age_years, centre and is_case")
     importing.set_defaults(job=_import)

@@ -1,6 +1,7 @@
 """Where a run keeps its tables and exports, and how to read them back."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,10 +30,24 @@ class Outputs:
         self.counts = self.table("gene_counts", upstream=self.lof)
         self.summaries = self.export("gene_summary", upstream=self.counts)
         self.matrices = self.export("gene_matrix", upstream=self.counts)
-        self.genome_lof = self.table("genome_lof")
-        self.genome_counts = self.table("genome_gene_counts")
-        self.genome_summary = self.export("genome_gene_summary")
-        self.genome_matrix = self.export("genome_gene_matrix")
+        self.genome_lof = self.table("genome_lof", upstream=self.lof)
+        self.genome_counts = self.table("genome_gene_counts", upstream=self.counts)
+        self.genome_summary = self.export("genome_gene_summary", upstream=self.counts)
+        self.genome_matrix = self.export("genome_gene_matrix", upstream=self.counts)
+
+    def status(self) -> Iterator[tuple[str, str, list[str]]]:
+        """Each complete version folder of the run's outputs, with its state and the chromosomes that it serves.
+
+        It is `current`, `stale` if what it was made from has been replaced, or `superseded`.
+        """
+        per_chromosome = (self.quarantine, self.lof, self.counts, self.summaries, self.matrices)
+        for output in (*per_chromosome, self.genome_lof, self.genome_counts, self.genome_summary, self.genome_matrix):
+            current = output.current()
+            stale, served = output.pending(current), defaultdict(list)
+            for chrom, version in current.items():
+                served[f"{output.path}/{version.name}", "stale" if chrom in stale else "current"].append(chrom)
+            yield from ((folder, state, chromosomes) for (folder, state), chromosomes in served.items())
+            yield from ((folder, "superseded", []) for folder in output.superseded())
 
     def within(self, name: str) -> "Outputs":
         """Outputs of their own in a subfolder, for a job whose tables must not be taken for those of a run."""

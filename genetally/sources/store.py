@@ -125,7 +125,9 @@ class OutputFolder:
         return [version.name for version in self._complete_versions() if version.name not in in_use]
 
     def _upstream_names(self) -> dict[str, str]:
-        return {chrom: version.name for chrom, version in self.upstream.current().items()} if self.upstream else {}
+        """The upstream version of each chromosome. An output that is written as a whole is made from all of them."""
+        names = {chrom: version.name for chrom, version in self.upstream.current().items()} if self.upstream else {}
+        return names | dict.fromkeys(WHOLE, " ".join(sorted(set(names.values()))))
 
     def _require(self, chromosomes: Sequence[str]) -> dict[str, Version]:
         current = self.current()

@@ -163,12 +163,20 @@ def test_a_trial_run_leaves_the_full_run_alone(spark, source, finished_copy):
     assert all(path.relative_to(finished_copy).parts[0].endswith("_b1") for path, _ in changed)
 
 
-def test_a_late_file_is_taken_in_from_the_command_line(spark, finished_copy, tmp_path):
+def test_a_late_file_is_taken_in_from_the_command_line(spark, finished_copy, tmp_path, capsys):
+    def outputs_that_are(wanted: str) -> set[str]:
+        cli.main(["status", finished_copy])
+        listed = (line.split("\t") for line in capsys.readouterr().out.splitlines())
+        return {Path(folder).parent.name for folder, state, _ in listed if state == wanted}
+
+    genome_wide = {"genome_lof", "genome_gene_counts", "genome_gene_summary", "genome_gene_matrix"}
     late = {"exome_c21_b1.vcf.gz": [*vcf_header("abcd"), vcf_line(1, record("LATE"), ["0/0", "0/0", "0/1", "1/1"])]}
     source, outputs = write_delivery(tmp_path / "delivery", DELIVERY | late), Outputs(spark, finished_copy)
     cli.main(["run", source, finished_copy, "--chromosomes", "21", "--overwrite", "everything"])
     assert rows_of(outputs.read_genome_summary(), *COUNTED) == GENOME_WIDE
+    assert outputs_that_are("stale") == genome_wide
     cli.main(["merge", finished_copy, "--match-samples", "id", "--chromosomes", *PRESENT])
+    assert outputs_that_are("stale") == set() and outputs_that_are("superseded") == genome_wide
     assert ("21", "LATE", 2, 1, 0, 3) in rows_of(outputs.read_genome_summary(), *COUNTED)
 
 
