@@ -48,9 +48,9 @@ def plan_windows(lengths: Iterable[int], tiers: Sequence[int], close_gaps: bool)
         windows, waiting = _best_fit(reversed(pieces[first_of_tier:]), size), pieces[:first_of_tier]
         _fill_with_whole_pieces(windows, waiting)
         if close_gaps:
-            unfilled = _fill_with_cut_pieces(windows, waiting)
-            if unfilled and next_size:
-                waiting += _emptied(unfilled)
+            _fill_with_cut_pieces(windows, waiting)
+        if not next_size:
+            windows += _best_fit(waiting, size)
         yield [window for window in windows if window.pieces]
 
 
@@ -75,10 +75,11 @@ def _fill_with_whole_pieces(windows: list[Window], shorter: list[Piece]) -> None
             window.add(shorter.pop(n_fitting - 1))
 
 
-def _fill_with_cut_pieces(windows: list[Window], donors: list[Piece]) -> Window | None:
-    """Close the gaps with slices of as few pieces as possible. Returns the one window that may stay open.
+def _fill_with_cut_pieces(windows: list[Window], donors: list[Piece]) -> None:
+    """Close the gaps with slices of as few pieces as possible, so that every window is full or empty.
 
-    When the shorter tiers have nothing left, the emptiest window gives up its pieces.
+    When the shorter tiers have nothing left, the emptiest window gives up its pieces. What does not fill
+    a window in the end stays among the `donors`, for the next tier.
     """
     unfilled = deque(sorted((window for window in windows if window.gap), key=lambda window: window.gap))
     while len(unfilled) > 1 or (unfilled and donors):
@@ -91,7 +92,8 @@ def _fill_with_cut_pieces(windows: list[Window], donors: list[Piece]) -> Window
             donors.append(Piece(donor.length - taken, donor.document, donor.start + taken))
         if not window.gap:
             unfilled.popleft()
-    return unfilled[0] if unfilled else None
+    if unfilled:
+        donors += _emptied(unfilled.pop())
 
 
 def _emptied(window: Window) -> list[Piece]:
