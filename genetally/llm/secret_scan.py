@@ -49,8 +49,8 @@ DETECTORS = (
 # Words that mark a value as something for the reader to replace.
 _PLACEHOLDERS = "(?i)example|sample|dummy|changeme|placeholder|password|redacted|your|xxxx|123456|abcdef"
 _MIN_DIFFERENT_CHARACTERS = 6
-# A random token changes between digits, small letters and capitals at two of three places; a name seldom does.
-_MIN_CHANGE_RATE = 0.4
+# Read as words and single signs, a random token has two parts for every three characters, and a name far fewer.
+_MIN_PARTS_PER_CHARACTER = 0.4
 
 
 @dataclass(frozen=True)
@@ -191,5 +191,5 @@ def _matches(detector: Detector) -> Column:
 def _looks_live(detectors: Sequence[Detector]) -> Column:
     value = F.col("value")
     varied = F.size(F.array_distinct(F.split(value, ""))) >= _MIN_DIFFERENT_CHARACTERS
-    random = F.regexp_count(value, F.lit("[0-9]+|[a-z]+|[A-Z]+")) >= _MIN_CHANGE_RATE * F.length(value)
+    random = F.regexp_count(value, F.lit("[A-Z]?[a-z]+|.")) >= _MIN_PARTS_PER_CHARACTER * F.length(value)
     return varied & ~value.rlike(_PLACEHOLDERS) & (_is_conclusive(detectors) | random)
