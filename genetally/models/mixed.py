@@ -3,14 +3,15 @@
 One logistic mixed model without any gene is fitted by marginal quasi-likelihood (Breslow and
 Clayton, 1993): fixed effects for the covariates, and a random intercept per family whose variance is
 estimated from how alike relatives' residuals are. Each gene is then score-tested against it (Chen et
-al., 2016), with a saddlepoint approximation of the tail where the normal one would overstate the
-evidence of a few carriers (Dey et al., 2017).
+al., 2016). The normal tail would overstate the evidence of rare genes, so the tail is summed exactly
+for a few carriers, and for more it is approximated at the saddlepoint (Dey et al., 2017).
 
 With one intercept per family, the precision matrix of the working residuals is, within a family,
 diag(weight) - shrinkage * weight * weight'. Every product with it is therefore a grouped sum, even
 for a family that holds much of the cohort.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genetally.cluster import materialize
@@ -26,9 +27,14 @@ from genetally.functions.general import named
 from genetally.genome import GENE
 from genetally.models.classifiers import with_probability
 from genetally.models.covariates import clipped
-from genetally.models.saddlepoint import two_sided_p
+from genetally.models.saddlepoint import exact_two_sided_p, two_sided_p
 from genetally.operators.joins import Lookup
 
+log = logging.getLogger(__name__)
+
+# Up to so many carriers, their outcomes are too few for a smooth approximation of the tail.
+EXACT_CARRIERS = 20
+
 # At 4, relatives of even odds would be perfectly correlated.
 _MAX_FAMILY_VARIANCE = 3.0
 
@@ -86,7 +92,7 @@ def fit_null_model(people: DataFrame, covariates: Mapping[str, Column]) -> NullM
 def score_tests(genes: DataFrame, genotypes: DataFrame, model: NullModel) -> DataFrame:
     """Each gene's `score` and its `variance`, the effect `beta` that they imply, and the `p_value`.
 
-    `p_normal` is the p-value without the saddlepoint correction. A gene whose genotype the null model
+    `p_normal` is the p-value from the normal tail. A gene whose genotype the null model
     explains entirely, as one without carriers, has nulls.
     """
     carriers = model.samples.join(genotypes, ["s"], spread_by="gene_symbol")
@@ -97,9 +103,11 @@ def score_tests(genes: DataFrame, genotypes: DataFrame, model: NullModel) -> Dat
         **{name: F.zeroifnull(name) for name in ("n_carriers", "case_carriers", "score", "variance")},
         beta=score / usable_variance,
         standard_error=1 / F.sqrt(usable_variance),
-        tails=_tails(score / F.sqrt(usable_variance), F.col("risk_groups"), model.total_variance),
+        tails=_tails(score / F.sqrt(usable_variance), model),
     )
-    tested = genes.join(_scores(carriers, model).join(_risk_groups(carriers), GENE), GENE, "left")
+    scores = materialize(_scores(carriers, model), "gene-scores")
+    few = _carrier_lists(carriers, Lookup.of(scores.where(F.col("n_carriers") <= EXACT_CARRIERS).select(*GENE)))
+    tested = genes.join(scores.join(_risk_groups(carriers), GENE), GENE, "left").join(few, GENE, "left")
     return tested.select(*GENE, *findings).select("*", "tails.*").drop("tails")
 
 
@@ -113,6 +121,8 @@ def _family_variance(fitted: DataFrame, residual: Column, variance: Column) -> f
         *named(size=F.count("*"), observed=over_pairs(residual), possible=over_pairs(variance))
     )
     (ratio,) = families.where(F.col("size") > 1).select(F.try_divide(F.sum("observed"), F.sum("possible"))).first()
+    if ratio and ratio > _MAX_FAMILY_VARIANCE:
+        log.warning("Relatives are more alike than the model allows: variance %.2f, using %g", ratio, _MAX_FAMILY_VARIANCE)
     return min(max(ratio or 0.0, 0.0), _MAX_FAMILY_VARIANCE)
 
 
@@ -153,13 +163,30 @@ def _risk_groups(carriers: DataFrame) -> DataFrame:
     )
 
 
-def _tails(z: Column, risk_groups: Column, total_variance: float) -> Column:
+def _carrier_lists(carriers: DataFrame, rare_genes: Lookup) -> DataFrame:
+    """Per rare gene, its `carriers`: each one's family number, genotype, risk and outcome."""
+    family = F.dense_rank().over(Window.partitionBy(*GENE).orderBy("family_id"))
+    return (
+        rare_genes.join(carriers, GENE, "left_semi", spread_by="s")
+        .withColumn("carrier", F.array(family, "gt_lof", "risk", F.col("is_case").cast("double")))
+        .groupBy(*GENE)
+        .agg(F.sort_array(F.collect_list("carrier")).alias("carriers"))
+    )
+
+
+def _tails(z: Column, model: NullModel) -> Column:
+    total_variance, family_variance = model.total_variance, model.family_variance
+
+    def p_value(score: float, groups: np.ndarray, carriers: np.ndarray | None) -> float:
+        if math.isnan(score):
+            return math.nan
+        if carriers is None:
+            return two_sided_p(score, np.stack(groups), total_variance)
+        return exact_two_sided_p(np.stack(carriers), family_variance)
+
     @F.pandas_udf("p_normal DOUBLE, p_value DOUBLE")
-    def tails(scores: pd.Series, groups: pd.Series) -> pd.DataFrame:
-        corrected = [
-            math.nan if math.isnan(score) else two_sided_p(score, np.stack(group), total_variance)
-            for score, group in zip(scores, groups)
-        ]
+    def tails(scores: pd.Series, groups: pd.Series, carriers: pd.Series) -> pd.DataFrame:
+        corrected = list(map(p_value, scores, groups, carriers))
         return pd.DataFrame({"p_normal": (scores.abs() / math.sqrt(2)).map(math.erfc), "p_value": corrected})
 
-    return tails(z, risk_groups)
+    return tails(z, "risk_groups", "carriers")

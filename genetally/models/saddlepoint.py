@@ -1,21 +1,54 @@
-"""The tail of one gene's score statistic, where few carriers make it far from normal."""
+"""The tail of one gene's score statistic, where few carriers or few cases make it far from normal."""
 
 import math
+import sys
 
 import numpy as np
 
 # Nearer to the centre than this many standard deviations, the normal approximation is used.
 NORMAL_WITHIN = 2.0
 
-_LARGEST_TILT = 200.0
+_HALVINGS = 60
+_QUADRATURE_POINTS = 21
+
+# Outcomes that differ by no more than rounding are equally extreme.
+_TIE = 1e-9
+
+
+def exact_two_sided_p(carriers: np.ndarray, family_variance: float) -> float:
+    """The chance that the cases hold a share of the carriers' alleles at least as unusual as the one seen.
+
+    `carriers` has a row of family number, genotype, fitted risk and outcome for each. The distribution is summed
+    outcome by outcome. Relatives share a random intercept, and each one's own chance stays the fitted risk.
+    """
+    family, genotype, risk, is_case = carriers.T
+    points, weights = np.polynomial.hermite_e.hermegauss(_QUADRATURE_POINTS)
+    weights, intercepts = weights / weights.sum(), math.sqrt(family_variance) * points
+    log_odds, step = np.log(risk / (1 - risk)), intercepts.max()
+    for _ in range(_HALVINGS):
+        log_odds += step * np.sign(risk - _expit(log_odds[:, None] + intercepts) @ weights)
+        step /= 2
+
+    chances = np.ones(1)
+    for number in np.unique(family):
+        within = np.ones((1, len(points)))
+        for dosage, odds in zip(genotype[family == number].astype(int), log_odds[family == number]):
+            as_control, as_case = (np.pad(within, (shift, (0, 0))) for shift in ((0, dosage), (dosage, 0)))
+            within = as_control * _expit(-odds - intercepts) + as_case * _expit(odds + intercepts)
+        chances = np.convolve(chances, within @ weights)
+    distances = np.abs(np.arange(len(chances)) - genotype @ risk)
+    return min(1.0, chances[distances >= distances[round(genotype @ is_case)] - _TIE].sum())
 
 
 def two_sided_p(z: float, groups: np.ndarray, total_weight: float) -> float:
-    """The chance of a standardised score at least as far from zero as `z`.
+    """The chance of a standardised score at least as far from zero as `z`, by a saddlepoint approximation.
 
     `groups` has a row of genotype, fitted risk and size per group of carriers, who are treated
     exactly as binomial. The many non-carriers add a normal term, whose variance follows from
     `total_weight`, the sum of risk * (1 - risk) over all samples.
+
+    A `z` that allows for families and covariates can lie beyond what the carriers alone could attain. No result is
+    less likely than their most extreme outcome in its direction, so that chance is the least that is returned.
     """
     if not abs(z) >= NORMAL_WITHIN:
         return math.erfc(abs(z) / math.sqrt(2))
@@ -24,25 +57,32 @@ def two_sided_p(z: float, groups: np.ndarray, total_weight: float) -> float:
     mean = weight @ genotype / total_weight
     centred, others = genotype - mean, mean**2 * max(total_weight - weight.sum(), 0)
     score = abs(z) * math.sqrt(weight @ centred**2 + others)
-    return min(1.0, sum(_upper_tail(score, sign * centred, risk, size, others) for sign in (1, -1)))
+    tails = sum(_upper_tail(score, sign * centred, risk, size, others) for sign in (1, -1))
+    most_extreme = math.exp(size @ np.log(np.where(z * centred > 0, risk, 1 - risk)))
+    return min(1.0, max(tails, most_extreme, sys.float_info.min))
 
 
 def _upper_tail(score: float, genotype: np.ndarray, risk: np.ndarray, size: np.ndarray, others: float) -> float:
-    """Barndorff-Nielsen's formula, at the tilt under which `score` is the mean."""
+    """Barndorff-Nielsen's formula, at the tilt under which `score` is the mean; 0 if no outcome reaches it."""
     log_odds = np.log(risk / (1 - risk))
+    if not others and score >= (1 - _TIE) * (size @ (genotype * ((genotype > 0) - risk))):
+        return 0.0
 
-    def tilted_risk(tilt: float) -> np.ndarray:
-        return np.exp(-np.logaddexp(0, -log_odds - tilt * genotype))
+    def mean_under(tilt: float) -> float:
+        return size @ (genotype * (_expit(log_odds + tilt * genotype) - risk)) + others * tilt
 
-    low, high = 0.0, _LARGEST_TILT
-    for _ in range(50):
+    low, high = 0.0, 1.0
+    while mean_under(high) < score:
+        low, high = high, 2 * high
+    for _ in range(_HALVINGS):
         tilt = (low + high) / 2
-        mean = size @ (genotype * (tilted_risk(tilt) - risk)) + others * tilt
-        low, high = (tilt, high) if mean < score else (low, tilt)
-    shifted = tilted_risk(tilt)
+        low, high = (tilt, high) if mean_under(tilt) < score else (low, tilt)
+    shifted = _expit(log_odds + tilt * genotype)
     variance = size @ (genotype**2 * shifted * (1 - shifted)) + others
-    if high == _LARGEST_TILT or variance == 0:
-        return 0.0
     cumulant = size @ (np.log1p(-risk) + np.logaddexp(0, log_odds + tilt * genotype) - tilt * genotype * risk)
     root = math.sqrt(2 * (tilt * score - cumulant - others * tilt**2 / 2))
     return math.erfc((root + math.log(tilt * math.sqrt(variance) / root) / root) / math.sqrt(2)) / 2
+
+
+def _expit(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
