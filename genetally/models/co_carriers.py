@@ -1,36 +1,47 @@
 """Gene pairs whose LoF variants are carried by the same people."""
 
-from collections.abc import Iterator
-
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genetally.models.sample_matrix import RowBatch, SampleMatrix
+from genetally.cluster import spread
+from genetally.functions.general import named
+from genetally.models.sample_matrix import SampleMatrix
 
-TILE_GENES = 1024
+TILE_GENES = 256
 
 
 def co_carried_genes(matrix: SampleMatrix, *, min_both: int = 2, tile_genes: int = TILE_GENES) -> DataFrame:
     """The gene pairs with `min_both` or more carriers in common, and their `enrichment` over chance.
 
-    The counts are the carrier matrix times itself. Each batch of samples multiplies it out tile by
-    tile, so no sample's gene pairs are ever listed, and one that carries every gene costs no more
-    than any other.
+    Only the pairs that some sample carries are ever made, and each task sums its own before the shuffle.
     """
-
-    def common_carriers(batch: RowBatch) -> Iterator[dict]:
-        for first in range(0, batch.n_genes, tile_genes):
-            left = np.sign(batch.dense(first, first + tile_genes))
-            for second in range(first, batch.n_genes, tile_genes):
-                both = np.triu(left.T @ np.sign(batch.dense(second, second + tile_genes)), first - second + 1)
-                a, b = np.nonzero(both)
-                yield {"a": a + first, "b": b + second, "n_both": both[a, b].astype(np.int64)}
-
-    per_batch = matrix.map(common_carriers, "a BIGINT, b BIGINT, n_both BIGINT")
-    pairs = per_batch.groupBy("a", "b").agg(F.sum("n_both").alias("n_both")).where(F.col("n_both") >= min_both)
+    pairs = (
+        gene_tiles(matrix.rows, tile_genes)
+        .select(F.explode("firsts").alias("a"), "seconds")
+        .select("a", F.explode("seconds").alias("b"))
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("n_both"))
+        .where(F.col("n_both") >= min_both)
+    )
     firsts = matrix.genes.select(a="gene", chrom_a="chrom", gene_a="gene_symbol", n_a="n_carriers")
     seconds = matrix.genes.select(b="gene", chrom_b="chrom", gene_b="gene_symbol", n_b="n_carriers")
     described = seconds.join(firsts.join(pairs, ["a"], spread_by="b"), ["b"], spread_by="a")
     enrichment = (F.col("n_both") * matrix.n_samples / (F.col("n_a") * F.col("n_b"))).alias("enrichment")
     return described.select("chrom_a", "gene_a", "chrom_b", "gene_b", "n_a", "n_b", "n_both", enrichment)
+
+
+def gene_tiles(rows: DataFrame, tile_genes: int) -> DataFrame:
+    """Each two slices of a sample's sorted `genes` in a row of their own, so that a long list is shared out."""
+
+    def starts_from(first: Column) -> Column:
+        return F.explode(F.sequence(first, F.size("genes"), F.lit(tile_genes)))
+
+    slices = named(firsts=F.slice("genes", "first", tile_genes), seconds=F.slice("genes", "second", tile_genes))
+    tiles = (
+        rows.where(F.size("genes") > 1)
+        .withColumn("first", starts_from(F.lit(1)))
+        .withColumn("second", starts_from(F.col("first")))
+        .select("s", "first", "second", *slices)
+    )
+    return spread(tiles, "s", "first", "second")

@@ -1,8 +1,7 @@
 """Principal components of the 0/1/2 matrix, which show population structure.
 
-The matrix is centred implicitly, so it stays sparse. With few genes, one pass yields the whole
-scatter matrix. With a genome's worth that matrix would take gigabytes, so the leading directions are
-found from a few passes that each multiply it by a thin block of vectors.
+The matrix is centred implicitly, so it stays sparse. The scatter matrix of a genome's genes would take
+gigabytes, so the leading directions are found from a few passes that each multiply it by a thin block of vectors.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,9 +13,7 @@ from pyspark.sql import DataFrame
 from genetally.errors import ConvergenceError
 from genetally.models.sample_matrix import RowBatch, SampleMatrix
 
-WHOLE_SCATTER_GENES = 512
-
-_BLOCK_VECTORS = 24
+_BLOCK_VECTORS = 48
 _MAX_PASSES = 200
 _TOLERANCE = 1e-6
 _NO_VARIANCE = 1e-10
@@ -30,26 +27,18 @@ class Components:
     scatter: np.ndarray
 
 
-def principal_components(matrix: SampleMatrix, k: int = 2, *, whole_up_to: int = WHOLE_SCATTER_GENES) -> Components:
+def principal_components(matrix: SampleMatrix, k: int = 2) -> Components:
     """The `k` directions of largest variance. One without variance is all zeros."""
     n_genes, means, n_samples = matrix.n_genes, matrix.means, matrix.n_samples
     directions, scatter = np.zeros((n_genes, k)), np.zeros(k)
     if n_genes == 0:
         return Components(directions, scatter)
 
-    def gram(batch: RowBatch) -> np.ndarray:
-        rows = batch.dense(0, n_genes).astype(float)
-        return rows.T @ rows
-
     def scatter_times(block: np.ndarray) -> np.ndarray:
         uncentred = matrix.sum(lambda batch: batch.transposed_times(batch.times(block)), block.shape)
         return uncentred - n_samples * np.outer(means, means @ block)
 
-    if n_genes <= whole_up_to:
-        uncentred = matrix.sum(gram, (n_genes, n_genes))
-        values, vectors = _descending_eigenpairs(uncentred - n_samples * np.outer(means, means))
-    else:
-        values, vectors = _leading_eigenpairs(scatter_times, n_genes, k)
+    values, vectors = _leading_eigenpairs(scatter_times, n_genes, k)
     for j in np.flatnonzero(values[:k] > _NO_VARIANCE * max(n_samples, values[0])):
         largest = vectors[np.argmax(np.abs(vectors[:, j])), j]
         directions[:, j], scatter[j] = vectors[:, j] * np.sign(largest), values[j]

@@ -46,13 +46,6 @@ class RowBatch:
         products = [np.bincount(self.gene, self.dosage * column[self.row], self.n_genes) for column in per_sample.T]
         return np.column_stack(products).astype(float)
 
-    def dense(self, start: int, stop: int) -> np.ndarray:
-        """The columns from `start` up to `stop`, zeros included."""
-        inside = (self.gene >= start) & (self.gene < stop)
-        tile = np.zeros((len(self.ids), min(stop, self.n_genes) - start), np.float32)
-        tile[self.row[inside], self.gene[inside] - start] = self.dosage[inside]
-        return tile
-
 
 @dataclass(frozen=True)
 class SampleMatrix:
