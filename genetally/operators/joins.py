@@ -67,13 +67,19 @@ class Lookup:
         sizes = {name: self.content_bytes.get(source, 0) for name, source in sources.items()}
         return Lookup(self.table.select(*sources.values()).toDF(*sources), self.n_rows, sizes)
 
-    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str) -> DataFrame:
+    def join(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str, stored: bool = False
+    ) -> DataFrame:
         """`rows` joined to the table: inner, left, left_semi or left_anti. They may be a stream.
 
-        `spread_by` is a column of `rows` that varies within a hot key.
+        `spread_by` is a column of `rows` that varies within a hot key. A shuffle join first weighs the keys. So
+        that the plan of `rows` still runs only once, they are written to scratch space, unless they are `stored`
+        already and their keys are cheap to read again.
         """
         if self.n_bytes <= _broadcast_limit(rows):
             return rows.join(F.broadcast(self.table), list(on), how)
+        if not (stored or rows.isStreaming):
+            rows = materialize(rows, "join-input")
         return salted_join(rows, self.table, on, how, spread_by=spread_by)
 
     def possible_matches(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:

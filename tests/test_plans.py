@@ -31,15 +31,30 @@ def test_selection_prunes_columns_and_pushes_the_chromosomes_into_the_scan(spark
     assert "ReadSchema: struct<chrom:string,filters:array<string>,info_vep:array<string>>" in plan
 
 
-@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
-def test_counting_reads_three_columns_of_the_calls_once_and_joins_only_on_keys(spark, odd_study, settings):
-    counts = chromosome_counts(Study(session_with(spark, settings), odd_study))
+def test_counting_reads_three_columns_of_the_calls_and_joins_only_on_keys(spark, odd_study):
+    counts = chromosome_counts(Study(spark, odd_study))
     for result in (gene_summary(counts), dense_counts(counts)):
         plan = physical_plan(result)
         assert plan.count("genotype_calls") == plan.count("struct<variant_id:bigint,s:string,gt:string>") == 1
         assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_all_jobs_of_a_summary_read_the_calls_once(spark, odd_study, settings):
+    study, n_read = Study(session_with(spark, settings), odd_study), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    n_calls = study.calls.count()
+    study.calls = study.calls.mapInArrow(counted, study.calls.schema)
+    summary = gene_summary(chromosome_counts(study))
+    assert summary.collect() and n_read.value == n_calls
+    assert not re.search("Cartesian|NestedLoop|SinglePartition", physical_plan(summary))
+
+
 def test_reading_one_chromosome_of_a_stored_table_prunes_the_others(spark, odd_study):
     outputs = Outputs(spark)
     store_gene_counts(lambda: chromosome_counts(Study(spark, odd_study)), outputs)
