@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from genetally.errors import GeneTallyError
+from genetally.errors import GeneTallyError, NoInputError
 from genetally.functions.annotation import RECORD_FIELDS, Repair
 from genetally.functions.consequence import DEFAULT_RANKS
 from genetally.genome import CHROMOSOMES
@@ -17,6 +17,7 @@ from genetally.plans.merge import merge
 from genetally.plans.outputs import Outputs
 from genetally.plans.run import Overwrite, RunOptions, run
 from genetally.plans.study_import import import_study
+from genetally.plans.withdrawal import purge_samples
 from genetally.session import build_session
 from genetally.sources.tables import severity_ranks
 from genetally.sources.vcf_folder import VcfFolder
@@ -35,7 +36,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:
-    selection = Selection(given.all_ids, given.deferred, given.repair, given.length_check, given.record_fields)
+    selection = Selection(
+        given.all_ids, given.deferred, given.repair, given.length_check, given.record_fields, given.whole_lines
+    )
     options = RunOptions(
         chromosomes=given.chromosomes,
         selection=selection,
@@ -43,29 +46,40 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> None:
         strict=given.strict,
         matching=given.match_samples,
         genome_lof_table=given.genome_lof_table,
-        chromosomes_per_import=given.chromosomes_per_import,
+        import_bytes=given.import_bytes,
     )
-    result = run(_source(spark, given), Outputs(spark, given.output, given.batch_prefix), options)
+    result = run(_source(spark, given), _outputs(spark, given), options)
+    if not result.chromosomes:
+        raise NoInputError(f"{given.source} has no file of the chosen chromosomes and batches")
     log.info("Imported %d of %d chromosomes and reused the rest", len(result.lof_written), len(result.chromosomes))
 
 
 def _merge(spark: SparkSession, given: argparse.Namespace) -> None:
-    outputs = Outputs(spark, given.output, given.batch_prefix)
+    outputs = _outputs(spark, given)
     merge(outputs, given.chromosomes or CHROMOSOMES, matching=given.match_samples, lof_table=given.genome_lof_table)
 
 
 def _import(spark: SparkSession, given: argparse.Namespace) -> None:
-    outputs = Outputs(spark, given.output, given.batch_prefix)
+    outputs = _outputs(spark, given)
     traits = spark.read.parquet(given.traits) if given.traits else None
     study = import_study(_source(spark, given), outputs, traits, strict=given.strict)
     log.info("The study is in %s", study.data_dir)
 
 
+def _purge(spark: SparkSession, given: argparse.Namespace) -> None:
+    if leftovers := purge_samples(_outputs(spark, given), spark.read.text(given.ids).toDF("s")).leftovers:
+        raise SystemExit("\n".join(["genetally: to finish the purge, delete these superseded folders:", *leftovers]))
+
+
 def _status(spark: SparkSession, given: argparse.Namespace) -> None:
-    for folder, state, chromosomes in Outputs(spark, given.output, given.batch_prefix).status():
+    for folder, state, chromosomes in _outputs(spark, given).status():
         print(folder, state, ",".join(chromosomes), sep="\t")
 
 
+def _outputs(spark: SparkSession, given: argparse.Namespace) -> Outputs:
+    return Outputs(spark, given.output, given.batch_prefix, given.study_name)
+
+
 def _source(spark: SparkSession, given: argparse.Namespace) -> VcfInput:
     ranks = severity_ranks(spark.read.parquet(given.ranks)) if given.ranks else DEFAULT_RANKS
     return VcfInput(VcfFolder.open(spark, given.source), ranks, given.header_file, given.batch_prefix)
@@ -82,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
 
     writing.add_argument("output", help="folder for all tables and exports")
     writing.add_argument("--batch-prefix", default="", help="trial on the batches whose number starts so")
+    writing.add_argument("--study-name", default="study", help="how the names of the exported files start")
 
     selecting.add_argument("--all-ids", action="store_true", help="accept symbols of any source; count each site once")
     selecting.add_argument("--deferred", action="store_true", help="store by consequence term; filter afterwards")
@@ -89,7 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     selecting.add_argument("--length-check", **switch, help="quarantine annotations with a wrong-length record")
     selecting.add_argument("--record-fields", type=int, default=RECORD_FIELDS, help="fields in a sound record")
     selecting.add_argument("--overwrite", type=Overwrite, choices=list(Overwrite), default=Overwrite.NOTHING)
-    selecting.add_argument("--chromosomes-per-import", type=int, default=len(CHROMOSOMES), help="what a stop can lose")
+    selecting.add_argument("--whole-lines", action="store_true", help="keep INFO and every call's values")
+    selecting.add_argument("--import-bytes", type=int, default=RunOptions.import_bytes, help="size of a shared import")
 
     merging.add_argument("--chromosomes", nargs="+", choices=CHROMOSOMES, default=(), metavar="CHROM")
     merging.add_argument("--match-samples", type=Matching, choices=list(Matching), default=Matching.POSITION)
@@ -101,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     add_command("run", parents=everything, help="select, count, export and merge").set_defaults(job=_run)
     add_command("merge", parents=[writing, merging], help="merge stored tables only").set_defaults(job=_merge)
     add_command("status", parents=[writing], help="list what is stored, and where").set_defaults(job=_status)
+    purging = add_command("purge", parents=[writing], help="remove people who have left the study")
+    purging.add_argument("ids", help="text file with one sample id per line")
+    purging.set_defaults(job=_purge)
     importing = add_command("import", parents=[reading, writing], help="make a study of all variants and calls")
     importing.add_argument("--traits", help="Parquet table of s, sex, age_years, centre and is_case")
     importing.set_defaults(job=_import)

@@ -28,6 +28,10 @@ class IncompleteOutputError(GeneTallyError):
     """A job needs a stored table that is absent or was never finished."""
 
 
+class ModeMismatchError(GeneTallyError):
+    """Stored tables were made with other options than those that a job would combine them with."""
+
+
 class SizeLimitError(GeneTallyError):
     """Something that is small by its nature, such as a vocabulary, is implausibly large."""
 

@@ -7,6 +7,7 @@ class FileSystem:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -15,7 +16,9 @@ class FileSystem:
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        return sorted(self.file_sizes(folder)) if self.exists(folder) else []
+        if not self.exists(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
     def file_sizes(self, folder: str) -> dict[str, int]:
         """The size in bytes of everything in a folder, by name."""
@@ -43,6 +46,18 @@ class FileSystem:
         if not self._fs.rename(draft, self._path(file)):
             raise OSError(f"could not publish {file}")
 
+    def publish(self, draft: str, file: str) -> None:
+        """Give a finished draft its name. Where that name exists, readers see its old content or the new one."""
+        source, target = self._path(draft), self._path(file)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(source, target):
+            jvm = self._spark._jvm
+            rename_option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(rename_option, 1)
+            options[0] = rename_option.OVERWRITE
+            context = getattr(jvm, "org.apache.hadoop.fs.FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(source, target, options)
+
     def make_folder(self, folder: str) -> "OwnFolder":
         """Create a folder that must not exist yet."""
         path = self._fs.makeQualified(self._path(folder))

@@ -79,15 +79,29 @@ def sample_fields(line: Column) -> Column:
 
 
 def sparse_cells(line: Column) -> Column:
-    """The `col_pos` and `gt` of a data line's samples, without those that are hom-ref in a usual spelling."""
+    """The `col_pos` and whole `field` of a data line's samples, without those that are hom-ref in a usual spelling."""
 
     def cell(field: Column, place: Column) -> Column:
-        call = F.struct(*named(col_pos=place.cast("long"), gt=F.substring_index(field, ":", 1)))
+        call = F.struct(*named(col_pos=place.cast("long"), field=field))
         return F.when(~F.substring(field, 1, 4).isin("0/0:", "0|0:", "0/0", "0|0"), call)
 
     return F.array_compact(F.transform(sample_fields(line), cell))
 
 
+def genotype(field: Column) -> Column:
+    return F.substring_index(field, ":", 1)
+
+
+def call_support(field: Column, format_names: Column) -> dict[str, Column]:
+    """A sample's `dp` and `gq`, bound by its line's FORMAT names; null unless they are one to nine digits."""
+
+    def value(name: str) -> Column:
+        text = F.get(F.split(field, ":"), (F.array_position(format_names, name) - 1).cast("int"))
+        return F.when(text.rlike(r"^[0-9]{1,9}\z"), text.try_cast("int"))
+
+    return {"dp": value("DP"), "gq": value("GQ")}
+
+
 def filter_list(text: Column) -> Column:
     """FILTER as a list: empty for PASS, null if the site was never filtered."""
     return F.when(text == "PASS", F.array()).when(text != ".", F.split(text, ";"))

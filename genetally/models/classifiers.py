@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from genetally.functions.general import named
 from genetally.functions.genotype import is_pass
-from genetally.models.covariates import clipped, has_sex, plausible_age
+from genetally.models.covariates import PLAUSIBLE_AGES, clipped, has_sex, plausible_age
 from genetally.models.sample_matrix import SampleMatrix
 
 log = logging.getLogger(__name__)
 
 # Each site measure with the values at which its effect may bend. Beyond the outer two it is flat.
-_SITE_KNOTS = {
+SITE_KNOTS = {
     "qual": (0, 30, 100, 300, 1000, 10000),
     "info_qd": (0, 2, 5, 10, 15, 40),
     "info_mq": (0, 40, 50, 55, 58, 70),
@@ -30,19 +30,21 @@ _SITE_KNOTS = {
 
 @dataclass(frozen=True)
 class Scored:
-    """The scored rows, and the area under the ROC curve on the test rows if they have both labels."""
+    """The scored rows, and the area under the ROC curve on the `n_test` test rows if they have both labels."""
 
     rows: DataFrame
+    n_test: int
     test_auc: float | None
 
 
-def case_risk(matrix: SampleMatrix, traits: DataFrame) -> Scored:
+def case_risk(matrix: SampleMatrix, traits: DataFrame, age_range: tuple[float, float] = PLAUSIBLE_AGES) -> Scored:
     """Score every sample from its 0/1/2 row, age and sex. Ids that end in 0 or 1 are held out.
 
     Few genes matter, so the penalty is mostly a lasso. It is set by the size of the largest
     correlation that chance alone gives among so many genes, and so shrinks as the cohort grows.
+    An age outside `age_range` counts as its nearer end.
     """
-    covariates = {"age": plausible_age(), "male": has_sex("M"), "female": has_sex("F")}
+    covariates = {"age": plausible_age(age_range), "male": has_sex("M"), "female": has_sex("F")}
     split = _data_split(F.col("is_case"), held_out=F.substring("s", -1, 1).isin("0", "1"))
     # Counting a gene's number once per dosage makes the sparse vector without leaving the JVM.
     tokens = F.flatten(F.zip_with("genes", "dosages", lambda gene, dosage: F.array_repeat(gene.cast("string"), dosage)))
@@ -55,13 +57,14 @@ def case_risk(matrix: SampleMatrix, traits: DataFrame) -> Scored:
     return _learn(people, "s", "is_case", ["genotypes", *covariates], learner, "risk")
 
 
-def pass_scores(variants: DataFrame) -> Scored:
+def pass_scores(variants: DataFrame, site_knots: Mapping[str, Sequence[float]] = SITE_KNOTS) -> Scored:
     """Score every variant from its site measures.
 
+    A measure's effect is linear between its `site_knots`, and a value beyond the outer two counts as the nearer one.
     Positions divisible by 5 are held out, so that the records of one locus are never on both sides.
     """
     features = {}
-    for measure, knots in _SITE_KNOTS.items():
+    for measure, knots in site_knots.items():
         known = F.abs(measure) < math.inf
         features[f"{measure}_unknown"] = F.when(known, 0.0).otherwise(1.0)
         for low, high in pairwise(knots):
@@ -103,4 +106,4 @@ def _learn(
         test_rows = scored.where(split == "test").withColumn("label", F.col(label).cast("double"))
         auc = BinaryClassificationEvaluator(rawPredictionCol=name).evaluate(test_rows)
     log.info("%s: AUC on %d test rows: %s", name, n_test, auc)
-    return Scored(scored.select(key, label, "data_split", name), auc)
+    return Scored(scored.select(key, label, "data_split", name), n_test, auc)

@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TYPICAL_AGE_YEARS = 55
-_PLAUSIBLE_DECADES = 6
+
+# The youngest and the oldest age, in years, that are taken at their word.
+PLAUSIBLE_AGES = (0, 115)
 
 
 def age_in_decades() -> Column:
@@ -12,9 +14,12 @@ def age_in_decades() -> Column:
     return (F.col("age_years").cast("double") - _TYPICAL_AGE_YEARS) / 10
 
 
-def plausible_age() -> Column:
-    """`age_in_decades` for every sample: an unknown age is typical, and a mistyped one cannot dominate."""
-    return clipped(F.zeroifnull(age_in_decades()), -_PLAUSIBLE_DECADES, _PLAUSIBLE_DECADES)
+def plausible_age(age_range: tuple[float, float] = PLAUSIBLE_AGES) -> Column:
+    """`age_in_decades` for every sample. An unknown age is typical.
+
+    An age outside `age_range` counts as its nearer end, so that a mistyped one cannot dominate a fit.
+    """
+    return clipped(F.zeroifnull(age_in_decades()), *((years - _TYPICAL_AGE_YEARS) / 10 for years in age_range))
 
 
 def has_sex(code: str) -> Column:

@@ -74,6 +74,10 @@ class ListedSamples(Cohort):
         listed = F.zeroifnull("contig_bits").bitwiseAND(_contig_bit()) != 0
         return joined.withColumn("listed", listed).drop("other_contig", "contig_bits")
 
+    def keep_known(self, rows: DataFrame, *, spread_by: str) -> DataFrame:
+        """The `rows` whose sample any list has, for calls whose chromosome is not known yet."""
+        return self.membership.select("s").join(rows, ["s"], "left_semi", spread_by=spread_by)
+
     def sizes(self) -> DataFrame:
         return self.columns.groupBy("chrom").agg(F.count_distinct("s").alias("n_samples"))
 

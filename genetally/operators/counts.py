@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from genetally.functions.genotype import HET, HOM_ALT, HOM_REF, gene_genotype
 from genetally.genome import GENE, on_chromosomes
 from genetally.operators.calls import calls_at, has_class, informative, with_call_counts
-from genetally.operators.cohort import Cohort, ListedSamples, SharedSamples
+from genetally.operators.cohort import Cohort, SharedSamples
+from genetally.operators.entries import Entries
 from genetally.operators.joins import Lookup
 from genetally.operators.lof import is_credible
 from genetally.operators.samples import absences, has_rosters
@@ -29,28 +30,40 @@ CALL_CONTEXT = ["variant_id", *GENE, "pos", "is_pass", "lof_class"]
 
 @dataclass(frozen=True)
 class LofTable:
-    """LoF pairs, their calls that are not hom-ref, and the samples."""
+    """LoF pairs, their calls that are not hom-ref with depth and quality, the samples, and any whole `entries`."""
 
     pairs: DataFrame
     calls: DataFrame
     samples: Cohort
+    entries: Entries | None = None
 
     @classmethod
-    def from_calls(cls, pairs: Lookup, calls: DataFrame, samples: Cohort) -> "LofTable":
-        """Pick the calls of `pairs` out of a whole call set."""
-        return cls(pairs.table, calls_at(informative(calls, "gt"), pairs.select(*CALL_CONTEXT), samples), samples)
+    def from_calls(
+        cls, pairs: Lookup, calls: DataFrame, samples: Cohort, fields: Sequence[str] = ("gt", "dp", "gq")
+    ) -> "LofTable":
+        """Pick the calls of `pairs` out of a whole call set, with these of their `fields`."""
+        return cls(pairs.table, calls_at(informative(calls, *fields), pairs.select(*CALL_CONTEXT), samples), samples)
 
     @property
     def parts(self) -> dict[str, DataFrame]:
-        return {"pairs": self.pairs, "calls": self.calls, "samples": self.samples.columns}
+        sparse = {"pairs": self.pairs, "calls": self.calls, "samples": self.samples.columns}
+        return sparse | self.entries.parts if self.entries else sparse
 
     def credible(self) -> "LofTable":
         """Apply the PASS and confidence filters that a deferred selection left open."""
-        return LofTable(self.pairs.where(is_credible()), self.calls.where(is_credible()), self.samples)
+        return self._where(is_credible(), self.samples)
+
+    def on(self, chromosomes: Sequence[str]) -> "LofTable":
+        return self._where(on_chromosomes(chromosomes), self.samples.on(chromosomes))
+
+    def _where(self, wanted: Column, samples: Cohort) -> "LofTable":
+        entries = self.entries and self.entries.where(wanted)
+        return LofTable(self.pairs.where(wanted), self.calls.where(wanted), samples, entries)
 
     def restricted_to(self, shared: SharedSamples) -> "LofTable":
         """Cut to the shared samples. Pairs that lose all their carriers stay."""
-        return LofTable(self.pairs, shared.keep(self.calls, spread_by="variant_id"), shared)
+        entries = self.entries and self.entries.of_samples(shared.keep)
+        return LofTable(self.pairs, shared.keep(self.calls, spread_by="variant_id"), shared, entries)
 
     def pairs_with_call_counts(self) -> DataFrame:
         """The pairs, each with its numbers of het, hom-alt and missing calls."""
@@ -113,14 +126,10 @@ class GeneCounts:
         """Cut to the shared samples, which every file lists. Nothing is added up across chromosomes."""
         return GeneCounts(self.genes, shared.keep(self.tallies, spread_by="gene_symbol"), shared)
 
-    def plus(self, other: "GeneCounts") -> "GeneCounts":
-        """The per-chromosome counts over both sets of variants, which must have no variant in common."""
-        sites = self.sites.unionByName(other.sites)
-        return GeneCounts(
-            _summed(sites, [name for name in sites.columns if name != "n_variants"]),
-            _summed(self.tallies.unionByName(other.tallies), CELL),
-            ListedSamples(self.samples.columns.unionByName(other.samples.columns).distinct()),
-        )
+    def summed(self) -> "GeneCounts":
+        """One row per key, where the rows of several deliveries without a common variant stand side by side."""
+        sites = _summed(self.sites, self.sites.drop("n_variants").columns)
+        return GeneCounts(sites, _summed(self.tallies, CELL), self.samples)
 
 
 def count_sites(pairs: DataFrame) -> DataFrame:

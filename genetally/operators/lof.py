@@ -40,6 +40,9 @@ class Selection:
 
     record_fields: int = RECORD_FIELDS
 
+    whole_lines: bool = False
+    """From VCF files, also keep each pair's INFO, its whole annotation and every sample's field."""
+
     def may_select(self) -> Column:
         """A cheap test that every variant with a LoF pair passes, and most others fail unparsed."""
         words = LOF_TERMS if self.deferred else [HIGH_CONFIDENCE]

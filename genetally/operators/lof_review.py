@@ -1,0 +1,40 @@
+"""What a reviewer wants to see of each LoF pair, from a table that kept its whole lines."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from genetally.errors import IncompleteOutputError
+from genetally.functions.general import named
+from genetally.functions.genotype import is_confident
+from genetally.functions.vcf import ANNOTATION_KEY
+from genetally.operators.annotations import FEATURE_KINDS
+from genetally.operators.calls import has_class, is_carried
+from genetally.operators.counts import PAIR, LofTable
+
+
+def pair_evidence(table: LofTable) -> DataFrame:
+    """Each pair's site, its other INFO entries, its picked record's details and all annotated `features`.
+
+    Over all of the table's samples, `total_dp` sums the read depth and `n_confident` counts the confident
+    defined calls. `carriers` lists the het and hom-alt calls as `id=field`.
+    """
+    if table.entries is None:
+        raise IncompleteOutputError("the LoF table was stored without whole lines")
+    support = named(
+        total_dp=F.sum("dp"),
+        n_confident=F.count_if(~has_class(None) & is_confident(F.col("dp"), F.col("gq"))),
+        carriers=F.sort_array(F.collect_list(F.when(is_carried(), F.concat_ws("=", "s", "field")))),
+    )
+    pick, kinds = F.get("annotation", "record_index"), [kind.feature_type for kind in FEATURE_KINDS]
+    details = named(
+        other_info=F.filter("info", lambda entry: ~entry.startswith(f"{ANNOTATION_KEY}=")),
+        gene_symbol=F.col("gene_symbol"),
+        hgvsp=pick["hgvsp"],
+        lof_info=pick["lof_info"],
+        features=F.sort_array(F.filter("annotation", lambda record: record["feature_type"].isin(kinds))["feature"]),
+        total_dp=F.zeroifnull("total_dp"),
+        n_confident=F.zeroifnull("n_confident"),
+        carriers=F.coalesce("carriers", F.array()),
+    )
+    supported = table.pairs.join(table.entries.rows().groupBy(*PAIR).agg(*support), PAIR, "left")
+    return supported.select("variant_id.file_name", "chrom", "pos", "alleles", "qual", *details)

@@ -17,6 +17,9 @@ from genetally.operators.counts import CELL, GeneCounts
 
 BLOCK_COLUMNS = 1024
 
+# The columns of `dense_counts`, for a job that has counted nothing.
+DENSE_COUNTS = "chrom STRING, gene_symbol STRING, s STRING, num_hom_alt BIGINT, num_het BIGINT, defined_sites BIGINT"
+
 # The tiles of one block of a chromosome stay together, so the block's ids are sent to them only once.
 _STRIP = ["chrom", "block"]
 

@@ -1,40 +1,85 @@
-"""Adding newly delivered variants to stored gene counts, without counting the old ones again."""
+"""Adding newly delivered variants to stored tables, without counting or writing the old ones again.
+
+A delivery is appended as a version of its own, and counts are summed when they are read. Once a chromosome
+has as many appended deliveries as were folded into it before, they are folded in too. So every row is
+rewritten only a logarithmic number of times.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genetally.cluster import collect_bounded
+from genetally.errors import IncompleteOutputError
 from genetally.genome import CHROMOSOMES, GENE
-from genetally.operators.counts import GeneCounts
+from genetally.operators.counts import GeneCounts, LofTable
+from genetally.operators.lof import Selection
+from genetally.plans import modes
 from genetally.plans.outputs import Outputs
+from genetally.sources.store import StoredTable
+
+MIN_APPENDS_TO_FOLD = 16
 
 
-def applied_deliveries(outputs: Outputs) -> dict[str, list[str]]:
-    """Per chromosome, the ids of the deliveries that its stored counts include."""
-    current = outputs.counts.current()
-    return {chrom: version.notes.get("deliveries", {}).get(chrom, []) for chrom, version in current.items()}
+def applied_deliveries(table: StoredTable) -> dict[str, dict[str, int]]:
+    """Per chromosome, the highest number of each series of deliveries that its content includes."""
+    return {
+        chrom: {name: number for version in history for name, number in version.notes.get("deliveries", {}).get(chrom, {}).items()}
+        for chrom, history in table.histories().items()
+    }
 
 
-def add_delivery(delivered: GeneCounts, delivery_id: str, outputs: Outputs) -> list[str]:
-    """Add the counts of one delivery to the stored ones, and return the chromosomes that changed.
+def add_delivery(
+    delivered: LofTable, series: str, outputs: Outputs, *, number: int = 0, selection: Selection = Selection()
+) -> list[str]:
+    """Add a delivery that was made with `selection`, and return the chromosomes whose counts changed.
 
-    Rows that exist are added to, the rest are inserted, and other chromosomes are not rewritten.
-    The delivery's id is recorded in the very marker that makes the sums visible, so a delivery takes
-    effect exactly once: after a stop in mid-merge it is applied afresh, and after success it is
-    ignored. Deliveries to one table must be added one after another.
+    Where the outputs have LoF tables, its pairs and calls go there too, so that a merge shows them and counts
+    that are made again keep them. A delivery is known by its `series` and its `number`, which rises within a
+    series. Both are recorded in the very marker that makes its rows visible, so it takes effect exactly once:
+    after a stop in mid-merge the rest is applied, and after success it is ignored. Deliveries to one prefix must
+    be added one after another.
     """
-    applied = applied_deliveries(outputs)
-    touched = collect_bounded(delivered.sites.select("chrom").distinct(), len(CHROMOSOMES), "chromosomes")
-    pending = sorted(row.chrom for row in touched if delivery_id not in applied.get(row.chrom, ()))
-    if pending:
-        merged = delivered.on(pending)
-        if stored := [chrom for chrom in pending if chrom in applied]:
-            merged = outputs.read_counts(stored).plus(merged)
-        deliveries = {chrom: [*applied.get(chrom, ()), delivery_id] for chrom in pending}
-        outputs.counts.write(merged.parts, pending, deliveries=deliveries)
+    modes.require_selection(outputs, selection)
+    touched = collect_bounded(delivered.pairs.select("chrom").distinct(), len(CHROMOSOMES), "chromosomes")
+
+    def lacking(table: StoredTable) -> list[str]:
+        applied = applied_deliveries(table)
+        return sorted(chrom for (chrom,) in touched if applied.get(chrom, {}).get(series, -1) < number)
+
+    def append(table: StoredTable, parts: Mapping[str, DataFrame], chromosomes: Sequence[str]) -> None:
+        table.write(parts, chromosomes, appends=True, deliveries=dict.fromkeys(chromosomes, {series: number}))
+
+    if (imported := outputs.lof.current()) and (pending := lacking(outputs.lof)):
+        if behind := outputs.counts.pending(chrom for chrom in pending if chrom in imported):
+            raise IncompleteOutputError(f"finish the counts of {', '.join(behind)} before adding a delivery")
+        append(outputs.lof, delivered.on(pending).parts, pending)
+    if pending := lacking(outputs.counts):
+        counted = delivered.credible() if modes.counts_are_filtered(outputs) else delivered
+        append(outputs.counts, counted.on(pending).gene_counts().parts, pending)
+        fold_appends(outputs.counts, lambda chromosomes: outputs.read_counts(chromosomes).parts)
     return pending
 
 
+def fold_appends(table: StoredTable, read: Callable[[list[str]], Mapping[str, DataFrame]]) -> None:
+    """Rewrite the chromosomes that are due as one version. `read` gives the parts of some chromosomes."""
+    histories = table.histories()
+    n_folded = {chrom: history[0].notes.get("n_folded", {}).get(chrom, 1) for chrom, history in histories.items()}
+    due = [chrom for chrom, history in histories.items() if len(history) > max(n_folded[chrom], MIN_APPENDS_TO_FOLD)]
+    if due := sorted(set(due) - set(table.pending(due))):
+        # What the last folding superseded goes only now, so that its readers have had time to finish.
+        table.discard_own_superseded(keep=0)
+        totals = {chrom: n_folded[chrom] + len(histories[chrom]) - 1 for chrom in due}
+        rewrite(table, read(due), due, n_folded=totals)
+
+
+def rewrite(table: StoredTable, parts: Mapping[str, DataFrame], chromosomes: Sequence[str], **options) -> None:
+    """Replace some chromosomes by `parts` that were made from them, keeping their mode and their deliveries."""
+    notes = modes.mode_of(table, chromosomes) | {"deliveries": applied_deliveries(table)}
+    table.write(parts, chromosomes, **notes, **options)
+
+
 def merge_actions(merged: GeneCounts, before: GeneCounts) -> DataFrame:
     """Each gene's `merge_action`: whether it was `inserted`, `updated` or left `unchanged`."""
     n_added = F.col("n_variants") - F.col("n_before")

@@ -31,6 +31,9 @@ class RunInput(Protocol):
     def chromosomes(self) -> Sequence[str]:
         """The chromosomes that this input has."""
 
+    def own_bytes(self, chrom: str) -> int:
+        """The size of the input that holds this chromosome alone."""
+
     def select(self, chromosomes: Sequence[str], selection: lof.Selection) -> Selected:
         """Read those chromosomes' variants once, and no others."""
 
@@ -54,23 +57,28 @@ class VcfInput:
     def chromosomes(self) -> Sequence[str]:
         return self.folder.only(batch_prefix=self.batch_prefix).chromosomes
 
+    def own_bytes(self, chrom: str) -> int:
+        return sum(file.size for file in self.folder.only([chrom], self.batch_prefix).files)
+
     def select(self, chromosomes: Sequence[str], selection: lof.Selection) -> Selected:
         table, rejected = self.read(self.folder.only(chromosomes, self.batch_prefix), selection)
         return Selected(table.parts, rejected)
 
     def read(self, files: VcfFolder, selection: lof.Selection) -> tuple[LofTable, DataFrame]:
-        """The LoF table and the rejected lines of some files."""
+        """The LoF table of some files, and their rejected lines and damaged files."""
         rules, headers = concurrently(files.spark, lambda: self.rules, files.column_headers)
 
         def screen(lines: DataFrame) -> DataFrame:
             return vcf_records.screen_lines(vcf_records.parse_lines(lines, headers), rules, selection)
 
-        screened, columns = concurrently(
+        scan, columns = concurrently(
             files.spark,
             lambda: files.scan(screen, keep=vcf_records.is_rejected_or_lof()),
             lambda: vcf_header.sample_columns(headers),
         )
-        return vcf_records.lof_table(screened, columns, selection), vcf_records.rejected_lines(screened)
+        if scan.damaged:
+            columns = vcf_header.sample_columns(scan.intact(headers))
+        return vcf_records.lof_table(scan.lines, columns, selection), scan.rejected()
 
 
 @dataclass(frozen=True)
@@ -89,6 +97,10 @@ class CallSetInput:
     def chromosomes(self) -> Sequence[str]:
         return CHROMOSOMES
 
+    def own_bytes(self, chrom: str) -> int:
+        """None: the calls of all chromosomes are one table, which one import should read once."""
+        return 0
+
     def gene_counts(self) -> GeneCounts:
         """The counts of the default selection, without storing a LoF table on the way."""
         pairs, samples = concurrently(
@@ -102,12 +114,19 @@ class CallSetInput:
         if self.calls is None or self.columns is None:
             pairs, rejected = self._screen(chromosomes, selection)
             return Selected({"pairs": pairs}, rejected)
+        table, rejected = self.read(chromosomes, selection)
+        return Selected(table.parts, rejected)
+
+    def read(
+        self, chromosomes: Sequence[str] = CHROMOSOMES, selection: lof.Selection = lof.Selection()
+    ) -> tuple[LofTable, DataFrame]:
+        """The LoF table of some chromosomes, and their rejected variants."""
         (pairs, rejected), samples = concurrently(
             self.variants.sparkSession,
             lambda: self._screen(chromosomes, selection),
             ListedSamples(self.columns).on(chromosomes).indexed,
         )
-        return Selected(LofTable.from_calls(Lookup.of(pairs), self.calls, samples).parts, rejected)
+        return LofTable.from_calls(Lookup.of(pairs), self.calls, samples), rejected
 
     def _screen(self, chromosomes: Sequence[str], selection: lof.Selection) -> tuple[DataFrame, DataFrame]:
         """The LoF pairs and the rejected variants, from one pass over the annotation text."""

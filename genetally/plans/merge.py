@@ -6,7 +6,7 @@ replace earlier ones.
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from genetally.cluster import collect_bounded, concurrently
@@ -14,6 +14,7 @@ from genetally.genome import CHROMOSOMES
 from genetally.operators.cohort import ListedSamples, SharedSamples
 from genetally.operators.counts import GeneCounts, LofTable
 from genetally.operators.samples import Matching
+from genetally.plans import modes
 from genetally.plans.outputs import Outputs
 from genetally.sources import tsv
 
@@ -35,19 +36,23 @@ def merge(
     matching: Matching = Matching.POSITION,
     lof_table: bool = True,
     exports: bool = True,
-    credible_only: bool = True,
 ) -> SampleReport:
     """Write the genome-wide gene counts and, unless switched off, the `lof_table` and the `exports`.
 
-    `credible_only` applies the PASS and confidence filters to LoF tables that were stored without
-    them. Stops before writing anything if a needed table is absent or incomplete.
+    The LoF table is filtered as the counts were. Stops before writing anything if a needed table is absent or
+    incomplete, or if the chromosomes were made with different options.
     """
+    credible_only = modes.mode_of(outputs.counts, chromosomes).get("filters", True)
+    modes.mode_of(outputs.lof, chromosomes)
     stored = outputs.read_counts(chromosomes)
     variants = outputs.read_lof(chromosomes) if lof_table else None
     shared = SharedSamples.of(stored.samples.columns, matching)
     counts = stored.restricted_to(shared)
 
-    jobs = [partial(report_samples, stored.samples, shared), partial(store_genome_counts, counts, outputs)]
+    jobs = [
+        partial(report_samples, stored.samples, shared, outputs),
+        partial(outputs.genome_counts.write, counts.parts, by_chrom=False, matching=matching),
+    ]
     if variants:
         wanted = variants.credible() if credible_only else variants
         jobs.append(partial(store_genome_lof, wanted.restricted_to(shared), outputs))
@@ -57,10 +62,12 @@ def merge(
     return report
 
 
-def report_samples(listed: ListedSamples, shared: SharedSamples) -> SampleReport:
+def report_samples(listed: ListedSamples, shared: SharedSamples, outputs: Outputs) -> SampleReport:
+    """Count the samples before and after a merge, and store the figures as the report `samples`."""
     sizes = dict(collect_bounded(listed.on(CHROMOSOMES).sizes(), len(CHROMOSOMES), "chromosomes"))
     report = SampleReport({chrom: sizes[chrom] for chrom in CHROMOSOMES if chrom in sizes}, shared.size)
     log.info("Samples per chromosome: %s; shared by all: %d", report.per_chromosome, report.shared)
+    outputs.write_report("samples", asdict(report))
     return report
 
 
@@ -68,15 +75,9 @@ def store_genome_lof(table: LofTable, outputs: Outputs) -> None:
     outputs.genome_lof.write(table.parts, by_chrom=False)
 
 
-def store_genome_counts(counts: GeneCounts, outputs: Outputs) -> None:
-    outputs.genome_counts.write(counts.parts, by_chrom=False)
-
-
 def export_genome_summary(counts: GeneCounts, outputs: Outputs) -> None:
-    with outputs.genome_summary.new_version() as folder:
-        tsv.write_summary(counts, folder)
+    outputs.genome_summary.publish(tsv.summary_text(counts))
 
 
 def export_genome_matrix(counts: GeneCounts, outputs: Outputs) -> None:
-    with outputs.genome_matrix.new_version() as folder:
-        tsv.write_matrix(counts, folder)
+    outputs.genome_matrix.publish(tsv.matrix_text(counts))

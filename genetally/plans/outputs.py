@@ -1,7 +1,8 @@
-"""Where a run keeps its tables and exports, and how to read them back."""
+"""Where a run keeps its tables, exports and reports, and how to read them back."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,49 +10,57 @@ from genetally.cluster import scratch_path
 from genetally.genome import CHROMOSOMES
 from genetally.operators.cohort import ListedSamples, SharedSamples
 from genetally.operators.counts import GeneCounts, LofTable
+from genetally.operators.entries import Entries
 from genetally.operators.joins import Lookup
 from genetally.sources import tsv
-from genetally.sources.store import OutputFolder, StoredTable
+from genetally.sources.published import PublishedExport
+from genetally.sources.store import WHOLE, OutputFolder, StoredTable
 
 
 class Outputs:
     """All outputs under one prefix; without a prefix, a new scratch folder.
 
-    A trial run with a `batch_prefix` has names of its own, such as `lof_b1`, so it never reads or
-    replaces the outputs of a full run.
+    The exports are files in its folder `exports` whose names start with `study_name`. A trial run with a
+    `batch_prefix` has names of its own, such as `lof_b1`, so it never reads or replaces the outputs of a full run.
     """
 
-    def __init__(self, spark: SparkSession, prefix: str | None = None, batch_prefix: str = ""):
+    def __init__(self, spark: SparkSession, prefix: str | None = None, batch_prefix: str = "", study_name: str = "study"):
         self.spark = spark
         self.prefix = prefix or scratch_path(spark, "outputs")
         self._suffix = f"_b{batch_prefix}" if batch_prefix else ""
+        self._study_name = study_name
         self.quarantine = self.table("quarantine")
         self.lof = self.table("lof")
         self.counts = self.table("gene_counts", upstream=self.lof)
-        self.summaries = self.export("gene_summary", upstream=self.counts)
-        self.matrices = self.export("gene_matrix", upstream=self.counts)
+        self.summaries = self._published("gene_summary", "summarystats")
+        self.matrices = self._published("gene_matrix", "gt")
         self.genome_lof = self.table("genome_lof", upstream=self.lof)
         self.genome_counts = self.table("genome_gene_counts", upstream=self.counts)
-        self.genome_summary = self.export("genome_gene_summary", upstream=self.counts)
-        self.genome_matrix = self.export("genome_gene_matrix", upstream=self.counts)
+        self.genome_summary = self._published("genome_gene_summary", "summarystats")
+        self.genome_matrix = self._published("genome_gene_matrix", "gt")
+
+    def of_run(self) -> Sequence[OutputFolder]:
+        per_chromosome = (self.quarantine, self.lof, self.counts, self.summaries, self.matrices)
+        return *per_chromosome, self.genome_lof, self.genome_counts, self.genome_summary, self.genome_matrix
 
     def status(self) -> Iterator[tuple[str, str, list[str]]]:
-        """Each complete version folder of the run's outputs, with its state and the chromosomes that it serves.
+        """Each version folder of the run's outputs, with its state and the chromosomes that it serves.
 
-        It is `current`, `stale` if what it was made from has been replaced, or `superseded`.
+        It is `current`, `stale` if what it was made from has changed, `superseded`, or `incomplete`.
         """
-        per_chromosome = (self.quarantine, self.lof, self.counts, self.summaries, self.matrices)
-        for output in (*per_chromosome, self.genome_lof, self.genome_counts, self.genome_summary, self.genome_matrix):
-            current = output.current()
-            stale, served = output.pending(current), defaultdict(list)
-            for chrom, version in current.items():
-                served[f"{output.path}/{version.name}", "stale" if chrom in stale else "current"].append(chrom)
+        for output in self.of_run():
+            histories = output.histories()
+            stale, served = output.pending(histories), defaultdict(list)
+            for chrom, history in histories.items():
+                for version in history:
+                    served[f"{output.path}/{version.name}", "stale" if chrom in stale else "current"].append(chrom)
             yield from ((folder, state, chromosomes) for (folder, state), chromosomes in served.items())
             yield from ((folder, "superseded", []) for folder in output.superseded())
+            yield from ((folder, "incomplete", []) for folder in output.incomplete())
 
     def within(self, name: str) -> "Outputs":
         """Outputs of their own in a subfolder, for a job whose tables must not be taken for those of a run."""
-        return Outputs(self.spark, self.path(name))
+        return Outputs(self.spark, self.path(name), study_name=self._study_name)
 
     def path(self, name: str) -> str:
         return f"{self.prefix}/{name}{self._suffix}"
@@ -62,6 +71,18 @@ class Outputs:
     def export(self, name: str, upstream: OutputFolder | None = None) -> OutputFolder:
         return OutputFolder(self.spark, self.path(name), upstream)
 
+    def _published(self, name: str, kind: str) -> PublishedExport:
+        stem = f"{self._study_name}{self._suffix}_worstcsqlof_filtered_pergene_{kind}"
+        return PublishedExport(self.spark, self.path(name), self.counts, self.path("exports"), stem)
+
+    def write_report(self, name: str, figures: Mapping[str, Any]) -> None:
+        """Keep a job's figures as JSON, in the marker of a new version of `<name>_report`."""
+        with self.export(f"{name}_report").new_version(figures=figures):
+            pass
+
+    def read_report(self, name: str) -> dict[str, Any] | None:
+        return self.export(f"{name}_report").noted("figures").get(WHOLE[0])
+
     def read_quarantine(self, chromosomes: Sequence[str] = CHROMOSOMES) -> DataFrame:
         return self.quarantine.read("rejected", chromosomes)
 
@@ -69,31 +90,43 @@ class Outputs:
         return self.lof.read("pairs", chromosomes)
 
     def read_lof(self, chromosomes: Sequence[str] = CHROMOSOMES) -> LofTable:
-        pairs, calls, samples = (self.lof.read(part, chromosomes) for part in ("pairs", "calls", "samples"))
-        return LofTable(pairs, calls, ListedSamples(samples))
+        pairs, calls = (self.lof.read(part, chromosomes) for part in ("pairs", "calls"))
+        return LofTable(pairs, calls, ListedSamples(_lists(self.lof, "samples", chromosomes)), _entries(self.lof, chromosomes))
 
     def read_counts(self, chromosomes: Sequence[str] = CHROMOSOMES) -> GeneCounts:
-        sites, tallies, samples = (self.counts.read(part, chromosomes) for part in ("sites", "tallies", "samples"))
-        return GeneCounts(sites, tallies, ListedSamples(samples))
+        sites, tallies = (self.counts.read(part, chromosomes) for part in ("sites", "tallies"))
+        counts = GeneCounts(sites, tallies, ListedSamples(_lists(self.counts, "samples", chromosomes)))
+        return counts.summed() if self.counts.was_appended_to(chromosomes) else counts
 
     def read_summaries(self, chromosomes: Sequence[str] = CHROMOSOMES) -> DataFrame:
-        return self.summaries.load(lambda folder, _: tsv.read_summary(self.spark, folder), chromosomes)
+        return tsv.parse_summary(self.summaries.lines(chromosomes))
 
     def read_matrices(self, chromosomes: Sequence[str] = CHROMOSOMES) -> DataFrame:
-        return self.matrices.load(lambda folder, _: tsv.read_matrix(self.spark, folder), chromosomes)
+        return tsv.parse_matrix(self.matrices.lines(chromosomes))
 
     def read_genome_lof(self) -> LofTable:
         pairs, calls, shared = (self.genome_lof.read(part) for part in ("pairs", "calls", "samples"))
-        return LofTable(pairs, calls, SharedSamples(Lookup.of(shared)))
+        return LofTable(pairs, calls, SharedSamples(Lookup.of(shared)), _entries(self.genome_lof, WHOLE))
 
     def read_genome_counts(self) -> GeneCounts:
         sites, tallies, shared = (self.genome_counts.read(part) for part in ("sites", "tallies", "samples"))
         return GeneCounts(sites, tallies, SharedSamples(Lookup.of(shared)))
 
     def read_genome_summary(self) -> DataFrame:
-        return tsv.read_summary(self.spark, self.genome_summary.location())
+        return tsv.parse_summary(self.genome_summary.lines())
 
     def read_genome_matrix(self, genes: DataFrame | None = None) -> DataFrame:
         """`genes` are those that were exported; by default, those of the genome-wide count table."""
-        genes = self.genome_counts.read("sites") if genes is None else genes
-        return tsv.read_matrix(self.spark, self.genome_matrix.location(), genes)
+        return tsv.parse_matrix(self.genome_matrix.lines(), self.genome_counts.read("sites") if genes is None else genes)
+
+
+def _lists(table: StoredTable, part: str, chromosomes: Sequence[str]) -> DataFrame:
+    """A part with sample lists, which every appended delivery brings again."""
+    lists = table.read(part, chromosomes)
+    return lists.distinct() if table.was_appended_to(chromosomes) else lists
+
+
+def _entries(table: StoredTable, chromosomes: Sequence[str]) -> Entries | None:
+    if not table.has_part("entry_tiles", chromosomes):
+        return None
+    return Entries(table.read("entry_tiles", chromosomes), _lists(table, "entry_columns", chromosomes))

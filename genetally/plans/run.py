@@ -4,6 +4,7 @@ A run can be stopped at any point and started again with the same arguments. It
 complete and does the rest.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
@@ -11,17 +12,18 @@ from enum import StrEnum
 from pyspark.sql import SparkSession
 
 from genetally.cluster import concurrently
-from genetally.errors import NoInputError
 from genetally.functions.consequence import DEFAULT_RANKS
 from genetally.genome import CHROMOSOMES
 from genetally.operators.lof import Selection
 from genetally.operators.samples import Matching
-from genetally.plans import stages
+from genetally.plans import modes, stages
 from genetally.plans.inputs import RunInput, VcfInput
 from genetally.plans.merge import SampleReport, merge
 from genetally.plans.outputs import Outputs
 from genetally.sources.vcf_folder import VcfFolder
 
+log = logging.getLogger(__name__)
+
 
 class Overwrite(StrEnum):
     """Which complete per-chromosome outputs a run makes again."""
@@ -54,14 +56,13 @@ class RunOptions:
     genome_lof_table: bool = True
     """Whether the merge also writes all LoF variants with their calls, its largest output."""
 
-    chromosomes_per_import: int = len(CHROMOSOMES)
-    """How many chromosomes are read and marked complete together. A stop loses at most that much."""
+    import_bytes: int = 64 * 2**20
+    """Each chromosome is imported and marked complete on its own, so a stop keeps the finished ones. Only those
+    whose files together are within this size share an import, which then takes seconds."""
 
     def __post_init__(self) -> None:
         if isinstance(self.chromosomes, str) or not set(self.chromosomes) <= set(CHROMOSOMES):
             raise ValueError(f"chromosomes must be a list out of {', '.join(CHROMOSOMES)}, not {self.chromosomes!r}")
-        if self.chromosomes_per_import < 1:
-            raise ValueError("chromosomes_per_import must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -69,47 +70,47 @@ class RunResult:
     """What a run covered and, per stage, which chromosomes it wrote. It reused the others."""
 
     outputs: Outputs
-    chromosomes: Sequence[str]
-    lof_written: Sequence[str]
-    counts_written: Sequence[str]
-    summaries_written: Sequence[str]
-    matrices_written: Sequence[str]
-    samples: SampleReport | None
+    chromosomes: Sequence[str] = ()
+    lof_written: Sequence[str] = ()
+    counts_written: Sequence[str] = ()
+    summaries_written: Sequence[str] = ()
+    matrices_written: Sequence[str] = ()
+    samples: SampleReport | None = None
 
 
 def run(source: RunInput, outputs: Outputs, options: RunOptions = RunOptions()) -> RunResult:
-    """Bring all outputs up to date. Every stage continues from the stored copy of the one before."""
+    """Bring all outputs up to date. Every stage continues from the stored copy of the one before.
+
+    Chromosomes that the input lacks are skipped. Outputs that were made with other options stop the run before
+    it reads anything, unless it is to overwrite them.
+    """
     chromosomes = [chrom for chrom in source.chromosomes() if chrom in (options.chromosomes or CHROMOSOMES)]
     if not chromosomes:
-        raise NoInputError(f"the input has none of the chromosomes {', '.join(options.chromosomes or CHROMOSOMES)}")
+        log.warning("The input has none of the chromosomes %s", ", ".join(options.chromosomes or CHROMOSOMES))
+        return RunResult(outputs)
     redo_later = options.overwrite is not Overwrite.NOTHING
+    if not redo_later:
+        modes.require_filters(outputs, options.apply_deferred_filters)
 
     imported = []
-    for start in range(0, len(chromosomes), options.chromosomes_per_import):
+    for together in _imports(source, chromosomes, options.import_bytes):
         imported += stages.store_lof_tables(
             source,
             outputs,
-            chromosomes[start : start + options.chromosomes_per_import],
+            together,
             selection=options.selection,
             overwrite=options.overwrite is Overwrite.EVERYTHING,
             strict=options.strict,
         )
 
-    table = outputs.read_lof(chromosomes)
-    table = table.credible() if options.apply_deferred_filters else table
-    counted = stages.store_gene_counts(table.gene_counts, outputs, chromosomes, overwrite=redo_later)
+    filtered = options.apply_deferred_filters
+    counted = stages.count_stored_tables(outputs, chromosomes, apply_filters=filtered, overwrite=redo_later)
     counts = outputs.read_counts(chromosomes)
 
     def merge_genome() -> SampleReport | None:
         if options.chromosomes:
             return None
-        return merge(
-            outputs,
-            chromosomes,
-            matching=options.matching,
-            lof_table=options.genome_lof_table,
-            credible_only=options.apply_deferred_filters,
-        )
+        return merge(outputs, chromosomes, matching=options.matching, lof_table=options.genome_lof_table)
 
     summaries, matrices, samples = concurrently(
         outputs.spark,
@@ -120,6 +121,18 @@ def run(source: RunInput, outputs: Outputs, options: RunOptions = RunOptions())
     return RunResult(outputs, chromosomes, imported, counted, summaries, matrices, samples)
 
 
+def _imports(source: RunInput, chromosomes: Sequence[str], shared_bytes: int) -> list[list[str]]:
+    imports, size = [], 0
+    for chrom in chromosomes:
+        own = source.own_bytes(chrom)
+        if not imports or size + own > shared_bytes:
+            imports.append([])
+            size = 0
+        imports[-1].append(chrom)
+        size += own
+    return imports
+
+
 def run_vcf_folder(
     spark: SparkSession,
     source_folder: str,

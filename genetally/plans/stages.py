@@ -4,20 +4,19 @@ Each stage finds the chromosomes that still need it, handles them all in one Spa
 them. Complete outputs are reused unless `overwrite` is set or what they were made from was replaced.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from genetally.genome import CHROMOSOMES
 from genetally.operators.counts import GeneCounts
 from genetally.operators.lof import Selection
+from genetally.plans import modes
+from genetally.plans.deliveries import applied_deliveries
 from genetally.plans.inputs import RunInput
 from genetally.plans.outputs import Outputs
 from genetally.plans.quarantine import quarantine
 from genetally.sources import tsv
 
-log = logging.getLogger(__name__)
-
 # Called only if some chromosome needs the counts, so that a finished stage reads no input.
 LazyCounts = Callable[[], GeneCounts]
 
@@ -31,12 +30,13 @@ def store_lof_tables(
     overwrite: bool = False,
     strict: bool = False,
 ) -> list[str]:
-    """Select and store the LoF tables, and quarantine broken input; with `strict`, stop on any."""
+    """Select and store the LoF tables, and quarantine broken input; with `strict`, stop on any.
+
+    Unless `overwrite` is set, tables of another selection under the prefix stop the job before it reads anything.
+    """
+    if not overwrite:
+        modes.require_selection(outputs, selection)
     pending = outputs.lof.pending(chromosomes, overwrite=overwrite)
-    stored = outputs.lof.current()
-    earlier = {stored[chrom].notes["selection"] for chrom in chromosomes if chrom not in pending}
-    for other in earlier - {repr(selection)}:
-        log.warning("Reusing LoF tables in %s that were stored with %s", outputs.lof.path, other)
     if pending:
         selected = source.select(pending, selection)
         set_aside = partial(quarantine, selected.rejected, outputs.quarantine, pending, strict=strict)
@@ -54,14 +54,26 @@ def store_gene_counts(
     return pending
 
 
+def count_stored_tables(
+    outputs: Outputs, chromosomes: Sequence[str], *, apply_filters: bool = True, overwrite: bool = False
+) -> list[str]:
+    """Store the gene counts of the stored LoF tables, with the deliveries that were added to those."""
+    pending = outputs.counts.pending(chromosomes, overwrite=overwrite)
+    if pending:
+        table = outputs.read_lof(pending)
+        counts = (table.credible() if apply_filters else table).gene_counts()
+        origin = modes.mode_of(outputs.lof, pending) | {"deliveries": applied_deliveries(outputs.lof)}
+        outputs.counts.write(counts.parts, pending, filters=apply_filters, **origin)
+    return pending
+
+
 def export_summaries(
     counts: LazyCounts, outputs: Outputs, chromosomes: Sequence[str] = CHROMOSOMES, *, overwrite: bool = False
 ) -> list[str]:
     """Export each chromosome's gene statistics."""
     pending = outputs.summaries.pending(chromosomes, overwrite=overwrite)
     if pending:
-        with outputs.summaries.new_version(pending) as folder:
-            tsv.write_summary(counts(), folder, pending)
+        outputs.summaries.publish(tsv.summary_text(counts(), pending), pending)
     return pending
 
 
@@ -71,6 +83,5 @@ def export_matrices(
     """Export each chromosome's 0/1/2 matrix."""
     pending = outputs.matrices.pending(chromosomes, overwrite=overwrite)
     if pending:
-        with outputs.matrices.new_version(pending) as folder:
-            tsv.write_matrix(counts(), folder, pending)
+        outputs.matrices.publish(tsv.matrix_text(counts(), pending), pending)
     return pending

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from genetally.cluster import concurrently
 from genetally.functions import vcf
 from genetally.functions.annotation import FORMAT_MARKER
-from genetally.functions.general import let, named, to_decimal
+from genetally.functions.general import named, to_decimal
 from genetally.functions.genotype import HOM_REF, gt_class, is_confident
 from genetally.operators.joins import Lookup
 from genetally.operators.samples import absences
@@ -30,23 +30,21 @@ _PLACES_PER_FILE = 2**32
 
 
 def import_study(source: VcfInput, outputs: Outputs, traits: DataFrame | None = None, *, strict: bool = False) -> Study:
-    """Write a study's tables as the output `study`. Broken lines are quarantined, or stop a `strict` job.
+    """Write a study's tables as the output `study`. Broken input is quarantined, or stops a `strict` job.
 
     A sample that a file does not list gets a missing call at each of its variants. A chromosome's
     sample list is that of its first file, followed by the ids that only later files have.
     """
     spark, folder = outputs.spark, source.folder.only(batch_prefix=source.batch_prefix)
     rules, headers = concurrently(spark, lambda: source.rules, folder.column_headers)
-    lines, columns = concurrently(
-        spark,
-        lambda: folder.scan(partial(_parse, headers=headers), keep=is_sound() | is_rejected()),
-        lambda: vcf_header.sample_columns(headers),
-    )
+    scan = folder.scan(partial(_parse, headers=headers), keep=is_sound() | is_rejected())
+    headers = scan.intact(headers)
+    columns = vcf_header.sample_columns(headers)
     in_order = enumerate(sorted((int(file.batch), file.name) for file in folder.files))
     numbered = [(number, batch, name) for number, (batch, name) in in_order]
     files = Lookup.of(spark.createDataFrame(numbered, "file_no BIGINT, batch_no INT, file_name STRING"))
     now = F.lit(datetime.now(UTC))
-    variants = files.join(lines.where(is_sound()), ["file_name"], spread_by="line_no").withColumns(
+    variants = files.join(scan.lines.where(is_sound()), ["file_name"], spread_by="line_no").withColumns(
         {"variant_id": F.col("file_no") * _PLACES_PER_FILE + F.col("line_no"), "annotated_at": now, "called_at": now}
     )
     declaration = (vcf.ANNOTATION_KEY, ".", "String", FORMAT_MARKER + "|".join(rules.format.names))
@@ -64,40 +62,30 @@ def import_study(source: VcfInput, outputs: Outputs, traits: DataFrame | None =
         def write(name: str) -> None:
             tables[name].to(StructType.fromDDL(SCHEMAS[name])).write.parquet(f"{data_dir}/{name}.parquet")
 
-        set_aside = partial(quarantine, vcf_records.rejected_lines(lines), outputs.table("broken_lines"), strict=strict)
+        set_aside = partial(quarantine, scan.rejected(), outputs.table("broken_lines"), strict=strict)
         concurrently(spark, set_aside, *(partial(write, name) for name in tables))
     return Study(spark, data_dir)
 
 
 def _parse(lines: DataFrame, headers: Lookup) -> DataFrame:
     """The parsed lines with their site measures and sparse `cells`. Only broken lines keep their text."""
-    line = F.col("line_text")
-    info, keys = (vcf.fixed_field(F.col("parts"), name) for name in ("INFO", "FORMAT"))
-    return vcf_records.with_rejected_text_only(
-        vcf_records.parse_lines(lines, headers)
-        .withColumn("parts", vcf.split_line(line))
-        .withColumn("info_qd", to_decimal(vcf.info_value(info, "QD")))
-        .withColumn("info_mq", to_decimal(vcf.info_value(info, "MQ")))
-        .withColumn("cells", F.when(is_sound(), _cells_with_support(line, F.split(keys, ":"))))
-        .drop("parts")
-    )
+    measures = {f"info_{key.lower()}": to_decimal(vcf.info_value(F.col("info"), key)) for key in ("QD", "MQ")}
+    cells = F.when(is_sound(), _cells_with_support(F.col("line_text")))
+    parsed = vcf_records.parse_lines(lines, headers).withColumns(measures | {"cells": cells})
+    return vcf_records.with_rejected_text_only(parsed.drop("info", "format"))
 
 
-def _cells_with_support(line: Column, format_keys: Column) -> Column:
+def _cells_with_support(line: Column) -> Column:
     """A line's `col_pos`, `gt`, `dp` and `gq` for every sample that is not a confident hom-ref."""
 
-    def cells(positions: Column) -> Column:
-        def cell(values: Column, place: Column) -> Column:
-            support = {name: F.get(values, positions[name]).try_cast("int") for name in ("dp", "gq")}
-            return F.struct(*named(col_pos=place.cast("long"), gt=values[0], **support))
-
-        return F.transform(F.transform(vcf.sample_fields(line), lambda field: F.split(field, ":")), cell)
+    def cell(field: Column, place: Column) -> Column:
+        support = vcf.call_support(field, F.col("format"))
+        return F.struct(*named(col_pos=place.cast("long"), gt=vcf.genotype(field), **support))
 
     def is_worth_a_row(cell: Column) -> Column:
         return ~(gt_class(cell["gt"]).eqNullSafe(HOM_REF) & is_confident(cell["dp"], cell["gq"]))
 
-    positions = ((F.array_position(format_keys, key) - 1).cast("int").alias(key.lower()) for key in ("DP", "GQ"))
-    return F.filter(let(F.struct(*positions), cells), is_worth_a_row)
+    return F.filter(F.transform(vcf.sample_fields(line), cell), is_worth_a_row)
 
 
 def _calls(variants: DataFrame, columns: Lookup) -> DataFrame:

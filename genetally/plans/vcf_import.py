@@ -15,28 +15,28 @@ from genetally.sources.vcf_records import VARIANT_COLUMNS, is_rejected, is_sound
 def import_variants(folder: VcfFolder, outputs: Outputs, *, strict: bool = False) -> DataFrame:
     """Store the sound data lines by chromosome as typed rows, without their genotypes, and return them.
 
-    Broken lines are quarantined; with `strict`, any of them stops the job.
+    Broken lines and damaged files are quarantined; with `strict`, any of them stops the job.
     """
     headers, chromosomes = folder.column_headers(), folder.chromosomes or CHROMOSOMES
 
     def parse(lines: DataFrame) -> DataFrame:
-        return vcf_records.with_rejected_text_only(vcf_records.parse_lines(lines, headers))
+        return vcf_records.with_rejected_text_only(vcf_records.parse_lines(lines, headers)).drop("info", "format")
 
-    records = folder.scan(parse, keep=is_sound() | is_rejected())
+    scan = folder.scan(parse, keep=is_sound() | is_rejected())
 
     def set_aside() -> None:
-        quarantine(vcf_records.rejected_lines(records), outputs.table("broken_lines"), chromosomes, strict=strict)
+        quarantine(scan.rejected(), outputs.table("broken_lines"), chromosomes, strict=strict)
 
     table = outputs.table("variants")
-    variants = records.where(is_sound()).select(*VARIANT_COLUMNS, "line_no")
+    variants = scan.lines.where(is_sound()).select(*VARIANT_COLUMNS, "line_no")
     table.write({"variants": variants}, chromosomes, alongside=[set_aside])
     return table.read("variants", chromosomes)
 
 
 def import_calls(lines: DataFrame, outputs: Outputs) -> DataFrame:
-    """Store the het, hom-alt and missing calls of a table of lines by chromosome, and return them.
+    """Store the het, hom-alt and missing calls of a table of lines by chromosome, and return their genotypes.
 
-    The ordered sample lists are stored with them, and `files` tells which list each file has.
+    Depth, quality and the ordered sample lists are stored with them, and `files` tells which list each file has.
     """
     headers = vcf_header.column_headers(lines)
     columns = vcf_header.sample_columns(headers)
@@ -49,4 +49,4 @@ def import_calls(lines: DataFrame, outputs: Outputs) -> DataFrame:
     }
     table = outputs.table("vcf_calls")
     table.write(parts)
-    return table.read("calls")
+    return table.read("calls").drop("dp", "gq")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from genetally.cluster import materialize
 from genetally.functions.genotype import is_pass
 from genetally.genome import AUTOSOMES, GENE
-from genetally.models import hardy_weinberg
+from genetally.models import constraint, hardy_weinberg
 from genetally.models.co_carriers import co_carried_genes
 from genetally.models.sample_matrix import SampleMatrix
 from genetally.operators import burden, lof, phase
@@ -32,6 +32,14 @@ def gene_homozygote_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
     return hardy_weinberg.with_exact_tests(summary, "no_lofs", "obs_het_lof", "obs_hom_lof", spread_by="gene_symbol")
 
 
+def gene_lof_constraint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genes ranked by intolerance to loss of function, from the PASS sites that someone carries."""
+    study = Study(spark, data_dir)
+    picks, samples = with_listed_samples(study, lambda: _approved_picks(study, "pos", "alleles", "lof_class"))
+    seen = place_calls(carried(study.calls), picks.select("variant_id", "chrom"), samples).select("variant_id").distinct()
+    return constraint.lof_constraint(picks.table.join(seen, "variant_id"))
+
+
 def compound_het_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """For LoF variants seen together in a gene, the chance that they lie on different copies."""
     return phase.phase_estimates(lof_table(Study(spark, data_dir), store_calls=True))
@@ -67,12 +75,7 @@ def gene_pair_co_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_gene_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated carriers per gene and consequence term, over all PASS variants in approved genes."""
     study = Study(spark, data_dir)
-
-    def approved_picks() -> Lookup:
-        worst = lof.worst_by_gene(study.variants.where(is_pass()), study.rules)
-        return lof.pair_lookup(worst.where(lof.is_approved()), "most_severe_consequence")
-
-    picks, samples = with_listed_samples(study, approved_picks)
+    picks, samples = with_listed_samples(study, lambda: _approved_picks(study))
     return burden.carriers_by_consequence(picks.table, place_calls(carried(study.calls), picks, samples))
 
 
@@ -81,3 +84,9 @@ def approx_lof_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     pairs, samples = with_listed_samples(study, lambda: lof_pairs(study))
     return burden.depth_quantiles(calls_at(carried(study.calls.dropna(subset="dp"), "dp"), pairs, samples))
+
+
+def _approved_picks(study: Study, *columns: str) -> Lookup:
+    """The worst consequence of every PASS variant in each approved gene, with any further `columns`."""
+    worst = lof.worst_by_gene(study.variants.where(is_pass()), study.rules)
+    return lof.pair_lookup(worst.where(lof.is_approved()), "most_severe_consequence", *columns)

@@ -8,6 +8,7 @@ from genetally.models import hardy_weinberg
 from genetally.operators import calls, relatedness, sample_load, samples
 from genetally.operators.cohort import ListedSamples, SharedSamples
 from genetally.plans.merge import report_samples
+from genetally.plans.outputs import Outputs
 from genetally.queries.common import chromosome_counts, genome_counts, related_pairs
 from genetally.sources.tables import Study
 
@@ -17,11 +18,11 @@ def chrom_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.sample_sizes(Study(spark, data_dir).columns)
 
 
-def shared_samples_positional(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples that a genome-wide merge keeps. Their numbers before and after are logged."""
+def shared_samples_positional(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
+    """The samples that a genome-wide merge keeps. Their numbers before and after are stored as the report `samples`."""
     columns = Study(spark, data_dir).columns
     shared = SharedSamples.of(columns)
-    report_samples(ListedSamples(columns), shared)
+    report_samples(ListedSamples(columns), shared, Outputs(spark, output_prefix))
     return shared.order()
 
 

@@ -32,7 +32,7 @@ def with_listed_samples(study: Study, job: Callable[[], Result]) -> tuple[Result
 def lof_table(study: Study, *columns: str, store_calls: bool = False) -> LofTable:
     """The default LoF pairs and their calls. Use `store_calls` if the calls are read more than once."""
     pairs, samples = with_listed_samples(study, lambda: lof_pairs(study, *CALL_CONTEXT, *columns))
-    table = LofTable.from_calls(pairs, study.calls, samples)
+    table = LofTable.from_calls(pairs, study.calls, samples, fields=())
     return replace(table, calls=materialize(table.calls, "lof-calls")) if store_calls else table
 
 

@@ -1,4 +1,4 @@
-"""Inspecting and importing a VCF delivery whose lines are held in the study's `vcf_lines` table."""
+"""Inspecting and importing a VCF delivery whose lines or files are held in a study's tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from genetally.plans.quarantine import quarantine
 from genetally.plans.vcf_import import import_calls
 from genetally.sources import vcf_header, vcf_records
 from genetally.sources.tables import Study
+from genetally.sources.vcf_integrity import INTACT, file_integrity
 
 
 def vcf_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +18,19 @@ def vcf_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return vcf_header.manifest(Study(spark, data_dir).vcf_lines)
 
 
+def vcf_file_integrity(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
+    """Whether each compressed file of `vcf_files` arrived whole, and if so, how it is packed and what it holds.
+
+    The damaged ones are stored as `damaged_files`, and the numbers per status as the report `file_integrity`.
+    """
+    outputs = Outputs(spark, output_prefix)
+    files = materialize(file_integrity(Study(spark, data_dir).table("vcf_files")), "file-integrity")
+    damaged = files.where(F.col("status") != INTACT).select("chrom", "file_name", F.col("status").alias("reason"))
+    counts = quarantine(damaged, outputs.table("damaged_files"))
+    outputs.write_report("file_integrity", {INTACT: files.count() - sum(counts.values())} | counts)
+    return files
+
+
 def vcf_header_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The INFO, FORMAT and FILTER declarations of all selected files."""
     return vcf_header.selected(vcf_header.declarations(Study(spark, data_dir).vcf_lines)).drop("chrom")

@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genetally.cluster import concurrently
-from genetally.genome import CHROMOSOMES
+from genetally.cluster import concurrently, materialize
+from genetally.genome import CHROMOSOMES, GENE
 from genetally.operators import lof, recalling, relatedness
 from genetally.operators.cohort import SharedSamples
 from genetally.operators.counts import GeneCounts
@@ -18,6 +18,7 @@ from genetally.plans import merge, stages
 from genetally.plans.inputs import CallSetInput
 from genetally.plans.outputs import Outputs
 from genetally.plans.run import Overwrite, RunOptions, run
+from genetally.plans.withdrawal import purge_samples
 from genetally.queries.common import chromosome_counts, genome_counts, lof_pairs, related_pairs, with_listed_samples
 from genetally.sources.tables import Study
 
@@ -96,11 +97,22 @@ def overwrite_after_filtering(spark: SparkSession, data_dir: str, *, output_pref
     source, outputs = CallSetInput.of(Study(spark, data_dir)), Outputs(spark, output_prefix).within("tightened")
     tight = RunOptions(CHROMOSOMES, lof.Selection(deferred=True), Overwrite.AFTER_FILTERING)
     run(source, outputs, replace(tight, apply_deferred_filters=False))
-    before = outputs.read_summaries()
+    before = materialize(outputs.read_summaries(), "earlier-summaries")
     run(source, outputs, tight)
     return with_earlier_carriers(outputs.read_summaries(), before).drop("n_variants")
 
 
+def withdrawn_samples_purge(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
+    """The genome-wide statistics after removing everyone whom the register lacks from a finished run.
+
+    `n_calls_removed` counts the het and hom-alt calls that each gene lost with them.
+    """
+    study, outputs = Study(spark, data_dir), Outputs(spark, output_prefix)
+    run(CallSetInput.of(study), outputs)
+    purge = purge_samples(outputs, study.columns.select("s").distinct().join(study.traits, "s", "left_anti"))
+    return outputs.read_genome_summary().drop("n_variants").join(purge.removed, GENE, "left").fillna(0, "n_calls_removed")
+
+
 def gene_lof_summary_by_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genome-wide gene statistics per enrolment centre, to show population and batch effects."""
     study = Study(spark, data_dir)

@@ -40,6 +40,13 @@ SELECT later.*, earlier.obs_het_lof + earlier.obs_hom_lof AS carriers_before
 FROM ({summary_of("tight", "tight_counts")}) later
 JOIN ({summary_of("term_candidates", "loose_counts")}) earlier USING (chrom, gene_symbol)"""
 
+SUMMARY_AFTER_WITHDRAWALS = f"""{CALL_SET},
+remaining_counts AS (FROM shared_counts SEMI JOIN sample_traits USING (s)),
+removed AS (SELECT chrom, gene_symbol, count(*) AS n FROM cells ANTI JOIN sample_traits USING (s)
+            WHERE gt_class > 0 GROUP BY ALL)
+SELECT * EXCLUDE (n), coalesce(n, 0) AS n_calls_removed
+FROM ({summary_of("pairs", "remaining_counts")}) LEFT JOIN removed USING (chrom, gene_symbol)"""
+
 SUMMARY_BY_CENTRE = f"""{CALL_SET},
 centre_counts AS (
     SELECT shared_counts.*, coalesce(nullif(lower(trim(centre, ' ')), ''), 'unknown') AS centre

@@ -8,6 +8,7 @@ from genetally.models import classifiers, clusters, logistic, mixed, pca
 from genetally.models.covariates import has_sex, plausible_age
 from genetally.models.sample_matrix import SampleMatrix
 from genetally.operators.relatedness import families
+from genetally.plans.outputs import Outputs
 from genetally.queries.common import genome_counts, related_pairs
 from genetally.sources.tables import Study
 
@@ -51,12 +52,21 @@ def gene_burden_mixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.score_tests(counts.genes, matrix.genotypes, mixed.fit_null_model(people, covariates))
 
 
-def case_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shared sample's learned risk of being a case. The quality on held-out samples is logged."""
+def case_risk_model(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
+    """Each shared sample's learned risk of being a case. The held-out quality is the report `case_risk`."""
     study = Study(spark, data_dir)
-    return classifiers.case_risk(SampleMatrix.of(genome_counts(study)), study.traits).rows
+    scored = classifiers.case_risk(SampleMatrix.of(genome_counts(study)), study.traits)
+    return _reported(scored, "case_risk", Outputs(spark, output_prefix))
 
 
-def variant_pass_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each variant's learned chance of PASS, never-filtered ones included. The held-out quality is logged."""
-    return classifiers.pass_scores(Study(spark, data_dir).variants).rows
+def variant_pass_model(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
+    """Each variant's learned chance of PASS, never-filtered ones too. The held-out quality is the report `variant_pass`."""
+    scored = classifiers.pass_scores(Study(spark, data_dir).variants)
+    return _reported(scored, "variant_pass", Outputs(spark, output_prefix))
+
+
+def _reported(scored: classifiers.Scored, name: str, outputs: Outputs) -> DataFrame:
+    """Store the quality, and also attach it to the score column as metadata."""
+    figures = {"n_test": scored.n_test, "test_auc": scored.test_auc}
+    outputs.write_report(name, figures)
+    return scored.rows.withMetadata(scored.rows.columns[-1], figures)

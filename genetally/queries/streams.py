@@ -13,6 +13,7 @@ from genetally.queries.common import lof_pairs, with_listed_samples
 from genetally.sources import vcf_header
 from genetally.sources.tables import Study
 from genetally.streaming import carriers, variants, vcf
+from genetally.streaming.alerts import KnockoutAlerts
 from genetally.streaming.sinks import AppendSink, UpsertSink, await_all
 
 
@@ -20,15 +21,15 @@ def _folder(spark: SparkSession, output_prefix: str | None, job: str) -> str:
     return Outputs(spark, output_prefix).path(job)
 
 
-def _caught_up(result: AppendSink | UpsertSink, *others: AppendSink) -> DataFrame:
-    await_all(*(sink.start() for sink in (result, *others)))
-    return result.read()
+def _caught_up(sink: AppendSink | UpsertSink | KnockoutAlerts) -> DataFrame:
+    await_all(sink.start())
+    return sink.read()
 
 
 def stream_lof_variants(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
     """The LoF pairs, appended by chromosome as variants arrive. Wrong-length variants are quarantined."""
     study, folder = Study(spark, data_dir), _folder(spark, output_prefix, "lof_variants")
-    return _caught_up(*variants.lof_pair_sinks(study.stream("variant_records"), study.rules, folder))
+    return _caught_up(variants.LofPairSink(study.stream("variant_records"), study.rules, folder))
 
 
 def stream_annotation_monitor(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def stream_knockout_alerts(spark: SparkSession, data_dir: str, *, output_prefix:
     study, folder = Study(spark, data_dir), _folder(spark, output_prefix, "knockout_alerts")
     feeds = study.stream("variant_records"), study.stream("genotype_calls")
     rules, samples = with_listed_samples(study, lambda: study.rules)
-    return _caught_up(carriers.knockout_alert_sink(*feeds, rules, samples, folder))
+    return _caught_up(KnockoutAlerts(*feeds, rules, samples, folder))
 
 
 def stream_vcf_gene_counts(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:

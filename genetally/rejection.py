@@ -6,6 +6,15 @@ from enum import StrEnum
 class Reason(StrEnum):
     """The values of a quarantine table's `reason`. A row gets the first that applies."""
 
+    NOT_GZIP = "not_gzip"
+    """The file does not start like a gzip file."""
+
+    CORRUPT = "corrupt"
+    """The file is not wholly a series of complete gzip members with the right checksums and lengths."""
+
+    UNTERMINATED = "unterminated"
+    """The file ends in a BGZF block that holds data, so it was cut between two blocks."""
+
     NO_HEADER = "no_header"
     """The line's file has no `#CHROM` line."""
 
@@ -17,3 +26,7 @@ class Reason(StrEnum):
 
     ANNOTATION_LENGTH = "annotation_length"
     """After repair, the annotation still has a record of the wrong length."""
+
+
+# The reasons that set a whole file aside, gravest first.
+FILE_DAMAGE = (Reason.NOT_GZIP, Reason.CORRUPT, Reason.UNTERMINATED)

@@ -1,83 +1,146 @@
-"""Reading one byte range of a block-compressed (BGZF) file, so that many tasks can share the file.
+"""Block gzip (BGZF): reading one byte range of a file, and compressing text that can be appended to one.
 
-Spark reads a gzip file in one task however large it is. BGZF, the usual compression of VCF files,
-is a chain of small gzip members that each state their size, so a reader can start anywhere.
+Spark reads a gzip file in one task however large it is. BGZF, the usual compression of VCF files, is a
+chain of small gzip members with a recognisable header, so a reader can start at any of them. Other gzip
+members are read too, by the range that reaches them first. All coding and checking is done by `zlib`.
 """
 
+import codecs
 import gzip
+import io
 import re
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
+from genetally.rejection import Reason
+
+GZIP_MAGIC = b"\x1f\x8b"
+
 # The BGZF block header: gzip magic with the extra-field flag, time and system bytes, and the
 # six-byte extra field "BC" whose value is the block's size less one.
 _BLOCK_HEADER = re.compile(rb"\x1f\x8b\x08\x04.{6}\x06\x00BC\x02\x00(..)", re.DOTALL)
-_HEADER_BYTES = 18
-_MAX_BLOCK_BYTES = 2**16
-
+_WRITTEN_HEADER = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x06\0BC\x02\0"
+_MAX_BLOCK_BYTES, _BLOCK_TEXT_BYTES = 2**16, 0xFF00
+_READ_BYTES, _SEARCH_BYTES = 2**14, 2**20
+_GZIP_FRAMING, _NO_FRAMING, _HAS_EXTRA_FIELD = 31, -15, 4
 
-def is_block_compressed(file: BinaryIO) -> bool:
-    file.seek(0)
-    return _BLOCK_HEADER.match(file.read(_HEADER_BYTES)) is not None
 
+def compressed(text: bytes) -> bytes:
+    """`text` as blocks. Such runs of blocks can be joined in any number, and `END_BLOCK` makes them a file."""
+    return b"".join(_block(text[at : at + _BLOCK_TEXT_BYTES]) for at in range(0, len(text), _BLOCK_TEXT_BYTES))
 
-def _block_size(header: re.Match) -> int:
-    return int.from_bytes(header[1], "little") + 1
 
+def _block(text: bytes) -> bytes:
+    rest = zlib.compress(text, wbits=_NO_FRAMING) + struct.pack("<II", zlib.crc32(text), len(text))
+    return _WRITTEN_HEADER + struct.pack("<H", len(_WRITTEN_HEADER) + len(rest) + 1) + rest
 
-def _first_block(file: BinaryIO, start: int) -> int | None:
-    """The offset of the first block at or after `start`. Its checksum tells it from a look-alike."""
-    file.seek(start)
-    window = file.read(2 * _MAX_BLOCK_BYTES)
-    for header in _BLOCK_HEADER.finditer(window):
-        try:
-            gzip.decompress(window[header.start() : header.start() + _block_size(header)])
-        except (OSError, EOFError, zlib.error):
-            continue
-        return start + header.start()
-    return None
 
+END_BLOCK = _block(b"")
 
-def _blocks(file: BinaryIO, offset: int) -> Iterator[tuple[int, bytes]]:
-    file.seek(offset)
-    while head := file.read(_HEADER_BYTES):
-        header = _BLOCK_HEADER.match(head)
-        if header is None:
-            raise OSError(f"no BGZF block at byte {offset}")
-        yield offset, gzip.decompress(head + file.read(_block_size(header) - _HEADER_BYTES))
-        offset += _block_size(header)
 
+class RangeReader:
+    """The lines that belong to the compressed bytes from `start` up to `end`.
 
-def lines_in_range(file: BinaryIO, start: int, end: int) -> Iterator[bytes]:
-    """The lines that belong to the compressed bytes from `start` up to `end`, without their ends.
+    A block belongs to the range in which it starts, any other member to the range of the member before it,
+    and a line to the range that holds the line feed before it. Adjoining ranges therefore yield every line
+    exactly once, and between them check every member.
 
-    A line belongs to the block that holds the line end before it, and a block to the range in which
-    it starts. Adjoining ranges therefore yield every line exactly once.
+    After `lines`, `damage` says what is wrong with the range, and `kinds` whether its members were blocks.
     """
-    offset = _first_block(file, start) if start else 0
-    if offset is None:
-        return
-    unfinished: list[bytes] | None = None if start else []
-    for offset, text in _blocks(file, offset):
-        if offset >= end and unfinished is None:
+
+    def __init__(self, file: BinaryIO, start: int = 0, end: float = float("inf")):
+        self._file, self._start, self._end = file, start, end
+        self.damage: Reason | None = None
+        self.kinds: set[bool] = set()
+
+    def lines(self) -> Iterator[bytes]:
+        """Valid UTF-8 without a byte-order mark. A line ends at LF, CRLF, CR or the end of the text."""
+        mark = b"" if self._start else codecs.BOM_UTF8
+        try:
+            for line in _split_lines(self._text()):
+                yield line if line.isascii() else line.removeprefix(mark).decode(errors="replace").encode()
+                mark = b""
+        except (zlib.error, EOFError):
+            self.damage = Reason.CORRUPT
+
+    def _text(self) -> Iterator[bytes]:
+        self._file.seek(0)
+        if not self._start and self._file.read(len(GZIP_MAGIC)) != GZIP_MAGIC:
+            self.damage = Reason.NOT_GZIP
             return
+        first = self._first_block() if self._start else 0
+        has_begun, is_beyond = not self._start, False
+        for offset, head, text in self._members(first) if first is not None else ():
+            is_beyond = is_beyond or (offset >= self._end and _BLOCK_HEADER.match(head) is not None)
+            if is_beyond and (not has_begun or b"\n" in text):
+                yield text[: text.index(b"\n") + 1] if has_begun else b""
+                return
+            if has_begun:
+                yield text
+            elif has_begun := b"\n" in text:
+                yield text.partition(b"\n")[2]
+
+    def _first_block(self) -> int | None:
+        """The offset of the range's first block. Its checksum tells it from a look-alike."""
+        position = self._file.seek(self._start)
+        while position < self._end and (window := self._file.read(_SEARCH_BYTES + _MAX_BLOCK_BYTES)):
+            for header in _BLOCK_HEADER.finditer(window):
+                try:
+                    gzip.decompress(window[header.start() : header.start() + _block_size(header)])
+                except (gzip.BadGzipFile, EOFError, zlib.error):
+                    continue
+                return position + header.start() if position + header.start() < self._end else None
+            position = self._file.seek(position + min(len(window), _SEARCH_BYTES))
+        return None
+
+    def _members(self, offset: int) -> Iterator[tuple[int, bytes, bytes]]:
+        """Each member's offset, first bytes and text. A block comes whole and checked, others in portions."""
+        file, lacks_end_block = self._file, False
+        file.seek(offset)
+        while head := file.read(_READ_BYTES):
+            if header := _BLOCK_HEADER.match(head):
+                head += file.read(max(_block_size(header) - len(head), 0))
+            inflater, data, is_block = zlib.decompressobj(_GZIP_FRAMING), head, _has_block_field(head)
+            self.kinds.add(is_block)
+            lacks_end_block = False
+            while data:
+                text = inflater.decompress(data)
+                data = b"" if inflater.eof else file.read(_READ_BYTES)
+                if not (inflater.eof or data):
+                    raise EOFError
+                lacks_end_block |= is_block and bool(text)
+                yield offset, head, text
+            offset = file.seek(-len(inflater.unused_data), io.SEEK_CUR)
+        if lacks_end_block:
+            self.damage = Reason.UNTERMINATED
+
+
+def _block_size(header: re.Match) -> int:
+    return int.from_bytes(header[1], "little") + 1
+
+
+def _has_block_field(head: bytes) -> bool:
+    """Whether a member's header has the subfield "BC", possibly among others."""
+    has_extra = len(head) > 12 and head[3] & _HAS_EXTRA_FIELD
+    extra = head[12 : 12 + int.from_bytes(head[10:12], "little")] if has_extra else b""
+    while extra and not extra.startswith(b"BC"):
+        extra = extra[4 + int.from_bytes(extra[2:4], "little") :]
+    return bool(extra)
+
+
+def _split_lines(portions: Iterable[bytes]) -> Iterator[bytes]:
+    unfinished, after_return = [], False
+    for text in filter(None, portions):
+        text, after_return = text.removeprefix(b"\n") if after_return else text, text.endswith(b"\r")
+        if b"\r" in text:
+            text = text.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
         head, *rest = text.split(b"\n")
-        if unfinished is not None:
-            unfinished.append(head)
+        unfinished.append(head)
         if rest:
-            if unfinished is not None:
-                yield b"".join(unfinished)
-            if offset >= end:
-                return
+            yield b"".join(unfinished)
             yield from rest[:-1]
             unfinished = rest[-1:]
-    if unfinished and any(unfinished):
+    if any(unfinished):
         yield b"".join(unfinished)
-
-
-def all_lines(file: BinaryIO) -> Iterator[bytes]:
-    """The lines of any gzip file from its start, decompressed only as far as they are asked for."""
-    file.seek(0)
-    for line in gzip.GzipFile(fileobj=file, mode="rb"):
-        yield line.removesuffix(b"\n")

@@ -6,15 +6,16 @@ chromosomes it covers::
     <output>/00000001-3f2a9c1e/<part>/chrom=7/part-....parquet
     <output>/00000001-3f2a9c1e/_COMPLETE.json
 
-A chromosome's content is that of the newest marker that names it. So a stopped job leaves nothing
-that could be mistaken for a result, a failed overwrite leaves the earlier result readable, one
-chromosome can be replaced without touching the others, and one Spark job can write many of them.
-Nothing that an earlier run wrote is ever deleted; `superseded` lists what may go.
+A chromosome's content is that of the newest marker that replaces it, with those that append to it since.
+So a stopped job leaves nothing that could be mistaken for a result, a failed overwrite leaves the earlier
+result readable, one chromosome can be replaced without touching the others, and one Spark job can write
+many of them. Nothing that an earlier run wrote is ever deleted; `superseded` and `incomplete` list what may go.
 """
 
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -45,6 +46,7 @@ class Version:
     chromosomes: Sequence[str]
     made_from: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    appends: bool = False
 
 
 class OutputFolder:
@@ -58,12 +60,27 @@ class OutputFolder:
         self._known: dict[str, Version] = {}
         self._own_folders: dict[str, OwnFolder] = {}
 
+    def histories(self) -> dict[str, list[Version]]:
+        """For each chromosome that has any, the complete versions that make up its content, oldest first."""
+        histories = defaultdict(list)
+        for version in self._complete_versions():
+            for chrom in version.chromosomes:
+                if not version.appends:
+                    histories[chrom].clear()
+                histories[chrom].append(version)
+        return dict(histories)
+
     def current(self) -> dict[str, Version]:
         """The newest complete version of each chromosome that has one."""
-        return {chrom: version for version in self._complete_versions() for chrom in version.chromosomes}
+        return {chrom: history[-1] for chrom, history in self.histories().items()}
+
+    def noted(self, key: str) -> dict[str, Any]:
+        """Each chromosome's latest note of that name, where its content has one."""
+        histories = self.histories().items()
+        return {chrom: version.notes[key] for chrom, history in histories for version in history if key in version.notes}
 
     def pending(self, chromosomes: Iterable[str], *, overwrite: bool = False) -> list[str]:
-        """The chromosomes that need writing: not complete, or made from an upstream since replaced."""
+        """The chromosomes that need writing: not complete, or made from an upstream since changed."""
         current, upstream = self.current(), self._upstream_names()
         return [
             chrom
@@ -72,36 +89,35 @@ class OutputFolder:
         ]
 
     def location(self, chrom: str = WHOLE[0]) -> str:
-        """The version folder that holds a chromosome's current content."""
-        return f"{self.path}/{self._require([chrom])[chrom].name}"
+        """The folder of a chromosome's newest version."""
+        return f"{self.path}/{self._require([chrom])[chrom][-1].name}"
 
     def superseded(self) -> list[str]:
         """The complete version folders that no chromosome is read from any more."""
         return [f"{self.path}/{name}" for name in self._superseded_names()]
 
+    def incomplete(self) -> list[str]:
+        """The folders without a marker: those of a job that is still writing, or of one that was killed."""
+        complete = {version.name for version in self._complete_versions()}
+        return [f"{self.path}/{name}" for name in self._files.names_in(self.path) if name not in complete]
+
     @contextmanager
-    def new_version(self, chromosomes: Sequence[str] = WHOLE, **notes: Any) -> Iterator[str]:
-        """Yield an empty folder to write to, and mark it complete if the block ends without an error."""
+    def new_version(self, chromosomes: Sequence[str] = WHOLE, *, appends: bool = False, **notes: Any) -> Iterator[str]:
+        """Yield an empty folder to write to. It is marked complete when the block ends, or removed if that fails."""
         earlier = self._complete_versions()
         number = int(earlier[-1].name.partition("-")[0]) + 1 if earlier else 1
         made_from = {chrom: name for chrom, name in self._upstream_names().items() if chrom in chromosomes}
-        version = Version(f"{number:08d}-{uuid.uuid4().hex[:8]}", list(chromosomes), made_from, notes)
+        version = Version(f"{number:08d}-{uuid.uuid4().hex[:8]}", list(chromosomes), made_from, notes, appends)
         folder = f"{self.path}/{version.name}"
         self._own_folders[version.name] = self._files.make_folder(folder)
-        yield folder
+        try:
+            yield folder
+        except BaseException:
+            self._own_folders.pop(version.name).remove()
+            raise
         self._files.publish_text(f"{folder}/{_MARKER}", json.dumps(vars(version)))
         log.info("Completed %s", folder)
 
-    def load(self, read: Callable[[str, Version], DataFrame], chromosomes: Sequence[str] = WHOLE) -> DataFrame:
-        """The current rows of `chromosomes`; `read` opens one version folder."""
-        current = self._require(chromosomes)
-        frames = []
-        for name, version in {current[chrom].name: current[chrom] for chrom in chromosomes}.items():
-            rows = read(f"{self.path}/{name}", version)
-            wanted = [chrom for chrom in chromosomes if current[chrom].name == name]
-            frames.append(rows if set(wanted) == set(version.chromosomes) else rows.where(on_chromosomes(wanted)))
-        return reduce(DataFrame.unionByName, frames)
-
     def discard_own_superseded(self, keep: int = 2) -> None:
         """Remove the superseded versions that this very object wrote, but for the newest `keep`.
 
@@ -121,7 +137,7 @@ class OutputFolder:
         return [self._known[name] for name in names if name in self._known]
 
     def _superseded_names(self) -> list[str]:
-        in_use = {version.name for version in self.current().values()}
+        in_use = {version.name for history in self.histories().values() for version in history}
         return [version.name for version in self._complete_versions() if version.name not in in_use]
 
     def _upstream_names(self) -> dict[str, str]:
@@ -129,12 +145,12 @@ class OutputFolder:
         names = {chrom: version.name for chrom, version in self.upstream.current().items()} if self.upstream else {}
         return names | dict.fromkeys(WHOLE, " ".join(sorted(set(names.values()))))
 
-    def _require(self, chromosomes: Sequence[str]) -> dict[str, Version]:
-        current = self.current()
-        missing = [chrom for chrom in chromosomes if chrom not in current]
+    def _require(self, chromosomes: Sequence[str]) -> dict[str, list[Version]]:
+        histories = self.histories()
+        missing = [chrom for chrom in chromosomes if chrom not in histories]
         if missing or not chromosomes:
             raise IncompleteOutputError(f"{self.path} is absent or incomplete for: {', '.join(missing or WHOLE)}")
-        return current
+        return {chrom: histories[chrom] for chrom in chromosomes}
 
 
 class StoredTable(OutputFolder):
@@ -146,31 +162,52 @@ class StoredTable(OutputFolder):
         chromosomes: Sequence[str] = WHOLE,
         *,
         by_chrom: bool = True,
+        appends: bool = False,
         alongside: Sequence[Callable[[], Any]] = (),
         **notes: Any,
     ) -> None:
-        """Replace the content of `chromosomes`. With `by_chrom`, each gets a folder of its own.
+        """Replace the content of `chromosomes`, or add to it if the write `appends`.
 
-        The jobs `alongside` run with the writes, and the table becomes complete only if they succeed.
+        With `by_chrom`, each replaced chromosome gets a folder of its own. The jobs `alongside` run with the
+        writes, and the table becomes complete only if they succeed.
         """
 
         def write_part(rows: DataFrame, path: str) -> None:
             # Rebalancing gives a small chromosome one file, and splits a large one over many tasks.
-            if by_chrom and "chrom" in rows.columns:
+            if by_chrom and not appends and "chrom" in rows.columns:
                 rows.hint("rebalance", "chrom").write.partitionBy("chrom").parquet(path)
             else:
                 rows.hint("rebalance").write.parquet(path)
 
-        schemas = {name: rows.schema.jsonValue() for name, rows in parts.items()}
-        with self.new_version(chromosomes, schemas=schemas, **notes) as folder:
+        schemas = {name: rows.schema.toNullable().jsonValue() for name, rows in parts.items()}
+        with self.new_version(chromosomes, appends=appends, **(notes | {"schemas": schemas})) as folder:
             writes = (partial(write_part, rows, f"{folder}/{name}") for name, rows in parts.items())
             concurrently(self.spark, *writes, *alongside)
 
+    def has_part(self, part: str, chromosomes: Sequence[str] = WHOLE) -> bool:
+        return any(part in history[0].notes["schemas"] for history in self._require(chromosomes).values())
+
+    def was_appended_to(self, chromosomes: Sequence[str] = WHOLE) -> bool:
+        return any(len(history) > 1 for history in self._require(chromosomes).values())
+
     def read(self, part: str, chromosomes: Sequence[str] = WHOLE) -> DataFrame:
-        def open_part(folder: str, version: Version) -> DataFrame:
+        """The current rows of `chromosomes`. Appended versions share a scan, so the plan does not grow with them."""
+        versions, wanted = {}, defaultdict(set)
+        for chrom, history in self._require(chromosomes).items():
+            for version in history:
+                versions[version.name] = version
+                wanted[version.name].add(chrom)
+
+        scans = defaultdict(list)
+        for name, version in versions.items():
             if part not in version.notes["schemas"]:
-                raise IncompleteOutputError(f"{folder} was written without {part}")
-            schema = StructType.fromJson(version.notes["schemas"][part])
-            return self.spark.read.schema(schema).parquet(f"{folder}/{part}").select(*schema.names)
+                raise IncompleteOutputError(f"{self.path}/{name} was written without {part}")
+            only = () if wanted[name] == set(version.chromosomes) else tuple(sorted(wanted[name]))
+            scans[None if version.appends else name, only].append(version)
+
+        def scan(together: list[Version], only: Sequence[str]) -> DataFrame:
+            schema = StructType.fromJson(together[0].notes["schemas"][part])
+            rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{version.name}/{part}" for version in together))
+            return (rows.where(on_chromosomes(only)) if only else rows).select(*schema.names)
 
-        return self.load(open_part, chromosomes)
+        return reduce(DataFrame.unionByName, (scan(together, only) for (_, only), together in scans.items()))

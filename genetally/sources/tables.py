@@ -22,6 +22,7 @@ SCHEMAS = {
     "info_header": "field_id STRING, value_count STRING, value_type STRING, description STRING",
     "consequence_ranks": "term STRING, severity_rank INT",
     "vcf_lines": "file_name STRING, line_no BIGINT, line_text STRING",
+    "vcf_files": "file_name STRING, landed_at TIMESTAMP, content BINARY",
 }
 
 # Ranks become a literal in the plan. The whole Sequence Ontology has fewer than 3,000 terms.

@@ -1,30 +1,30 @@
-"""The exports: gzip-compressed TSV files with a header line, and the way back from them.
+"""The text of the exports: tab-separated lines under one header line, and the way back from them.
 
-Counts over each chromosome's own samples give one file per chromosome. Counts over the shared
-samples give one for the genome. A matrix that a task could not write comfortably is split by gene
-into several files, each with the header line.
+Counts over each chromosome's own samples give one file per chromosome. Counts over the shared samples give
+one for the genome. Genes are ordered by symbol and then chromosome.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genetally.cluster import concurrently, spread
+from genetally.cluster import spread
 from genetally.functions.general import after_first, named, percent_decoded, string_array
 from genetally.genome import CHROMOSOMES, GENE
 from genetally.operators.cohort import Cohort
 from genetally.operators.counts import GeneCounts
+from genetally.operators.joins import Lookup
 from genetally.operators.matrix import Tiling
 from genetally.operators.summary import gene_summary
-
-MATRIX_FILE_BYTES = 64 * 2**20
-
-_SUMMARY_SCHEMA = (
-    "chrom STRING, gene_symbol STRING, no_lofs BIGINT, obs_het_lof BIGINT, obs_hom_lof BIGINT, defined BIGINT, "
-    "p DOUBLE, exp_hom_lof DOUBLE, oe DOUBLE, n_variants BIGINT"
-)
+from genetally.sources.store import WHOLE
+
+_SUMMARY_TYPES = {
+    **dict.fromkeys(GENE, "string"),
+    **dict.fromkeys(["no_lofs", "obs_het_lof", "obs_hom_lof", "defined"], "bigint"),
+    **dict.fromkeys(["p", "exp_hom_lof", "oe"], "double"),
+    "n_variants": "bigint",
+}
 _MISSING = "NA"
 _MATRIX_CORNER = "gene_symbol"
 
@@ -32,76 +32,71 @@ _MATRIX_CORNER = "gene_symbol"
 _RESERVED = "%#\t\r\n\0"
 
 
-def write_summary(counts: GeneCounts, folder: str, chromosomes: Sequence[str] = CHROMOSOMES) -> None:
-    """Write the gene statistics, ordered by symbol and then chromosome. Missing values are `NA`."""
-    file_key = [*counts.samples.list_key, "file"]
-    summary = gene_summary(counts.on(chromosomes)).withColumn("gene_symbol", _encoded_symbol(_MISSING))
-    line = F.array_join(F.array(*(F.col(name).cast("string") for name in summary.columns)), "\t", _MISSING)
-    headers = _lists(counts.samples, chromosomes).withColumn("line", F.lit("\t".join(summary.columns)))
+def summary_text(counts: GeneCounts, chromosomes: Sequence[str] = CHROMOSOMES) -> DataFrame:
+    """The gene statistics for `PublishedExport.publish`. A file is one short line per gene, and so one text."""
+    summary = gene_summary(counts.on(chromosomes))
+    fields = (_encoded_symbol(_MISSING) if name == "gene_symbol" else F.col(name) for name in _SUMMARY_TYPES)
+    line = F.array_join(F.array(*(field.cast("string") for field in fields)), "\t", _MISSING)
+    headers = _lists(counts.samples, chromosomes).withColumn("line", F.lit("\t".join(_SUMMARY_TYPES)))
     lines = summary.select(*GENE, line.alias("line")).unionByName(headers, allowMissingColumns=True)
-    _write_lines(spread(lines.withColumn("file", F.lit(0)), *file_key), file_key, folder)
-
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(_position(), "line")))["line"], "\n")
+    return lines.groupBy(_scope(counts.samples)).agg(*named(position=F.lit(0), text=text))
 
-def read_summary(spark: SparkSession, folder: str) -> DataFrame:
-    dialect = {"sep": "\t", "header": True, "nullValue": _MISSING, "quote": "", "mode": "FAILFAST"}
-    rows = spark.read.csv(folder, _SUMMARY_SCHEMA, recursiveFileLookup=True, **dialect)
-    return rows.withColumn("gene_symbol", percent_decoded(F.coalesce("gene_symbol", F.lit(""))))
 
+def matrix_text(counts: GeneCounts, chromosomes: Sequence[str] = CHROMOSOMES) -> DataFrame:
+    """The 0/1/2 matrix for `PublishedExport.publish`: the sample ids, then each gene's symbol and digits.
 
-def write_matrix(
-    counts: GeneCounts, folder: str, chromosomes: Sequence[str] = CHROMOSOMES, *, file_bytes: int = MATRIX_FILE_BYTES
-) -> None:
-    """Write the 0/1/2 matrix: a header line of sample ids, then each gene's symbol and digits.
-
-    Lines are ordered by symbol and then chromosome. They are put together from the matrix's tiles
-    only in the task that writes their file.
+    Every line is a text of its own, so the lines of one file are put together and compressed by many tasks.
     """
     counts = counts.on(chromosomes)
-    tiling, n_files = concurrently(
-        counts.sites.sparkSession, lambda: Tiling(counts.samples), lambda: _files_per_matrix(counts, file_bytes)
-    )
-    file_key = [*counts.samples.list_key, "file"]
-    digits = tiling.digit_runs(counts).withColumn("file", F.pmod(F.hash("gene_symbol"), n_files))
-    ids = _id_runs(tiling, chromosomes).withColumn("file", F.explode(F.sequence(F.lit(0), F.lit(n_files - 1))))
+    tiling = Tiling(counts.samples)
+    runs = tiling.digit_runs(counts).unionByName(_id_runs(tiling, chromosomes), allowMissingColumns=True)
     label = F.coalesce(_encoded_symbol(_MATRIX_CORNER), F.lit(_MATRIX_CORNER))
-    runs = F.array_join(F.sort_array(F.collect_list(F.struct("block", "text")))["text"], "")
-    lines = (
-        spread(digits.unionByName(ids, allowMissingColumns=True), *file_key)
-        .groupBy("file", *GENE)
-        .agg(F.concat_ws("\t", label, F.substr(runs, F.lit(2))).alias("line"))
-    )
-    _write_lines(lines, file_key, folder)
+    text = F.concat(label, F.array_join(F.sort_array(F.collect_list(F.struct("block", "text")))["text"], ""))
+    lines = spread(runs, *GENE).groupBy(*GENE).agg(text.alias("text"))
+    return lines.select(_scope(counts.samples), _position(), "text")
+
+
+def summary_fields(line: Column) -> dict[str, Column]:
+    """The typed fields of a summary's gene line."""
+    texts = {name: F.nullif(F.get(F.split(line, "\t"), place), F.lit(_MISSING)) for place, name in enumerate(_SUMMARY_TYPES)}
+    typed = {name: text.cast(_SUMMARY_TYPES[name]) for name, text in texts.items()}
+    return typed | {"gene_symbol": percent_decoded(texts["gene_symbol"])}
 
 
-def read_matrix(spark: SparkSession, folder: str, genes: DataFrame | None = None) -> DataFrame:
-    """An exported matrix without its header lines: `chrom`, `gene_symbol`, `n_samples` and `gt_line`.
+def matrix_fields(line: Column) -> dict[str, Column]:
+    """A matrix line's `gene_symbol`, and its other fields as `gt_line`."""
+    digits = F.coalesce(after_first(line, "\t"), F.lit(""))
+    return {"gene_symbol": percent_decoded(F.substring_index(line, "\t", 1)), "gt_line": digits}
 
-    A genome-wide file does not name chromosomes, so it needs the `genes` that it was written from:
-    the lines of a symbol are in the order of its chromosomes.
+
+def parse_summary(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") > 1).select(*named(**summary_fields(F.col("line_text"))))
+
+
+def parse_matrix(lines: DataFrame, genes: DataFrame | None = None) -> DataFrame:
+    """A matrix without its header lines: `chrom`, `gene_symbol`, `n_samples` and `gt_line`.
+
+    A genome-wide file does not name chromosomes, so it needs the `genes` that it was written from. Only that
+    list is sorted to tell each line's chromosome; the lines stay where they are read.
     """
-    schema = "value STRING, file INT" + (", chrom STRING" if genes is None else "")
-    label, digits = F.substring_index("value", "\t", 1), F.coalesce(after_first(F.col("value"), "\t"), F.lit(""))
-    content = named(gene_symbol=percent_decoded(label), gt_line=digits, place=F.monotonically_increasing_id())
-    lines = spark.read.schema(schema).text(folder).where(label != _MATRIX_CORNER).select("*", *content)
-    if genes is not None:
+    if genes is None:
+        located = lines.where(F.col("line_no") > 1).withColumnRenamed("scope", "chrom")
+    else:
+        in_file = Window.partitionBy("scope").orderBy(_position())
+        numbered = genes.withColumn("scope", F.lit(WHOLE[0])).withColumn("line_no", F.row_number().over(in_file) + 1)
+        located = Lookup.stored(numbered.select("chrom", "line_no"), "gene-lines").join(lines, ["line_no"], spread_by="scope")
+    rows = located.select("chrom", *named(**matrix_fields(F.col("line_text"))))
+    return rows.select(*GENE, F.ceil(F.octet_length("gt_line") / 2).alias("n_samples"), "gt_line")
 
-        def with_turn(rows: DataFrame, order: str) -> DataFrame:
-            return rows.withColumn("turn", F.row_number().over(Window.partitionBy("gene_symbol").orderBy(order)))
 
-        lines = with_turn(lines, "place").join(with_turn(genes, "chrom").hint("merge"), ["gene_symbol", "turn"])
-    return lines.select(*GENE, F.ceil(F.octet_length("gt_line") / 2).alias("n_samples"), "gt_line")
+def _scope(samples: Cohort) -> Column:
+    return (F.col("chrom") if samples.list_key else F.lit(WHOLE[0])).alias("scope")
 
 
-def _write_lines(lines: DataFrame, file_key: Sequence[str], folder: str) -> None:
-    """Write lines that are partitioned by `file_key`. A header line has no symbol, and so sorts first."""
-    (
-        lines.sortWithinPartitions(*file_key, "gene_symbol", "chrom")
-        .select(*file_key, "line")
-        .write.partitionBy(*file_key)
-        .options(compression="gzip", extension="tsv", maxRecordsPerFile=0)
-        # Unlike the text writer, this one can name files .tsv.gz. No line contains its separator.
-        .csv(folder, "append", sep="#", quote="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    )
+def _position() -> Column:
+    """A line's place in its file. A header line has no symbol, and so sorts first."""
+    return F.struct("gene_symbol", "chrom").alias("position")
 
 
 def _lists(samples: Cohort, chromosomes: Sequence[str]) -> DataFrame:
@@ -117,13 +112,6 @@ def _id_runs(tiling: Tiling, chromosomes: Sequence[str]) -> DataFrame:
     return runs.unionByName(_lists(tiling.samples, chromosomes), allowMissingColumns=True)
 
 
-def _files_per_matrix(counts: GeneCounts, file_bytes: int) -> int:
-    sized = counts.samples.with_size(counts.genes)
-    matrices = sized.groupBy(*counts.samples.list_key).agg((2 * F.sum("n_samples")).alias("n_bytes"))
-    (largest,) = matrices.select(F.zeroifnull(F.max("n_bytes"))).first()
-    return max(1, math.ceil(largest / file_bytes))
-
-
 def _encoded(text: Column) -> Column:
     for character in _RESERVED:
         text = F.replace(text, F.lit(character), F.lit(f"%{ord(character):02X}"))

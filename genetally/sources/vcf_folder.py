@@ -1,28 +1,18 @@
 """A delivery folder of gzip-compressed VCF files, read by name pattern.
 
-Files of ordinary size go through Spark's text source, one task each. A file that would hold up the
-job is read in byte ranges if it is block-compressed. If it is plain gzip, only its decompression is
-serial, and its lines are spread before they are parsed.
+Files are checked while they are read. A damaged one is set aside whole, so a cut transfer cannot lose
+variants unnoticed. Lines are screened in the task that decompresses them, and only what is kept moves on.
 """
 
-import io
-import logging
-import math
-import re
-import sys
-from bisect import bisect_right
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import accumulate, islice
-from typing import BinaryIO, NamedTuple
+from itertools import islice
+from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genetally.cluster import materialize, spread
+from genetally.cluster import collect_bounded, concurrently, materialize
 from genetally.errors import HeaderError, NoInputError
 from genetally.filesystem import FileSystem
 from genetally.functions import vcf
@@ -30,29 +20,18 @@ from genetally.functions.annotation import AnnotationFormat
 from genetally.functions.general import named, percent_decoded
 from genetally.genome import CHROMOSOMES
 from genetally.operators.joins import Lookup
-from genetally.sources import bgzf, vcf_header
+from genetally.sources import vcf_header, vcf_records
+from genetally.sources.gzip_files import GzipFiles, piece_reports
 
-log = logging.getLogger(__name__)
-
-# The compressed size of a task's share. VCF text expands ten to fifty times.
-MIN_PIECE_BYTES = 2**20
-MAX_PIECE_BYTES = 32 * 2**20
-
-_BUFFER_BYTES = 2**20
-_BATCH_BYTES = 8 * 2**20
 _COLUMN_HEADER = vcf.COLUMN_HEADER.encode()
-_PIECE_LINES = "file_name STRING, piece BIGINT, line_no BIGINT, line_text BINARY, n_fields INT"
 
-# Parquet's defaults assume short rows. These keep a run of rejected megabyte lines out of one row group.
+# Parquet's defaults assume short rows. These keep a run of megabyte lines out of one row group.
 _FOR_WIDE_ROWS = {
     "parquet.block.size": 16 * 2**20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 32,
 }
 
-# Yields some lines of an open file, given the offset at which a task's piece of it starts.
-_PieceReader = Callable[[BinaryIO, int], Iterable[bytes]]
-
 
 class VcfFile(NamedTuple):
     name: str
@@ -62,12 +41,29 @@ class VcfFile(NamedTuple):
 
 
 @dataclass(frozen=True)
-class VcfFolder:
-    """Some `files` of the folder at `path`.
+class Scan:
+    """The kept `lines` of the intact files, and what is wrong with each of the `damaged` ones."""
+
+    lines: DataFrame
+    damaged: Mapping[str, str]
 
-    `piece_bytes` is the compressed size that one task should read. By default it follows from the
-    size of the delivery and of the cluster.
-    """
+    def intact(self, headers: Lookup) -> Lookup:
+        """The column headers without those of damaged files, whose samples must not count."""
+        return Lookup.of(headers.table.where(~F.col("file_name").isin(*self.damaged))) if self.damaged else headers
+
+    def rejected(self) -> DataFrame:
+        """The quarantine rows of parsed lines, and one without a line for each damaged file."""
+        rejected = vcf_records.rejected_lines(self.lines)
+        if not self.damaged:
+            return rejected
+        files = rejected.sparkSession.createDataFrame(self.damaged.items(), "file_name STRING, reason STRING")
+        located = files.withColumn("chrom", vcf.file_chrom(F.col("file_name")))
+        return rejected.unionByName(located, allowMissingColumns=True)
+
+
+@dataclass(frozen=True)
+class VcfFolder:
+    """Some `files` of the folder at `path`. `piece_bytes` is that of `GzipFiles`."""
 
     spark: SparkSession
     path: str
@@ -76,15 +72,12 @@ class VcfFolder:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, *, piece_bytes: int | None = None) -> "VcfFolder":
-        """All files that the name pattern selects. Hidden ones are passed over, as everywhere in Spark."""
+        """All files that the name pattern selects, whatever their first character."""
         file_system = FileSystem(spark, path)
         if not file_system.exists(path):
             raise NoInputError(f"{path} does not exist")
-        files = [
-            VcfFile(name, size, *parts)
-            for name, size in sorted(file_system.file_sizes(path).items())
-            if (parts := vcf.parse_file_name(name)) and not name.startswith((".", "_"))
-        ]
+        listed = sorted(file_system.file_sizes(path).items())
+        files = [VcfFile(name, size, *parts) for name, size in listed if (parts := vcf.parse_file_name(name))]
         return cls(spark, path, files, piece_bytes)
 
     @property
@@ -100,145 +93,62 @@ class VcfFolder:
         return replace(self, files=[file for file in self.files if wanted(file)])
 
     def annotation_format(self, header_file: str | None = None) -> AnnotationFormat:
-        """The annotation format that one file of the folder declares. It is read no further than that."""
+        """The annotation format that the named file declares; by default, the first intact one of the header batch."""
         if header_file is None:
-            defaults = self.where(lambda file: (file.chrom, file.batch) == (vcf.HEADER_CHROM, vcf.HEADER_BATCH)).files
-            if not defaults:
+            candidates = self.where(lambda file: (file.chrom, file.batch) == (vcf.HEADER_CHROM, vcf.HEADER_BATCH))
+            if not candidates.files:
                 raise HeaderError(f"{self.path} has no batch {vcf.HEADER_BATCH} of chromosome {vcf.HEADER_CHROM}")
-            header_file = defaults[0].name
-        return vcf_header.annotation_format(vcf_header.annotation_declarations(self._read_text([header_file])))
+        else:
+            candidates = self.where(lambda file: file.name == header_file)
+        line = F.col("line_text")
+        declared = F.when(vcf.is_declaration(line), vcf.declaration(line))
+        is_annotation = (declared["section"] == "info") & (declared["field_id"] == vcf.ANNOTATION_KEY)
+        first = F.min_by(declared["description"], F.when(is_annotation, F.struct("piece", "line_no")))
+        files = candidates._gzip().lines().groupBy("file_name").agg(*named(description=first, damage=F.max("damage")))
+        return vcf_header.annotation_format(files.where(F.isnull("damage")).orderBy("file_name"))
 
     def column_headers(self) -> Lookup:
-        """The files' `vcf_header.column_headers`. Where possible, each is read no further than that line."""
-        if not self._is_seekable:
-            return vcf_header.column_headers(self._read_text([file.name for file in self.files]))
-        return vcf_header.column_headers(self._read_pieces(self.files, _column_header))
+        """The files' `vcf_header.column_headers`. Each is read no further than that line."""
+        return vcf_header.column_headers(self._gzip().beginnings(_column_header))
 
-    def scan(self, parse: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
-        """Read the files once, and return the parsed lines that satisfy `keep`.
+    def scan(self, parse: Callable[[DataFrame], DataFrame], keep: Column) -> Scan:
+        """Read the files once, and keep the parsed lines that satisfy `keep`.
 
-        `parse` gets `file_name`, `chrom`, `line_no` and `line_text`, and returns a row for each. A
-        task cannot know how many lines precede its piece, so the other lines leave an empty row in
-        the scratch table, from which the true line numbers are counted afterwards.
+        `parse` gets `chrom` and the columns of `GzipFiles.lines`, and returns a row for each. A task cannot
+        know how many lines precede its piece, so the other lines leave an empty row in the scratch table,
+        from which the true line numbers are counted afterwards.
         """
-        piece = ["file_name", "piece"]
-        parsed = parse(self._lines().withColumn("chrom", vcf.file_chrom(F.col("file_name"))))
-        content = F.when(keep, F.struct(*parsed.drop(*piece, "line_no").columns)).alias("kept")
-        stored = materialize(parsed.select(*piece, "line_no", content), "vcf-scan", **_FOR_WIDE_ROWS)
-        lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("piece"))
-        shifts = stored.groupBy(*piece).agg((lines_so_far - F.max("line_no")).alias("shift"))
-        kept = Lookup.stored(shifts, "line-shifts").join(stored.where(F.isnotnull("kept")), piece, spread_by="line_no")
-        return kept.select("file_name", (F.col("line_no") + F.col("shift")).alias("line_no"), "kept.*")
-
-    def _lines(self) -> DataFrame:
-        """All lines. `line_no` rises by one within a file's `piece`, from any start."""
-        step = self.piece_bytes or self._fair_share()
-        large = [file for file in self.files if file.size > 2 * step and self._is_seekable]
-        ordinary = sorted({file.name for file in self.files} - {file.name for file in large})
-        lines = self._read_text(ordinary)
-        if not large:
-            return lines
-
-        def block_range(file: BinaryIO, start: int) -> Iterable[bytes]:
-            return bgzf.lines_in_range(file, start, start + step) if bgzf.is_block_compressed(file) else ()
-
-        in_ranges = self._read_pieces(large, block_range, step)
-        unsplittable = spread(self._read_pieces(large, _unless_block_compressed), "file_name", "line_no")
-        return in_ranges.unionByName(unsplittable).unionByName(lines, allowMissingColumns=True)
-
-    def _fair_share(self) -> int:
-        four_waves = sum(file.size for file in self.files) // (4 * self.spark.sparkContext.defaultParallelism)
-        return min(max(four_waves, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
-
-    def _read_text(self, names: Sequence[str]) -> DataFrame:
-        """The named files through Spark's text source. Other files of the folder are never opened."""
-        any_of_names = "{" + ",".join(re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name) for name in names) + "}"
-        columns = named(
-            file_name=percent_decoded(F.col("_metadata.file_name")),
-            piece=F.lit(0).cast("long"),
-            line_no=F.monotonically_increasing_id(),
-            line_text=_without_carriage_return(F.col("value")),
+        place = ["file_name", "piece", "line_no", "damage"]
+        lines = self._gzip().lines(len(vcf.FIXED_COLUMNS))
+        parsed = parse(lines.withColumn("chrom", vcf.file_chrom(F.col("file_name"))))
+        content = F.when(keep, F.struct(*parsed.drop(*place).columns)).alias("kept")
+        stored = materialize(parsed.select(*place, content), "vcf-scan", **_FOR_WIDE_ROWS)
+
+        pieces = materialize(piece_reports(stored), "vcf-pieces")
+        shifts, damaged = concurrently(
+            self.spark,
+            lambda: Lookup.of(pieces.where(F.isnull("damage")).drop("damage")),
+            lambda: collect_bounded(pieces.select("file_name", "damage").dropna().distinct(), len(self.files), "files"),
         )
-        return self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=any_of_names).select(*columns)
+        kept = shifts.join(stored.where(F.isnotnull("kept")), place[:2], spread_by="line_no", stored=True)
+        numbered = kept.select("file_name", (F.col("line_no") + F.col("shift")).alias("line_no"), "kept.*")
+        return Scan(numbered, dict(damaged))
 
-    def _read_pieces(self, files: Sequence[VcfFile], read: _PieceReader, step: int | None = None) -> DataFrame:
-        """The lines that `read` yields for each piece of the files, numbered within the piece.
-
-        With `step`, a piece starts every so many bytes and has a task of its own. Otherwise it is a file.
-        """
-        uri, names = self._uri, [file.name for file in files]
-        *first_pieces, n_pieces = accumulate((math.ceil(file.size / step) if step else 1 for file in files), initial=0)
-
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, folder = pyarrow.fs.FileSystem.from_uri(uri)
-            for piece in (number for batch in batches for number in batch["id"].to_pylist()):
-                index = bisect_right(first_pieces, piece) - 1
-                start = (piece - first_pieces[index]) * step if step else 0
-                with io.BufferedReader(file_system.open_input_file(f"{folder}/{names[index]}"), _BUFFER_BYTES) as file:
-                    yield from _line_batches(names[index], piece, iter(read(file, start)))
-
-        pieces = self.spark.range(n_pieces, numPartitions=n_pieces if step else None)
-        lines = pieces.mapInArrow(task, _PIECE_LINES)
-        return lines.withColumn("line_text", _without_carriage_return(F.col("line_text").cast("string")))
-
-    @cached_property
-    def _uri(self) -> str:
-        return FileSystem(self.spark, self.path).uri(self.path).replace("s3a://", "s3://", 1)
-
-    @cached_property
-    def _is_seekable(self) -> bool:
-        """Whether tasks can open the files themselves, which takes a file system that pyarrow knows."""
-        try:
-            files, folder = pyarrow.fs.FileSystem.from_uri(self._uri)
-            return files.get_file_info(folder).type == pyarrow.fs.FileType.Directory
-        except (OSError, pa.ArrowException) as error:
-            log.warning("Reading each file of %s in one task, since pyarrow cannot open them: %s", self.path, error)
-            return False
+    def _gzip(self) -> GzipFiles:
+        return GzipFiles(self.spark, self.path, {file.name: file.size for file in self.files}, self.piece_bytes)
 
 
 def arriving_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """A stream of the `file_name` of every file that appears in a folder. No file is opened."""
+    """A stream of the `file_name` of every file that appears in a folder, but for `hidden` ones. None is opened."""
     listing = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
     files = spark.readStream.load(path, "binaryFile", listing, maxFilesPerTrigger=files_per_batch)
     return files.select(percent_decoded(F.col("_metadata.file_name")).alias("file_name"))
 
 
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def _column_header(file: BinaryIO, _: int) -> Iterable[bytes]:
-    return islice((line for line in bgzf.all_lines(file) if line.startswith(_COLUMN_HEADER)), 1)
-
-
-def _unless_block_compressed(file: BinaryIO, _: int) -> Iterable[bytes]:
-    return () if bgzf.is_block_compressed(file) else bgzf.all_lines(file)
-
-
-def _line_batches(file_name: str, piece: int, lines: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    """Numbered lines in batches that are bounded in bytes, since one line can be megabytes long.
-
-    Their fields are counted here, which on such lines is ten times as fast as with Spark's functions.
-    """
-    n_before = 0
-    while texts := _next_texts(lines):
-        yield pa.record_batch(
-            {
-                "file_name": pa.repeat(file_name, len(texts)),
-                "piece": pa.repeat(piece, len(texts)),
-                "line_no": pa.array(range(n_before + 1, n_before + len(texts) + 1), pa.int64()),
-                "line_text": pa.array(texts, pa.binary()),
-                "n_fields": pa.array([text.count(b"\t") + 1 for text in texts], pa.int32()),
-            }
-        )
-        n_before += len(texts)
+def hidden(file: VcfFile) -> bool:
+    """Whether Spark's file sources may pass over a file."""
+    return file.name.startswith(("_", ".")) or not file.size
 
 
-def _next_texts(lines: Iterator[bytes]) -> list[bytes]:
-    texts, size = [], 0
-    for line in lines:
-        texts.append(line)
-        size += sys.getsizeof(line)
-        if size >= _BATCH_BYTES:
-            break
-    return texts
+def _column_header(lines: Iterator[bytes]) -> Iterator[bytes]:
+    return islice((line for line in lines if line.startswith(_COLUMN_HEADER)), 1)

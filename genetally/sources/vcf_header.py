@@ -65,7 +65,7 @@ def annotation_format(described: DataFrame) -> AnnotationFormat:
     """The format in the first row of a table of `description`s."""
     first = described.first()
     if first is None:
-        raise HeaderError(f"there is no header file that declares the INFO field {vcf.ANNOTATION_KEY!r}")
+        raise HeaderError(f"there is no header file that is intact and declares the INFO field {vcf.ANNOTATION_KEY!r}")
     return AnnotationFormat.from_description(first.description)
 
 

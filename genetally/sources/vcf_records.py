@@ -19,6 +19,7 @@ from genetally.operators import lof
 from genetally.operators.calls import has_class
 from genetally.operators.cohort import ListedSamples
 from genetally.operators.counts import CALL_CONTEXT, LofTable
+from genetally.operators.entries import Entries
 from genetally.operators.joins import Lookup
 from genetally.rejection import Reason
 
@@ -43,13 +44,14 @@ def parse_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     """Add a variant's columns to each sound data line, and a `reason` to each broken one.
 
     `lines` are those of selected files, and `headers` their `column_headers`. Header lines and empty
-    lines stay, with neither. Fields are not counted again where a reader gives their number as `n_fields`.
+    lines stay, with neither. Where a reader gives the fixed columns as `lead` and the number of fields as
+    `n_fields`, the genotypes are not touched.
     """
     line, n_columns = F.col("line_text"), F.col("n_columns")
-    already_counted = F.col("n_fields") if "n_fields" in lines.columns else F.lit(None)
+    is_cut = "lead" in lines.columns
 
     def judged(parts: Column) -> Column:
-        n_fields = F.coalesce(already_counted, vcf.field_count(parts))
+        n_fields = F.col("n_fields") if is_cut else vcf.field_count(parts)
         reason = (
             F.when(n_columns.isNull(), Reason.NO_HEADER)
             .when((n_columns < len(vcf.FIXED_COLUMNS)) | (n_fields != n_columns), Reason.FIELD_COUNT)
@@ -64,12 +66,14 @@ def parse_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
         qual=to_decimal(field("QUAL")),
         filters=vcf.filter_list(field("FILTER")),
         info_vep=vcf.info_list(field("INFO"), vcf.ANNOTATION_KEY),
+        info=field("INFO"),
+        format=F.split(field("FORMAT"), ":"),
     )
     return (
         headers.select("file_name", "n_columns", "roster")
         .join(lines, ["file_name"], "left", spread_by="line_no")
-        .select("*", once(F.when(vcf.is_data_line(line), let(vcf.split_line(line), judged))))
-        .select(*lines.drop("n_fields").columns, "roster", "reason", *variant)
+        .select("*", once(F.when(vcf.is_data_line(line), let(vcf.split_line(F.col("lead") if is_cut else line), judged))))
+        .select(*lines.drop("lead", "n_fields").columns, "roster", "reason", *variant)
     )
 
 
@@ -80,10 +84,19 @@ def with_length_check(parsed: DataFrame) -> DataFrame:
 
 def screen_lines(parsed: DataFrame, rules: AnnotationRules, selection: lof.Selection) -> DataFrame:
     """Reduce each line to what a run needs: its LoF `picks` and their sparse `cells`, or its rejected text."""
-    checked = _rejecting(lof.screen(parsed, rules, selection), selection.rejects()).drop("info_vep", "wrong_length")
-    return with_rejected_text_only(
-        checked.withColumn("cells", F.when(lof.has_picks(), vcf.sparse_cells(F.col("line_text"))))
-    )
+    line = F.col("line_text")
+    kept = {"cells": vcf.sparse_cells(line)}
+    if selection.whole_lines:
+
+        def by_name(record: Column) -> Column:
+            return F.struct(*(rules.format.field(record, name).alias(name) for name in rules.format.positions))
+
+        kept["info"] = F.split("info", ";")
+        kept["annotation"] = F.transform(records_of(F.col("info_vep"), selection.repair), by_name)
+        kept["sample_text"] = F.get(vcf.split_line(line), len(vcf.FIXED_COLUMNS))
+    checked = _rejecting(lof.screen(parsed, rules, selection), selection.rejects())
+    reduced = checked.withColumns({name: F.when(lof.has_picks(), content) for name, content in kept.items()})
+    return with_rejected_text_only(reduced.drop(*{"info", "info_vep", "wrong_length"} - kept.keys()))
 
 
 def with_rejected_text_only(parsed: DataFrame) -> DataFrame:
@@ -100,13 +113,16 @@ def with_sample_ids(cells: DataFrame, columns: Lookup) -> DataFrame:
 
 
 def line_calls(lines: DataFrame, cells: Column, columns: Lookup, *context: str) -> DataFrame:
-    """The calls among the lines' `cells` that are not hom-ref: the `context`, `s`, `col_pos`, `gt` and `gt_class`."""
+    """The calls among the lines' `cells` that are not hom-ref: the `context`, `s`, `col_pos` and the call's values."""
+    field = F.col("field")
+    values = named(gt=vcf.genotype(field), gt_class=gt_class(vcf.genotype(field)), **vcf.call_support(field, F.col("format")))
     calls = (
-        lines.select(*dict.fromkeys(["chrom", "roster", "pos", *context]), F.inline(cells))
-        .withColumn("gt_class", gt_class(F.col("gt")))
+        lines.select(*dict.fromkeys(["chrom", "roster", "pos", "format", *context]), F.inline(cells))
+        .select("*", *values)
         .where(~has_class(HOM_REF))
+        .drop("field", "format")
     )
-    return with_sample_ids(calls, columns).select(*context, "s", "col_pos", "gt", "gt_class")
+    return with_sample_ids(calls, columns).select(*context, "s", "col_pos", "gt", "gt_class", "dp", "gq")
 
 
 def lof_table(screened: DataFrame, columns: Lookup, selection: lof.Selection) -> LofTable:
@@ -114,7 +130,10 @@ def lof_table(screened: DataFrame, columns: Lookup, selection: lof.Selection) ->
     variants = screened.where(lof.has_picks()).withColumn("variant_id", F.struct("file_name", "line_no"))
     pairs = lof.screened_pairs(variants.drop("file_name", "line_no", "reason"), selection)
     samples = ListedSamples(columns.table.drop("is_first"))
-    return LofTable(pairs.drop("cells"), line_calls(pairs, F.col("cells"), columns, *CALL_CONTEXT), samples)
+    calls = line_calls(pairs, F.col("cells"), columns, *CALL_CONTEXT)
+    first_columns = columns.table.where("is_first").drop("is_first")
+    entries = Entries.of(pairs, CALL_CONTEXT, first_columns) if selection.whole_lines else None
+    return LofTable(pairs.drop("cells", "format", "sample_text"), calls, samples, entries)
 
 
 def _rejecting(parsed: DataFrame, wrong_length: Column) -> DataFrame:

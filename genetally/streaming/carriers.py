@@ -6,15 +6,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genetally.functions.consequence import AnnotationRules
 from genetally.functions.genotype import HOM_ALT
 from genetally.genome import GENE
-from genetally.operators import lof
-from genetally.operators.calls import carried, classed, has_class, place_calls
+from genetally.operators.calls import carried, has_class, place_calls
 from genetally.operators.cohort import Cohort
 from genetally.operators.counts import CELL
-from genetally.operators.joins import Lookup, salted_join
-from genetally.streaming.sinks import AppendSink, UpsertSink
+from genetally.operators.joins import Lookup
+from genetally.streaming.sinks import UpsertSink
 
 _FACTS = ["call", "carrier", "homozygote"]
 
@@ -47,21 +45,6 @@ def carrier_count_sink(calls: DataFrame, pairs: Lookup, samples: Cohort, folder:
     return UpsertSink(totals, folder, GENE)
 
 
-def knockout_alert_sink(
-    variants: DataFrame, calls: DataFrame, rules: AnnotationRules, samples: Cohort, folder: str
-) -> AppendSink:
-    """One alert per hom-alt call at a LoF pair, once both have arrived on their streams.
-
-    Either may come first, by any margin, so both wait in the state. Only hom-alt calls and LoF pairs
-    get that far, and a common variant's calls are salted over several partitions of it.
-    """
-    pairs = lof.candidate_pairs(variants, rules).select("variant_id", *GENE, "pos", "annotated_at")
-    homozygous = _first_seen(classed(calls, "called_at").where(has_class(HOM_ALT)).drop("gt_class"))
-    alerts = samples.keep(salted_join(homozygous, pairs, ["variant_id"], spread_by="s"), spread_by="variant_id")
-    known_at = F.greatest("annotated_at", "called_at").alias("known_at")
-    return AppendSink(alerts.select("variant_id", "gene_symbol", "s", "chrom", "pos", known_at), folder)
-
-
 def _first_seen(rows: DataFrame) -> DataFrame:
     """A stream's distinct rows.
 

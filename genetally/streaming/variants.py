@@ -4,22 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genetally.functions.consequence import AnnotationRules
+from genetally.functions.general import named
 from genetally.functions.genotype import is_pass
 from genetally.operators import lof
-from genetally.operators.annotations import wrong_length_variants
 from genetally.streaming.sinks import AppendSink, UpsertSink
 
+_PAIR_COLUMNS = [
+    "variant_id",
+    "gene_symbol",
+    "chrom",
+    "pos",
+    "transcript_feature_id",
+    "most_severe_consequence",
+    "annotated_at",
+]
 
-def lof_pair_sinks(variants: DataFrame, rules: AnnotationRules, folder: str) -> tuple[AppendSink, AppendSink]:
-    """The table of LoF pairs, kept by chromosome, and the quarantine of wrong-length variants.
 
-    A variant's pairs depend on its own row alone, so neither stream holds any state.
+class LofPairSink(AppendSink):
+    """The table of LoF pairs and the quarantine of wrong-length variants, both kept by chromosome.
+
+    They are two folders of one sink, so the feed is read and parsed once, and a batch reaches both or neither.
+    A variant's pairs depend on its own row alone, so the stream holds no state.
     """
-    pairs = lof.candidate_pairs(variants, rules).select(
-        "variant_id", "gene_symbol", "chrom", "pos", "transcript_feature_id", "most_severe_consequence", "annotated_at"
-    )
-    rejected = lof.as_rejected(wrong_length_variants(variants))
-    return AppendSink(pairs, f"{folder}/lof", ["chrom"]), AppendSink(rejected, f"{folder}/quarantine")
+
+    def __init__(self, variants: DataFrame, rules: AnnotationRules, folder: str):
+        rejected = F.col("wrong_length")
+        routed = named(table=F.when(rejected, "quarantine").otherwise("lof"), info_vep=F.when(rejected, F.col("info_vep")))
+        rows = (
+            lof.screen(variants, rules)
+            .where(rejected | lof.has_picks())
+            .select("*", F.inline_outer("picks"))
+            .select(*_PAIR_COLUMNS, *routed)
+        )
+        super().__init__(rows, folder, ["table", "chrom"])
+
+    def read(self) -> DataFrame:
+        return super().read().where(F.col("table") == "lof").select(*_PAIR_COLUMNS)
+
+    def read_quarantine(self) -> DataFrame:
+        return lof.as_rejected(super().read().where(F.col("table") == "quarantine"))
 
 
 def annotation_monitor_sink(variants: DataFrame, rules: AnnotationRules, folder: str) -> UpsertSink:

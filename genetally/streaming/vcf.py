@@ -1,39 +1,36 @@
 """Keeping the stored gene by sample counts current as VCF data arrives.
 
-Counts add up, so each batch is counted on its own and added to the table as one delivery. A batch
-that is replayed after a stop is recognised by its number and changes nothing.
+Counts add up, so each batch is counted on its own and appended to the table as one delivery, without
+reading the earlier counts. A batch that is replayed after a stop is recognised by its number and changes nothing.
 """
 
-from collections.abc import Callable
+from dataclasses import replace
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from genetally.cluster import collect_bounded, concurrently, materialize, temporary_scratch
+from genetally.cluster import collect_bounded, materialize, temporary_scratch
 from genetally.filesystem import FileSystem
 from genetally.functions.consequence import AnnotationRules
 from genetally.operators.counts import LofTable
 from genetally.operators.joins import Lookup
 from genetally.operators.lof import Selection
-from genetally.operators.matrix import dense_counts
+from genetally.operators.matrix import DENSE_COUNTS, dense_counts
 from genetally.plans.deliveries import add_delivery
 from genetally.plans.inputs import VcfInput
 from genetally.plans.outputs import Outputs
 from genetally.plans.quarantine import quarantine
 from genetally.sources import vcf_header, vcf_records
 from genetally.sources.store import StoredTable
-from genetally.sources.vcf_folder import VcfFolder, arriving_files
+from genetally.sources.vcf_folder import VcfFolder, arriving_files, hidden
 from genetally.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, start
 
-_COUNTS_SCHEMA = "chrom STRING, gene_symbol STRING, s STRING, num_hom_alt BIGINT, num_het BIGINT, defined_sites BIGINT"
 _REJECTED_SCHEMA = "chrom STRING, file_name STRING, line_no BIGINT, reason STRING, line_text STRING"
 
 # The output that has a quarantine table per batch.
 _QUARANTINE = "quarantine_by_batch"
 
-# Turns one batch of a stream into its LoF table and its rejected lines.
-_BatchReader = Callable[[DataFrame], tuple[LofTable, DataFrame]]
-
 
 def count_arriving_lines(
     lines: DataFrame, headers: Lookup, rules: AnnotationRules, outputs: Outputs, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -41,33 +38,53 @@ def count_arriving_lines(
     """Count a stream of VCF lines, in any order and batches. `headers` are their files' column headers."""
     columns = vcf_header.sample_columns(headers)
 
-    def read(batch: DataFrame) -> tuple[LofTable, DataFrame]:
-        screened = vcf_records.screen_lines(vcf_records.parse_lines(batch, headers), rules, Selection())
-        kept = materialize(screened.where(vcf_records.is_rejected_or_lof()), "screened-lines")
-        return vcf_records.lof_table(kept, columns, Selection()), vcf_records.rejected_lines(kept)
+    def count(batch: DataFrame, number: int) -> None:
+        with temporary_scratch(outputs.spark):
+            screened = vcf_records.screen_lines(vcf_records.parse_lines(batch, headers), rules, Selection())
+            kept = materialize(screened.where(vcf_records.is_rejected_or_lof()), "screened-lines")
+            table = vcf_records.lof_table(kept, columns, Selection())
+            _add(table, vcf_records.rejected_lines(kept), "batch", number, outputs)
 
-    return _count_batches(vcf_header.selected(lines), read, outputs, trigger)
+    return start(vcf_header.selected(lines).writeStream.foreachBatch(count), outputs.path("count_stream"), trigger)
 
 
 def count_landing_files(
     source: VcfInput, outputs: Outputs, trigger: Trigger = UNTIL_CAUGHT_UP, *, files_per_batch: int = 1000
 ) -> StreamingQuery:
-    """Count the files of a delivery folder as they land. A file must appear under its name whole."""
+    """Count the files of a delivery folder as they land. A file must appear under its name whole.
+
+    Spark does not announce `hidden` files, so those are looked for at the start and with every batch.
+    """
     spark, path, piece_bytes = source.folder.spark, source.folder.path, source.folder.piece_bytes
 
-    def read(batch: DataFrame) -> tuple[LofTable, DataFrame]:
-        names = {row.file_name for row in collect_bounded(batch, files_per_batch, "files in a batch")}
-        landed = VcfFolder.open(spark, path, piece_bytes=piece_bytes).where(lambda file: file.name in names)
-        return source.read(landed.only(batch_prefix=source.batch_prefix), Selection())
+    def landed() -> VcfFolder:
+        return VcfFolder.open(spark, path, piece_bytes=piece_bytes).only(batch_prefix=source.batch_prefix)
 
-    return _count_batches(arriving_files(spark, path, files_per_batch), read, outputs, trigger)
+    def add(files: VcfFolder, series: str, number: int) -> None:
+        with temporary_scratch(spark):
+            _add(*source.read(files, Selection()), series, number, outputs)
+
+    def count_hidden(folder: VcfFolder) -> None:
+        for file in filter(hidden, folder.files):
+            series = f"file-{sha256(file.name.encode()).hexdigest()[:16]}"
+            if not _quarantine_of(series, 0, outputs).current():
+                add(replace(folder, files=[file]), series, 0)
+
+    def count(batch: DataFrame, number: int) -> None:
+        names, folder = {name for (name,) in collect_bounded(batch, files_per_batch, "files in a batch")}, landed()
+        add(folder.where(lambda file: file.name in names and not hidden(file)), "batch", number)
+        count_hidden(folder)
+
+    count_hidden(landed())
+    arrivals = arriving_files(spark, path, files_per_batch)
+    return start(arrivals.writeStream.foreachBatch(count), outputs.path("count_stream"), trigger)
 
 
 def running_counts(outputs: Outputs) -> DataFrame:
     """The counts so far, for each gene and every sample that one of the gene's files lists."""
     chromosomes = list(outputs.counts.current())
     if not chromosomes:
-        return outputs.spark.createDataFrame([], _COUNTS_SCHEMA)
+        return outputs.spark.createDataFrame([], DENSE_COUNTS)
     return dense_counts(outputs.read_counts(chromosomes), listed_only=True)
 
 
@@ -79,16 +96,11 @@ def quarantined_lines(outputs: Outputs) -> DataFrame:
     return spark.read.schema(_REJECTED_SCHEMA).parquet(*paths)
 
 
-def _count_batches(arrivals: DataFrame, read: _BatchReader, outputs: Outputs, trigger: Trigger) -> StreamingQuery:
-    def count(batch: DataFrame, number: int) -> None:
-        delivery = f"batch-{number}"
-        with temporary_scratch(outputs.spark):
-            table, rejected = read(batch)
-            concurrently(
-                outputs.spark,
-                lambda: quarantine(rejected, StoredTable(outputs.spark, f"{outputs.path(_QUARANTINE)}/{delivery}")),
-                lambda: add_delivery(table.gene_counts(), delivery, outputs),
-            )
-        outputs.counts.discard_own_superseded()
+def _add(table: LofTable, rejected: DataFrame, series: str, number: int, outputs: Outputs) -> None:
+    """Add one delivery. Its quarantine table comes last, and so shows that it is done."""
+    add_delivery(table, series, outputs, number=number)
+    quarantine(rejected, _quarantine_of(series, number, outputs))
 
-    return start(arrivals.writeStream.foreachBatch(count), outputs.path("count_stream"), trigger)
+
+def _quarantine_of(series: str, number: int, outputs: Outputs) -> StoredTable:
+    return StoredTable(outputs.spark, f"{outputs.path(_QUARANTINE)}/{series}-{number}")

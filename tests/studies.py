@@ -33,6 +33,7 @@ _ARROW_TYPES = {
     "DOUBLE": pa.float64(),
     "BOOLEAN": pa.bool_(),
     "STRING": pa.string(),
+    "BINARY": pa.binary(),
     "ARRAY<STRING>": pa.list_(pa.string()),
     "TIMESTAMP": pa.timestamp("us", "UTC"),
 }
@@ -277,5 +278,6 @@ class _OddMaker(random.Random):
             "exome_c3_b0_v1.vcf.gz": [sound],
             "exome_c4_b0_v1.vcf.gz": vcf_header(_SAMPLES, [*names, "extra"]),
             "late [header]+%41,c5_b007_c6_b1.vcf.gz": [sound, vcf_header(_SAMPLES)[-1]],
+            "_hidden_c7_b0.vcf.gz": [*vcf_header(_SAMPLES, names), sound],
             "second_c21_b0.vcf.gz": vcf_header(_SAMPLES, ["other"]),
         }

@@ -9,12 +9,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from genetally.operators.joins import BROADCAST_LIMIT_SETTING
 from genetally.session import build_session
-from genetally.sources.tables import SCHEMAS
 
 # Settings under which small tables take the paths of tables that are too large to broadcast.
 AS_IF_HUGE = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -43,6 +43,9 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 
 def study_folder(name: str) -> str:
+    """A sample study. Without them, the calling test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample studies")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -71,10 +74,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a study's tables."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            table = Path(data_dir) / f"{name}.parquet"
+        for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 

@@ -1,38 +1,56 @@
 import gzip
 import io
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from genetally.rejection import Reason
 from genetally.sources import bgzf
 from tests.studies import block_compressed
 
+# A file is several parts, each as plain gzip (block size 0) or in blocks.
+PARTS = st.lists(st.tuples(st.text("ab\r\n", max_size=60).map(str.encode), st.integers(0, 20)), min_size=1, max_size=4)
 
-def read_in_ranges(data: bytes, step: int) -> list[bytes]:
-    starts = range(0, len(data), step)
-    return [line for start in starts for line in bgzf.lines_in_range(io.BytesIO(data), start, start + step)]
+
+def packed(parts: list[tuple[bytes, int]]) -> bytes:
+    return b"".join(block_compressed(text, size) if size else gzip.compress(text) for text, size in parts)
+
+
+def read_in_ranges(data: bytes, step: int) -> tuple[list[bytes], set[Reason]]:
+    readers = [bgzf.RangeReader(io.BytesIO(data), start, start + step) for start in range(0, len(data), step)]
+    return [line for reader in readers for line in reader.lines()], {reader.damage for reader in readers} - {None}
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(PARTS, st.integers(5, 200))
+def test_adjoining_ranges_yield_every_line_once(parts, step):
+    assert read_in_ranges(packed(parts), step) == (b"".join(text for text, _ in parts).splitlines(), set())
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.text("ab\n", max_size=120), st.integers(1, 40), st.integers(5, 200))
-def test_adjoining_ranges_yield_every_line_once(text, block_bytes, step):
-    data = block_compressed(text.encode(), block_bytes)
-    assert read_in_ranges(data, step) == list(bgzf.all_lines(io.BytesIO(data))) == text.encode().splitlines()
+@given(PARTS, st.integers(5, 200), st.integers(2), st.booleans())
+def test_ranges_find_the_damage_that_one_reader_finds(parts, step, place, is_cut):
+    data = bytearray(packed(parts))
+    place = 2 + place % (len(data) - 2)
+    data[place:] = b"" if is_cut else bytes([data[place] ^ 0x55]) + data[place + 1 :]
+    (lines, damage), (ranged_lines, ranged_damage) = (read_in_ranges(bytes(data), size) for size in (len(data), step))
+    assert ranged_damage == damage and (damage or ranged_lines == lines)
 
 
 def test_text_that_looks_like_a_block_header_is_not_taken_for_one():
     look_alike = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x06\0BC\x02\0\x30\0 and the rest of the line"
     data = block_compressed((look_alike + b"\n") * 20, 200, level=0)
-    assert read_in_ranges(data, 37) == [look_alike] * 20
+    assert read_in_ranges(data, 37) == ([look_alike.decode(errors="replace").encode()] * 20, set())
 
 
-def test_a_cut_file_is_an_error_rather_than_fewer_lines():
+def test_a_cut_file_is_damaged_rather_than_shorter():
     data = block_compressed(b"line\n" * 100, 100)
-    with pytest.raises((EOFError, OSError)):
-        read_in_ranges(data[:-35], 50)
+    assert read_in_ranges(data[:-35], 50)[1] == {Reason.CORRUPT}
+    assert read_in_ranges(data[:-28], 50)[1] == {Reason.UNTERMINATED}
 
 
-def test_plain_gzip_is_told_apart():
-    assert bgzf.is_block_compressed(io.BytesIO(block_compressed(b"a\n", 10)))
-    assert not bgzf.is_block_compressed(io.BytesIO(gzip.compress(b"a\n")))
+def test_compressed_runs_can_be_joined():
+    first, second = bytes(range(32, 127)) * 2000 + b"\n", b"second\n"
+    data = bgzf.compressed(first) + bgzf.compressed(second) + bgzf.END_BLOCK
+    assert gzip.decompress(data) == first + second
+    assert read_in_ranges(data, 300) == ([first[:-1], second[:-1]], set())

@@ -3,9 +3,11 @@ from pyspark.sql import functions as F
 
 from genetally.filesystem import FileSystem
 from genetally.operators.matrix import dense_counts
+from genetally.plans import deliveries
 from genetally.plans.deliveries import add_delivery, merge_actions
 from genetally.plans.inputs import CallSetInput
 from genetally.plans.outputs import Outputs
+from genetally.plans.run import Overwrite, RunOptions, run
 from genetally.plans.stages import store_gene_counts
 from genetally.queries import genes_sql
 from genetally.sources.tables import Study
@@ -25,22 +27,28 @@ TABLES = {
 }
 
 
-def test_a_delivery_takes_effect_exactly_once(spark, tmp_path, monkeypatch):
-    study, outputs = Study(spark, write_study(tmp_path / "study", TABLES)), Outputs(spark, f"{tmp_path}/outputs")
+@pytest.fixture
+def study(spark, tmp_path) -> Study:
+    return Study(spark, write_study(tmp_path / "study", TABLES))
 
-    def batch(number: int) -> CallSetInput:
-        return CallSetInput(study.variants.where(F.col("batch_no") == number), study.rules, study.calls, study.columns)
 
+def batch(study: Study, number: int) -> CallSetInput:
+    return CallSetInput(study.variants.where(F.col("batch_no") == number), study.rules, study.calls, study.columns)
+
+
+def test_a_delivery_takes_effect_exactly_once(spark, study, tmp_path, monkeypatch):
     def stop(*_) -> None:
         raise InterruptedError
 
-    store_gene_counts(batch(0).gene_counts, outputs)
-    before, late = outputs.read_counts(), batch(1).gene_counts()
+    outputs = Outputs(spark, f"{tmp_path}/outputs")
+    store_gene_counts(batch(study, 0).gene_counts, outputs)
+    before, (late, _) = outputs.read_counts(), batch(study, 1).read()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(FileSystem, "publish_text", stop)
         add_delivery(late, "late", outputs)
 
     assert add_delivery(late, "late", outputs) == ["1", "2"]
+    assert rows_of(spark.read.parquet(f"{outputs.counts.location('1')}/tallies"), "gene_symbol") == [("BOTH",), ("NEW",)]
     files = files_under(outputs.prefix)
     assert add_delivery(late, "late", Outputs(spark, outputs.prefix)) == []
     assert files_under(outputs.prefix) == files
@@ -49,3 +57,26 @@ def test_a_delivery_takes_effect_exactly_once(spark, tmp_path, monkeypatch):
     assert_matches_sql(dense_counts(merged), genes_sql.SAMPLE_COUNTS, study.data_dir)
     actions = dict(rows_of(merge_actions(merged, before), "gene_symbol", "merge_action"))
     assert actions == {"OLD": "unchanged", "ELSEWHERE": "unchanged", "BOTH": "updated", "NEW": "inserted"}
+
+
+def test_a_delivery_reaches_the_lof_tables_and_survives_a_rebuild_of_the_counts(spark, study):
+    outputs, (late, _) = Outputs(spark), batch(study, 1).read()
+    run(batch(study, 0), outputs)
+    add_delivery(late, "late", outputs)
+    run(batch(study, 0), outputs, RunOptions(overwrite=Overwrite.AFTER_FILTERING))
+    assert add_delivery(late, "late", outputs) == []
+    assert_matches_sql(outputs.read_genome_summary().drop("n_variants"), genes_sql.GENOME_SUMMARY, study.data_dir)
+    calls = [(row["variant_id"], row["s"], row["dp"], row["gq"]) for row in TABLES["genotype_calls"]]
+    for table in (outputs.read_lof(), outputs.read_genome_lof()):
+        assert rows_of(table.calls, "variant_id", "s", "dp", "gq") == calls
+
+
+def test_a_series_is_folded_now_and_then_and_remembered_by_its_last_number(spark, study, monkeypatch):
+    monkeypatch.setattr(deliveries, "MIN_APPENDS_TO_FOLD", 1)
+    outputs, (late, _), n_versions = Outputs(spark), batch(study, 1).read(), []
+    for number in (0, 1, 2, 1, 3, 4):
+        add_delivery(late, "feed", outputs, number=number)
+        n_versions.append(len(outputs.counts.histories()["2"]))
+    assert n_versions == [1, 1, 2, 2, 1, 2]
+    assert deliveries.applied_deliveries(outputs.counts)["2"] == {"feed": 4}
+    assert rows_of(dense_counts(outputs.read_counts(["2"])), "s", "num_het") == [("a", 0), ("b", 5), ("c", 0)]

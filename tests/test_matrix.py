@@ -2,16 +2,25 @@
 
 import gzip
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from genetally.operators.cohort import ListedSamples, SharedSamples
 from genetally.operators.counts import GeneCounts
 from genetally.operators.joins import Lookup
 from genetally.operators.matrix import dense_counts, dense_genotypes
 from genetally.operators.summary import gene_summary
+from genetally.plans.merge import export_genome_matrix, export_genome_summary
+from genetally.plans.outputs import Outputs
+from genetally.plans.stages import export_matrices
 from genetally.sources import tsv
-from tests.support import assert_same_rows, ordered, rows_of, table_of
+from genetally.sources.published import PublishedExport
+from tests.support import assert_same_rows, files_under, ordered, rows_of, table_of
+
+# The end-of-file block that the BGZF specification prescribes.
+END_OF_BGZF = bytes.fromhex("1f8b08040000000000ff0600424302001b0003000000000000000000")
 
 N_VARIANTS = 3
 GENES = [("1", "A"), ("1", ""), ("1", "tab\there"), ("1", "NA"), ("1", "gene_symbol"), ("X", "B"), ("Y", "B")]
@@ -40,8 +49,14 @@ def genome_counts(spark, counts) -> GeneCounts:
     return counts.restricted_to(SharedSamples(Lookup.of(table_of(spark, COLUMNS.items(), "s col_pos"))))
 
 
-def texts_under(folder) -> list[list[str]]:
-    return [gzip.decompress(path.read_bytes()).decode().splitlines() for path in sorted(folder.rglob("*.tsv.gz"))]
+def published(export: PublishedExport, *scope: str) -> list[str]:
+    """The lines of a published file, which must be nothing but BGZF blocks up to the end block."""
+    data = Path(export.folder, export.file_name(*scope)).read_bytes()
+    offset = 0
+    while (rest := data[offset : offset + 29]) != END_OF_BGZF:
+        assert rest[:4] == b"\x1f\x8b\x08\x04" and rest[12:14] == b"BC"
+        offset += int.from_bytes(rest[16:18], "little") + 1
+    return gzip.decompress(data).decode().splitlines()
 
 
 @pytest.mark.parametrize("block_columns", [1, 500])
@@ -53,21 +68,44 @@ def test_every_cell_appears_once_whatever_the_block_size(counts, genome_counts,
 
 
 def test_a_matrix_is_one_file_per_chromosome_with_the_ids_on_top(spark, counts, tmp_path):
-    tsv.write_matrix(counts, str(tmp_path), ["1", "X", "Y"])
-    assert [lines[0].split("\t") for lines in texts_under(tmp_path)] == [["gene_symbol", *COLUMNS]] * 3
-    assert rows_of(tsv.read_matrix(spark, str(tmp_path))) == LINES
-
-
-def test_a_large_matrix_is_split_into_files_that_each_have_the_header(spark, genome_counts, tmp_path):
-    tsv.write_matrix(genome_counts, str(tmp_path), file_bytes=200)
-    assert [lines[0].split("\t") for lines in texts_under(tmp_path)] == [["gene_symbol", *COLUMNS]] * 3
-    assert rows_of(tsv.read_matrix(spark, str(tmp_path), genome_counts.genes)) == LINES
+    outputs = Outputs(spark, str(tmp_path), study_name="trial")
+    export_matrices(lambda: counts, outputs, ["1", "2", "X", "Y"])
+    names = [f"trial_worstcsqlof_filtered_pergene_gt_c{chrom}.tsv.bgz" for chrom in "12XY"]
+    assert sorted(path.name for path in tmp_path.rglob("*.tsv.bgz")) == names
+    assert [published(outputs.matrices, chrom)[0].split("\t") for chrom in "1XY"] == [["gene_symbol", *COLUMNS]] * 3
+    assert published(outputs.matrices, "2") == ["gene_symbol"]
+    assert rows_of(outputs.read_matrices(["1", "2", "X", "Y"])) == LINES
+
+
+def test_a_rerun_leaves_one_file_and_a_failed_one_leaves_the_last(spark, genome_counts, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    export_genome_matrix(genome_counts.on(["X"]), Outputs(spark, str(tmp_path)))
+    export_genome_matrix(genome_counts, outputs)
+    with pytest.raises(Exception, match="made to fail"):
+        outputs.genome_matrix.publish(tsv.matrix_text(genome_counts).withColumn("text", F.raise_error("made to fail")))
+    assert [path.suffix for path in files_under(tmp_path) if path.suffix in (".bgz", ".txt")] == [".bgz"]
+    assert rows_of(outputs.read_genome_matrix(genome_counts.genes)) == LINES
+    in_pieces = outputs.genome_matrix.lines(piece_bytes=100)
+    assert rows_of(tsv.parse_matrix(in_pieces, genome_counts.genes)) == LINES
+
+
+def test_a_matrix_above_64_megabytes_is_still_one_ordered_file(spark, tmp_path):
+    number, one = F.col("id"), F.lit(1).cast("long")
+    genes = spark.range(2000).withColumns({"chrom": F.lit("1"), "gene_symbol": F.format_string("G%04d", number)})
+    carriers = genes.withColumns({"s": number.cast("string"), "num_hom_alt": one, "num_het": one, "num_missing": one})
+    samples = Lookup.of(spark.range(17_000).select(number.cast("string").alias("s"), number.alias("col_pos")))
+    large = GeneCounts(genes.drop("id").withColumn("n_variants", one), carriers.drop("id"), SharedSamples(samples))
+    outputs = Outputs(spark, str(tmp_path))
+    export_genome_matrix(large, outputs)
+    header, *lines = published(outputs.genome_matrix)
+    assert header.count("\t") == 17_000 and sum(map(len, lines)) > 64 * 2**20
+    assert [(line[:5], line.index("\t2")) for line in lines] == [(f"G{n:04d}", 5 + 2 * n) for n in range(2000)]
 
 
 def test_a_summary_survives_its_export(spark, genome_counts, tmp_path):
-    tsv.write_summary(genome_counts, str(tmp_path))
-    summary = gene_summary(genome_counts)
-    ((header, *lines),) = texts_under(tmp_path)
+    outputs, summary = Outputs(spark, str(tmp_path)), gene_summary(genome_counts)
+    export_genome_summary(genome_counts, outputs)
+    header, *lines = published(outputs.genome_summary)
     assert header.split("\t") == summary.columns
     assert "1\tA\t40\t0\t0\t40\t0.0\t0.0\tNA\t3" in lines
-    assert_same_rows(rows_of(tsv.read_summary(spark, str(tmp_path))), rows_of(summary))
+    assert_same_rows(rows_of(outputs.read_genome_summary()), rows_of(summary))

@@ -13,6 +13,7 @@ from genetally.models.sample_matrix import SampleMatrix
 from genetally.operators.cohort import SharedSamples
 from genetally.operators.counts import GeneCounts
 from genetally.operators.joins import Lookup
+from genetally.plans.outputs import Outputs
 from genetally.queries import genes_sql, learning
 from tests.studies import write_study
 from tests.support import ordered, rows_of, run_sql, session_with, table_of
@@ -28,7 +29,8 @@ def symbol(number: int) -> str:
 
 def counts_of(spark, dense: np.ndarray) -> GeneCounts:
     """The counts of a sample by gene matrix of 0, 1 and 2."""
-    cells = [("1", symbol(j), sample_id(i), int(g == 2), int(g == 1), 0) for (i, j), g in np.ndenumerate(dense) if g]
+    entries = zip(*np.nonzero(dense), dense[dense > 0])
+    cells = [("1", symbol(j), sample_id(i), int(g == 2), int(g == 1), 0) for i, j, g in entries]
     samples = table_of(spark, [(sample_id(i), i) for i in range(len(dense))], "s col_pos")
     return GeneCounts(
         table_of(spark, [("1", symbol(j), 1) for j in range(dense.shape[1])], "chrom gene_symbol n_variants"),
@@ -92,15 +94,21 @@ def matrix(counts) -> SampleMatrix:
     return SampleMatrix.of(counts)
 
 
-@pytest.mark.parametrize("whole_up_to", [512, 0], ids=["whole scatter matrix", "iterative"])
-def test_principal_components_equal_those_of_the_dense_matrix(people, matrix, whole_up_to):
-    components = pca.principal_components(matrix, whole_up_to=whole_up_to)
+def test_principal_components_equal_those_of_the_dense_matrix(people, matrix):
+    components = pca.principal_components(matrix)
     scores = columns_of(pca.component_scores(matrix, components), "s", "pc1", "pc2")
     left, lengths, _ = np.linalg.svd(people.dense - people.dense.mean(axis=0), full_matrices=False)
     for found, exact in zip(scores, (left * lengths).T):
         np.testing.assert_allclose(found * np.sign(found @ exact), exact, atol=1e-4)
 
 
+def test_principal_components_of_thousands_of_genes_without_any_structure(spark):
+    dense = (np.random.default_rng(0).random((400, 5000)) < 0.02).astype(int)
+    wide, centred = SampleMatrix.of(counts_of(spark, dense)), dense - dense.mean(axis=0)
+    assert wide.n_genes > 4990
+    np.testing.assert_allclose(pca.principal_components(wide).scatter, np.linalg.eigvalsh(centred @ centred.T)[:-3:-1])
+
+
 def test_clusters_find_the_ancestries(people, matrix):
     cluster, distance = columns_of(clusters.cluster_samples(matrix), "s", "cluster_id", "distance")
     means = np.stack([people.dense[cluster == number].mean(axis=0) for number in range(3)])
@@ -122,7 +130,15 @@ def test_few_distinct_rows_get_a_cluster_each_and_no_second_component(spark, row
 def test_co_carriers_over_many_tiles(people, matrix):
     both = np.triu(np.sign(people.dense).T @ np.sign(people.dense), 1)
     expected = ordered((symbol(a), symbol(b), both[a, b]) for a, b in np.argwhere(both >= 2))
-    assert rows_of(co_carriers.co_carried_genes(matrix, tile_genes=50), "gene_a", "gene_b", "n_both") == expected
+    assert rows_of(co_carriers.co_carried_genes(matrix, tile_genes=7), "gene_a", "gene_b", "n_both") == expected
+
+
+def test_co_carriers_cost_what_is_carried_and_a_sample_with_every_gene_is_shared_out(spark):
+    genes = F.when(F.col("id") == 0, F.sequence(F.lit(0), F.lit(15_999))).otherwise(F.array("id", F.col("id") + 1))
+    tiles = co_carriers.gene_tiles(spark.range(10_000).select(F.col("id").alias("s"), genes.alias("genes")), 256)
+    by_task = tiles.groupBy(F.col("s") == 0, F.spark_partition_id()).agg(F.sum(F.size("firsts") * F.size("seconds")))
+    light, heavy = ([work for is_heavy, _, work in rows_of(by_task) if is_heavy == wanted] for wanted in (False, True))
+    assert sum(light) == 4 * 9_999 and max(heavy) < sum(heavy) / 6
 
 
 def test_gene_effects_equal_regressions_on_every_sample(spark, people, counts):
@@ -163,6 +179,44 @@ def test_mixed_model_equals_dense_algebra_and_is_not_inflated(spark, people, cou
     assert 0.75 < np.nanmean(score[1:-1] ** 2 / variance[1:-1]) < 1.25
 
 
+def test_rare_genes_without_an_effect_are_not_found_among_relatives(spark):
+    random, n_samples, n_genes = np.random.default_rng(1), 20_000, 1000
+    family, age = np.arange(n_samples) // 4, random.integers(40, 70, n_samples)
+    is_case = random.random(n_samples) < expit(-2.5 + (age - 55) / 10 + 1.5 * random.standard_normal(n_samples)[family])
+    dense = np.zeros((n_samples, n_genes), np.int8)
+    for gene in range(n_genes):
+        among = 4 * random.integers(n_samples // 4) + np.arange(4) if gene % 2 else n_samples
+        dense[random.choice(among, 1 + gene % 3, replace=False), gene] = 1
+    cohort, rare = Population(dense, family * 0, family, age, age > 0, is_case), counts_of(spark, dense)
+    model = mixed.fit_null_model(cohort.traits(spark), {"age": plausible_age()})
+    (p_value,) = columns_of(mixed.score_tests(rare.genes, rare.genotypes, model), "gene_symbol", "p_value")
+    assert p_value.min() > 1e-6 and np.mean(p_value < 0.05) <= 0.07
+
+    (risk,), carrier = columns_of(model.samples.table, "s", "risk"), dense[:, ::3].argmax(axis=0)
+    chance_seen = np.where(is_case, risk, 1 - risk)[carrier]
+    np.testing.assert_allclose(p_value[::3], np.where(chance_seen < 0.5, chance_seen, 1))
+
+
+def test_the_exact_tail_counts_related_cases_for_less():
+    unrelated, related = (np.array([[0, 1, 0.1, 1], [other, 1, 0.1, 1]]) for other in (1, 0))
+    assert saddlepoint.exact_two_sided_p(unrelated, 2.0) == pytest.approx(0.01)
+    assert saddlepoint.exact_two_sided_p(related, 0.0) == pytest.approx(0.01)
+    assert 0.02 < saddlepoint.exact_two_sided_p(related, 2.0) < 0.1
+
+
+@pytest.mark.parametrize("total_weight", [2.7, 1000.0], ids=["only carriers", "many others"])
+def test_a_score_beyond_what_the_carriers_can_attain_has_the_chance_of_their_most_extreme_outcome(total_weight):
+    groups = np.array([[1, 0.1, 25], [2, 0.1, 5]])
+    extreme = 0.1**30 if total_weight > 3 else 0.9**25 * 0.1**5
+    assert saddlepoint.two_sided_p(40, groups, total_weight) == pytest.approx(extreme, abs=0)
+
+
+def test_relatives_that_are_too_alike_for_the_model_are_reported(spark, caplog):
+    twins = table_of(spark, [(sample_id(i), i // 2, i < 20) for i in range(200)], "s family_id is_case")
+    mixed.fit_null_model(twins, {"constant": F.lit(0.0)})
+    assert "more alike than the model allows" in caplog.text
+
+
 def test_the_saddlepoint_tail_is_near_the_exact_one_where_the_normal_tail_is_not():
     n_carriers, n_cases, risk = 20, 4, 0.01
     z = (n_cases - n_carriers * risk) / math.sqrt(n_carriers * risk * (1 - risk))
@@ -194,8 +248,12 @@ def test_pass_scores_are_accurate_on_held_out_variants(spark):
 
 
 @pytest.mark.parametrize("query", [learning.case_risk_model, learning.variant_pass_model])
-def test_odd_rows_are_all_scored(spark, odd_study, query):
-    rows = rows_of(query(spark, odd_study))
+def test_odd_rows_are_all_scored_and_the_quality_is_reported(spark, odd_study, tmp_path, query):
+    scored = query(spark, odd_study, output_prefix=str(tmp_path))
+    rows, report = rows_of(scored), Outputs(spark, str(tmp_path)).read_report(query.__name__.removesuffix("_model"))
+    held_out = np.array([(score, label) for _, label, split, score in rows if split == "test"])
+    assert report == {"n_test": len(held_out), "test_auc": pytest.approx(area_under_curve(*held_out.T))}
+    assert scored.schema[-1].metadata == report
     assert {split for _, _, split, _ in rows} == {"train", "test", "unlabelled"}
     assert all(0 <= score <= 1 and (label is None) == (split == "unlabelled") for _, label, split, score in rows)
 

@@ -58,6 +58,7 @@ SQL = {
     genes.gene_lof_summary_allchr: genes_sql.GENOME_SUMMARY,
     genes.gene_gt_lof_wide_allchr: genes_sql.GENOME_GENOTYPE_LINES,
     genes.overwrite_after_filtering: genes_sql.TIGHTENED_SUMMARY,
+    genes.withdrawn_samples_purge: genes_sql.SUMMARY_AFTER_WITHDRAWALS,
     genes.gene_lof_summary_by_centre: genes_sql.SUMMARY_BY_CENTRE,
     genes.gene_lof_summary_by_id: genes_sql.SUMMARY_OF_SAMPLES_MATCHED_BY_ID,
     genes.gene_lof_summary_unrelated: genes_sql.SUMMARY_OF_UNRELATED_SAMPLES,
@@ -122,7 +123,7 @@ PARSING = [annotation.csq_struct, annotation.csq_length_check, selection.lof_fil
 
 # Each setting with its study, its session settings and the queries that are tried in it.
 SETTINGS = {
-    "sample study": ("sample", {}, SQL),
+    "sample study": ("sf0.01", {}, SQL),
     "odd rows": ("odd", {}, SQL),
     "no broadcasts": ("odd", AS_IF_HUGE, JOINING),
     "filters but no tables broadcast": ("odd", {BROADCAST_LIMIT_SETTING: "1000"}, PLACING_CALLS),
@@ -143,7 +144,6 @@ GENES_WITHOUT_SAMPLES = {
 def comparisons(request, spark, odd_study, tmp_path_factory):
     """The outcomes of the selected cases. They run several at a time, since on small tables a query mostly waits."""
     folders = {
-        "sample": study_folder("sf0.01"),
         "odd": odd_study,
         "empty": write_study(tmp_path_factory.mktemp("empty"), {}),
         "unlisted": write_study(tmp_path_factory.mktemp("unlisted"), GENES_WITHOUT_SAMPLES),
@@ -152,7 +152,8 @@ def comparisons(request, spark, odd_study, tmp_path_factory):
     def compare(query, setting) -> int:
         study, settings, _ = SETTINGS[setting]
         session = session_with(spark, settings) if settings else spark
-        return assert_matches_sql(query(session, folders[study]), SQL[query], folders[study])
+        folder = folders.get(study) or study_folder(study)
+        return assert_matches_sql(query(session, folder), SQL[query], folder)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(5) as pool:

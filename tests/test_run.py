@@ -2,30 +2,34 @@
 
 import gzip
 import math
+import re
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from genetally import cli
-from genetally.errors import IncompleteOutputError, NoInputError, RejectedInputError
+from genetally.errors import IncompleteOutputError, ModeMismatchError, NoInputError, RejectedInputError
 from genetally.functions.annotation import Repair
 from genetally.functions.consequence import DEFAULT_RANKS
 from genetally.operators.lof import Selection
+from genetally.operators.lof_review import pair_evidence
 from genetally.plans.inputs import VcfInput
 from genetally.plans.merge import SampleReport, merge
 from genetally.plans.outputs import Outputs
-from genetally.plans.run import Overwrite, RunOptions, RunResult, run_vcf_folder
+from genetally.plans.run import Overwrite, RunOptions, RunResult, run, run_vcf_folder
+from genetally.plans.withdrawal import purge_samples
 from genetally.sources import tsv
 from genetally.sources.vcf_folder import VcfFolder
 from tests.studies import record, vcf_header, vcf_line, write_delivery
-from tests.support import assert_same_rows, files_under, rows_of
+from tests.support import assert_same_rows, files_under, rows_of, table_of
 
-HETS = ["0/1"] * 4
+HETS, GENOTYPES = ["0/1"] * 4, ["0/1:99", "1/1:.", "0/0:40", "./.:50"]
 DELIVERY = {
     "exome_c1_b0.vcf.gz": [
         *vcf_header("abcd"),
-        vcf_line(1, record("GENE1", lof_info="PERCENTILE:0.5,BP_DIST:3"), ["0/1", "1/1", "0/0", "./."]),
+        vcf_line(1, record("GENE1", lof_info="PERCENTILE:0.5,BP_DIST:3"), GENOTYPES, FORMAT="GT:GQ:DP"),
         vcf_line(2, record("GENE1"), ["1/1"] * 4, FILTER="AC0"),
         vcf_line(3, record("FLAGGED", lof_flags="NAGNAG_SITE,SINGLE_EXON"), HETS),
         vcf_line(4, f"{record('GENE2')},{record('ALIAS2', symbol_source='EntrezGene')}", ["0/0"] * 4),
@@ -80,7 +84,7 @@ def test_the_gene_statistics(finished):
 
 
 def test_the_genome_wide_matrix_file(finished):
-    (file,) = Path(finished.outputs.genome_matrix.location()).rglob("*.tsv.gz")
+    file = Path(finished.outputs.prefix, "exports", "study_worstcsqlof_filtered_pergene_gt_allchr.tsv.bgz")
     lines = gzip.decompress(file.read_bytes()).decode().splitlines()
     assert lines == ["gene_symbol\ta\tb", "BOTH\t0\t1", "BOTH\t0\t0", "GENE1\t1\t2", "GENE2\t0\t0"]
 
@@ -92,6 +96,12 @@ def test_the_genome_wide_lof_table_keeps_pairs_without_carriers(finished):
     assert rows_of(table.calls, "pos", "s", "gt_class") == calls
     assert rows_of(table.samples.order()) == [("a", 0), ("b", 1)]
     assert finished.samples == SampleReport(dict.fromkeys(PRESENT, 4), shared=2)
+    assert SampleReport(**finished.outputs.read_report("samples")) == finished.samples
+
+
+def test_stored_calls_keep_their_depth_and_quality(finished):
+    for table in (finished.outputs.read_lof(PRESENT), finished.outputs.read_genome_lof()):
+        assert rows_of(table.calls.where("pos = 1 AND gt_class > 0"), "s", "dp", "gq") == [("a", 30, 99), ("b", 30, None)]
 
 
 def test_broken_lines_are_quarantined_with_their_place(finished):
@@ -123,18 +133,17 @@ def test_selection_modes(spark, source, selection, expected):
 
 
 def test_a_stopped_run_resumes_without_reading_what_it_has_stored(spark, tmp_path, monkeypatch):
-    def stop_halfway(counts, folder: str, chromosomes) -> None:
-        Path(folder, "part-0.tsv").write_text("half a li")
+    def stop(*_) -> None:
         raise InterruptedError
 
     source, prefix = write_delivery(tmp_path / "delivery", DELIVERY), str(tmp_path / "outputs")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(tsv, "write_summary", stop_halfway)
+        patch.setattr(tsv, "summary_text", stop)
         run_vcf_folder(spark, source, prefix, RunOptions(["1"]))
     before = files_under(prefix)
     Path(source, "exome_c1_b0.vcf.gz").write_text("made unreadable for the test")
 
-    result = run_vcf_folder(spark, source, prefix, RunOptions(chromosomes_per_import=2))
+    result = run_vcf_folder(spark, source, prefix, RunOptions(import_bytes=2000))
     assert result.lof_written == result.counts_written == result.matrices_written == PRESENT[1:]
     assert result.summaries_written == PRESENT
     assert before.items() <= files_under(prefix).items()
@@ -142,6 +151,85 @@ def test_a_stopped_run_resumes_without_reading_what_it_has_stored(spark, tmp_pat
     assert rows_of(result.outputs.read_genome_summary(), *COUNTED) == GENOME_WIDE
 
 
+def test_a_stopped_import_keeps_the_chromosomes_that_it_has_finished(spark, source):
+    class LargeAndStoppedAtX(VcfInput):
+        def own_bytes(self, chrom: str) -> int:
+            return 2**30
+
+        def select(self, chromosomes, selection):
+            if "X" in chromosomes:
+                raise InterruptedError
+            return super().select(chromosomes, selection)
+
+    outputs = Outputs(spark)
+    with pytest.raises(InterruptedError):
+        run(LargeAndStoppedAtX(VcfFolder.open(spark, source), DEFAULT_RANKS), outputs)
+    assert outputs.lof.pending(PRESENT) == ["X", "Y"]
+
+
+@pytest.mark.parametrize(
+    "options",
+    [
+        RunOptions(selection=Selection(all_ids=True)),
+        RunOptions(selection=Selection(deferred=True), overwrite=Overwrite.AFTER_FILTERING),
+        RunOptions(["2"], Selection(deferred=True)),
+        RunOptions(["2"], Selection(all_ids=True)),
+        RunOptions(apply_deferred_filters=False),
+    ],
+)
+def test_another_mode_under_the_same_prefix_stops_before_any_read(spark, finished_copy, tmp_path, options):
+    Path(tmp_path, "exome_c2_b0.vcf.gz").write_text("made unreadable for the test")
+    before = files_under(finished_copy)
+    with pytest.raises(ModeMismatchError, match="use another output prefix"):
+        run_vcf_folder(spark, str(tmp_path), finished_copy, options)
+    assert files_under(finished_copy) == before
+
+
+def test_a_merge_refuses_chromosomes_of_different_modes(spark, source, finished_copy):
+    run_vcf_folder(spark, source, finished_copy, RunOptions(["X"], Selection(all_ids=True), Overwrite.EVERYTHING))
+    with pytest.raises(ModeMismatchError, match="on chromosome X"):
+        merge(Outputs(spark, finished_copy), PRESENT)
+
+
+def test_the_status_lists_what_a_killed_job_left(spark, finished_copy):
+    half_written = Path(finished_copy, "gene_counts", "00000002-00000000")
+    half_written.mkdir()
+    assert (str(half_written), "incomplete", []) in Outputs(spark, finished_copy).status()
+
+
+def test_whole_lines_allow_a_review_and_lose_a_withdrawn_sample_everywhere(spark, source, tmp_path):
+    def evidence() -> list[tuple]:
+        return rows_of(pair_evidence(outputs.read_genome_lof()).where("pos < 5").drop("file_name", "chrom", "alleles"))
+
+    outputs = run_vcf_folder(spark, source, str(tmp_path), RunOptions(selection=Selection(whole_lines=True))).outputs
+    first = (1, 50.0, ["QD=9", "MQ=60"], "GENE1", "", "PERCENTILE:0.5;BP_DIST:3", ["TX1"])
+    second = (4, 50.0, ["QD=9", "MQ=60"], "GENE2", "", "", ["TX1", "TX1"])
+    assert evidence() == [(*first, 60, 1, ["a=0/1:99:30", "b=1/1:.:30"]), (*second, 60, 0, [])]
+    fields = rows_of(outputs.read_lof(["1"]).entries.rows().where("pos = 1"), "s", "field")
+    assert fields == [(s, f"{field}:30") for s, field in zip("abcd", GENOTYPES)]
+
+    withdrawn = table_of(spark, [("b",), ("never listed",)], "s")
+    purge = purge_samples(outputs, withdrawn)
+    assert rows_of(purge.removed) == [("1", "GENE1", 1), ("X", "BOTH", 1)] and purge.leftovers == []
+    assert evidence() == [(*first, 30, 1, ["a=0/1:99:30"]), (*second, 30, 0, [])]
+    for path in tmp_path.rglob("*.parquet"):
+        assert not re.search(r"'s': 'b'|1/1:\.:30|\\t0/1", str(pq.ParquetFile(path).read().to_pylist()))
+    assert not any(b"\tb" in gzip.decompress(path.read_bytes()) for path in tmp_path.rglob("*.bgz"))
+
+    files = files_under(tmp_path)
+    purge_samples(outputs, withdrawn)
+    assert files_under(tmp_path) == files
+
+
+def test_a_purge_names_the_folders_of_earlier_runs_and_leaves_them_to_their_owner(spark, finished_copy, tmp_path):
+    earlier = Outputs(spark, finished_copy).lof.location("1")
+    (tmp_path / "ids.txt").write_text("a\n")
+    with pytest.raises(SystemExit, match=re.escape(earlier)):
+        cli.main(["purge", finished_copy, f"{tmp_path}/ids.txt"])
+    assert Path(earlier).exists()
+    assert ("1", "GENE1", 0, 0, 1, 1) in rows_of(Outputs(spark, finished_copy).read_genome_summary(), *COUNTED)
+
+
 def test_a_finished_chromosome_is_not_written_again(spark, source, finished_copy):
     before = files_under(finished_copy)
     run_vcf_folder(spark, source, finished_copy, RunOptions(PRESENT))
@@ -189,9 +277,14 @@ def test_a_merge_names_the_chromosomes_that_it_lacks(spark, finished_copy):
     assert files_under(finished_copy) == before
 
 
-def test_impossible_requests_are_refused(spark, source):
-    with pytest.raises(NoInputError):
-        run_vcf_folder(spark, source, None, RunOptions(["2"]))
+def test_a_trial_without_a_matching_batch_does_nothing(spark, source, tmp_path):
+    assert not run_vcf_folder(spark, source, str(tmp_path), batch_prefix="7").chromosomes
+    assert not files_under(tmp_path)
+
+
+def test_impossible_requests_are_refused(spark, source, tmp_path):
+    with pytest.raises(SystemExit, match="no file of the chosen"):
+        cli.main(["run", source, str(tmp_path), "--chromosomes", "2"])
     with pytest.raises(NoInputError, match="does not exist"):
         run_vcf_folder(spark, f"{source}/nowhere", None)
     with pytest.raises(ValueError, match="must be a list"):

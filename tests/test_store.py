@@ -4,7 +4,7 @@ import pytest
 
 from genetally.errors import IncompleteOutputError
 from genetally.sources.store import OutputFolder, StoredTable
-from tests.support import files_under, rows_of
+from tests.support import files_under, rows_of, table_of
 
 
 def complete(output: OutputFolder, *chromosomes: str) -> str:
@@ -26,12 +26,25 @@ def test_one_chromosome_is_replaced_without_touching_the_others(spark, tmp_path)
         table.read("calls", ["1"])
 
 
+def test_appended_rows_count_until_their_chromosome_is_replaced(spark, tmp_path):
+    def write(values: dict[str, int], **options) -> None:
+        table.write({"rows": table_of(spark, values.items(), "chrom value")}, list(values), **options)
+
+    table = StoredTable(spark, str(tmp_path))
+    write({"1": 10, "2": 20})
+    write({"1": 11, "2": 21}, appends=True)
+    write({"1": 12, "X": 30}, appends=True)
+    write({"2": 22})
+    assert rows_of(table.read("rows", ["1", "2", "X"]), "value") == [(10,), (11,), (12,), (22,), (30,)]
+    assert rows_of(table.read("rows", ["X"])) == [("X", 30)] and table.superseded() == []
+
+
 def test_a_failed_write_leaves_the_earlier_version_current(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     first = complete(output, "1")
     with pytest.raises(InterruptedError), output.new_version(["1", "2"]):
         raise InterruptedError
-    assert output.location("1") == first
+    assert output.location("1") == first and output.incomplete() == []
     assert output.pending(["1", "2"]) == ["2"]
     with pytest.raises(IncompleteOutputError, match="incomplete for: 2"):
         output.location("2")

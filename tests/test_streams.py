@@ -11,10 +11,11 @@ from genetally.functions.consequence import DEFAULT_RANKS
 from genetally.plans.inputs import VcfInput
 from genetally.plans.outputs import Outputs
 from genetally.queries import annotation_sql, delivery_sql, streams, streams_sql
+from genetally.sources.store import StoredTable
 from genetally.sources.vcf_folder import VcfFolder
 from genetally.streaming import vcf
 from genetally.streaming.sinks import await_all
-from tests.studies import add_rows, odd_tables, write_delivery, write_study
+from tests.studies import add_rows, call, odd_tables, record, sample_lists, variant, write_delivery, write_study
 from tests.support import assert_matches_sql, rows_of, run_sql, session_with
 
 FEEDS = ("variant_records", "genotype_calls", "vcf_lines")
@@ -60,9 +61,23 @@ def test_stateful_streams_resume(in_two_instalments, odd_study, query, sql):
     assert_matches_sql(in_two_instalments(query), sql, odd_study)
 
 
+def test_a_call_waits_only_until_its_variant_is_judged(spark, tmp_path):
+    def waiting_and_alerts() -> tuple[list, list]:
+        alerts = streams.stream_knockout_alerts(spark, str(tmp_path), output_prefix=f"{tmp_path}/outputs")
+        waiting = StoredTable(spark, f"{tmp_path}/outputs/knockout_alerts/waiting").read("rows")
+        return rows_of(waiting, "variant_id", "s"), rows_of(alerts, "variant_id", "s")
+
+    calls = [call(1, "a", "1/1"), call(2, "a", "1/1"), call(3, "b", "1/1"), call(3, "unlisted", "1/1"), call(3, "a")]
+    write_study(tmp_path, {"genotype_calls": calls, "sample_columns": sample_lists("ab")})
+    assert waiting_and_alerts() == ([(1, "a"), (2, "a"), (3, "b")], [])
+    add_rows(tmp_path, "variant_records", [variant(1, record()), variant(2, record(lof="LC"))])
+    add_rows(tmp_path, "genotype_calls", calls)
+    assert waiting_and_alerts() == ([(3, "b")], [(1, "a")])
+
+
 def test_lof_pairs_and_their_quarantine_resume(spark, in_two_instalments, odd_study, tmp_path):
     assert_matches_sql(in_two_instalments(streams.stream_lof_variants), streams_sql.TIMED_LOF_PAIRS, odd_study)
-    quarantined = spark.read.parquet(f"{tmp_path}/outputs/lof_variants/quarantine/table")
+    quarantined = spark.read.parquet(f"{tmp_path}/outputs/lof_variants/table").where("table = 'quarantine'")
     expected = run_sql(annotation_sql.WRONG_LENGTH_VARIANTS, odd_study)
     assert rows_of(quarantined, "variant_id") == rows_of(expected, "variant_id")
 

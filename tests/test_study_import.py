@@ -57,5 +57,5 @@ def test_queries_run_on_it_and_reuse_their_export(spark, study, tmp_path):
 
     first, files = summary(), files_under(tmp_path)
     assert first == summary() == [("GENE1", 2, 1, 1)]
-    assert files_under(tmp_path) == files and len(list(tmp_path.rglob("*.tsv.gz"))) == 24
+    assert files_under(tmp_path) == files and len(list(tmp_path.rglob("*.tsv.bgz"))) == 24
     assert summary(overwrite=True) == first and files_under(tmp_path) != files

@@ -1,11 +1,18 @@
+import codecs
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
-from genetally.errors import HeaderError, RejectedInputError
+from genetally.errors import HeaderError, NoInputError, RejectedInputError
+from genetally.operators.lof import Selection
+from genetally.plans.inputs import VcfInput
 from genetally.plans.outputs import Outputs
 from genetally.plans.vcf_import import import_variants
+from genetally.queries.delivery import vcf_file_integrity
+from genetally.sources.gzip_files import GzipFiles
 from genetally.sources.vcf_folder import VcfFolder
-from tests.studies import as_lines, record, vcf_header, vcf_line, write_delivery
+from tests.studies import RULES, as_lines, block_compressed, record, vcf_header, vcf_line, write_delivery, write_study
 from tests.support import ordered, rows_of
 
 FILES = {
@@ -13,8 +20,10 @@ FILES = {
     "a [b]{c},d+%41 é*_c2_b10.vcf.gz": [*vcf_header("ab"), "", vcf_line("x", record(), ["0/1", "0/0"])],
     "exome_c21_b0.vcf.gz": vcf_header("ba", ["first"]),
     "other_c21_b0.vcf.gz": vcf_header("ba", ["second"]),
+    "_exome_c3_b0.vcf.gz": vcf_header("ab"),
+    ".exome_c3_b1.vcf.gz": vcf_header("ab"),
 }
-IGNORED = dict.fromkeys(["exome_c1_b0.vcf.gz.tmp", "exome_cM_b0.vcf.gz", ".exome_c1_b1.vcf.gz"], ["ignored"])
+IGNORED = dict.fromkeys(["exome_c1_b0.vcf.gz.tmp", "exome_cM_b0.vcf.gz"], ["ignored"])
 
 
 @pytest.mark.parametrize(
@@ -26,11 +35,60 @@ def test_every_line_comes_back_with_its_number(spark, tmp_path, blocked, piece_b
     path = write_delivery(tmp_path / "a delivery", FILES | IGNORED, blocked=blocked, end=end)
     lines = VcfFolder.open(spark, path, piece_bytes=piece_bytes).scan(
         lambda rows: rows.withColumn("task", F.spark_partition_id()), keep=~F.col("line_text").startswith("##")
-    )
+    ).lines
     expected = [tuple(line.values()) for line in as_lines(FILES) if not line["line_text"].startswith("##")]
     assert rows_of(lines, "file_name", "line_no", "line_text") == ordered(expected)
     n_tasks = lines.where(F.col("chrom") == "1").select("task").distinct().count()
-    assert n_tasks > 3 if piece_bytes else n_tasks == 1
+    assert n_tasks > 3 if piece_bytes and blocked else n_tasks == 1
+
+
+TEXT = "".join(f"{line}\n" for line in FILES["exome_c1_b0.vcf.gz"][:23]).encode()
+BLOCKS = block_compressed(TEXT, 300)
+
+# Made-up transfers of one text with 20 data lines, several of them damaged on purpose.
+TRANSFERS = {
+    "bgzf": ("intact", block_compressed(codecs.BOM_UTF8 + TEXT.replace(b"\n", b"\r\n"), 300)),
+    "gzip": ("intact", gzip.compress(TEXT.replace(b"\n", b"\r"))),
+    "mixed": ("intact", block_compressed(TEXT[:999], 300) + gzip.compress(TEXT[999:2000]) + block_compressed(TEXT[2000:-1], 99)),
+    "without_end": ("unterminated", BLOCKS[:-28]),
+    "cut": ("corrupt", BLOCKS[:-40]),
+    "flipped": ("corrupt", BLOCKS[:1000] + bytes([BLOCKS[1000] ^ 0xFF]) + BLOCKS[1001:-28]),
+    "padded": ("corrupt", BLOCKS + b"\0"),
+    "uncompressed": ("not_gzip", TEXT),
+    "empty": ("not_gzip", b""),
+}
+
+
+@pytest.mark.parametrize("piece_bytes", [None, 150], ids=["one split", "many splits"])
+def test_a_damaged_file_is_set_aside_whole_and_the_others_read_alike(spark, tmp_path, piece_bytes):
+    for name, (_, content) in TRANSFERS.items():
+        (tmp_path / f"{name}_c1_b0.vcf.gz").write_bytes(content)
+    outputs, statuses = Outputs(spark), {f"{name}_c1_b0.vcf.gz": status for name, (status, _) in TRANSFERS.items()}
+    imported = import_variants(VcfFolder.open(spark, str(tmp_path), piece_bytes=piece_bytes), outputs)
+    intact = [(name, pos, pos + 4) for name, status in statuses.items() if status == "intact" for pos in range(20)]
+    assert rows_of(imported, "file_name", "pos", "line_no") == ordered(intact)
+    rejected = rows_of(outputs.table("broken_lines").read("rejected", ["1"]), "file_name", "reason")
+    assert rejected == ordered(file for file in statuses.items() if file[1] != "intact")
+
+
+def test_the_integrity_check_reports_every_selected_file(spark, tmp_path):
+    files = [{"file_name": f"_{name}_cX_b0.vcf.gz", "content": content} for name, (_, content) in TRANSFERS.items()]
+    folder = write_study(tmp_path, {"vcf_files": [*files, {"file_name": "notes.txt", "content": b""}]})
+    assert rows_of(vcf_file_integrity(spark, folder, output_prefix=folder)) == ordered(
+        (f"_{name}_cX_b0.vcf.gz", "X", len(content), status, *((name, 3, 20, 2) if status == "intact" else [None] * 4))
+        for name, (status, content) in TRANSFERS.items()
+    )
+    outputs = Outputs(spark, folder)
+    assert outputs.read_report("file_integrity") == {"intact": 3, "unterminated": 1, "corrupt": 3, "not_gzip": 2}
+    assert outputs.table("damaged_files").read("rejected").count() == 6
+
+
+def test_a_damaged_file_gives_neither_the_format_nor_samples(spark, tmp_path):
+    write_delivery(tmp_path, {"exome_c21_b0_v2.vcf.gz": vcf_header("ab")})
+    cut = block_compressed("\n".join([*vcf_header("xy", ["other"]), ""]).encode(), 300)[:-28]
+    (tmp_path / "exome_c21_b0_v1.vcf.gz").write_bytes(cut)
+    selected = VcfInput(VcfFolder.open(spark, str(tmp_path)), RULES.ranks).select(["21"], Selection())
+    assert rows_of(selected.parts["samples"], "s") == [("a",), ("b",)]
 
 
 def test_files_are_chosen_by_chromosome_and_batch(spark, tmp_path):
@@ -51,9 +109,11 @@ def test_one_header_file_gives_the_annotation_format(spark, tmp_path):
 
 
 def test_a_file_system_that_only_hadoop_knows_is_read_file_by_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(VcfFolder, "_uri", "unknown://folder")
+    monkeypatch.setattr(GzipFiles, "_uri", "unknown://folder")
     folder = VcfFolder.open(spark, write_delivery(tmp_path, FILES), piece_bytes=100)
-    assert import_variants(folder, Outputs(spark)).count() == 200
+    assert import_variants(folder.only(["1", "2"]), Outputs(spark)).count() == 200
+    with pytest.raises(NoInputError, match="_exome_c3_b0"):
+        import_variants(folder, Outputs(spark))
 
 
 def test_lines_are_judged_alike_however_their_file_is_read(spark, tmp_path):
