@@ -155,7 +155,7 @@ def _tiles(vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     ranks = named(before=rows_up_to(-1), nearest=block_of(rows_up_to(-reach - 1)), farthest=block_of(rows_up_to(reach) - 1))
     histogram = Lookup.stored(vectors.groupBy(*_GROUP, "bin").count().select("*", *ranks), "axis-histogram")
     return (
-        histogram.join(vectors, [*_GROUP, "bin"], spread_by="id")
+        histogram.join(vectors, [*_GROUP, "bin"], spread_by="id", stored=True)
         .withColumn("block", block_of(F.col("before") + F.pmod(F.xxhash64("id"), F.col("count"))))
         .withColumn("other", F.explode(F.sequence("nearest", "farthest")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

@@ -77,7 +77,7 @@ def drop_near_duplicates(
     rows = docs.select(*_keys(id_column, text_column), F.struct("*").alias("row"))
     counts = rows.where(F.col("id").isNotNull()).groupBy("id").count()
     repeated = Lookup.stored(counts.where(F.col("count") > 1).select("id"), "repeated-ids")
-    kept = losers.join(rows, ["id"], "left_anti", spread_by="text_hash")
+    kept = losers.join(rows, ["id"], "left_anti", spread_by="text_hash", stored=True)
     if repeated.n_rows:
         single, several = (repeated.join(kept, ["id"], how, spread_by="text_hash") for how in ("left_anti", "left_semi"))
         kept = single.unionByName(one_row_per_id(several, "text_hash"))
@@ -119,7 +119,7 @@ def _search(representatives: DataFrame, forest: Forest, block_size: BlockSize) -
     if not searching.n_rows:
         return shortlist
     (shortest,) = searching.table.agg(F.min("reach")).first()
-    with_reach = searching.join(representatives, ["id"], "left", spread_by="id").fillna({"reach": depth})
+    with_reach = searching.join(representatives, ["id"], "left", spread_by="id", stored=True).fillna({"reach": depth})
     depths = list(range(shortest, depth))
     paths = _entries(with_reach.where(F.col("reach") < depth), forest, depths).where(F.col("depth") >= F.col("reach"))
     visited = Lookup.stored(paths.select("node").distinct(), "visited-nodes")

@@ -110,6 +110,6 @@ def link_classes(members: DataFrame, representatives: DataFrame, tallies: DataFr
     linked = representatives.join(links, "id", "left").join(roots, "id", "left").select("digest", *outcome)
     classes = Lookup.stored(linked.where(F.col("n_links") > 0), "linked-classes")
     class_id = F.coalesce("class_id", "id")
-    return classes.join(members.select("id", "digest"), ["digest"], "left", spread_by="id").select(
+    return classes.join(members.select("id", "digest"), ["digest"], "left", spread_by="id", stored=True).select(
         "id", *named(n_links=F.zeroifnull("n_links"), class_id=class_id, kept=class_id.eqNullSafe(F.col("id")))
     )

@@ -113,7 +113,7 @@ def _examples(rows: DataFrame, sample: Lookup, space: FeatureSpace, n_shards: in
         columns = (ragged.packed(part, found.bounds) for part in (found.features.astype(np.int32), found.values))
         return pa.StructArray.from_arrays(list(columns), ["features", "values"])
 
-    labelled = sample.join(rows, ["id"], spread_by="id")
+    labelled = sample.join(rows, ["id"], spread_by="id", stored=True)
     unique = spread(labelled, "id").groupBy("id", "label").agg(F.min("content").alias("content"))
     fields = (F.col("content.fields")[place] for place in range(space.n_fields))
     vector = per_text(vectors, "features BINARY, values BINARY", "content.text", *fields)

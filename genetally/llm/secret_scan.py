@@ -146,7 +146,7 @@ def redact_secrets(
     pieces = F.transform("clear", lambda span: F.substr(text, span.start + 1, span.end - span.start))
     redacted = F.array_join(F.array_append(pieces, F.substr(text, F.col("tail") + 1)), mask)
     columns = (F.coalesce(redacted, text) if name == text_column else F.col("row")[name] for name in docs.columns)
-    return cuts.join(rows, ["document"], "left", spread_by="document").select(*columns).toDF(*docs.columns)
+    return cuts.join(rows, ["document"], "left", spread_by="document", stored=True).select(*columns).toDF(*docs.columns)
 
 
 def _document(id_column: str, text_column: str) -> Column:
