@@ -36,7 +36,8 @@ def encode(
         decoder = _Decoder(file) if decoded else None
         for batch in slices(batches):
             ids = encoder.encode(batch["text"])
-            yield pa.record_batch({"id": batch["id"], "ids": ids} | ({"decoded": decoder.decode(ids)} if decoder else {}))
+            encoded = pa.record_batch({"id": batch["id"], "ids": ids})
+            yield encoded.append_column("decoded", decoder.decode(ids)) if decoder else encoded
 
     n_tokens = (F.length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens")
     return texts.mapInArrow(encode_partition, schema).select(F.col("id").alias(id_column), n_tokens, *schema.names[1:])

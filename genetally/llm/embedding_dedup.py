@@ -68,8 +68,9 @@ def near_duplicate_vectors(
     members = materialize(one_row_per_id(rows.withColumn("digest", digest), "digest"), "vectors")
 
     first = F.min(F.struct("id", "group", "vector", F.size("vector").alias("dimensions")))
-    distinct = members.where(F.col("digest").isNotNull()).groupBy("digest").agg(*named(first=first, copies=F.count("*")))
-    axes = _principal_axes(members.where(F.col("digest").isNotNull()).select("vector"))
+    usable = members.where(F.col("digest").isNotNull())
+    distinct = usable.groupBy("digest").agg(*named(first=first, copies=F.count("*")))
+    axes = _principal_axes(usable.select("vector"))
     binned = distinct.select("digest", "copies", "first.*").withColumn("bin", _bin_on_first_axis("vector", axes))
     representatives = materialize(binned, "distinct-vectors")
 
@@ -152,7 +153,8 @@ def _tiles(vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     def block_of(rank: Column) -> Column:
         return F.floor(rank / block_rows)
 
-    ranks = named(before=rows_up_to(-1), nearest=block_of(rows_up_to(-reach - 1)), farthest=block_of(rows_up_to(reach) - 1))
+    nearest, farthest = block_of(rows_up_to(-reach - 1)), block_of(rows_up_to(reach) - 1)
+    ranks = named(before=rows_up_to(-1), nearest=nearest, farthest=farthest)
     histogram = Lookup.stored(vectors.groupBy(*_GROUP, "bin").count().select("*", *ranks), "axis-histogram")
     return (
         histogram.join(vectors, [*_GROUP, "bin"], spread_by="id", stored=True)

@@ -62,7 +62,8 @@ class FactorizationMachine:
         row_of, n_features = ragged.owners(rows.bounds), self.parameters.shape[1]
         pull = ((probabilities - labels) / len(labels))[row_of] * rows.values
         others = (
-            total[row_of] - factor[rows.features] * rows.values for factor, total in zip(self.parameters[1:], factor_sums)
+            total[row_of] - factor[rows.features] * rows.values
+            for factor, total in zip(self.parameters[1:], factor_sums)
         )
         return np.array([np.bincount(rows.features, pull * scale, n_features) for scale in (1, *others)], np.float32)
 

@@ -79,7 +79,8 @@ def drop_near_duplicates(
     repeated = Lookup.stored(counts.where(F.col("count") > 1).select("id"), "repeated-ids")
     kept = losers.join(rows, ["id"], "left_anti", spread_by="text_hash", stored=True)
     if repeated.n_rows:
-        single, several = (repeated.join(kept, ["id"], how, spread_by="text_hash") for how in ("left_anti", "left_semi"))
+        single = repeated.join(kept, ["id"], "left_anti", spread_by="text_hash")
+        several = repeated.join(kept, ["id"], "left_semi", spread_by="text_hash")
         kept = single.unionByName(one_row_per_id(several, "text_hash"))
     return kept.select("row.*")
 

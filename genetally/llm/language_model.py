@@ -170,7 +170,8 @@ def _totals_and_head(vocabulary: DataFrame, training: Training) -> tuple[int, in
 
     `n` tokens have at most `sqrt(2 n)` different counts, so their histogram is small.
     """
-    histogram = vocabulary.groupBy("count").agg(F.count("*").alias("types")).toArrow().sort_by([("count", "descending")])
+    by_count = vocabulary.groupBy("count").agg(F.count("*").alias("types"))
+    histogram = by_count.toArrow().sort_by([("count", "descending")])
     counts, types = histogram["count"].to_numpy(), histogram["types"].to_numpy()
     n_emitted = int(types[np.cumsum(types) <= training.emitted_words].sum())
     largest_in_tail = int(counts[np.cumsum(types) > training.head_words].max(initial=0))

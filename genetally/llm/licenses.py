@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from genetally.functions.general import named, string_array
 from genetally.llm import ragged
 from genetally.llm.license_templates import CATEGORIES, TEMPLATES, Template
-from genetally.llm.patience import Match, align
+from genetally.llm.patience import align
 from genetally.llm.texts import Tokens, per_text
 
 _FINDING = pa.struct(
@@ -58,7 +58,8 @@ def scan_licenses(
     """
     findings = per_text(_Scanner(templates, min_coverage, max_stretch).scan, _FINDINGS, text_column)
     present = F.array_intersect(string_array(CATEGORIES), "findings.category")
-    summary = named(licenses=F.array_sort(F.array_distinct("findings.license")), category=F.try_element_at(present, F.lit(-1)))
+    names = F.array_sort(F.array_distinct("findings.license"))
+    summary = named(licenses=names, category=F.try_element_at(present, F.lit(-1)))
     scanned = docs.select(F.col(id_column).alias("id"), findings.alias("findings"))
     return scanned.select(F.col("id").alias(id_column), *summary, "findings")
 
@@ -72,6 +73,10 @@ class _Alignment(NamedTuple):
     template: int
     coverage: float
 
+    @property
+    def end(self) -> int:
+        return self.first + self.n_words
+
 
 class _Scanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float, max_stretch: float):
@@ -113,7 +118,7 @@ class _Scanner:
         places = np.flatnonzero(np.isin(codes, wording))
         places, words = places.tolist(), codes[places].tolist()
         for first, end in _promising_stretches(places, words, Counter(wording), needed, self._widths[template]):
-            matches: list[Match] = align(words[first:end], wording)
+            matches = align(words[first:end], wording)
             if len(matches) >= needed and self._required[template] <= {wording[place] for _, place in matches}:
                 start, last = places[first + matches[0][0]], places[first + matches[-1][0]]
                 shortfall = len(wording) - 2 * len(matches)
@@ -121,7 +126,7 @@ class _Scanner:
 
     def _described(self, alignments: list[_Alignment], starts: np.ndarray, ends: np.ndarray) -> list[tuple]:
         return [
-            (template.license, template.category, found.coverage, starts[found.first], ends[found.first + found.n_words - 1])
+            (template.license, template.category, found.coverage, starts[found.first], ends[found.end - 1])
             for found in alignments
             for template in [self._templates[found.template]]
         ]
@@ -147,8 +152,8 @@ def _without_overlaps(alignments: list[_Alignment]) -> list[_Alignment]:
     """The best alignments that share no word, in text order."""
     taken = []
     for found in sorted(alignments):
-        place = bisect_left(taken, found.first + found.n_words, key=lambda other: other.first)
-        if not place or taken[place - 1].first + taken[place - 1].n_words <= found.first:
+        place = bisect_left(taken, found.end, key=lambda other: other.first)
+        if not place or taken[place - 1].end <= found.first:
             insort(taken, found, key=lambda other: other.first)
     return taken
 

@@ -94,7 +94,8 @@ class LinkTally:
 
     def result(self) -> pa.RecordBatch:
         rows = np.flatnonzero(self._links)
-        return pa.record_batch({"id": self._ids[rows], "links": self._links[rows], "root": self._ids[self._roots_of(rows)]})
+        roots = self._ids[self._roots_of(rows)]
+        return pa.record_batch({"id": self._ids[rows], "links": self._links[rows], "root": roots})
 
 
 def link_classes(members: DataFrame, representatives: DataFrame, tallies: DataFrame) -> DataFrame:

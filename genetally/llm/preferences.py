@@ -112,7 +112,8 @@ def _parts(
     )
     both = chosen.select(*fields, F.lit("chosen").alias("side")).union(rejected.select(*fields, F.lit("rejected")))
     # Copies of a row, and the turns that both sides share, become one row before they are gathered.
-    turns = both.groupBy("id", "turn", "role", "text").agg(*(F.bool_or(both.side == side).alias(side) for side in _SIDES))
+    on_side = (F.bool_or(F.col("side") == side).alias(side) for side in _SIDES)
+    turns = both.groupBy("id", "turn", "role", "text").agg(*on_side)
     part = F.zeroifnull(F.call_function("div", F.col("turn"), F.lit(turns_per_part))).alias("part")
     in_order = (F.sort_array(F.collect_list(F.when(F.col(side), F.struct("turn", "role", "text")))) for side in _SIDES)
     parts = turns.groupBy("id", part).agg(*(turns.alias(side) for side, turns in zip(_SIDES, in_order)))

@@ -134,7 +134,8 @@ def _mixed(
         batches = np.resize(random.permutation(len(batch)), (training.steps, training.batch_documents))
         rate = training.learning_rate / (1 + mixing)
         trained = machine.trained(rows, batch["label"].to_numpy(), batches, rate, training.penalty)
-        return pa.table({"shard": batch["shard"][:1], "size": [len(batch)], "parameters": [trained.parameters.tobytes()]})
+        parameters = trained.parameters.tobytes()
+        return pa.table({"shard": batch["shard"][:1], "size": [len(batch)], "parameters": [parameters]})
 
     shards = examples.repartitionById(n_shards, "shard").groupBy("shard")
     copies = shards.applyInArrow(train_shard, "shard INT, size LONG, parameters BINARY")

@@ -85,7 +85,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         def entry(span: Column) -> Column:
             name = span.kind if kind is None else kind
             label = F.concat_ws(":", name, span.start, span.end)
-            return F.struct(*named(start=span.start, rank=F.array_position(F.lit([*kinds, "owned"]), name), label=label))
+            rank = F.array_position(F.lit([*kinds, "owned"]), name)
+            return F.struct(*named(start=span.start, rank=rank, label=label))
 
         return F.transform(spans, entry)
 

@@ -114,7 +114,8 @@ def secret_spans(
     """
     findings = find_secrets(docs, ownership, detectors, id_column=id_column, text_column=text_column)
     rank = looked_up(F.col("kind"), {detector.kind: rank for rank, detector in enumerate(detectors)})
-    in_order = F.sort_array(F.collect_list(F.struct("start", rank, F.struct("kind", "start", "end", "verdict").alias("span"))))
+    span = F.struct("kind", "start", "end", "verdict").alias("span")
+    in_order = F.sort_array(F.collect_list(F.struct("start", rank, span)))
     found = Lookup.stored(findings.groupBy("document").agg(in_order.span.alias("spans")), "secret-spans")
     rows = found.join(docs.select(_document(id_column, text_column)), ["document"], "left", spread_by="document")
     return rows.select(F.col("document.id").alias(id_column), F.coalesce("spans", F.array()).alias("spans"))

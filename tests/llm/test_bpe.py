@@ -42,7 +42,8 @@ def test_the_prefix_table_agrees_with_merging_under_arbitrary_merges(suffix):
             if left + right not in tokens:
                 tokens.append(left + right)
                 merges.append((left, right))
-        model = {"vocab": {token: number for number, token in enumerate(tokens)}, "merges": merges, "end_of_word_suffix": suffix}
+        vocabulary = {token: number for number, token in enumerate(tokens)}
+        model = {"vocab": vocabulary, "merges": merges, "end_of_word_suffix": suffix}
         words = ["".join(draw.choices("ab", k=draw.randint(1, 30))) for _ in range(40)]
         ids, bounds = PrefixBpe(model | {"type": "BPE"}, "ab").encode(words)
         expected = [[token.id for token in BPE(**model).tokenize(word)] for word in words]
@@ -59,7 +60,8 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, file):
 def test_any_ids_decode_as_in_the_library(spark, file):
     draw, tokenizer = random.Random(2), file.tokenizer()
     lists = [[draw.choice([draw.randrange(300), draw.randrange(52_000)]) for _ in range(n % 9)] for n in range(300)]
-    rows = spark.createDataFrame([(None, None), *enumerate(map(as_bytes, lists))], "doc_id LONG, ids BINARY").coalesce(1)
+    packed = [(None, None), *enumerate(map(as_bytes, lists))]
+    rows = spark.createDataFrame(packed, "doc_id LONG, ids BINARY").coalesce(1)
     expected = [(None, ""), *enumerate(tokenizer.decode(ids, skip_special_tokens=False) for ids in lists)]
     assert rows_of(bpe.decode(rows, file)) == ordered(expected)
 

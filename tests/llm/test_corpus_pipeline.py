@@ -27,7 +27,8 @@ def write_corpus(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
 @pytest.fixture(scope="module")
 def stages(spark, tmp_path_factory) -> dict:
     """Each stage's input, and under `result` what the run returned."""
-    folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), [*CLEAN, *SPAM, *BROKEN, *COPIES, LEAK, *ODD], LABELS)
+    rows = [*CLEAN, *SPAM, *BROKEN, *COPIES, LEAK, *ODD]
+    folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows, LABELS)
     seen = {}
 
     def watched(name: str, stage):

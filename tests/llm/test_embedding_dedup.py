@@ -15,7 +15,8 @@ UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
 
 
 def vectors(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<DOUBLE>, label INT").coalesce(2))
+    table = spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<DOUBLE>, label INT")
+    return with_clashing_columns(table.coalesce(2))
 
 
 def brute_force(rows: list[tuple], threshold: float) -> list[tuple]:
@@ -33,7 +34,8 @@ def test_many_blocks_copies_and_lengths_lose_no_link(spark, threshold, settings)
     listed = [*points.tolist(), *[points[0].tolist()] * 40, *random.normal(size=(30, 3)).tolist()]
     rows = [(int(vec_id), vector, int(vec_id % 5 == 0)) for vec_id, vector in zip(random.permutation(370), listed)]
     session = session_with(spark, settings | {"spark.sql.shuffle.partitions": "3"})
-    assert rows_of(near_duplicate_vectors(vectors(session, rows), threshold, block_rows=20)) == brute_force(rows, threshold)
+    found = near_duplicate_vectors(vectors(session, rows), threshold, block_rows=20)
+    assert rows_of(found) == brute_force(rows, threshold)
 
 
 def test_odd_rows_and_a_cosine_at_the_threshold(spark):

@@ -49,7 +49,8 @@ def test_crowded_nodes_chains_ties_and_odd_rows_without_any_broadcast(spark):
     long_pair = [numbers(10**6, 10**6 + 300_000), numbers(10**6 + 20_000, 10**6 + 310_000)]
     texts = [*ODD_TEXTS, "ONE", *near_copies(2, 60, 100), *shared_passage, *chain, *at_and_below_threshold, *long_pair]
     rows = list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
-    huge = session_with(spark, AS_IF_HUGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "25", "spark.sql.shuffle.partitions": "3"})
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "25", "spark.sql.shuffle.partitions": "3"}
+    huge = session_with(spark, AS_IF_HUGE | small_batches)
     docs = documents(huge, [*rows, rows[20], (None, texts[20]), (None, None)])
     found = jaccard_classes(docs, block_size=BlockSize(documents=20))
     assert rows_of(found) == ordered([*brute_force(rows), (None, 0, None, True)])
@@ -65,7 +66,7 @@ def test_documents_with_many_links_shorten_their_prefixes_until_they_have_them_a
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     one, other = prose(1, 80), prose(2, 80)
-    docs = documents(spark, [(5, one), (2, f"{one} more"), (2, f"{one} more"), (7, other), (8, None), (9, None), (None, one)])
+    docs = documents(spark, [(5, one), *[(2, f"{one} more")] * 2, (7, other), (8, None), (9, None), (None, one)])
     assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("doc_id IS DISTINCT FROM 5").distinct())
 
 

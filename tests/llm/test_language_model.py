@@ -26,18 +26,24 @@ def base_scores(rows: list[tuple], training: list[tuple]) -> list[tuple]:
     counts = Counter(token for _, text in training for token in tokens_of(text))
     mass = counts.total() + 0.5 * (len(counts) + 1)
     seen = [(doc_id, [counts[token] for token in tokens_of(text)]) for doc_id, text in rows]
-    return ordered((doc_id, len(c), sum(map(bool, c)), sum(math.log10((n + 0.5) / mass) for n in c)) for doc_id, c in seen)
+    return ordered(
+        (doc_id, len(found), sum(map(bool, found)), sum(math.log10((count + 0.5) / mass) for count in found))
+        for doc_id, found in seen
+    )
 
 
 def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
     model = HiddenMarkovModel.from_counts(np.random.default_rng(0).random((3, 8)), np.zeros(4), 0)
     likelihoods, expected = [], np.zeros((3, 8))
-    for sequence in SEQUENCES:
-        paths = list(product(range(3), repeat=len(sequence)))
-        chances = [model.start[p[0]] * model.transitions[p[:-1], p[1:]].prod() * model.emissions[p, sequence].prod() for p in paths]
+    for seen in SEQUENCES:
+        paths = list(product(range(3), repeat=len(seen)))
+        chances = [
+            model.start[path[0]] * model.transitions[path[:-1], path[1:]].prod() * model.emissions[path, seen].prod()
+            for path in paths
+        ]
         likelihoods.append(sum(chances))
         for path, chance in zip(paths, chances):
-            columns = [0, *(1 + state for state in path[1:]), *(4 + symbol for symbol in sequence)]
+            columns = [0, *(1 + state for state in path[1:]), *(4 + symbol for symbol in seen)]
             np.add.at(expected, ([path[0], *path[:-1], *path], columns), chance / likelihoods[-1])
     np.testing.assert_allclose(model.log10_likelihoods(SYMBOLS, BOUNDS), np.log10(likelihoods))
     np.testing.assert_allclose(model.expected_counts(SYMBOLS, BOUNDS), expected)
@@ -53,13 +59,15 @@ def test_every_iteration_raises_the_likelihood():
 def test_odd_rows_get_exact_counts_and_the_likelihood_of_a_plain_forward_pass(spark):
     training = [*odd_rows(), *((100 + seed, prose(seed, 300)) for seed in range(10))]
     rows = [*odd_rows(), (50, prose(77, 20_000)), (51, "never seen before")]
-    model = LanguageModel.fit(documents(spark, training), Training(states=3, iterations=2, emitted_words=25, head_words=200))
+    small = Training(states=3, iterations=2, emitted_words=25, head_words=200)
+    model = LanguageModel.fit(documents(spark, training), small)
     scored = model.score(documents(spark, rows)).toArrow()
     assert 0 < model.head.n_emitted < len(model.head.words) < model.n_types
     assert_same_rows(rows_of(scored, *BASE), base_scores(rows, training))
 
     counts = Counter(token for _, text in training for token in tokens_of(text))
-    symbols = {word.encode(): symbol for symbol, word in enumerate(model.head.words.to_pylist()[: model.head.n_emitted])}
+    emitted = model.head.words.to_pylist()[: model.head.n_emitted]
+    symbols = {word.encode(): symbol for symbol, word in enumerate(emitted)}
     rare_mass = 0.5 + sum(count + 0.5 for token, count in counts.items() if token not in symbols)
 
     def likelihood(text: str | None) -> float:

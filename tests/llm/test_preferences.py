@@ -11,7 +11,8 @@ from tests.support import physical_plan
 
 
 def turns(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "conv_id LONG, turn LONG, role STRING, text STRING").coalesce(1))
+    table = spark.createDataFrame(rows, "conv_id LONG, turn LONG, role STRING, text STRING")
+    return with_clashing_columns(table.coalesce(1))
 
 
 def rendered(conversation: list[tuple[str, str]]) -> str:
@@ -31,14 +32,18 @@ def test_random_pairs_against_a_direct_comparison(spark, turns_per_part):
         return [(draw.choice(["user", "assistant"]), draw.choice(texts)) for _ in range(draw.randint(0, 4))]
 
     pairs = [(opening + some_turns(), opening + some_turns()) for opening in (some_turns() for _ in range(300))]
-    sides = ([(n, turn, *said) for n, pair in enumerate(pairs) for turn, said in enumerate(pair[side])] for side in (0, 1))
+    sides = (
+        [(number, turn, *said) for number, conversation in enumerate(side) for turn, said in enumerate(conversation)]
+        for side in zip(*pairs)
+    )
     formatted = format_preferences(*(turns(spark, side[::-1]) for side in sides), turns_per_part=turns_per_part)
     rows, statuses = sorted(formatted.collect()), set()
     for number, pair in enumerate(pairs):
         parts = [row for row in rows if row.conv_id == number]
         shared = [*(one == other for one, other in zip(*pair)), False].index(False)
         replies = [[f"{text}<|im_end|>" for role, text in side[shared:] if role == "assistant"] for side in pair]
-        status = "unpaired" if not all(pair) else "identical" if pair[0] == pair[1] else "ok" if all(replies) else "no_response"
+        cases = {"unpaired": not all(pair), "identical": pair[0] == pair[1], "ok": all(replies), "no_response": True}
+        status = next(name for name, applies in cases.items() if applies)
         assert "".join(row.prompt for row in parts) == rendered(pair[0][:shared])
         assert sum(row.prompt_turns for row in parts) == shared and all(row.status == status for row in parts)
         for name, side, expected in zip(("chosen", "rejected"), pair, replies):

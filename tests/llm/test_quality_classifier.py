@@ -32,7 +32,8 @@ def test_the_linear_time_score_and_its_gradient_equal_those_of_the_sum_over_pair
         return np.mean(np.logaddexp(0, log_odds(at)) - labels * log_odds(at))
 
     np.testing.assert_allclose(machine.probabilities(sparse(dense)), 1 / (1 + np.exp(-log_odds(parameters))))
-    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(24).reshape(-1, 4, 6)]
+    steps = 1e-6 * np.eye(24).reshape(-1, 4, 6)
+    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in steps]
     np.testing.assert_allclose(machine.gradient(sparse(dense), labels).ravel(), slopes, atol=1e-6)
 
 
