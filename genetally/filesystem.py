@@ -55,7 +55,8 @@ class FileSystem:
             rename_option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
             options = self._spark.sparkContext._gateway.new_array(rename_option, 1)
             options[0] = rename_option.OVERWRITE
-            context = getattr(jvm, "org.apache.hadoop.fs.FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
+            contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
             context.rename(source, target, options)
 
     def make_folder(self, folder: str) -> "OwnFolder":

@@ -122,7 +122,8 @@ def _family_variance(fitted: DataFrame, residual: Column, variance: Column) -> f
     )
     (ratio,) = families.where(F.col("size") > 1).select(F.try_divide(F.sum("observed"), F.sum("possible"))).first()
     if ratio and ratio > _MAX_FAMILY_VARIANCE:
-        log.warning("Relatives are more alike than the model allows: variance %.2f, using %g", ratio, _MAX_FAMILY_VARIANCE)
+        complaint = "Relatives are more alike than the model allows: their variance is %.2f, but %g is used"
+        log.warning(complaint, ratio, _MAX_FAMILY_VARIANCE)
     return min(max(ratio or 0.0, 0.0), _MAX_FAMILY_VARIANCE)
 
 

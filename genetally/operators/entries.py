@@ -49,7 +49,8 @@ class Entries:
         """Only the fields and columns of the samples that `keep` leaves in a table with an `s`."""
         columns = keep(self.columns)
         fields = F.zip_with("fields", "members", lambda field, member: F.when(F.isnotnull(member), field))
-        return Entries(_with_members(self.tiles, columns).withColumn("fields", fields).select(*self.tiles.columns), columns)
+        tiles = _with_members(self.tiles, columns).withColumn("fields", fields)
+        return Entries(tiles.select(*self.tiles.columns), columns)
 
     def rows(self) -> DataFrame:
         """One row per pair and sample `s`: the whole `field`, and its `gt_class`, `dp` and `gq`."""
@@ -66,7 +67,8 @@ def _with_members(tiles: DataFrame, columns: DataFrame) -> DataFrame:
         previous = F.coalesce(F.get("listed", place - 1)["slot"], F.lit(-1))
         return F.array_append(F.array_repeat(F.lit(None).cast("string"), member["slot"] - previous - 1), member["s"])
 
-    position = named(block=(F.col("col_pos") / BLOCK_COLUMNS).cast("int"), slot=(F.col("col_pos") % BLOCK_COLUMNS).cast("int"))
+    column = F.col("col_pos")
+    position = named(block=(column / BLOCK_COLUMNS).cast("int"), slot=(column % BLOCK_COLUMNS).cast("int"))
     listed = F.sort_array(F.collect_list(F.struct("slot", "s"))).alias("listed")
     blocks = columns.dropna(subset="s").select("*", *position).groupBy(*_BLOCK).agg(listed)
     members = blocks.select(*_BLOCK, F.flatten(F.transform("listed", after_gap)).alias("members"))

@@ -25,7 +25,11 @@ MIN_APPENDS_TO_FOLD = 16
 def applied_deliveries(table: StoredTable) -> dict[str, dict[str, int]]:
     """Per chromosome, the highest number of each series of deliveries that its content includes."""
     return {
-        chrom: {name: number for version in history for name, number in version.notes.get("deliveries", {}).get(chrom, {}).items()}
+        chrom: {
+            series: number
+            for version in history
+            for series, number in version.notes.get("deliveries", {}).get(chrom, {}).items()
+        }
         for chrom, history in table.histories().items()
     }
 

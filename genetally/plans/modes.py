@@ -20,6 +20,13 @@ def require_filters(outputs: Outputs, applied: bool) -> None:
     _require(outputs.counts, "filters", applied, "overwrite after filtering")
 
 
+def require_defaults(outputs: Outputs) -> Outputs:
+    """The same outputs, for a job that would reuse them as those of a default run."""
+    require_selection(outputs, Selection())
+    require_filters(outputs, True)
+    return outputs
+
+
 def counts_are_filtered(outputs: Outputs) -> bool:
     return mode_of(outputs.counts, outputs.counts.current()).get("filters", True)
 

@@ -24,7 +24,9 @@ class Outputs:
     `batch_prefix` has names of its own, such as `lof_b1`, so it never reads or replaces the outputs of a full run.
     """
 
-    def __init__(self, spark: SparkSession, prefix: str | None = None, batch_prefix: str = "", study_name: str = "study"):
+    def __init__(
+        self, spark: SparkSession, prefix: str | None = None, batch_prefix: str = "", study_name: str = "study"
+    ):
         self.spark = spark
         self.prefix = prefix or scratch_path(spark, "outputs")
         self._suffix = f"_b{batch_prefix}" if batch_prefix else ""
@@ -91,7 +93,8 @@ class Outputs:
 
     def read_lof(self, chromosomes: Sequence[str] = CHROMOSOMES) -> LofTable:
         pairs, calls = (self.lof.read(part, chromosomes) for part in ("pairs", "calls"))
-        return LofTable(pairs, calls, ListedSamples(_lists(self.lof, "samples", chromosomes)), _entries(self.lof, chromosomes))
+        samples = ListedSamples(_lists(self.lof, "samples", chromosomes))
+        return LofTable(pairs, calls, samples, _entries(self.lof, chromosomes))
 
     def read_counts(self, chromosomes: Sequence[str] = CHROMOSOMES) -> GeneCounts:
         sites, tallies = (self.counts.read(part, chromosomes) for part in ("sites", "tallies"))
@@ -117,7 +120,8 @@ class Outputs:
 
     def read_genome_matrix(self, genes: DataFrame | None = None) -> DataFrame:
         """`genes` are those that were exported; by default, those of the genome-wide count table."""
-        return tsv.parse_matrix(self.genome_matrix.lines(), self.genome_counts.read("sites") if genes is None else genes)
+        genes = self.genome_counts.read("sites") if genes is None else genes
+        return tsv.parse_matrix(self.genome_matrix.lines(), genes)
 
 
 def _lists(table: StoredTable, part: str, chromosomes: Sequence[str]) -> DataFrame:

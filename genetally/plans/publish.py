@@ -35,8 +35,9 @@ def published_lines(outputs: Outputs) -> DataFrame:
     is_gene, line = F.col("line_no") > 1, F.col("line_text")
     statistics, matrix = tsv.summary_fields(F.when(is_gene, line)), tsv.matrix_fields(line)
     digits_or_ids = F.when(is_gene, matrix["gt_line"]).otherwise(percent_decoded(matrix["gt_line"]))
+    symbol = F.when(is_gene, matrix["gene_symbol"])
     kinds = (
-        (outputs.matrices, outputs.genome_matrix, {"gene_symbol": F.when(is_gene, matrix["gene_symbol"]), "gt_line": digits_or_ids}),
+        (outputs.matrices, outputs.genome_matrix, {"gene_symbol": symbol, "gt_line": digits_or_ids}),
         (outputs.summaries, outputs.genome_summary, {name: statistics[name] for name in ("gene_symbol", *STATISTICS)}),
     )
     tables = (

@@ -50,8 +50,8 @@ def purge_samples(outputs: Outputs, withdrawn: DataFrame) -> Purge:
         return ids.join(rows, ["s"], "left_semi", spread_by="chrom", stored=True)
 
     lost = theirs(table.calls.where(is_carried())).groupBy(*GENE).agg(F.count("*").alias("n_calls_removed"))
-    removed, is_clean = concurrently(outputs.spark, lambda: materialize(lost, "removed"), theirs(table.samples.columns).isEmpty)
-    if not is_clean:
+    removed = materialize(lost, "removed-calls")
+    if not theirs(table.samples.columns).isEmpty():
         _blank_quarantine(outputs)
         rewrite(outputs.lof, _without(table, ids).parts, chromosomes)
     _refresh(outputs, chromosomes)
@@ -74,7 +74,8 @@ def _without(table: LofTable, ids: Lookup) -> LofTable:
     if has_rosters(lists):
         # A list that loses everyone must still be seen to share nobody.
         lists = lists.unionByName(table.samples.columns.select("chrom", "roster"), allowMissingColumns=True).distinct()
-    return LofTable(table.pairs, others(table.calls), ListedSamples(lists), table.entries and table.entries.of_samples(others))
+    entries = table.entries and table.entries.of_samples(others)
+    return LofTable(table.pairs, others(table.calls), ListedSamples(lists), entries)
 
 
 def _blank_quarantine(outputs: Outputs) -> None:
@@ -90,10 +91,12 @@ def _refresh(outputs: Outputs, chromosomes: Sequence[str]) -> None:
     filtered = modes.counts_are_filtered(outputs)
     stages.count_stored_tables(outputs, chromosomes, apply_filters=filtered)
     counts = partial(outputs.read_counts, chromosomes)
-    jobs = [partial(export, counts, outputs, chromosomes) for export in (stages.export_summaries, stages.export_matrices)]
+    exports = (stages.export_summaries, stages.export_matrices)
+    jobs = [partial(export, counts, outputs, chromosomes) for export in exports]
 
     merged = (outputs.genome_lof, outputs.genome_counts, outputs.genome_summary, outputs.genome_matrix)
     if any(output.current() and output.pending(WHOLE) for output in merged):
         matching = Matching(outputs.genome_counts.noted("matching").get(WHOLE[0], Matching.POSITION))
-        jobs.append(partial(merge, outputs, chromosomes, matching=matching, lof_table=bool(outputs.genome_lof.current())))
+        has_lof_table = bool(outputs.genome_lof.current())
+        jobs.append(partial(merge, outputs, chromosomes, matching=matching, lof_table=has_lof_table))
     concurrently(outputs.spark, *jobs)

@@ -36,7 +36,8 @@ def gene_lof_constraint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genes ranked by intolerance to loss of function, from the PASS sites that someone carries."""
     study = Study(spark, data_dir)
     picks, samples = with_listed_samples(study, lambda: _approved_picks(study, "pos", "alleles", "lof_class"))
-    seen = place_calls(carried(study.calls), picks.select("variant_id", "chrom"), samples).select("variant_id").distinct()
+    calls = place_calls(carried(study.calls), picks.select("variant_id", "chrom"), samples)
+    seen = calls.select("variant_id").distinct()
     return constraint.lof_constraint(picks.table.join(seen, "variant_id"))
 
 

@@ -14,7 +14,7 @@ from genetally.operators.joins import Lookup
 from genetally.operators.matrix import dense_counts, dense_genotypes
 from genetally.operators.samples import Matching
 from genetally.operators.summary import gene_summary, gene_summary_by, with_earlier_carriers
-from genetally.plans import merge, stages
+from genetally.plans import merge, modes, stages
 from genetally.plans.inputs import CallSetInput
 from genetally.plans.outputs import Outputs
 from genetally.plans.run import Overwrite, RunOptions, run
@@ -27,7 +27,7 @@ def gene_sample_counts(
     spark: SparkSession, data_dir: str, *, output_prefix: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Each sample's hom-alt, het and defined LoF calls per gene, stored per chromosome."""
-    outputs = Outputs(spark, output_prefix)
+    outputs = modes.require_defaults(Outputs(spark, output_prefix))
     stages.store_gene_counts(lambda: chromosome_counts(Study(spark, data_dir)), outputs, overwrite=overwrite)
     return dense_counts(outputs.read_counts())
 
@@ -41,7 +41,7 @@ def gene_lof_summary(
     spark: SparkSession, data_dir: str, *, output_prefix: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Each gene's LoF carriers, allele frequency and homozygote ratio, exported per chromosome."""
-    outputs = Outputs(spark, output_prefix)
+    outputs = modes.require_defaults(Outputs(spark, output_prefix))
     stages.export_summaries(lambda: chromosome_counts(Study(spark, data_dir)), outputs, overwrite=overwrite)
     return outputs.read_summaries().drop("n_variants")
 
@@ -50,14 +50,14 @@ def gene_gt_lof_wide(
     spark: SparkSession, data_dir: str, *, output_prefix: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """The 0/1/2 matrix with one line per gene and one column per sample, exported per chromosome."""
-    outputs = Outputs(spark, output_prefix)
+    outputs = modes.require_defaults(Outputs(spark, output_prefix))
     stages.export_matrices(lambda: chromosome_counts(Study(spark, data_dir)), outputs, overwrite=overwrite)
     return outputs.read_matrices()
 
 
 def union_lof_variants(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
     """The shared samples' calls in the genome-wide LoF table, merged from the per-chromosome tables."""
-    outputs = Outputs(spark, output_prefix)
+    outputs = modes.require_defaults(Outputs(spark, output_prefix))
     stages.store_lof_tables(CallSetInput.of(Study(spark, data_dir)), outputs)
     stored = outputs.read_lof()
     merge.store_genome_lof(stored.restricted_to(SharedSamples.of(stored.samples.columns)), outputs)
@@ -66,7 +66,7 @@ def union_lof_variants(spark: SparkSession, data_dir: str, *, output_prefix: str
 
 def union_gene_counts(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
     """The genome-wide counts over the shared samples, merged from the stored count tables alone."""
-    outputs = Outputs(spark, output_prefix)
+    outputs = modes.require_defaults(Outputs(spark, output_prefix))
     stages.store_gene_counts(lambda: chromosome_counts(Study(spark, data_dir)), outputs)
     merge.merge(outputs, lof_table=False, exports=False)
     return dense_counts(outputs.read_genome_counts())
@@ -74,7 +74,7 @@ def union_gene_counts(spark: SparkSession, data_dir: str, *, output_prefix: str
 
 def gene_lof_summary_allchr(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
     """The exported genome-wide gene statistics over the shared samples."""
-    outputs = Outputs(spark, output_prefix)
+    outputs = modes.require_defaults(Outputs(spark, output_prefix))
     counts = genome_counts(Study(spark, data_dir))
     merge.export_genome_summary(counts, outputs)
     return outputs.read_genome_summary().drop("n_variants")
@@ -82,7 +82,7 @@ def gene_lof_summary_allchr(spark: SparkSession, data_dir: str, *, output_prefix
 
 def gene_gt_lof_wide_allchr(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
     """The exported genome-wide 0/1/2 matrix, with one column per shared sample."""
-    outputs = Outputs(spark, output_prefix)
+    outputs = modes.require_defaults(Outputs(spark, output_prefix))
     counts = genome_counts(Study(spark, data_dir))
     merge.export_genome_matrix(counts, outputs)
     return outputs.read_genome_matrix(counts.genes)
@@ -110,7 +110,8 @@ def withdrawn_samples_purge(spark: SparkSession, data_dir: str, *, output_prefix
     study, outputs = Study(spark, data_dir), Outputs(spark, output_prefix)
     run(CallSetInput.of(study), outputs)
     purge = purge_samples(outputs, study.columns.select("s").distinct().join(study.traits, "s", "left_anti"))
-    return outputs.read_genome_summary().drop("n_variants").join(purge.removed, GENE, "left").fillna(0, "n_calls_removed")
+    summary = outputs.read_genome_summary().drop("n_variants")
+    return summary.join(purge.removed, GENE, "left").fillna(0, "n_calls_removed")
 
 
 def gene_lof_summary_by_centre(spark: SparkSession, data_dir: str) -> DataFrame:

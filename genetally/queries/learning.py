@@ -60,7 +60,7 @@ def case_risk_model(spark: SparkSession, data_dir: str, *, output_prefix: str |
 
 
 def variant_pass_model(spark: SparkSession, data_dir: str, *, output_prefix: str | None = None) -> DataFrame:
-    """Each variant's learned chance of PASS, never-filtered ones too. The held-out quality is the report `variant_pass`."""
+    """Every variant's learned chance of PASS, filtered or not. The held-out quality is the report `variant_pass`."""
     scored = classifiers.pass_scores(Study(spark, data_dir).variants)
     return _reported(scored, "variant_pass", Outputs(spark, output_prefix))
 

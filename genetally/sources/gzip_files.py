@@ -82,15 +82,20 @@ class GzipFiles:
 
     def _read(self, choose: Choice, step: int, lead_fields: int) -> DataFrame:
         uri, names = self._uri, list(self.sizes)
-        *first_pieces, n_pieces = accumulate((max(math.ceil(size / step), 1) for size in self.sizes.values()), initial=0)
+        pieces_per_file = (max(math.ceil(size / step), 1) for size in self.sizes.values())
+        *first_pieces, n_pieces = accumulate(pieces_per_file, initial=0)
+        full_tasks = math.ceil(sum(self.sizes.values()) / step)
+        n_tasks = max(full_tasks, min(n_pieces, self.spark.sparkContext.defaultParallelism), 1)
 
         def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file_system, folder = pyarrow.fs.FileSystem.from_uri(uri)
-            for piece in (number for batch in batches for number in batch["id"].to_pylist()):
+            tasks = (number for batch in batches for number in batch["id"].to_pylist())
+            for piece in (piece for task in tasks for piece in range(task, n_pieces, n_tasks)):
                 index = bisect_right(first_pieces, piece) - 1
                 start = (piece - first_pieces[index]) * step
                 with io.BufferedReader(file_system.open_input_file(f"{folder}/{names[index]}"), _BUFFER_BYTES) as file:
-                    yield from _batches(names[index], piece, RangeReader(file, start, start + step), choose, lead_fields)
+                    reader = RangeReader(file, start, start + step)
+                    yield from _batches(names[index], piece, reader, choose, lead_fields)
 
         def read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for file in (row for batch in batches for row in batch.to_pylist()):
@@ -98,8 +103,7 @@ class GzipFiles:
 
         if not self._is_seekable:
             return self._contents().mapInArrow(read_contents, _LINES)
-        n_tasks = max(math.ceil(sum(self.sizes.values()) / step), self.spark.sparkContext.defaultParallelism)
-        return self.spark.range(n_pieces, numPartitions=max(min(n_tasks, n_pieces), 1)).mapInArrow(read_ranges, _LINES)
+        return self.spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(read_ranges, _LINES)
 
     def _contents(self) -> DataFrame:
         """The files' bytes through Spark's binary source, which takes files of up to 2 GB."""

@@ -18,7 +18,7 @@ from genetally.sources.store import WHOLE, OutputFolder
 
 
 class PublishedExport(OutputFolder):
-    """Files named `<stem>_c7.tsv.bgz` or `<stem>_allchr.tsv.bgz` in `folder`. The versions under `path` keep the record."""
+    """Files named `<stem>_c7.tsv.bgz` or `<stem>_allchr.tsv.bgz` in `folder`. `path` has the markers."""
 
     def __init__(self, spark: SparkSession, path: str, upstream: OutputFolder | None, folder: str, stem: str):
         super().__init__(spark, path, upstream)

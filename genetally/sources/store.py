@@ -77,7 +77,7 @@ class OutputFolder:
     def noted(self, key: str) -> dict[str, Any]:
         """Each chromosome's latest note of that name, where its content has one."""
         histories = self.histories().items()
-        return {chrom: version.notes[key] for chrom, history in histories for version in history if key in version.notes}
+        return {chrom: each.notes[key] for chrom, history in histories for each in history if key in each.notes}
 
     def pending(self, chromosomes: Iterable[str], *, overwrite: bool = False) -> list[str]:
         """The chromosomes that need writing: not complete, or made from an upstream since changed."""
@@ -207,7 +207,8 @@ class StoredTable(OutputFolder):
 
         def scan(together: list[Version], only: Sequence[str]) -> DataFrame:
             schema = StructType.fromJson(together[0].notes["schemas"][part])
-            rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{version.name}/{part}" for version in together))
+            folders = (f"{self.path}/{version.name}/{part}" for version in together)
+            rows = self.spark.read.schema(schema).parquet(*folders)
             return (rows.where(on_chromosomes(only)) if only else rows).select(*schema.names)
 
         return reduce(DataFrame.unionByName, (scan(together, only) for (_, only), together in scans.items()))

@@ -59,7 +59,8 @@ def matrix_text(counts: GeneCounts, chromosomes: Sequence[str] = CHROMOSOMES) ->
 
 def summary_fields(line: Column) -> dict[str, Column]:
     """The typed fields of a summary's gene line."""
-    texts = {name: F.nullif(F.get(F.split(line, "\t"), place), F.lit(_MISSING)) for place, name in enumerate(_SUMMARY_TYPES)}
+    fields = F.split(line, "\t")
+    texts = {name: F.nullif(F.get(fields, place), F.lit(_MISSING)) for place, name in enumerate(_SUMMARY_TYPES)}
     typed = {name: text.cast(_SUMMARY_TYPES[name]) for name, text in texts.items()}
     return typed | {"gene_symbol": percent_decoded(texts["gene_symbol"])}
 
@@ -85,7 +86,8 @@ def parse_matrix(lines: DataFrame, genes: DataFrame | None = None) -> DataFrame:
     else:
         in_file = Window.partitionBy("scope").orderBy(_position())
         numbered = genes.withColumn("scope", F.lit(WHOLE[0])).withColumn("line_no", F.row_number().over(in_file) + 1)
-        located = Lookup.stored(numbered.select("chrom", "line_no"), "gene-lines").join(lines, ["line_no"], spread_by="scope")
+        chromosomes = Lookup.stored(numbered.select("chrom", "line_no"), "gene-lines")
+        located = chromosomes.join(lines, ["line_no"], spread_by="scope")
     rows = located.select("chrom", *named(**matrix_fields(F.col("line_text"))))
     return rows.select(*GENE, F.ceil(F.octet_length("gt_line") / 2).alias("n_samples"), "gt_line")
 

@@ -14,7 +14,8 @@ from genetally.sources.bgzf import RangeReader
 INTACT = "intact"
 
 _COUNTS = dict.fromkeys(["n_header_lines", "n_data_lines", "n_samples"], pa.int64())
-_REPORT = pa.schema({"file_name": pa.string(), "n_bytes": pa.int64(), "status": pa.string(), "packing": pa.string()} | _COUNTS)
+_FINDINGS = {"file_name": pa.string(), "n_bytes": pa.int64(), "status": pa.string(), "packing": pa.string()}
+_REPORT = pa.schema(_FINDINGS | _COUNTS)
 
 
 def file_integrity(files: DataFrame) -> DataFrame:

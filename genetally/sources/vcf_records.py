@@ -49,6 +49,7 @@ def parse_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     """
     line, n_columns = F.col("line_text"), F.col("n_columns")
     is_cut = "lead" in lines.columns
+    site_text = F.col("lead") if is_cut else line
 
     def judged(parts: Column) -> Column:
         n_fields = F.col("n_fields") if is_cut else vcf.field_count(parts)
@@ -72,7 +73,7 @@ def parse_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     return (
         headers.select("file_name", "n_columns", "roster")
         .join(lines, ["file_name"], "left", spread_by="line_no")
-        .select("*", once(F.when(vcf.is_data_line(line), let(vcf.split_line(F.col("lead") if is_cut else line), judged))))
+        .select("*", once(F.when(vcf.is_data_line(line), let(vcf.split_line(site_text), judged))))
         .select(*lines.drop("lead", "n_fields").columns, "roster", "reason", *variant)
     )
 
@@ -115,7 +116,8 @@ def with_sample_ids(cells: DataFrame, columns: Lookup) -> DataFrame:
 def line_calls(lines: DataFrame, cells: Column, columns: Lookup, *context: str) -> DataFrame:
     """The calls among the lines' `cells` that are not hom-ref: the `context`, `s`, `col_pos` and the call's values."""
     field = F.col("field")
-    values = named(gt=vcf.genotype(field), gt_class=gt_class(vcf.genotype(field)), **vcf.call_support(field, F.col("format")))
+    gt = vcf.genotype(field)
+    values = named(gt=gt, gt_class=gt_class(gt), **vcf.call_support(field, F.col("format")))
     calls = (
         lines.select(*dict.fromkeys(["chrom", "roster", "pos", "format", *context]), F.inline(cells))
         .select("*", *values)

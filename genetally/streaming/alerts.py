@@ -28,17 +28,21 @@ class KnockoutAlerts:
     never wait. Every step can be repeated without effect, so a batch that is replayed doubles nothing.
     """
 
-    def __init__(self, variants: DataFrame, calls: DataFrame, rules: AnnotationRules, samples: ListedSamples, folder: str):
+    def __init__(
+        self, variants: DataFrame, calls: DataFrame, rules: AnnotationRules, samples: ListedSamples, folder: str
+    ):
         self._spark, self._samples, self._folder = variants.sparkSession, samples, folder
         self.verdicts, self.waiting, self.alerts = (
             StoredTable(self._spark, f"{folder}/{name}") for name in ("verdicts", "waiting", "alerts")
         )
         judged = lof.screen(variants, rules).withColumn("genes", F.col("picks.gene_symbol")).select(*_VERDICT)
         homozygous = classed(calls, "called_at").where(has_class(HOM_ALT)).select(*_CALL)
-        self._arrivals = judged.unionByName(samples.keep_known(homozygous, spread_by="variant_id"), allowMissingColumns=True)
+        of_cohort = samples.keep_known(homozygous, spread_by="variant_id")
+        self._arrivals = judged.unionByName(of_cohort, allowMissingColumns=True)
 
     def start(self, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        return start(self._arrivals.writeStream.foreachBatch(lambda batch, _: self._take_in(batch)), self._folder, trigger)
+        writer = self._arrivals.writeStream.foreachBatch(lambda batch, _: self._take_in(batch))
+        return start(writer, self._folder, trigger)
 
     def read(self) -> DataFrame:
         return self.alerts.read("rows") if self.alerts.current() else self._spark.createDataFrame([], _ALERTS)

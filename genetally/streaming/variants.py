@@ -29,7 +29,8 @@ class LofPairSink(AppendSink):
 
     def __init__(self, variants: DataFrame, rules: AnnotationRules, folder: str):
         rejected = F.col("wrong_length")
-        routed = named(table=F.when(rejected, "quarantine").otherwise("lof"), info_vep=F.when(rejected, F.col("info_vep")))
+        table = F.when(rejected, "quarantine").otherwise("lof")
+        routed = named(table=table, info_vep=F.when(rejected, F.col("info_vep")))
         rows = (
             lof.screen(variants, rules)
             .where(rejected | lof.has_picks())

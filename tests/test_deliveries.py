@@ -48,7 +48,8 @@ def test_a_delivery_takes_effect_exactly_once(spark, study, tmp_path, monkeypatc
         add_delivery(late, "late", outputs)
 
     assert add_delivery(late, "late", outputs) == ["1", "2"]
-    assert rows_of(spark.read.parquet(f"{outputs.counts.location('1')}/tallies"), "gene_symbol") == [("BOTH",), ("NEW",)]
+    appended = spark.read.parquet(f"{outputs.counts.location('1')}/tallies")
+    assert rows_of(appended, "gene_symbol", "s") == [("BOTH", "a"), ("NEW", "b")]
     files = files_under(outputs.prefix)
     assert add_delivery(late, "late", Outputs(spark, outputs.prefix)) == []
     assert files_under(outputs.prefix) == files

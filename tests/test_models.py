@@ -208,7 +208,7 @@ def test_the_exact_tail_counts_related_cases_for_less():
 def test_a_score_beyond_what_the_carriers_can_attain_has_the_chance_of_their_most_extreme_outcome(total_weight):
     groups = np.array([[1, 0.1, 25], [2, 0.1, 5]])
     extreme = 0.1**30 if total_weight > 3 else 0.9**25 * 0.1**5
-    assert saddlepoint.two_sided_p(40, groups, total_weight) == pytest.approx(extreme, abs=0)
+    assert saddlepoint.two_sided_p(40, groups, total_weight) == pytest.approx(extreme, rel=1e-9, abs=0)
 
 
 def test_relatives_that_are_too_alike_for_the_model_are_reported(spark, caplog):

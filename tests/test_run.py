@@ -101,7 +101,8 @@ def test_the_genome_wide_lof_table_keeps_pairs_without_carriers(finished):
 
 def test_stored_calls_keep_their_depth_and_quality(finished):
     for table in (finished.outputs.read_lof(PRESENT), finished.outputs.read_genome_lof()):
-        assert rows_of(table.calls.where("pos = 1 AND gt_class > 0"), "s", "dp", "gq") == [("a", 30, 99), ("b", 30, None)]
+        carried = table.calls.where("pos = 1 AND gt_class > 0")
+        assert rows_of(carried, "s", "dp", "gq") == [("a", 30, 99), ("b", 30, None)]
 
 
 def test_broken_lines_are_quarantined_with_their_place(finished):

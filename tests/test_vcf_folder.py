@@ -49,7 +49,10 @@ BLOCKS = block_compressed(TEXT, 300)
 TRANSFERS = {
     "bgzf": ("intact", block_compressed(codecs.BOM_UTF8 + TEXT.replace(b"\n", b"\r\n"), 300)),
     "gzip": ("intact", gzip.compress(TEXT.replace(b"\n", b"\r"))),
-    "mixed": ("intact", block_compressed(TEXT[:999], 300) + gzip.compress(TEXT[999:2000]) + block_compressed(TEXT[2000:-1], 99)),
+    "mixed": (
+        "intact",
+        block_compressed(TEXT[:999], 300) + gzip.compress(TEXT[999:2000]) + block_compressed(TEXT[2000:-1], 99),
+    ),
     "without_end": ("unterminated", BLOCKS[:-28]),
     "cut": ("corrupt", BLOCKS[:-40]),
     "flipped": ("corrupt", BLOCKS[:1000] + bytes([BLOCKS[1000] ^ 0xFF]) + BLOCKS[1001:-28]),
