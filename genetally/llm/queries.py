@@ -77,25 +77,24 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's matches of the conclusive patterns, counted by kind and digested as `base_sha256`.
 
-    `spans` lists them as `kind:start:end`, and adds an `owned` span for each live, owner-specific credential.
+    `spans` lists the whole matches as `kind:start:end`, and adds an `owned` span for the value of each live,
+    owner-specific credential.
     """
     kinds = [detector.kind for detector in DETECTORS if detector.conclusive]
 
-    def entries(spans: Column, kind: Column | None = None) -> Column:
-        def entry(span: Column) -> Column:
-            name = span.kind if kind is None else kind
-            label = F.concat_ws(":", name, span.start, span.end)
-            rank = F.array_position(F.lit([*kinds, "owned"]), name)
-            return F.struct(*named(start=span.start, rank=rank, label=label))
+    def entry(kind: Column, start: Column, end: Column) -> Column:
+        rank = F.array_position(F.lit([*kinds, "owned"]), kind)
+        return F.struct(*named(start=start, rank=rank, label=F.concat_ws(":", kind, start, end)))
 
-        return F.transform(spans, entry)
+    def listed(entries: Column) -> Column:
+        return F.array_join(F.array_distinct(F.sort_array(entries).label), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     matched = F.filter("spans", lambda span: span.kind.isin(kinds))
-    base, owned = entries(matched), entries(F.filter("spans", lambda span: span.verdict == "live"), F.lit("owned"))
-    n_others = {kind: F.size(F.array_remove("spans.kind", kind)) for kind in kinds}
-    return secret_spans(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        *((F.size("spans") - n_others[kind]).cast("long").alias(f"n_{kind}") for kind in kinds),
-        F.sha2(F.array_join(base.label, ","), 256).alias("base_sha256"),
-        F.array_join(F.array_distinct(F.sort_array(F.concat(base, owned)).label), ",").alias("spans"),
-    )
+    live = F.filter("spans", lambda span: span.verdict == "live")
+    base = F.transform(matched, lambda span: entry(span.kind, span.match_start, span.end))
+    owned = F.transform(live, lambda span: entry(F.lit("owned"), span.start, span.end))
+    listings = named(base_sha256=F.sha2(listed(base), 256), spans=listed(F.concat(base, owned)))
+    return secret_spans(read_table(spark, data_dir, "documents")).select("doc_id", *map(count_of, kinds), *listings)

@@ -46,6 +46,8 @@ DETECTORS = (
     ),
 )
 
+_PLACE = ("kind", "match_start", "start", "end")
+
 # Words that mark a value as something for the reader to replace.
 _PLACEHOLDERS = "(?i)example|sample|dummy|changeme|placeholder|password|redacted|your|xxxx|123456|abcdef"
 _MIN_DIFFERENT_CHARACTERS = 6
@@ -76,8 +78,11 @@ def find_secrets(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per finding: `document` (its id and text hash), `kind`, `start`, `end`, the value's `fingerprint`,
-    its `n_repositories` and `n_owners`, and the `verdict`. No rows give no rows."""
+    """One row per finding, with its `document` (id and text hash), `kind` and `verdict`. No rows give no rows.
+
+    The value runs from `start` to `end`, and its match, which may begin with a keyword, from `match_start`.
+    `n_repositories` and `n_owners` count the holders of the value's `fingerprint`.
+    """
     holders = named(owner=F.col(ownership.owner_column), repository=F.col(ownership.repository_column))
     rows = docs.select(_document(id_column, text_column), *holders, F.col(text_column).cast("string").alias("text"))
     candidates = materialize(_candidates(rows, detectors), "secret-candidates")
@@ -96,7 +101,7 @@ def find_secrets(
     )
     places = candidates.drop("owner", "repository").distinct()
     judged = Lookup.stored(spread, "secret-ownership").join(places, ["fingerprint"], spread_by="document")
-    findings = judged.select("document", "kind", "start", "end", *spread.columns, verdict.alias("verdict"))
+    findings = judged.select("document", *_PLACE, *spread.columns, verdict.alias("verdict"))
     return findings.where(_is_conclusive(detectors) | (F.col("verdict") == "live"))
 
 
@@ -108,13 +113,13 @@ def secret_spans(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per input row: its id, and `spans` with the `kind`, `start`, `end` and `verdict` of its findings.
+    """One row per input row: its id, and `spans` with the kind, the positions and the verdict of each finding.
 
     They are ordered by start, and then as the detectors are. Other columns are ignored.
     """
     findings = find_secrets(docs, ownership, detectors, id_column=id_column, text_column=text_column)
     rank = looked_up(F.col("kind"), {detector.kind: rank for rank, detector in enumerate(detectors)})
-    span = F.struct("kind", "start", "end", "verdict").alias("span")
+    span = F.struct(*_PLACE, "verdict").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("start", rank, span)))
     found = Lookup.stored(findings.groupBy("document").agg(in_order.span.alias("spans")), "secret-spans")
     rows = found.join(docs.select(_document(id_column, text_column)), ["document"], "left", spread_by="document")
@@ -164,12 +169,13 @@ def _candidates(rows: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     matches = rows.select(*holder, F.inline_outer(F.concat(*map(_matches, detectors)))).where(F.col("kind").isNotNull())
     value = F.col("value")
     facts = named(length=F.length(value), fingerprint=F.unhex(F.sha2(value, 256)), looks_live=_looks_live(detectors))
-    hashed = matches.select(*holder, "kind", "number", "advance", *facts).distinct()
+    hashed = matches.select(*holder, "kind", "number", "advance", "match_length", *facts).distinct()
 
     end = F.sum("advance").over(Window.partitionBy(*holder, "kind").orderBy("number")).cast("int")
-    placed = hashed.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
+    starts = {"start": F.col("end") - F.col("length"), "match_start": F.col("end") - F.col("match_length")}
+    placed = hashed.withColumn("end", end).withColumns(starts)
     min_length = looked_up(F.col("kind"), {detector.kind: detector.min_length for detector in detectors})
-    return placed.where(F.col("length") >= min_length).drop("number", "advance", "length")
+    return placed.where(F.col("length") >= min_length).drop("number", "advance", "length", "match_length")
 
 
 def _matches(detector: Detector) -> Column:
@@ -178,8 +184,8 @@ def _matches(detector: Detector) -> Column:
 
     def described(found: Column, number: Column) -> Column:
         value = F.regexp_extract(found.match, detector.pattern, detector.group) if detector.group else found.match
-        advance = F.length(found.gap) + F.length(found.match)
-        return F.struct(*named(kind=F.lit(detector.kind), number=number, advance=advance, value=value))
+        lengths = named(advance=F.length(found.gap) + F.length(found.match), match_length=F.length(found.match))
+        return F.struct(*named(kind=F.lit(detector.kind), number=number, value=value), *lengths)
 
     def with_gaps(matches: Column) -> Column:
         gaps = F.slice(F.split("text", pattern), 1, F.size(matches))
