@@ -112,20 +112,20 @@ def _representatives(members: DataFrame) -> DataFrame:
 def _search(representatives: DataFrame, forest: Forest, block_size: BlockSize) -> DataFrame:
     """Each document with the tiles in which it has a plausible partner. `reach` is its shortest prefix."""
     depth = forest.first_depth
-    entries = _entries(representatives.withColumn("reach", F.lit(depth)), forest, [depth])
-    shortlist = _screened(entries, forest, block_size)
+    documents = representatives.withColumn("reach", F.lit(depth))
+    shortlist = _screened(_entries(documents, forest, [depth]), representatives, forest, block_size)
 
     reaches = shortlist.groupBy("id").agg(_sufficient_depth(F.sum("missed"), forest).alias("reach"))
     searching = Lookup.stored(reaches.where(F.col("reach") < depth), "searching")
     if not searching.n_rows:
         return shortlist
     (shortest,) = searching.table.agg(F.min("reach")).first()
-    with_reach = searching.join(representatives, ["id"], "left", spread_by="id", stored=True).fillna({"reach": depth})
-    depths = list(range(shortest, depth))
-    paths = _entries(with_reach.where(F.col("reach") < depth), forest, depths).where(F.col("depth") >= F.col("reach"))
+    documents = searching.join(representatives, ["id"], "left", spread_by="id", stored=True).fillna({"reach": depth})
+    entries = _entries(documents, forest, list(range(shortest, depth)))
+    paths = entries.where((F.col("reach") < depth) & (F.col("depth") >= F.col("reach")))
     visited = Lookup.stored(paths.select("node").distinct(), "visited-nodes")
-    entries = visited.possible_matches(_entries(with_reach, forest, depths), ["node"])
-    return shortlist.union(_screened(visited.join(entries, ["node"], spread_by="id"), forest, block_size))
+    neighbours = visited.join(visited.possible_matches(entries, ["node"]), ["node"], spread_by="id")
+    return shortlist.union(_screened(materialize(neighbours, "neighbours"), representatives, forest, block_size))
 
 
 def _sufficient_depth(missed: Column, forest: Forest) -> Column:
@@ -138,24 +138,24 @@ def _sufficient_depth(missed: Column, forest: Forest) -> Column:
 
 
 def _entries(documents: DataFrame, forest: Forest, depths: list[int]) -> DataFrame:
-    """Each document under its trie `node` in every tree, at each of the depths."""
+    """Each document under its trie `node` in every tree, at each of the depths. Its signature stays behind."""
     width = SIGNATURE_VALUE.itemsize
     prefix = F.substring("signature", F.col("tree") * forest.label_length * width + 1, F.col("depth") * width)
     return (
-        documents.drop("digest")
-        .withColumn("depth", F.explode(F.lit(depths)))
+        documents.withColumn("depth", F.explode(F.lit(depths)))
         .withColumn("tree", F.explode(F.lit(list(range(forest.trees)))))
-        .withColumn("node", F.xxhash64("tree", prefix))
+        .select(F.xxhash64("tree", prefix).alias("node"), "tree", "depth", "id", "size", "reach")
     )
 
 
-def _screened(entries: DataFrame, forest: Forest, block_size: BlockSize) -> DataFrame:
+def _screened(entries: DataFrame, representatives: DataFrame, forest: Forest, block_size: BlockSize) -> DataFrame:
     """The tiles' members that have a plausible partner, with the links they expect to have `missed`."""
     load = F.greatest(F.count("*") / block_size.documents, F.sum("size") / block_size.shingles)
     nodes = entries.groupBy("node").agg(*named(members=F.count("*"), blocks=F.ceil(load).cast("int")))
     shared = Lookup.stored(nodes.where(F.col("members") > 1).drop("members"), "shared-nodes")
     tiles = (
-        shared.join(shared.possible_matches(entries, ["node"]), ["node"], spread_by="id")
+        shared.join(shared.possible_matches(entries, ["node"]), ["node"], spread_by="id", stored=True)
+        .join(representatives.select("id", "text_hash", "copies", "signature"), "id")
         .withColumn("block", F.pmod(F.hash("id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
