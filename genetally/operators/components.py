@@ -41,12 +41,13 @@ def _smallest_neighbours(links: DataFrame) -> Lookup:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
-    moved = _smallest_neighbours(links).select("smallest", low="high").join(links, ["low"], "left", spread_by="high")
+    smallest = _smallest_neighbours(links).select("smallest", low="high")
+    moved = smallest.join(links, ["low"], "left", spread_by="high", stored=True)
     return materialize(moved.select("high", F.coalesce("smallest", "low").alias("low")).distinct(), "links")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    moved = _smallest_neighbours(links).join(links, ["high"], spread_by="low")
+    moved = _smallest_neighbours(links).join(links, ["high"], spread_by="low", stored=True)
     leaf = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return materialize(moved.select(*named(high=leaf, low=F.col("smallest"))).distinct(), "links")

@@ -1,4 +1,4 @@
-"""What a reviewer wants to see of each LoF pair, from a table that kept its whole lines."""
+"""The evidence behind each LoF pair, from a table that kept its whole lines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -13,8 +13,8 @@ from genetally import cli
 from genetally.errors import IncompleteOutputError, ModeMismatchError, NoInputError, RejectedInputError
 from genetally.functions.annotation import Repair
 from genetally.functions.consequence import DEFAULT_RANKS
+from genetally.operators.evidence import pair_evidence
 from genetally.operators.lof import Selection
-from genetally.operators.lof_review import pair_evidence
 from genetally.plans.inputs import VcfInput
 from genetally.plans.merge import SampleReport, merge
 from genetally.plans.outputs import Outputs
