@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genetally.functions.general import named
 from genetally.llm import ragged
 from genetally.llm.packing_plan import balanced_steps, plan_windows
 from genetally.llm.texts import id_and_text, schema_with_id, slices
@@ -83,6 +84,19 @@ def pack(
     return pieces.withColumnRenamed("id", id_column)
 
 
+def training_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
+    """The result of `pack` with one row per sequence, as a trainer loads it.
+
+    `ids` are padded to `window_size` with `pad_id`, and `piece_lengths` tell where attention must not cross.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
+    sequence = ["step_id", "device", "sequence_id", "window_size"]
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
+    n_bytes, pad = (F.col("window_size") * TOKEN_ID.itemsize).cast("int"), F.lit(np.array(pad_id, TOKEN_ID).tobytes())
+    content = named(ids=F.rpad(joined, n_bytes, pad), piece_lengths=F.col("pieces.length"))
+    return pieces.groupBy(*sequence).agg(in_order).select(*sequence, *content)
+
+
 def _pools(
     batches: Iterable[pa.RecordBatch], encoder: ChunkedEncoder, options: PackingOptions
 ) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from genetally.llm import queries
-from genetally.llm.packing import PackingOptions, pack
+from genetally.llm.packing import PackingOptions, pack, training_sequences
 from genetally.llm.packing_plan import Piece, balanced_steps, plan_windows
 from genetally.llm.tokenizing import TOKEN_ID, TokenizerFile
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, sample_table
@@ -86,6 +86,15 @@ def test_odd_ids_are_packed_and_the_order_within_a_partition_does_not_matter(spa
     assert sum(start == 0 for _, start, *_ in pieces) == len(odd_rows())
 
 
+def test_sequences_join_their_pieces_and_are_padded_to_their_tier(spark, file):
+    docs = documents(spark, [(1, "a b c d"), (2, "e"), (3, "f g")]).coalesce(1)
+    sequences = training_sequences(pack(docs, file, PackingOptions(1, tiers=(4, 8), close_gaps=False)), pad_id=0)
+    tokenizer, rows = file.tokenizer(), rows_of(sequences, "window_size", "piece_lengths", "ids")
+    spelled = [(size, lengths, tokenizer.decode(np.frombuffer(ids, TOKEN_ID).tolist())) for size, lengths, ids in rows]
+    end, pad = tokenizer.id_to_token(1), tokenizer.id_to_token(0)
+    assert spelled == [(4, [2], f"e{end}{pad}{pad}"), (8, [5, 3], f"a b c d{end}f g{end}")]
+
+
 def test_no_rows_give_no_rows(spark, file):
     assert pack(documents(spark, []), file, PackingOptions(1)).collect() == []
 
