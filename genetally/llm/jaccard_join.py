@@ -7,12 +7,10 @@
 4. The search begins at the longest prefix that is safe for one link. From its matches each document estimates
    how many links it has missed, and shortens its own prefixes until it reaches the target recall.
 5. The texts that passed the screen join their tiles, where the shingle sets are compared exactly.
-
-A pair belongs to the deepest node searched that holds both, in the first such tree, so it counts once.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,15 +21,14 @@ from pyspark.sql import functions as F
 
 from genetally.cluster import materialize
 from genetally.functions.general import named
-from genetally.llm import ragged
-from genetally.llm.links import TALLY_SCHEMA, LinkTally, link_classes, map_tiles, one_row_per_id, tile_sides
+from genetally.llm import jaccard_tiles, ragged
+from genetally.llm.links import TALLY_SCHEMA, link_classes, map_tiles, one_row_per_id
 from genetally.llm.minhash import SIGNATURE_VALUE, Forest
 from genetally.llm.texts import as_text, per_text
 from genetally.operators.joins import Lookup
 
-_TILE = ("node", "tree", "depth", "low", "high")
-_SHORTLISTED = (*_TILE, "block", "id", "text_hash", "copies", "reach")
-_PAIRS_AT_ONCE = 2**16
+_NODE = ("tree", "prefix")
+_TILE = (*_NODE, "low", "high")
 
 
 @dataclass(frozen=True)
@@ -123,8 +120,8 @@ def _search(representatives: DataFrame, forest: Forest, block_size: BlockSize) -
     documents = searching.join(representatives, ["id"], "left", spread_by="id", stored=True).fillna({"reach": depth})
     entries = _entries(documents, forest, list(range(shortest, depth)))
     paths = entries.where((F.col("reach") < depth) & (F.col("depth") >= F.col("reach")))
-    visited = Lookup.stored(paths.select("node").distinct(), "visited-nodes")
-    neighbours = visited.join(visited.possible_matches(entries, ["node"]), ["node"], spread_by="id")
+    visited = Lookup.stored(paths.select(*_NODE).distinct(), "visited-nodes")
+    neighbours = visited.join(visited.possible_matches(entries, _NODE), _NODE, spread_by="id")
     return shortlist.union(_screened(materialize(neighbours, "neighbours"), representatives, forest, block_size))
 
 
@@ -138,87 +135,31 @@ def _sufficient_depth(missed: Column, forest: Forest) -> Column:
 
 
 def _entries(documents: DataFrame, forest: Forest, depths: list[int]) -> DataFrame:
-    """Each document under its trie `node` in every tree, at each of the depths. Its signature stays behind."""
+    """Each document under the `prefix` of its label in every `tree`, at each depth, without its signature."""
     width = SIGNATURE_VALUE.itemsize
     prefix = F.substring("signature", F.col("tree") * forest.label_length * width + 1, F.col("depth") * width)
     return (
         documents.withColumn("depth", F.explode(F.lit(depths)))
         .withColumn("tree", F.explode(F.lit(list(range(forest.trees)))))
-        .select(F.xxhash64("tree", prefix).alias("node"), "tree", "depth", "id", "size", "reach")
+        .select("tree", prefix.alias("prefix"), "depth", "id", "size", "reach")
     )
 
 
 def _screened(entries: DataFrame, representatives: DataFrame, forest: Forest, block_size: BlockSize) -> DataFrame:
     """The tiles' members that have a plausible partner, with the links they expect to have `missed`."""
     load = F.greatest(F.count("*") / block_size.documents, F.sum("size") / block_size.shingles)
-    nodes = entries.groupBy("node").agg(*named(members=F.count("*"), blocks=F.ceil(load).cast("int")))
+    nodes = entries.groupBy(*_NODE).agg(*named(members=F.count("*"), blocks=F.ceil(load).cast("int")))
     shared = Lookup.stored(nodes.where(F.col("members") > 1).drop("members"), "shared-nodes")
     tiles = (
-        shared.join(shared.possible_matches(entries, ["node"]), ["node"], spread_by="id", stored=True)
+        shared.join(shared.possible_matches(entries, _NODE), _NODE, spread_by="id", stored=True)
         .join(representatives.select("id", "text_hash", "copies", "signature"), "id")
         .withColumn("block", F.pmod(F.hash("id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_SHORTLISTED, "size", "signature")
+        .select(*_TILE, "depth", "block", "id", "text_hash", "copies", "reach", "size", "signature")
     )
-
-    def screen(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        signatures = ragged.unpacked(batch["signature"], SIGNATURE_VALUE)[0].reshape(len(batch), forest.trees, -1)
-        rates = forest.miss_rate(forest.first_depth, np.linspace(0, 1, signatures[0].size + 1))
-        missed_per_match, missed, matched = rates / (1 - rates), np.zeros(len(batch)), np.zeros(len(batch), bool)
-        for *sides, agreement in _candidates(batch, bounds, signatures, batch["size"].to_numpy(), forest):
-            for side in sides:
-                matched[side] = True
-                np.add.at(missed, side, missed_per_match[agreement])
-        yield batch.select(_SHORTLISTED).append_column("missed", pa.array(missed)).filter(matched)
-
-    schema = tiles.select(*_SHORTLISTED, F.lit(0.0).alias("missed")).schema.toNullable()
-    return materialize(map_tiles(tiles, _TILE, screen, schema), "shortlist")
-
-
-def _candidates(
-    batch: pa.RecordBatch, bounds: np.ndarray, signatures: np.ndarray, sizes: np.ndarray, forest: Forest
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The pairs of rows that belong to their tile and may reach the threshold, with their signatures' agreement."""
-    trees, depths, reach = (batch[name].to_numpy() for name in ("tree", "depth", "reach"))
-    keys, values = forest.prefix_keys(signatures), signatures.reshape(len(batch), -1)
-    rows, min_agreement = np.arange(len(batch)), forest.min_agreement
-    # The nodes with a better claim to a row's pairs. Where there is none, a mark of its own matches no other row.
-    own_mark = rows[:, None].astype(np.uint64)
-    deeper = np.where(depths[:, None] < forest.first_depth, keys[np.minimum(depths + 1, len(keys) - 1), rows], own_mark)
-    claims = np.where(np.arange(forest.trees) < trees[:, None], keys[depths, rows], deeper).T.copy()
-    node = keys[depths, rows, trees]
-    for left, right in _pairs_in_tiles(batch, bounds, searching=reach <= depths):
-        for claim in claims:
-            unclaimed = claim[left] != claim[right]
-            left, right = left[unclaimed], right[unclaimed]
-        size_ratio = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right])
-        possible = (node[left] == node[right]) & (size_ratio >= forest.threshold)
-        left, right = left[possible], right[possible]
-        agreement = (values[left] == values[right]).sum(axis=1, dtype=np.uint16)
-        plausible = agreement >= min_agreement
-        yield left[plausible], right[plausible], agreement[plausible]
-
-
-def _pairs_in_tiles(
-    batch: pa.RecordBatch, bounds: np.ndarray, searching: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows in each tile of which at least one is searching, in portions, ordered by the first."""
-    lefts, partners, counts, n_partners = [], [], [], 0
-    for left, right, same_block in tile_sides(batch, bounds):
-        # Searching rows stand last, so that every row's partners are a tail of the right side.
-        right = right[np.argsort(searching[right], kind="stable")]
-        left = right if same_block else left
-        later = len(right) - np.arange(1, len(right) + 1) if same_block else len(right)
-        n_partners += len(right)
-        lefts.append(np.stack([left, np.full(len(left), n_partners)]))
-        counts.append(np.where(searching[left], later, np.count_nonzero(searching[right])))
-        partners.append(right)
-    if lefts:
-        (lefts, ends), partners, counts = np.hstack(lefts), np.concatenate(partners), np.concatenate(counts)
-        for first, end in ragged.portions(ragged.bounds_of(counts), _PAIRS_AT_ONCE):
-            some = counts[first:end]
-            yield np.repeat(lefts[first:end], some), partners[ragged.ranges(ends[first:end] - some, some)]
+    schema = tiles.drop("signature").withColumn("missed", F.lit(0.0)).schema.toNullable()
+    return materialize(map_tiles(tiles, _TILE, partial(jaccard_tiles.screen, forest=forest), schema), "shortlist")
 
 
 def _verified(shortlist: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
@@ -226,28 +167,6 @@ def _verified(shortlist: DataFrame, texts: DataFrame, forest: Forest) -> DataFra
     wanted = Lookup.stored(shortlist.select("id", "text_hash").distinct(), "shortlisted")
     keys = ["id", "text_hash"]
     fetched = wanted.join(wanted.possible_matches(texts, keys), keys, spread_by="text_hash")
-    tiles = shortlist.drop("text_hash", "missed").join(fetched.select("id", "text").dropDuplicates(["id"]), "id")
-
-    def verify(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for first, end in ragged.portions(ragged.unpacked(batch["text"])[1][bounds], ragged.SLICE_BYTES):
-            yield _exact_links(batch[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first], forest)
-
-    return map_tiles(tiles, _TILE, verify, TALLY_SCHEMA)
-
-
-def _exact_links(batch: pa.RecordBatch, bounds: np.ndarray, forest: Forest) -> pa.RecordBatch:
-    shingles, set_bounds = forest.shingle_sets(batch["text"])
-    sizes, signatures = np.diff(set_bounds), forest.signatures(shingles, set_bounds)
-    codes = pa.array(shingles).dictionary_encode()
-    sets = np.split(codes.indices.to_numpy().astype(np.intp), set_bounds[1:-1])
-    tally, present = LinkTally(batch), np.zeros(len(codes.dictionary), np.int32)
-    for left, right, _ in _candidates(batch, bounds, signatures, sizes, forest):
-        shared = np.empty(len(left), np.int64)
-        for first, end in pairwise([*np.flatnonzero(ragged.run_starts(left)).tolist(), len(left)]):
-            present[sets[left[first]]] = 1
-            others = np.concatenate([sets[row] for row in right[first:end].tolist()])
-            shared[first:end] = np.add.reduceat(present[others], ragged.bounds_of(sizes[right[first:end]])[:-1])
-            present[sets[left[first]]] = 0
-        linked = shared / (sizes[left] + sizes[right] - shared) >= forest.threshold
-        tally.add(left[linked], right[linked])
-    return tally.result()
+    once_each = fetched.select("id", "text").dropDuplicates(["id"])
+    tiles = shortlist.drop("text_hash", "size", "missed").join(once_each, "id")
+    return map_tiles(tiles, _TILE, partial(jaccard_tiles.verify, forest=forest), TALLY_SCHEMA)

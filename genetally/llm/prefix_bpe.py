@@ -4,6 +4,9 @@ Two facts replace the usual loop of merges (Berglund and van der Merwe, "Formali
 2023). An encoding without its last token is the encoding of the shorter text. And a sequence of tokens is
 an encoding exactly if every two neighbours are compatible, that is, encode to themselves. So of the tokens
 that end a prefix, just one is compatible with the last token of what comes before it.
+
+An Aho-Corasick automaton over the vocabulary lists the tokens that are suffixes of each prefix. The one that
+fits is stored, and its length points back to the prefix before it.
 """
 
 import math
