@@ -78,9 +78,11 @@ class Lookup:
         """
         if self.n_bytes <= _broadcast_limit(rows):
             return rows.join(F.broadcast(self.table), list(on), how)
-        if not (stored or rows.isStreaming):
-            rows = materialize(rows, "join-input")
-        return salted_join(rows, self.table, on, how, spread_by=spread_by)
+        if stored or rows.isStreaming:
+            return salted_join(rows, self.table, on, how, spread_by=spread_by)
+        # Once written, a row's number is fixed, and it also tells exact copies apart.
+        numbered = rows.withColumn("spread", F.hash(spread_by, F.monotonically_increasing_id()))
+        return salted_join(materialize(numbered, "join-input"), self.table, on, how, spread_by="spread").drop("spread")
 
     def possible_matches(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """All `rows` that have a match, and few others: for use before an inner join that drops most.
