@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from genetally.errors import ConvergenceError
 from genetally.models.sample_matrix import RowBatch, SampleMatrix
 
-_BLOCK_VECTORS = 48
+_BLOCK_VECTORS = 24
 _MAX_PASSES = 200
 _TOLERANCE = 1e-6
 _NO_VARIANCE = 1e-10
@@ -77,6 +77,9 @@ def _leading_eigenpairs(
         allowed = _TOLERANCE * np.maximum(values[:k], max(1e-3, _TOLERANCE * values[0]))
         if np.all(errors[:k] <= allowed):
             return values, basis
-        fresh = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        fresh = residuals[:, : size - basis.shape[1]]
+        # The second time removes what rounding left of the basis in residuals that were nearly zero.
+        for _ in range(2):
+            fresh = np.linalg.qr(fresh - basis @ (basis.T @ fresh)).Q
         basis, image = np.hstack([basis, fresh]), np.hstack([image, multiply(fresh)])
     raise ConvergenceError(f"the principal components did not settle in {_MAX_PASSES} passes")
