@@ -1,6 +1,6 @@
 """Preference formatting: a shared prompt with a chosen and a rejected completion, as DPO trainers read them.
 
-Everything here is a built-in Spark expression.
+Everything here is a built-in Spark expression, and the texts are shuffled once.
 """
 
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genetally.functions.general import named
+from genetally.operators.joins import Lookup
 
 _SIDES = ("chosen", "rejected")
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
@@ -73,56 +74,63 @@ def format_preferences(
     once, and turns with the same number are ordered by role and text. A null id is an id like any other. Other
     columns are ignored, and no rows give no rows.
     """
-    parts = _parts(chosen, rejected, template, turns_per_part, id_column)
-    differs = F.greatest(*map(F.size, _SIDES)) > F.col("n_equal")
-    pairs = parts.groupBy("id").agg(
-        F.min(F.when(differs, F.struct("part", F.col("n_equal").alias("place")))).alias("fork"),
-        *(F.bool_or(F.size(side) > 0).alias(f"has_{side}") for side in _SIDES),
-        *(F.max(_last_response(side, template)).alias(f"last_{side}") for side in _SIDES),
+    fields = named(
+        pair=F.struct(F.col(id_column).alias("id")),
+        part=F.zeroifnull(F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part))),
+        turn=F.col("turn").cast("long"),
+        role=F.coalesce("role", F.lit(template.unknown_role)),
+        text=F.coalesce("text", F.lit("")),
     )
+    turns = chosen.select(*fields, F.lit("chosen").alias("side")).union(rejected.select(*fields, F.lit("rejected")))
+    parts = _long_pairs(turns, template).join(_parts(turns), ["pair"], "left", spread_by="part")
+    whole = F.coalesce("outline", _outline(template))
+
     status = (
-        F.when(~(F.col("has_chosen") & F.col("has_rejected")), "unpaired")
-        .when(F.col("fork").isNull(), "identical")
-        .when((F.col("last_chosen") >= F.col("fork")) & (F.col("last_rejected") >= F.col("fork")), "ok")
+        F.when(~(whole.has_chosen & whole.has_rejected), "unpaired")
+        .when(whole.fork.isNull(), "identical")
+        .when((whole.last_chosen >= whole.fork) & (whole.last_rejected >= whole.fork), "ok")
         .otherwise("no_response")
     )
-    verdicts = pairs.select(*named(pair=F.col("id"), fork_part=F.col("fork.part"), status=status))
-
-    prompt_turns = F.when(F.col("part") > F.col("fork_part"), 0).otherwise(F.col("n_equal"))
-    completions = {side: F.slice(side, prompt_turns + 1, F.size(side)) for side in _SIDES}
-    return parts.join(verdicts, F.col("id").eqNullSafe(F.col("pair"))).select(
-        F.col("id").alias(id_column),
+    prompt_turns = F.when(F.col("part") > whole.fork.part, 0).otherwise(F.col("n_equal"))
+    completions = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in _SIDES}
+    return parts.withColumns({"prompt_turns": prompt_turns, "status": status}).select(
+        F.col("pair.id").alias(id_column),
         "part",
-        *named(prompt_turns=prompt_turns, prompt=template.render(F.slice("chosen", 1, prompt_turns))),
-        *(template.render(turns).alias(side) for side, turns in completions.items()),
-        *(template.loss_mask(turns).alias(f"{side}_mask") for side, turns in completions.items()),
+        "prompt_turns",
+        template.render(F.slice("chosen", 1, "prompt_turns")).alias("prompt"),
+        *(template.render(completion).alias(side) for side, completion in completions.items()),
+        *(template.loss_mask(completion).alias(f"{side}_mask") for side, completion in completions.items()),
         "status",
     )
 
 
-def _parts(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, turns_per_part: int, id_column: str
-) -> DataFrame:
-    """Per `id` and `part`, both sides' turns in order, and the number `n_equal` of equal ones that open it."""
-    fields = named(
-        id=F.col(id_column),
-        turn=F.col("turn").cast("long"),
-        role=F.coalesce("role", F.lit(template.unknown_role)),
-        text=F.coalesce("text", F.lit("")),
-    )
-    both = chosen.select(*fields, F.lit("chosen").alias("side")).union(rejected.select(*fields, F.lit("rejected")))
-    # Copies of a row, and the turns that both sides share, become one row before they are gathered.
-    on_side = (F.bool_or(F.col("side") == side).alias(side) for side in _SIDES)
-    turns = both.groupBy("id", "turn", "role", "text").agg(*on_side)
-    part = F.zeroifnull(F.call_function("div", F.col("turn"), F.lit(turns_per_part))).alias("part")
-    in_order = (F.sort_array(F.collect_list(F.when(F.col(side), F.struct("turn", "role", "text")))) for side in _SIDES)
-    parts = turns.groupBy("id", part).agg(*(turns.alias(side) for side, turns in zip(_SIDES, in_order)))
-
+def _parts(turns: DataFrame) -> DataFrame:
+    """Per `pair` and `part`, both sides' turns in order, and the number `n_equal` of equal ones that open it."""
+    of_side = {side: F.when(F.col("side") == side, F.struct("turn", "role", "text")) for side in _SIDES}
+    parts = turns.groupBy("pair", "part").agg(*(F.sort_array(F.collect_set(of_side[s])).alias(s) for s in _SIDES))
     equal = F.zip_with(*_SIDES, lambda one, other: one.role.eqNullSafe(other.role) & one.text.eqNullSafe(other.text))
     return parts.withColumn("n_equal", (F.array_position(F.array_append(equal, False), False) - 1).cast("int"))
 
 
-def _last_response(side: str, template: ChatTemplate) -> Column:
-    """The `part` and `place` of a side's last trained turn in this part; null without one."""
-    from_end = F.array_position(F.reverse(F.col(side).role), template.trained_role)
-    return F.when(from_end > 0, F.struct("part", (F.size(side) - from_end).cast("int").alias("place")))
+def _outline(template: ChatTemplate) -> Column:
+    """Where a part's sides `fork`, and for each side whether it has a turn and where its last trained one is."""
+
+    def position(place: Column) -> Column:
+        return F.struct("part", place.cast("int").alias("place"))
+
+    outline = {"fork": F.when(F.greatest(*map(F.size, _SIDES)) > F.col("n_equal"), position(F.col("n_equal")))}
+    for side in _SIDES:
+        from_end = F.array_position(F.reverse(F.col(side).role), template.trained_role)
+        outline[f"has_{side}"] = F.size(side) > 0
+        outline[f"last_{side}"] = F.when(from_end > 0, position(F.size(side) - from_end))
+    return F.struct(*named(**outline))
+
+
+def _long_pairs(turns: DataFrame, template: ChatTemplate) -> Lookup:
+    """The `outline` over all parts of each pair that has more than the first."""
+    continued = Lookup.stored(turns.where(F.col("part") != 0).select("pair").distinct(), "long-pairs")
+    parts = _parts(continued.join(turns, ["pair"], "left_semi", spread_by="part", stored=True))
+    own = _outline(template)
+    latest = {f"{fact}_{side}": F.max(own[f"{fact}_{side}"]) for side in _SIDES for fact in ("has", "last")}
+    outlines = parts.groupBy("pair").agg(F.struct(*named(fork=F.min(own.fork), **latest)).alias("outline"))
+    return Lookup.stored(outlines, "long-outlines")
