@@ -64,26 +64,32 @@ class _ChunkBpe:
             raise ValueError("only byte-level tokenizers whose added tokens match literally are supported")
         self._model = PrefixBpe(settings["model"], byte_letters())
         self._normalize = tokenizer.normalizer.normalize_str if settings["normalizer"] else str
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-        specials = sorted(settings["added_tokens"], key=lambda token: -len(token["content"]))
-        self._special_codes = {token["content"]: code for code, token in enumerate(specials)}
-        self._special_ids = ragged.packed(np.array([t["id"] for t in specials], TOKEN_ID), np.arange(len(specials) + 1))
-        self._around_specials = re.compile(f"({'|'.join(map(re.escape, self._special_codes)) or '(?!)'})").split
+        self._split, self._as_one_word = tokenizer.pre_tokenizer.pre_tokenize_str, file.plain_word_speller()
+        self._specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        longest_first = map(re.escape, sorted(self._specials, key=len, reverse=True))
+        self._around_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
 
     def encode(self, chunks: list[str]) -> Iterable[bytes]:
-        n_specials, word_codes = len(self._special_codes), {}
+        special_ids = np.array(list(self._specials.values()), TOKEN_ID)
+        code_of = {special: code for code, special in enumerate(special_ids.tolist())}
         codes, bounds = [], [0]
         for chunk in chunks:
-            for place, part in enumerate(self._around_specials(chunk)):
-                if place % 2:
-                    codes.append(self._special_codes[part])
-                else:
-                    for word, _ in self._split(self._normalize(part)):
-                        codes.append(word_codes.setdefault(word, n_specials + len(word_codes)))
+            word = self._as_one_word(chunk)
+            for part in (word,) if word else self._parts(chunk):
+                codes.append(code_of.setdefault(part, len(code_of)))
             bounds.append(len(codes))
-        ids = pa.concat_arrays([self._special_ids, ragged.packed(*self._model.encode(list(word_codes)))])
+        word_ids = ragged.packed(*self._model.encode(list(code_of)[len(special_ids) :]))
+        ids = pa.concat_arrays([ragged.packed(special_ids, np.arange(len(special_ids) + 1)), word_ids])
         return ragged.joined(ids.take(np.array(codes, np.int64)), np.array(bounds)).to_numpy(zero_copy_only=False)
 
+    def _parts(self, chunk: str) -> Iterator[str | int]:
+        """A chunk's words in the byte-level alphabet, and the ids of its special tokens."""
+        for place, part in enumerate(self._around_specials(chunk)):
+            if place % 2:
+                yield self._specials[part]
+            else:
+                yield from (word for word, _ in self._split(self._normalize(part)))
+
 
 class _Decoder:
     """A byte-level decoder restores the text's bytes. A file without a decoder joins the tokens with spaces."""

@@ -31,18 +31,16 @@ _WORDWISE_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _BYTE_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-_WORD_SPLITTERS = (
-    _BYTE_SPLITTER,
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 _BYTE_MAPPING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+_BYTE_LEVEL_PIPELINES = ([_BYTE_SPLITTER], [_WORD_SPLITTER, _BYTE_MAPPING])
 
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _SPACES, _STOPS = b" \n", b",."
 # The last but one byte of every white space character outside ASCII is among these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -74,15 +72,34 @@ class TokenizerFile:
     def cuts_after_words(self) -> bool:
         """Whether a text's ids are known to be those of its chunks, joined."""
         settings = self.settings
-        splitter, *later = _steps(settings["pre_tokenizer"], "pretokenizers") or [None]
         return (
             all(step in _WORDWISE_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
-            and splitter in _WORD_SPLITTERS
-            and all(step == _BYTE_MAPPING for step in later)
+            and _steps(settings["pre_tokenizer"], "pretokenizers") in _BYTE_LEVEL_PIPELINES
             and all(is_literal(token) for token in settings["added_tokens"])
             and not any(set(token["content"].encode()) & set(_SPACES + _STOPS) for token in settings["added_tokens"])
         )
 
+    def plain_word_speller(self) -> Callable[[str], str | None]:
+        """A function that spells a chunk as the model gets it, if it is sure to stay one word.
+
+        Most chunks are, and normalizing and splitting them would take longer than encoding them.
+        """
+        settings = self.settings
+        steps = _steps(settings["pre_tokenizer"], "pretokenizers")
+        may_hide_in_word = any(_PLAIN_WORD.fullmatch(token["content"]) for token in settings["added_tokens"])
+        if may_hide_in_word or not self.cuts_after_words():
+            return lambda chunk: None
+        lowers = {"type": "Lowercase"} in _steps(settings["normalizer"], "normalizers")
+        dropped, letters = " " if _WORD_SPLITTER in steps else "", byte_letters()
+
+        def spell(chunk: str) -> str | None:
+            if _PLAIN_WORD.fullmatch(chunk):
+                word = (chunk.lower() if lowers else chunk).removeprefix(dropped)
+                return codecs.charmap_decode(word.encode(), "strict", letters)[0]
+            return None
+
+        return spell
+
 
 def is_literal(added_token: dict) -> bool:
     """Whether an added token matches just its own characters, wherever they stand."""
@@ -116,18 +133,12 @@ class ChunkedEncoder:
     @classmethod
     def of_library(cls, file: TokenizerFile) -> "ChunkedEncoder":
         """An encoder that has the `tokenizers` library encode the chunks, adding no special tokens."""
-        tokenizer, settings = file.tokenizer(), file.settings
-        merge_word, letters = tokenizer.model.tokenize, byte_letters()
-        words_are_verbatim = (
-            settings["normalizer"] is None
-            and _steps(settings["pre_tokenizer"], "pretokenizers") == [_BYTE_SPLITTER]
-            and not any(_PLAIN_WORD.fullmatch(token["content"]) for token in settings["added_tokens"])
-        )
+        tokenizer, as_one_word = file.tokenizer(), file.plain_word_speller()
+        merge_word = tokenizer.model.tokenize
 
         def encode_chunk(chunk: str) -> bytes:
-            # Most of the library's time goes into splitting, which would leave a plain word as it is.
-            if words_are_verbatim and _PLAIN_WORD.fullmatch(chunk):
-                ids = [token.id for token in merge_word(codecs.charmap_decode(chunk.encode(), "strict", letters)[0])]
+            if word := as_one_word(chunk):
+                ids = [token.id for token in merge_word(word)]
             else:
                 ids = tokenizer.encode(chunk, add_special_tokens=False).ids
             return array(TOKEN_ID.char, ids).tobytes()
