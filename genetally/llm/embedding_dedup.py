@@ -26,7 +26,7 @@ from genetally.operators.joins import Lookup
 
 _GROUP = ("group", "dimensions")
 _BINS_PER_UNIT = 64
-_DIMENSIONS_AT_ONCE, _ROWS_AT_ONCE = 16, 128
+_DIMENSIONS_AT_ONCE, _ROWS_AT_ONCE = 16, 64
 # Bounds are widened by this much, which is far more than a rotation's rounding errors.
 _SLACK = 1e-9
 
@@ -46,7 +46,7 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.93,
     *,
-    block_rows: int = 1024,
+    block_rows: int = 4096,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     group_column: str | None = "label",
