@@ -117,12 +117,18 @@ class _Scanner:
         wording, needed = self._wordings[template], self._needed[template]
         places = np.flatnonzero(np.isin(codes, wording))
         places, words = places.tolist(), codes[places].tolist()
+        settled = 0
         for first, end in _promising_stretches(places, words, Counter(wording), needed, self._widths[template]):
+            if first < settled:
+                continue
             matches = align(words[first:end], wording)
             if len(matches) >= needed and self._required[template] <= {wording[place] for _, place in matches}:
                 start, last = places[first + matches[0][0]], places[first + matches[-1][0]]
                 shortfall = len(wording) - 2 * len(matches)
                 yield _Alignment(shortfall, last + 1 - start, start, template, len(matches) / len(wording))
+                # No alignment that overlaps a verbatim copy can beat it.
+                if len(matches) == len(wording) == last + 1 - start:
+                    settled = first + matches[-1][0] + 1
 
     def _described(self, alignments: list[_Alignment], starts: np.ndarray, ends: np.ndarray) -> list[tuple]:
         return [

@@ -57,6 +57,11 @@ def test_edits_lower_the_coverage_and_other_wordings_do_not_count(spark):
     assert late == [("MIT", 1.0, notice)] and none == [[]] * 3
 
 
+def test_every_copy_in_a_long_list_of_notices_is_found(spark):
+    (found,) = findings_in(spark, [f"{TEMPLATES[0].text}\n" * 2000])
+    assert found == [("MIT", 1.0, TEMPLATES[0].text.rstrip("."))] * 2000
+
+
 def test_own_templates_a_coverage_at_the_limit_and_a_tie(spark):
     templates = [Template(name, "permissive", "één two three four five") for name in ("first", "second")]
     found = findings_in(spark, ["één two x four five", "één two x y five"], templates=templates)
