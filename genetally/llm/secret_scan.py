@@ -166,8 +166,7 @@ def _is_conclusive(detectors: Sequence[Detector]) -> Column:
 def _candidates(rows: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """Each holder's candidates. A match's position is the running sum of the distances between matches."""
     holder = ["document", "owner", "repository"]
-    # With a plain `inline`, the optimizer may add a filter that runs all patterns a second time.
-    matches = rows.select(*holder, F.inline_outer(F.concat(*map(_matches, detectors)))).where(F.col("kind").isNotNull())
+    matches = rows.select(*holder, F.inline(F.concat(*map(_matches, detectors))))
     value = F.col("value")
     facts = named(length=F.length(value), fingerprint=F.unhex(F.sha2(value, 256)), looks_live=_looks_live(detectors))
     hashed = matches.select(*holder, "kind", "number", "advance", "match_length", *facts).distinct()
