@@ -17,12 +17,24 @@ from genetally.llm.secret_scan import redact_secrets
 # Small row groups let the next stage split even a few files among many tasks.
 _ROW_GROUP_BYTES = 16 * 2**20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in smaller batches, unless the session has a size of its own.
+
+    Each task holds several copies of a batch outside the heap, which Parquet writers have filled by then.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or repetitive, null and empty texts among them.
 
     Each row is judged by its text alone, so repeated rows share their fate.
     """
+    _use_small_batches(spark)
     return docs.where(quality_report("text").kept)
 
 
@@ -32,6 +44,7 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     A score at the limit passes. If none is labelled, all stay. Null texts score as empty ones, and rows with a
     null or repeated id are scored like any other.
     """
+    _use_small_batches(spark)
     classifier = corpus.fit_quality_classifier(docs, corpus.read_table(spark, sf_dir, "labels"))
     return docs.where(classifier.probability() >= corpus.MIN_QUALITY_SCORE)
 
@@ -41,6 +54,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without an id or without a word are in no group, and stay.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -54,6 +68,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all rows in training sequences, with their ids. A null or empty text is just the end id."""
+    _use_small_batches(spark)
     return corpus.pack_for_training(docs)
 
 
