@@ -1,0 +1,83 @@
+"""Families of near copies whose links follow from the triangle inequality, without comparing their pairs.
+
+Jaccard distance is a metric. So documents that lie within half the allowed distance of one pivot all link with
+each other: they are a clique, and one exact comparison per member settles all its pairs. The choice of pivots
+decides only how much work that saves, never which documents link.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from genetally.cluster import materialize
+from genetally.functions.general import named
+from genetally.llm.minhash import Forest
+from genetally.llm.texts import per_text
+from genetally.operators.joins import Lookup
+
+_DOCUMENT = ["id", "text_hash"]
+# A document that is with its pivot in fewer trees than this has only a passage in common with it.
+_MIN_SHARE_OF_TREES = 0.25
+# The radius is narrowed by this much, so that rounding cannot let in a pair below the threshold.
+_SLACK = 1e-12
+
+
+def texts_of(documents: Lookup, texts: DataFrame) -> DataFrame:
+    """The `texts` with the `id` and `text_hash` of one of the `documents`. Hardly any other is shuffled."""
+    return documents.join(documents.possible_matches(texts, _DOCUMENT), _DOCUMENT, spread_by="text_hash")
+
+
+def find_cliques(crowded: DataFrame, node: Sequence[str], texts: DataFrame, forest: Forest) -> Lookup:
+    """Each `id` that is in a `clique`, which is named by its pivot. `crowded` are the entries of crowded nodes."""
+    followers = Lookup.stored(_pivots(crowded, node, forest), "followers")
+    pivots = Lookup.stored(followers.table.select("pivot.*").distinct(), "pivots")
+    pivot_texts = texts_of(pivots, texts).dropDuplicates(["id"]).select("id", "text").toDF("clique", "pivot_text")
+    own_texts = texts_of(followers, texts).select("id", "text", F.col("pivot.id").alias("clique"))
+    both = Lookup.stored(pivot_texts, "pivot-texts").join(own_texts, ["clique"], spread_by="id")
+    near = both.where(_distance("text", F.col("pivot_text"), forest) <= (1 - forest.threshold) / 2 - _SLACK)
+    return Lookup.stored(near.select("id", "clique").distinct(), "cliques")
+
+
+def clique_tallies(representatives: DataFrame) -> DataFrame:
+    """For each representative in a `clique`, its `links` with the rest of that, and the pivot as its `root`."""
+    members = representatives.where(F.col("clique").isNotNull()).select("id", "copies", "clique")
+    sizes = Lookup.stored(members.groupBy("clique").agg(F.sum("copies").alias("documents")), "clique-sizes")
+    tally = named(links=F.col("documents") - F.col("copies"), root=F.col("clique"))
+    return sizes.join(members, ["clique"], spread_by="id", stored=True).select("id", *tally)
+
+
+def _pivots(crowded: DataFrame, node: Sequence[str], forest: Forest) -> DataFrame:
+    """Each document's `pivot`: the one that most of its crowded nodes propose.
+
+    A node proposes the member that is in the most crowded nodes, since every edit takes a copy out of some.
+    """
+    entries = crowded.select(*node, *_DOCUMENT)
+    central = entries.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*node)).alias("nodes"))
+    entries = materialize(central, "crowded-entries").select(*_DOCUMENT, F.size("nodes").alias("n"), F.inline("nodes"))
+    proposed = F.max_by(F.struct(*_DOCUMENT), F.struct("n", "id")).alias("pivot")
+    proposals = Lookup.stored(entries.groupBy(*node).agg(proposed), "proposed-pivots")
+    votes = proposals.join(entries, node, spread_by="id", stored=True).groupBy(*_DOCUMENT, "pivot").count()
+    serious = votes.where(F.col("count") >= _MIN_SHARE_OF_TREES * forest.trees)
+    return serious.groupBy(*_DOCUMENT).agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
+
+
+def _distance(text: str, pivot_text: Column, forest: Forest) -> Column:
+    """The exact Jaccard distance of two texts that have words."""
+
+    def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+        shingles, bounds = forest.shingle_sets(texts)
+        return np.split(shingles, bounds[1:-1])
+
+    def distance(one: np.ndarray, other: np.ndarray) -> float:
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        return 1 - shared / (len(one) + len(other) - shared)
+
+    def distances(texts: pa.Array, pivot_texts: pa.Array) -> pa.Array:
+        pivots = pivot_texts.dictionary_encode()
+        pivot_sets, pairs = shingle_sets(pivots.dictionary), zip(shingle_sets(texts), pivots.indices.to_pylist())
+        return pa.array([distance(own, pivot_sets[pivot]) for own, pivot in pairs], pa.float64())
+
+    return per_text(distances, "DOUBLE", text, pivot_text)

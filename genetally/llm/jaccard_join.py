@@ -3,10 +3,12 @@
 1. Documents with the same shingles collapse into one representative.
 2. Shuffling and sorting the labels by tree and prefix lays out the forest's tries. The members of a node are
    candidates, and a crowded node is cut into tiles of bounded size.
-3. Tiles screen their candidates by signature, so a passage that many documents share moves no text.
-4. The search begins at the longest prefix that is safe for one link. From its matches each document estimates
+3. In crowded nodes, the close copies of a pivot are proved to be a clique. Its links are counted, and no tile is
+   made for them, so a tight family costs one comparison per member however large it is.
+4. Tiles screen their candidates by signature, so a passage that many documents share moves no text.
+5. The search begins at the longest prefix that is safe for one link. From its matches each document estimates
    how many links it has missed, and shortens its own prefixes until it reaches the target recall.
-5. The texts that passed the screen join their tiles, where the shingle sets are compared exactly.
+6. The texts that passed the screen join their tiles, where the shingle sets are compared exactly.
 """
 
 from dataclasses import dataclass
@@ -22,21 +24,27 @@ from pyspark.sql import functions as F
 from genetally.cluster import materialize
 from genetally.functions.general import named
 from genetally.llm import jaccard_tiles, ragged
+from genetally.llm.jaccard_cliques import clique_tallies, find_cliques, texts_of
 from genetally.llm.links import TALLY_SCHEMA, link_classes, map_tiles, one_row_per_id
 from genetally.llm.minhash import SIGNATURE_VALUE, Forest
 from genetally.llm.texts import as_text, per_text
 from genetally.operators.joins import Lookup
 
 _NODE = ("tree", "prefix")
+_ENTRY = (*_NODE, "depth", "id", "size", "reach", "clique")
 _TILE = (*_NODE, "low", "high")
 
 
 @dataclass(frozen=True)
 class BlockSize:
-    """A node is cut into blocks of about this many documents and shingles at most. A tile has two."""
+    """A node is cut into blocks of about this many `documents` and `shingles` at most. A tile has two.
+
+    Cliques are looked for in nodes with more members than a `crowd`. None of these sizes limits the result.
+    """
 
     documents: int = 2048
     shingles: int = 2**20
+    crowd: int = 256
 
 
 def jaccard_classes(
@@ -60,8 +68,7 @@ def jaccard_classes(
     texts = docs.select(*_keys(id_column, text_column), as_text(text_column).alias("text"))
     members = materialize(one_row_per_id(_sketches(texts, forest), "text_hash"), "sketches")
     representatives = materialize(_representatives(members), "representatives")
-    shortlist = _search(representatives, forest, block_size)
-    classes = link_classes(members, representatives, _verified(shortlist, texts, forest))
+    classes = link_classes(members, representatives, _tallies(representatives, texts, forest, block_size))
     return classes.withColumnRenamed("id", id_column)
 
 
@@ -106,11 +113,28 @@ def _representatives(members: DataFrame) -> DataFrame:
     return sets.select("digest", "copies", "first.*")
 
 
-def _search(representatives: DataFrame, forest: Forest, block_size: BlockSize) -> DataFrame:
-    """Each document with the tiles in which it has a plausible partner. `reach` is its shortest prefix."""
+def _tallies(representatives: DataFrame, texts: DataFrame, forest: Forest, block_size: BlockSize) -> DataFrame:
+    """The tallies of all links: those within cliques, and those that the tiles verify."""
+    entries = _entries(representatives, forest, [forest.first_depth])
+    nodes = _shared_nodes(entries)
+    crowds = Lookup.of(nodes.where(F.col("members") > block_size.crowd).select(*_NODE))
+    if not crowds.n_rows:
+        loose = representatives.withColumn("clique", F.lit(None).cast("long"))
+        return _verified(_search(loose, nodes, forest, block_size), texts, forest)
+    crowded = crowds.join(crowds.possible_matches(entries, _NODE), _NODE, spread_by="id", stored=True)
+    cliques = find_cliques(crowded, _NODE, texts, forest)
+    placed = materialize(cliques.join(representatives, ["id"], "left", spread_by="id", stored=True), "in-cliques")
+    return _verified(_search(placed, nodes, forest, block_size), texts, forest).union(clique_tallies(placed))
+
+
+def _search(representatives: DataFrame, nodes: DataFrame, forest: Forest, block_size: BlockSize) -> DataFrame:
+    """Each document with the tiles in which it has a plausible partner. `reach` is its shortest prefix.
+
+    `nodes` are the shared ones at the first depth.
+    """
     depth = forest.first_depth
     documents = representatives.withColumn("reach", F.lit(depth))
-    shortlist = _screened(_entries(documents, forest, [depth]), representatives, forest, block_size)
+    shortlist = _screened(_entries(documents, forest, [depth]), nodes, representatives, forest, block_size)
 
     reaches = shortlist.groupBy("id").agg(_sufficient_depth(F.sum("missed"), forest).alias("reach"))
     searching = Lookup.stored(reaches.where(F.col("reach") < depth), "searching")
@@ -121,8 +145,9 @@ def _search(representatives: DataFrame, forest: Forest, block_size: BlockSize) -
     entries = _entries(documents, forest, list(range(shortest, depth)))
     paths = entries.where((F.col("reach") < depth) & (F.col("depth") >= F.col("reach")))
     visited = Lookup.stored(paths.select(*_NODE).distinct(), "visited-nodes")
-    neighbours = visited.join(visited.possible_matches(entries, _NODE), _NODE, spread_by="id")
-    return shortlist.union(_screened(materialize(neighbours, "neighbours"), representatives, forest, block_size))
+    nearby = visited.possible_matches(entries.select(*_ENTRY), _NODE)
+    neighbours = materialize(visited.join(nearby, _NODE, spread_by="id"), "neighbours")
+    return shortlist.union(_screened(neighbours, _shared_nodes(neighbours), representatives, forest, block_size))
 
 
 def _sufficient_depth(missed: Column, forest: Forest) -> Column:
@@ -141,22 +166,55 @@ def _entries(documents: DataFrame, forest: Forest, depths: list[int]) -> DataFra
     return (
         documents.withColumn("depth", F.explode(F.lit(depths)))
         .withColumn("tree", F.explode(F.lit(list(range(forest.trees)))))
-        .select("tree", prefix.alias("prefix"), "depth", "id", "size", "reach")
+        .withColumn("prefix", prefix)
+        .drop("signature")
+    )
+
+
+def _load() -> list[Column]:
+    return named(members=F.count("*"), shingles=F.sum("size"))
+
+
+def _shared_nodes(entries: DataFrame) -> DataFrame:
+    return materialize(entries.groupBy(*_NODE).agg(*_load()).where(F.col("members") > 1), "shared-nodes")
+
+
+def _layouts(entries: DataFrame, nodes: DataFrame, block_size: BlockSize) -> Lookup:
+    """Per node, the `inner` blocks of its largest clique and the `outer` ones of all other members, if it has any."""
+
+    def blocks(members: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(members / block_size.documents, shingles / block_size.shingles)).cast("int")
+
+    cliques = entries.where(F.col("clique").isNotNull()).groupBy(*_NODE, "clique").agg(*_load())
+    largest = cliques.groupBy(*_NODE).agg(F.max(F.struct("members", "shingles", "clique")).alias("largest"))
+    members, shingles = F.zeroifnull("largest.members"), F.zeroifnull("largest.shingles")
+    layout = named(
+        inner_clique=F.col("largest.clique"),
+        inner=blocks(members, shingles),
+        outer=blocks(F.col("members") - members, F.col("shingles") - shingles),
     )
+    layouts = nodes.join(largest, list(_NODE), "left").select(*_NODE, *layout)
+    return Lookup.stored(layouts.where(F.col("outer") > 0), "node-layouts")
+
 
+def _screened(
+    entries: DataFrame, nodes: DataFrame, representatives: DataFrame, forest: Forest, block_size: BlockSize
+) -> DataFrame:
+    """The tiles' members that have a plausible partner, with the links they expect to have `missed`.
 
-def _screened(entries: DataFrame, representatives: DataFrame, forest: Forest, block_size: BlockSize) -> DataFrame:
-    """The tiles' members that have a plausible partner, with the links they expect to have `missed`."""
-    load = F.greatest(F.count("*") / block_size.documents, F.sum("size") / block_size.shingles)
-    nodes = entries.groupBy(*_NODE).agg(*named(members=F.count("*"), blocks=F.ceil(load).cast("int")))
-    shared = Lookup.stored(nodes.where(F.col("members") > 1).drop("members"), "shared-nodes")
+    A node's outer blocks come first and meet every block. Its inner ones never meet each other.
+    """
+    layouts = _layouts(entries, nodes, block_size)
+    is_inner, inner, outer = F.col("clique") == F.col("inner_clique"), F.col("inner"), F.col("outer")
+    block = F.when(is_inner, outer + F.pmod(F.hash("id"), inner)).otherwise(F.pmod(F.hash("id"), outer))
+    n_met = F.when(is_inner, outer).otherwise(outer + inner)
     tiles = (
-        shared.join(shared.possible_matches(entries, _NODE), _NODE, spread_by="id", stored=True)
+        layouts.join(layouts.possible_matches(entries.select(*_ENTRY), _NODE), _NODE, spread_by="id", stored=True)
         .join(representatives.select("id", "text_hash", "copies", "signature"), "id")
-        .withColumn("block", F.pmod(F.hash("id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, "depth", "block", "id", "text_hash", "copies", "reach", "size", "signature")
+        .select(*_TILE, "depth", "block", "id", "text_hash", "copies", "reach", "clique", "size", "signature")
     )
     schema = tiles.drop("signature").withColumn("missed", F.lit(0.0)).schema.toNullable()
     return materialize(map_tiles(tiles, _TILE, partial(jaccard_tiles.screen, forest=forest), schema), "shortlist")
@@ -165,8 +223,6 @@ def _screened(entries: DataFrame, representatives: DataFrame, forest: Forest, bl
 def _verified(shortlist: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """The tallies of the exact links. Only shortlisted texts are shuffled."""
     wanted = Lookup.stored(shortlist.select("id", "text_hash").distinct(), "shortlisted")
-    keys = ["id", "text_hash"]
-    fetched = wanted.join(wanted.possible_matches(texts, keys), keys, spread_by="text_hash")
-    once_each = fetched.select("id", "text").dropDuplicates(["id"])
+    once_each = texts_of(wanted, texts).select("id", "text").dropDuplicates(["id"])
     tiles = shortlist.drop("text_hash", "size", "missed").join(once_each, "id")
     return map_tiles(tiles, _TILE, partial(jaccard_tiles.verify, forest=forest), TALLY_SCHEMA)

@@ -1,7 +1,8 @@
 """What a task does with a batch of the forest's tiles: screen their pairs by signature, or verify them by text.
 
 Both steps find a tile's pairs in the same way, so no pair has to be stored between them. A pair belongs to the
-deepest node searched that holds both documents, in the first such tree, and so it is counted once.
+deepest node searched that holds both documents, in the first such tree, and so it is counted once. A pair within a
+clique belongs to no tile.
 """
 
 from collections.abc import Iterator
@@ -63,7 +64,7 @@ def _candidates(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The pairs of rows that belong to their tile and may reach the threshold, with their signatures' agreement."""
     trees, depths, reach = (batch[name].to_numpy() for name in ("tree", "depth", "reach"))
-    claims = _prior_claims(signatures, trees, depths, forest)
+    claims = [_clique_marks(batch["clique"]), *_prior_claims(signatures, trees, depths, forest)]
     values, min_agreement = signatures.reshape(len(batch), -1), forest.min_agreement
     for left, right in _pairs_in_tiles(batch, bounds, searching=reach <= depths):
         for node in claims:
@@ -76,6 +77,12 @@ def _candidates(
         yield left[plausible], right[plausible], agreement[plausible]
 
 
+def _clique_marks(cliques: pa.Array) -> np.ndarray:
+    """A number per row that only the rows of one clique share."""
+    codes = cliques.dictionary_encode().indices.fill_null(-1).to_numpy()
+    return np.where(codes >= 0, codes, -1 - np.arange(len(codes)))
+
+
 def _prior_claims(signatures: np.ndarray, trees: np.ndarray, depths: np.ndarray, forest: Forest) -> np.ndarray:
     """By tree and row, the node that owns a pair before the row's tile does, if it holds both.
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from genetally.llm import queries
+from genetally.llm import jaccard_join, queries
 from genetally.llm.jaccard_join import BlockSize, drop_near_duplicates, jaccard_classes
 from genetally.llm.minhash import Forest
 from tests.llm.classes import linked_classes
@@ -56,6 +56,41 @@ def test_crowded_nodes_chains_ties_and_odd_rows_without_any_broadcast(spark):
     assert rows_of(found) == ordered([*brute_force(rows), (None, 0, None, True)])
 
 
+def with_one_word_changed(seed: int, count: int, n_words: int) -> list[str]:
+    words = prose(seed, n_words).split()
+    return [" ".join([*words[: copy % n_words], str(copy), *words[copy % n_words + 1 :]]) for copy in range(count)]
+
+
+@pytest.fixture
+def shortlists(monkeypatch) -> list:
+    """The tiles' members whose texts the join goes on to compare."""
+    seen, verified = [], jaccard_join._verified
+
+    def watched(shortlist, *others):
+        seen.append(shortlist)
+        return verified(shortlist, *others)
+
+    monkeypatch.setattr(jaccard_join, "_verified", watched)
+    return seen
+
+
+def test_a_large_tight_family_of_different_texts_needs_no_tile(spark, shortlists):
+    rows = list(enumerate(with_one_word_changed(3, 3000, 300)))
+    assert rows_of(jaccard_classes(documents(spark, rows))) == ordered((n, 2999, 0, n == 0) for n in range(3000))
+    assert shortlists[0].isEmpty()
+
+
+def test_cliques_with_fringes_copies_and_neighbouring_cliques_keep_exact_counts(spark):
+    drifting = [numbers(first, first + 204) for first in range(60)]
+    tight = with_one_word_changed(4, 30, 300)
+    fringe = [f"{tight[0]} {prose(extra, extra)}" for extra in range(20, 90, 5)]
+    texts = [*near_copies(2, 60, 150), *drifting, *tight, *tight[:5], *fringe, fringe[3], None]
+    rows = list(zip(random.Random(1).sample(range(-500, 500), len(texts)), texts))
+    huge = session_with(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "3"})
+    found = jaccard_classes(documents(huge, [*rows, rows[125]]), block_size=BlockSize(documents=10, crowd=5))
+    assert rows_of(found) == ordered(brute_force(rows))
+
+
 def test_documents_with_many_links_shorten_their_prefixes_until_they_have_them_all(spark):
     forest = Forest(trees=6, target_recall=0.9)
     rows = [(number, f"{numbers(0, 84)} {prose(number, 10)}") for number in range(100)]
