@@ -6,6 +6,8 @@ product of the two suffix norms, so a pair is given up as soon as it cannot reac
 
 A group is cut into blocks along the first axis, and a vector goes only to the tiles of blocks that are near
 enough on that axis. Copies are compared once. No link is lost, and the axes only decide the speed.
+
+Vectors are shuffled twice, to drop copies and to reach their tiles. Single-precision ones are widened only in tasks.
 """
 
 import math
@@ -62,16 +64,17 @@ def near_duplicate_vectors(
     an id give one unlinked row. Other columns are ignored, and no rows give no rows.
     """
     group = F.col(group_column).cast("string") if group_column else F.lit("")
-    vector = F.col(vector_column).cast("array<double>")
+    is_single = embeddings.select(vector_column).dtypes[0][1] == "array<float>"
+    vector = F.col(vector_column).cast("array<float>" if is_single else "array<double>")
     rows = embeddings.select(*named(id=F.col(id_column).cast("long"), group=group, vector=vector))
     digest = F.when(F.col("id").isNotNull(), F.concat(_vector_hash("vector"), F.col("group").cast("binary")))
-    members = materialize(one_row_per_id(rows.withColumn("digest", digest), "digest"), "vectors")
+    hashed, is_usable = materialize(rows.withColumn("digest", digest), "vectors"), F.col("digest").isNotNull()
+    members = materialize(one_row_per_id(hashed.select("id", "digest"), "digest"), "vector-ids")
 
-    first = F.min(F.struct("id", "group", "vector", F.size("vector").alias("dimensions")))
-    usable = members.where(F.col("digest").isNotNull())
-    distinct = usable.groupBy("digest").agg(*named(first=first, copies=F.count("*")))
-    axes = _principal_axes(usable.select("vector"))
-    binned = distinct.select("digest", "copies", "first.*").withColumn("bin", _bin_on_first_axis("vector", axes))
+    owners = members.where(is_usable).groupBy("digest").agg(*named(id=F.min("id"), copies=F.count("*")))
+    distinct = hashed.where(is_usable).drop("id").dropDuplicates(["digest"]).join(owners, "digest")
+    axes = _principal_axes(hashed.where(is_usable).select("vector"))
+    binned = distinct.withColumns({"dimensions": F.size("vector"), "bin": _bin_on_first_axis("vector", axes)})
     representatives = materialize(binned, "distinct-vectors")
 
     def compare(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -100,8 +103,8 @@ def _vector_hash(vector: str) -> Column:
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows, each scaled exactly by a power of two so that no square overflows."""
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    """Vectors of one length as rows of doubles, each scaled exactly by a power of two so that no square overflows."""
+    matrix = vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

@@ -47,6 +47,13 @@ def test_odd_rows_and_a_cosine_at_the_threshold(spark):
     assert rows_of(near_duplicate_vectors(vectors(spark, [*usable, *odd_keys, *unusable]), 0.6)) == ordered(expected)
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    rows = [(1, [3.0, 4.0], 1), (2, [1.0, 0.0], 1), *((10 + n, vector, 1) for n, vector in enumerate(UNUSABLE))]
+    singles = spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<FLOAT>, label INT").coalesce(1)
+    # In single precision, 3 / 5 is 0.60000002.
+    assert near_duplicate_vectors(singles, 0.60000001).where("n_links > 0").isEmpty()
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_vectors(vectors(spark, []), group_column=None).collect() == []
 
