@@ -70,7 +70,7 @@ _COMMONS_LICENSES = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
 )
 
-TEMPLATES = (
+_WORDINGS = (
     Template("MIT", "permissive", _MIT, "sublicense"),
     Template("MIT", "permissive", "Released under the MIT License", "MIT"),
     Template("ISC", "permissive", _ISC, "fee"),
@@ -98,3 +98,12 @@ TEMPLATES = (
         for wording, terms in (("Licensed under CC {} 4.0", short), ("Creative Commons {} 4.0 International", full))
     ),
 )
+
+# Source files often state their license by nothing but its SPDX tag.
+_CATEGORY_OF = {wording.license: wording.category for wording in _WORDINGS if wording.category != "proprietary"}
+_TAGS = tuple(
+    Template(name, category, f"SPDX-License-Identifier: {name}", f"SPDX {name}")
+    for name, category in _CATEGORY_OF.items()
+)
+
+TEMPLATES = (*_WORDINGS, *_TAGS)

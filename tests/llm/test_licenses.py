@@ -92,3 +92,10 @@ def test_the_query_finds_just_the_notices_in_the_sample_corpus(spark):
     rows = sample_table(folder, "documents")
     expected = ordered((row["doc_id"], [name for name in notices if notices[name] in row["text"]]) for row in rows)
     assert rows_of(queries.license_findings(spark, folder), "doc_id", "licenses") == expected
+
+
+def test_spdx_tags_name_their_license_and_none_of_its_relatives(spark):
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "LGPL-3.0", "CC-BY-4.0", "CC-BY-NC-SA-4.0"]
+    tags = [f"// SPDX-License-Identifier: {name}\nint main() {{}}" for name in [*names, "GPL-2.0-or-later", "Unheard"]]
+    found = scan_licenses(documents(spark, list(enumerate(tags)))).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == [*([name] for name in names), ["GPL-2.0"], []]
