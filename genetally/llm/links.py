@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from genetally.cluster import materialize, spread
 from genetally.functions.general import named
+from genetally.llm.texts import release_freed_memory
 from genetally.operators.components import component_roots
 from genetally.operators.joins import Lookup
 
@@ -50,6 +51,7 @@ def map_tiles(
             unfinished = [batch[starts[-1] :]]
         for batch in unfinished:
             yield from compute(batch, np.array([0, len(batch)]))
+        release_freed_memory()
 
     return spread(rows, *keys).sortWithinPartitions(*keys, "id").mapInArrow(in_whole_tiles, schema)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from genetally.functions.general import named
 from genetally.llm import ragged
 from genetally.llm.packing_plan import balanced_steps, plan_windows
-from genetally.llm.texts import id_and_text, schema_with_id, slices
+from genetally.llm.texts import id_and_text, release_freed_memory, schema_with_id, slices
 from genetally.llm.tokenizing import TOKEN_ID, ChunkedEncoder, TokenizerFile
 
 _PLACEMENT = ("start", "length", "doc_tokens", "sequence_id", "offset", "window_size", "step_id", "device")
@@ -79,6 +79,7 @@ def pack(
                 first_id = pool["partition"][0].as_py() * _IDS_PER_PARTITION
                 sequence_ids, step_ids = count(first_id), count(first_id)
             yield from _pieces(pool, options, sequence_ids, step_ids)
+        release_freed_memory()
 
     pieces = texts.withColumn("partition", F.spark_partition_id()).mapInArrow(pack_partition, schema)
     return pieces.withColumnRenamed("id", id_column)

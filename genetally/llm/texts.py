@@ -36,12 +36,20 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(first, end - first)
 
 
+def release_freed_memory() -> None:
+    """Give freed memory back to the system. A worker serves later stages too, and would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(compute: Callable[..., pa.Array], result_type: str, text: Column | str, *others: Column) -> Column:
     """A column computed by `compute(texts, *others)` from Arrow arrays, a bounded slice at a time."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         portions = ragged.portions(ragged.unpacked(columns[0])[1], ragged.SLICE_BYTES)
-        return pa.concat_arrays([compute(*(column[first:end] for column in columns)) for first, end in portions])
+        results = [compute(*(column[first:end] for column in columns)) for first, end in portions]
+        release_freed_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_slices, result_type)(as_text(text), *others)
 
