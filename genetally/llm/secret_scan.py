@@ -24,7 +24,7 @@ from genetally.operators.joins import Lookup
 class Detector:
     """A Java pattern whose `group`, which must end the match, is a candidate if it has `min_length` characters.
 
-    The candidates of a detector that is not `conclusive` count only if their ownership says they are live.
+    The candidates of a detector that is not `conclusive` count unless they are examples or placeholders.
     """
 
     kind: str
@@ -59,14 +59,13 @@ _MIN_PARTS_PER_CHARACTER = 0.4
 class Ownership:
     """Who holds a document, and how far a value may spread.
 
-    A value under at least `min_example_owners` is an `example`. One under at most `max_live_owners` and in at
-    most `max_live_repositories` is `live`, unless it looks like a `placeholder`. Any other is `shared`.
+    A value under at least `min_example_owners` is an `example`. One under at most `max_live_owners` is `live`,
+    however many repositories hold it, unless it looks like a `placeholder`. Any other is `shared`.
     """
 
     owner_column: str = "source"
     repository_column: str = "doc_id"
     max_live_owners: int = 2
-    max_live_repositories: int = 50
     min_example_owners: int = 8
 
 
@@ -92,17 +91,17 @@ def find_secrets(
     owners = repositories.groupBy("fingerprint", "owner").count()
     spread = owners.groupBy("fingerprint").agg(*named(n_repositories=F.sum("count"), n_owners=F.count("*")))
 
-    n_owners, n_repositories = F.col("n_owners"), F.col("n_repositories")
+    n_owners = F.col("n_owners")
     verdict = (
         F.when(n_owners >= ownership.min_example_owners, "example")
         .when(~F.col("looks_live"), "placeholder")
-        .when((n_owners <= ownership.max_live_owners) & (n_repositories <= ownership.max_live_repositories), "live")
+        .when(n_owners <= ownership.max_live_owners, "live")
         .otherwise("shared")
     )
     places = candidates.drop("owner", "repository").distinct()
     judged = Lookup.stored(spread, "secret-ownership").join(places, ["fingerprint"], spread_by="document")
     findings = judged.select("document", *_PLACE, *spread.columns, verdict.alias("verdict"))
-    return findings.where(_is_conclusive(detectors) | (F.col("verdict") == "live"))
+    return findings.where(_is_conclusive(detectors) | ~F.col("verdict").isin("example", "placeholder"))
 
 
 def secret_spans(
