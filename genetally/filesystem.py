@@ -1,5 +1,9 @@
 """Small-file access through the session's Hadoop file systems, so any path that Spark reads works."""
 
+from collections.abc import Sequence
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException, UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 
@@ -59,6 +63,36 @@ class FileSystem:
             context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
             context.rename(source, target, options)
 
+    def join(self, parts: Sequence[str], file: str) -> None:
+        """Create `file` from the bytes of `parts`, which lie in the same folder and may be used up.
+
+        A file system that can concatenate does so itself. Elsewhere the parts are streamed into the file.
+        """
+        target, sources = self._path(file), self._spark.sparkContext._gateway.new_array(self._path, len(parts))
+        for place, part in enumerate(parts):
+            sources[place] = self._path(part)
+        size = sum(self._fs.getFileStatus(source).getLen() for source in sources)
+        self._fs.create(target, False).close()
+        try:
+            self._fs.concat(target, sources)
+        except (UnsupportedOperationException, IllegalArgumentException, Py4JJavaError):
+            # Even HDFS declines for some files, such as encrypted ones.
+            self._stream(sources, target)
+        if self._fs.getFileStatus(target).getLen() != size:
+            raise OSError(f"could not join the parts of {file}")
+
+    def _stream(self, sources, target) -> None:
+        joined = self._fs.create(target, True)
+        try:
+            for source in sources:
+                stream = self._fs.open(source)
+                try:
+                    stream.transferTo(joined)
+                finally:
+                    stream.close()
+        finally:
+            joined.close()
+
     def make_folder(self, folder: str) -> "OwnFolder":
         """Create a folder that must not exist yet."""
         path = self._fs.makeQualified(self._path(folder))

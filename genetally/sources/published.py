@@ -1,7 +1,7 @@
 """Exports that outside tools can open: one block-gzipped file per scope, under a name that never changes.
 
-A scope is a chromosome or the whole genome. Texts are compressed in parallel where they are made, and a
-file's own task only appends the compressed bytes. The file is written as a draft and then takes its name in
+A scope is a chromosome or the whole genome. Texts are compressed in parallel where they are made, and many
+tasks each sort and write one range of them. These parts are joined into a draft, which then takes its name in
 one step, so that name always holds one complete export.
 """
 
@@ -11,11 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genetally.cluster import materialize
 from genetally.functions.general import named, string_array
 from genetally.sources import bgzf
 from genetally.sources.gzip_files import GzipFiles
 from genetally.sources.store import WHOLE, OutputFolder
 
+_FILE_ORDER = ("scope", "is_end", "position")
+
 
 class PublishedExport(OutputFolder):
     """Files named `<stem>_c7.tsv.bgz` or `<stem>_allchr.tsv.bgz` in `folder`. `path` has the markers."""
@@ -41,20 +44,22 @@ class PublishedExport(OutputFolder):
         ends = self.spark.range(1, numPartitions=1).select(*end)
         # The text writer ends every value in its separator. Every block ends in a zero byte, which serves as that.
         value = F.substring("blocks", 1, F.length("blocks") - 1).cast("string")
-        with self.new_version(scopes) as drafts:
+        with self.new_version(scopes) as version:
+            drafts = self._files.make_folder(f"{version}/drafts")
+            # Finding the ranges takes a pass of its own, which must not build and compress every text again.
+            stored = materialize(runs.unionByName(ends, allowMissingColumns=True), "export-blocks")
             (
-                runs.unionByName(ends, allowMissingColumns=True)
-                .repartition("scope")
-                .sortWithinPartitions("scope", "is_end", "position")
+                stored.repartitionByRange(*_FILE_ORDER)
+                .sortWithinPartitions(*_FILE_ORDER)
                 .select("scope", value)
                 .write.partitionBy("scope")
                 .options(maxRecordsPerFile=0)
-                .text(f"{drafts}/drafts", compression="none", lineSep="\0")
+                .text(f"{drafts.location}/parts", compression="none", lineSep="\0")
             )
             for scope in scopes:
-                part = f"{drafts}/drafts/scope={scope}"
-                (draft,) = self._files.names_in(part)
-                self._files.publish(f"{part}/{draft}", f"{self.folder}/{self.file_name(scope)}")
+                draft = self._joined(f"{drafts.location}/parts/scope={scope}")
+                self._files.publish(draft, f"{self.folder}/{self.file_name(scope)}")
+            drafts.remove()
 
     def lines(self, scopes: Sequence[str] = WHOLE, *, piece_bytes: int | None = None) -> DataFrame:
         """The published lines with their `scope`, `file_name` and `line_no`. Store them to keep them past a rerun."""
@@ -64,6 +69,15 @@ class PublishedExport(OutputFolder):
         scope_of = F.map_from_arrays(string_array(names), string_array(scopes))
         return files.numbered_lines().withColumn("scope", scope_of[F.col("file_name")])
 
+    def _joined(self, folder: str) -> str:
+        """One file with the content of a folder's parts, each named `part-<number of its range>-...`."""
+        names = [name for name in self._files.names_in(folder) if name.startswith("part-")]
+        names.sort(key=lambda name: int(name.split("-")[1]))
+        if len(names) == 1:
+            return f"{folder}/{names[0]}"
+        self._files.join([f"{folder}/{name}" for name in names], f"{folder}/joined")
+        return f"{folder}/joined"
+
 
 def _compressed(text: str) -> Column:
     def compress(texts: pa.Array) -> pa.Array:

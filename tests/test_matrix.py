@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from genetally.filesystem import FileSystem
 from genetally.operators.cohort import ListedSamples, SharedSamples
 from genetally.operators.counts import GeneCounts
 from genetally.operators.joins import Lookup
@@ -17,7 +18,7 @@ from genetally.plans.outputs import Outputs
 from genetally.plans.stages import export_matrices
 from genetally.sources import tsv
 from genetally.sources.published import PublishedExport
-from tests.support import assert_same_rows, files_under, ordered, rows_of, table_of
+from tests.support import assert_same_rows, files_under, ordered, rows_of, session_with, table_of
 
 # The end-of-file block that the BGZF specification prescribes.
 END_OF_BGZF = bytes.fromhex("1f8b08040000000000ff0600424302001b0003000000000000000000")
@@ -102,6 +103,27 @@ def test_a_matrix_above_64_megabytes_is_still_one_ordered_file(spark, tmp_path):
     assert [(line[:5], line.index("\t2")) for line in lines] == [(f"G{n:04d}", 5 + 2 * n) for n in range(2000)]
 
 
+@pytest.mark.parametrize("can_concatenate", [False, True], ids=["streamed", "concatenated"])
+def test_many_tasks_write_one_file_in_order(spark, tmp_path, monkeypatch, can_concatenate):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    export = PublishedExport(session, f"{tmp_path}/the markers", None, f"{tmp_path}/exports", "numbers")
+    if can_concatenate:
+        monkeypatch.setattr(export._files, "_fs", export._files._fs.getRawFileSystem())
+        monkeypatch.delattr(FileSystem, "_stream", raising=False)
+    seen, names_in = set(), FileSystem.names_in
+
+    def recorded(files: FileSystem, folder: str) -> list[str]:
+        seen.update(names := names_in(files, folder))
+        return names
+
+    monkeypatch.setattr(FileSystem, "names_in", recorded)
+    shuffled = [("all", number, f"line {number}") for number in random.Random(0).sample(range(1000), 1000)]
+    export.publish(table_of(session, shuffled, "scope position text"))
+    assert published(export) == [f"line {number}" for number in range(1000)]
+    assert sum(name.startswith("part-") for name in seen) > 4
+    assert not list(tmp_path.rglob("part-*"))
+
+
 def test_a_summary_survives_its_export(spark, genome_counts, tmp_path):
     outputs, summary = Outputs(spark, str(tmp_path)), gene_summary(genome_counts)
     export_genome_summary(genome_counts, outputs)
